@@ -1,0 +1,102 @@
+"""Tables that follow a stream of lines in which a correction may overtake what it corrects."""
+
+import dataclasses
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.times import as_utc
+from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.joins import having_key
+from tillhouse.operators.upsert import newer_than_stored, with_stored_row
+from tillhouse.plans import curate
+from tillhouse.plans.lake import Lake
+from tillhouse.retail import ORDERS
+from tillhouse.runtime.tasks import concurrently
+from tillhouse.sinks.tables import ParquetTable
+from tillhouse.sources.dataset import FEED_ORDER, feed_schema
+from tillhouse.spec import TableSpec
+from tillhouse.streaming.runner import BatchLog, each_batch
+
+_ENTRY = (*FEED_ORDER, "order_date", "total_amount")
+_LEDGER = "order_id bigint, batch_no int, line_id bigint, order_date date, total_amount double, sign int"
+_REVENUE = "order_date date, order_count bigint, revenue double"
+
+
+def keep_table_current(
+    lines: DataFrame, lake: Lake, spec: TableSpec, folder: str, run_time: datetime | None = None
+) -> DataStreamWriter:
+    """Merge a stream of feed lines into a table, quarantining the invalid ones.
+
+    Each stored row also keeps the batch and line number it came from, outside the published
+    columns, and only a later line replaces it. Late lines and replays thus change nothing. Rejects
+    are stamped with ``run_time``, or with the time of their micro-batch.
+    """
+    origin = [feed_schema(spec)[name] for name in FEED_ORDER]
+    table = dataclasses.replace(lake.table(spec), schema=StructType([*spec.table_schema, *origin]))
+
+    def merge(rows: DataFrame, number: int) -> None:
+        table.recover()
+        batch = curate.screen(spec, rows, curate.merged_parents(lake, spec))
+        latest = batch.latest(FEED_ORDER, F.col("landed_at"))
+        stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        concurrently(
+            lake.spark,
+            lambda: batch.quarantine(lake, as_utc(run_time), f"{stream_id}-{number}"),
+            lambda: table.merge(newer_than_stored(latest, table.read(), spec.keys, FEED_ORDER)),
+        )
+        lake.publish(spec)
+
+    return each_batch(lines, merge, folder)
+
+
+def _revenue_table(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, f"{folder}/revenue", StructType.fromDDL(_REVENUE), ("order_date",))
+
+
+def keep_revenue_current(lines: DataFrame, folder: str) -> DataStreamWriter:
+    """Maintain revenue per day from a stream of order lines; read it with ``current_revenue``.
+
+    A ledger books each order's latest line with sign 1, and takes the line it replaces back with
+    sign -1. Only the days that a micro-batch touches are summed again. Opposite entries cancel
+    before any amount is added, so corrections leave no floating-point residue.
+    """
+    spark = lines.sparkSession
+    ledger = BatchLog(spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER))
+
+    def book(rows: DataFrame, number: int) -> None:
+        latest = latest_per_key(rows, ORDERS.keys, FEED_ORDER)
+        earlier = having_key(ledger.read(before=number).where(F.col("sign") > 0), rows, ORDERS.keys)
+        booked = latest_per_key(earlier, ORDERS.keys, FEED_ORDER)
+        entry, replaced = F.struct(*_ENTRY), F.col("stored")
+        entries = (
+            with_stored_row(latest, booked, ORDERS.keys, _ENTRY)
+            .where(replaced.isNull() | (entry > replaced))
+            .select("order_id", F.stack(F.lit(2), entry, F.lit(1), replaced, F.lit(-1)).alias("entry", "sign"))
+            .where(F.col("entry").isNotNull())
+            .select("order_id", "entry.*", "sign")
+            .sortWithinPartitions("order_date")
+        )
+        days = ledger.append(entries, number).select("order_date").distinct()
+        live = F.col("live")
+        totals = (
+            having_key(ledger.read(), days, ["order_date"])
+            .groupBy("order_date", "total_amount")
+            .agg(F.sum("sign").alias("live"))
+            .groupBy("order_date")
+            .agg(
+                F.sum(live).alias("order_count"),
+                F.sum(F.when(live > 0, live * F.col("total_amount")).otherwise(0.0)).alias("revenue"),
+            )
+        )
+        _revenue_table(spark, folder).merge(totals)
+
+    return each_batch(ORDERS.valid(lines).select("order_id", *_ENTRY), book, folder)
+
+
+def current_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """``order_count`` and ``revenue`` of every day that has orders now."""
+    return _revenue_table(spark, folder).read().where(F.col("order_count") > 0)
