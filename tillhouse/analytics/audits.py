@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
-from tillhouse.operators.frames import stack
-from tillhouse.operators.integrity import ForeignKey, parent_is_missing
+from tillhouse.operators.frames import stack, stack_tables
+from tillhouse.operators.integrity import RULE_CAUSE, ForeignKey, known_keys, parent_is_missing, tag_causes
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_previous
+from tillhouse.operators.rules import passes, tag_failures
 from tillhouse.operators.upsert import with_stored_row
 from tillhouse.spec import TableSpec
 
@@ -64,6 +65,32 @@ def missing_parents(
     )
 
 
+def broken_promises(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Per curated table, the rows that a load would not have left; ``is_sound`` if there are none.
+
+    Those are further rows of a key, rows that break a rule, orphans, and rows whose derived columns
+    do not follow from their texts. ``tables`` must include the parents of each.
+    """
+    reports = {}
+    for spec, rows in tables.items():
+        parents = {key: known_keys(key.column, tables[parent]).distinct() for key, parent in spec.foreign_keys.items()}
+        outdated = {d.name: ~F.col(d.name).eqNullSafe(d.compute(F.col(d.source))) for d in spec.derived}
+        faults = {
+            "rule_failures": F.col("cause") == RULE_CAUSE,
+            "orphans": F.col("cause") != RULE_CAUSE,
+            "misderived_rows": ~passes(outdated),
+        }
+        per_key = (
+            tag_causes(tag_failures(rows, spec.rules()), parents)
+            .groupBy(*spec.keys)
+            .agg(F.count("*").alias("rows"), *(F.count_if(found).alias(name) for name, found in faults.items()))
+        )
+        totals = {"row_count": F.col("rows"), "repeated_keys": F.col("rows") - 1, **{n: F.col(n) for n in faults}}
+        reports[spec.name] = per_key.agg(*(F.coalesce(F.sum(part), F.lit(0)).alias(n) for n, part in totals.items()))
+    report = stack_tables(reports)
+    return report.withColumn("is_sound", F.greatest(*report.columns[2:]) == 0)
+
+
 def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order id on either side: its items, and how many differ from it in user, time or day."""
     compared = {"user_mismatches": "user_id", "time_mismatches": "order_ts", "date_mismatches": "order_date"}

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 _WHOLE_TEXT = r"\A *[+-]?\d++ *\z"
-_NUMBER_TEXT = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
-_MOST_LONG_DIGITS = 19
+_NUMBER_TEXT = r"\A *[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)? *\z"
+# Each mantissa digit after the 19 significant ones that a 64-bit integer can hold.
+_SURPLUS_DIGIT = r"(\A *[+-]?[0.]*+(?:\d\.?){19}|\G(?!\A)\.?)\d"
 
 
 def nan_to_null(number: Column) -> Column:
@@ -39,19 +40,16 @@ def parse_whole(text: Column, integer_type: DataType | str = "bigint") -> Column
 def parse_truncated(text: Column, integer_type: DataType | str = "bigint") -> Column:
     """Number text cut toward zero; null outside the type's range.
 
-    The decimal point is moved within the text. A detour through a double would lose digits above
-    2^53, and one through a decimal would turn a long run of nines into the next integer.
+    A double would lose digits above 2^53, so the value passes through a decimal. Surplus digits
+    are zeroed first, or a long run of nines would carry over into the next integer.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_TEXT, n) for n in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(F.when(exponent != "", exponent.try_cast("double")), F.lit(0.0))
-    width = F.length(digits) - F.length(fraction) + shift
+    size = F.abs(text.try_cast("double"))
+    exact = F.regexp_replace(text, _SURPLUS_DIGIT, "$10").try_cast("decimal(38,19)")
     return (
-        F.when(text.rlike(_WHOLE_TEXT), text)
-        .when(text.isNull() | ~text.rlike(_NUMBER_TEXT), None)
-        .when((digits == "") | (width <= 0), "0")
-        .when(width <= _MOST_LONG_DIGITS, F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
-        .try_cast(integer_type)
+        F.when(text.rlike(_WHOLE_TEXT), text.try_cast(integer_type))
+        .when(~text.rlike(_NUMBER_TEXT), None)
+        .when(size < 1, 0)
+        .when(size < 1e19, exact.try_cast(integer_type))
     )
 
 

@@ -1,6 +1,6 @@
 """Building and stacking DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def stack_tables(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack`` named parts, with each one's name in a leading column ``table_name``."""
+    return stack(part.select(F.lit(name).alias("table_name"), "*") for name, part in parts.items())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 
 RULE_CAUSE = "rule"
-_BEFORE_ANY_BATCH = -(2**31)
+BEFORE_ANY_BATCH = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ def known_keys(key: str, stored: DataFrame, sent: DataFrame | None = None) -> Da
 
     Stored keys are unique and known from the start; ``sent`` holds valid lines not yet merged.
     """
-    known = stored.select(key, F.lit(_BEFORE_ANY_BATCH).alias("known_from"))
+    known = stored.select(key, F.lit(BEFORE_ANY_BATCH).alias("known_from"))
     if sent is None:
         return known
     arrivals = sent.select(key, F.col("batch_no").alias("known_from"))
@@ -34,7 +34,7 @@ def known_keys(key: str, stored: DataFrame, sent: DataFrame | None = None) -> Da
 
 def known_after_merge(key: str, merged: DataFrame, arrivals: DataFrame) -> DataFrame:
     """As ``known_keys``, for a table that already holds the new keys listed in ``arrivals``."""
-    known_from = F.coalesce("batch_no", F.lit(_BEFORE_ANY_BATCH)).alias("known_from")
+    known_from = F.coalesce("batch_no", F.lit(BEFORE_ANY_BATCH)).alias("known_from")
     return lookup(merged.select(key), arrivals, key).select(key, known_from)
 
 

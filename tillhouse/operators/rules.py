@@ -1,6 +1,6 @@
 """Named reject rules. A rule rejects a row only when it is true; false and null both pass."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -47,3 +47,24 @@ def split(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the others with their ``failed_rules``. Two filters, no shuffle."""
     valid = passes(rules)
     return rows.where(valid), tag_failures(rows.where(~valid), rules)
+
+
+def count_failures(rows: DataFrame, rules: Rules, groups: Sequence[str]) -> DataFrame:
+    """Per group and ``rule_name``: ``rows_seen``, ``rows_failed``, and those that ``failed_only`` it.
+
+    The last figure is how many rows dropping the rule would let through.
+    """
+    combinations = tag_failures(rows, rules).groupBy(*groups, "failed_rules").count()
+
+    def rows_where(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("count")).otherwise(0))
+
+    return (
+        combinations.withColumn("rule_name", F.explode(F.lit(list(rules))))
+        .groupBy(*groups, "rule_name")
+        .agg(
+            F.sum("count").alias("rows_seen"),
+            rows_where(F.find_in_set("rule_name", "failed_rules") > 0).alias("rows_failed"),
+            rows_where(F.col("rule_name") == F.col("failed_rules")).alias("failed_only"),
+        )
+    )

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_utc, parse_instant
 from tillhouse.operators.dedup import top_per_group
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import having_key, lookup
-from tillhouse.sources.file_tasks import move_files
+from tillhouse.sources.file_tasks import list_files, move_files
 from tillhouse.sources.landed import RAW_PREFIX
 
 ARCHIVE_PREFIX = "archived"
@@ -104,6 +105,21 @@ def archive_files(
     return move_files(paths.withColumn("target_path", target), root)
 
 
+def as_objects(listing: DataFrame, bucket: str) -> DataFrame:
+    """A landing folder's listing under the column names of a storage listing."""
+    names = {"file_path": "object_key", "modified_at": "last_modified"}
+    return listing.withColumnsRenamed(names).withColumn("bucket_name", F.lit(bucket))
+
+
+def restore_latest(
+    spark: SparkSession, root: str, raw_prefix: str = RAW_PREFIX, archive_prefix: str = ARCHIVE_PREFIX
+) -> DataFrame:
+    """Move the latest archived batch back for reprocessing, except where a newer file has landed."""
+    listing = stack(list_files(spark, root, prefix) for prefix in (raw_prefix, archive_prefix))
+    plan = restore_plan(as_objects(listing, root), raw_prefix, archive_prefix).where(~F.col("would_overwrite"))
+    return move_files(plan.withColumnsRenamed({"archive_key": "file_path", "restore_key": "target_path"}), root)
+
+
 def require_moved(moves: DataFrame) -> None:
     """Raise if any move failed, with their number and the first few."""
     failed = moves.where(F.col("error").isNotNull())

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ class ScreenedBatch:
     rows_faulty: int
     batch: str | None = None
 
+    def check_parents(self, parents: Parents) -> "ScreenedBatch":
+        """The batch with its orphans marked too, for rows screened before the parents were known."""
+        if not parents:
+            return self
+        return _fixed(self.spec, integrity.tag_causes(self.tagged, parents, self.batch), self.batch)
+
     def accepted(self) -> DataFrame:
         """The rows without fault, resent keys included."""
         return integrity.accepted(self.tagged)
@@ -69,9 +76,11 @@ def screen(
     spec: TableSpec, rows: DataFrame, parents: Parents, batch: str | None = None
 ) -> ScreenedBatch:
     """Judge typed rows in one pass. With ``batch``, a parent must be known by the row's batch."""
-    tagged, counts = checkpoint_and_measure(
-        tag(spec, rows, parents, batch), rows_read=F.count("*"), rows_faulty=F.count("cause")
-    )
+    return _fixed(spec, tag(spec, rows, parents, batch), batch)
+
+
+def _fixed(spec: TableSpec, tagged: DataFrame, batch: str | None) -> ScreenedBatch:
+    tagged, counts = checkpoint_and_measure(tagged, rows_read=F.count("*"), rows_faulty=F.count("cause"))
     return ScreenedBatch(spec, tagged, batch=batch, **counts)
 
 
@@ -127,6 +136,6 @@ def first_load(lake: Lake, feeds: Mapping[TableSpec, DataFrame], run_time: datet
     for spec, feed in feeds.items():
         with stage(spec.name):
             batch = screen(spec, feed, merged_parents(lake, spec))
-            batch.quarantine(lake, run_time)
-            lake.table(spec).create(batch.latest(FEED_ORDER, instant(run_time)))
+            create = partial(lake.table(spec).create, batch.latest(FEED_ORDER, instant(run_time)), batch.rows_read)
+            concurrently(lake.spark, create, partial(batch.quarantine, lake, run_time))
             lake.publish(spec)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
 from tillhouse.functions.times import hours_between, instant, older_than
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, stack_tables
 from tillhouse.plans.lake import TABLE_PREFIX, Lake
 from tillhouse.retail import TABLE_NAMES, TABLES
 from tillhouse.spec import INGESTED_AT, TableSpec
@@ -30,10 +30,7 @@ class UnhealthyTablesError(RuntimeError):
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count`` and ``has_rows`` of each whole table."""
-    counts = stack(
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+    counts = stack_tables({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
     return counts.withColumn("has_rows", F.col("row_count") > 0)
 
 
@@ -56,16 +53,11 @@ def freshness(
     tables: Mapping[str, DataFrame], now: datetime, max_age_hours: float = MAX_AGE_HOURS
 ) -> DataFrame:
     """Each table's ``latest_write``, taken from its rows, so an empty run cannot refresh it."""
-    latest = stack(
-        rows.groupBy(INGESTED_AT)
-        .count()
-        .select(
-            F.lit(name).alias("table_name"),
-            F.max(INGESTED_AT).alias("latest_write"),
-            F.coalesce(F.max_by("count", INGESTED_AT), F.lit(0)).alias("latest_rows"),
-        )
-        for name, rows in tables.items()
-    )
+    last_write = [
+        F.max(INGESTED_AT).alias("latest_write"),
+        F.coalesce(F.max_by("count", INGESTED_AT), F.lit(0)).alias("latest_rows"),
+    ]
+    latest = stack_tables({name: rows.groupBy(INGESTED_AT).count().agg(*last_write) for name, rows in tables.items()})
     return _with_age(latest, "latest_write", now, max_age_hours)
 
 

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillhouse.plans.lake import Lake
 from tillhouse.plans.stages import stage
 from tillhouse.retail import TABLES
 from tillhouse.runtime.scratch import checkpoint_and_measure
-from tillhouse.runtime.tasks import concurrently
+from tillhouse.runtime.tasks import concurrently, in_background
 from tillhouse.sources.headers import ACCEPTED
 from tillhouse.sources.landed import FILE_ORDER, LandedFiles, data_rows, file_checks
 from tillhouse.spec import TableSpec
@@ -45,58 +47,67 @@ class TableLoad:
         return {name: value for name, value in vars(self).items() if isinstance(value, int)}
 
 
-def load_table(
+class _Scan(NamedTuple):
+    """A table's files read once: the verdict on each, and their rows judged by the rules."""
+
+    files: DataFrame
+    files_read: int
+    files_refused: int
+    batch: ScreenedBatch
+
+
+def load_tables(
     lake: Lake,
-    spec: TableSpec,
     files: LandedFiles,
     run_time: datetime,
+    specs: Sequence[TableSpec] = TABLES,
     load_id: str | None = None,
     before_merge: BeforeMerge | None = None,
-) -> TableLoad:
-    """Load a table's files as one batch. Refused files are recorded and do not stop the rest.
+) -> list[TableLoad]:
+    """Load each table's files as one batch, in the given order, which puts parents first.
 
-    The files are read and judged in a single pass; a key's last valid record by ``FILE_ORDER`` is
-    merged. Give a ``load_id`` to make the quarantine as safe to replay as the table is.
+    All files are read ahead, side by side, but a table is only written once those before it are.
+    The first failure raises ``StageError``; refused files are recorded and stop nothing. Give a
+    ``load_id`` to make the quarantine as safe to replay as the tables are.
     """
+    loads = []
+    with in_background(lake.spark, *(partial(_scan, files, spec) for spec in specs)) as scans:
+        for spec, scan in zip(specs, scans):
+            with stage(spec.name):
+                loads.append(_store(lake, scan.result(), run_time, load_id, before_merge))
+            log.info("Loaded %s: %s", spec.name, loads[-1].counts)
+    return loads
+
+
+def _scan(files: LandedFiles, spec: TableSpec) -> _Scan:
     is_data, is_accepted = F.col("record_no") > 0, F.col("status") == ACCEPTED
-    scan, seen = checkpoint_and_measure(
-        curate.tag(spec, files.scan(spec), curate.merged_parents(lake, spec)),
+    rows, seen = checkpoint_and_measure(
+        curate.tag(spec, files.scan(spec), parents={}),
         files_read=F.count_if(~is_data & is_accepted),
         files_refused=F.count_if(~is_data & ~is_accepted),
         rows_read=F.count_if(is_data),
         rows_faulty=F.count_if(is_data & F.col("cause").isNotNull()),
     )
-    batch = ScreenedBatch(spec, data_rows(scan), seen["rows_read"], seen.pop("rows_faulty"))
+    batch = ScreenedBatch(spec, data_rows(rows), seen["rows_read"], seen["rows_faulty"])
+    return _Scan(file_checks(rows), seen["files_read"], seen["files_refused"], batch)
+
+
+def _store(
+    lake: Lake, scan: _Scan, run_time: datetime, load_id: str | None, before_merge: BeforeMerge | None
+) -> TableLoad:
+    spec = scan.batch.spec
+    batch = scan.batch.check_parents(curate.merged_parents(lake, spec))
 
     def note_refused() -> None:
-        if seen["files_refused"]:
-            refused = file_checks(scan).where(~is_accepted)
-            lake.quarantine.note_refused(spec, refused, run_time, load_id)
+        if scan.files_refused:
+            lake.quarantine.note_refused(spec, scan.files.where(F.col("status") != ACCEPTED), run_time, load_id)
 
-    rejected, _ = concurrently(lake.spark, lambda: batch.quarantine(lake, run_time, load_id), note_refused)
+    rejected, _ = concurrently(lake.spark, partial(batch.quarantine, lake, run_time, load_id), note_refused)
     if before_merge:
         before_merge(batch)
     written = lake.table(spec).merge(batch.latest(FILE_ORDER, instant(run_time)))
     lake.publish(spec)
-    result = TableLoad(spec, file_checks(scan), **seen, rows_rejected=rejected, rows_written=written)
-    log.info("Loaded %s: %s", spec.name, result.counts)
-    return result
-
-
-def load_tables(
-    lake: Lake,
-    files: LandedFiles,
-    run_time: datetime,
-    specs: Sequence[TableSpec] = TABLES,
-    load_id: str | None = None,
-    before_merge: BeforeMerge | None = None,
-) -> list[TableLoad]:
-    """Load tables in the given order, parents first. The first failure raises ``StageError``."""
-    loads = []
-    for spec in specs:
-        with stage(spec.name):
-            loads.append(load_table(lake, spec, files, run_time, load_id, before_merge))
-    return loads
+    return TableLoad(spec, scan.files, scan.files_read, scan.files_refused, batch.rows_read, rejected, written)
 
 
 def load_report(lake: Lake, loads: Sequence[TableLoad]) -> DataFrame:

@@ -26,7 +26,6 @@ from tillhouse.spec import INGESTED_AT, TableSpec
 
 _REASON = StructField("reject_reason", StringType())
 _REJECTED_AT = StructField("rejected_at", StringType())
-_SETTLED = ("recovered", "superseded", "already_stored")
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[StructField]) -> DataFrame:
@@ -96,11 +95,13 @@ def redrive(
     """Retry a table's quarantined lines, and return each with its fields and ``outcome``.
 
     The last passing line of each key is merged, unless the key has been stored since: a stored row
-    is newer than any reject. The lines that still fail are written to ``new_folder``.
+    is newer than any reject. The lines that still fail, and those of other tables, are written to
+    ``new_folder`` as the new quarantine.
     """
     table = lake.table(spec)
     table.recover()
-    parsed = parse_lines(lines.where(F.col("table_name") == spec.name), spec.source_schema.fields)
+    is_own = F.col("table_name") == spec.name
+    parsed = parse_lines(lines.where(is_own), spec.source_schema.fields)
     stored = table.read().select(*spec.keys, F.lit(True).alias("_stored"))
     obstacle = (
         F.when(~F.col("readable"), "unreadable")
@@ -115,10 +116,11 @@ def redrive(
     verdict = F.when(F.col("entry_id") == F.col("_last"), "recovered").otherwise("superseded")
     outcomes = lookup(judged, last, spec.keys).withColumn("outcome", F.coalesce("outcome", verdict))
     recovered = outcomes.where(F.col("outcome") == "recovered")
+    failing = judged.where(F.col("outcome") != "already_stored")
     concurrently(
         lake.spark,
         lambda: table.merge(recovered.withColumn(INGESTED_AT, instant(run_time))),
-        lambda: write_lines(judged.where(~F.col("outcome").isin(*_SETTLED)), new_folder),
+        lambda: write_lines(stack([failing, lines.where(~is_own)]), new_folder),
     )
     lake.publish(spec)
     return outcomes.select("entry_id", *spec.source_columns, "outcome")

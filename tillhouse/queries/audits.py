@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import audits
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack_tables
 from tillhouse.operators.profile import distribution_gap, profile_columns
 from tillhouse.plans.curate import latest_valid_per_batch
 from tillhouse.retail import ORDER_ITEMS, ORDERS, TABLES
@@ -14,14 +14,17 @@ from tillhouse.sources.dataset import Dataset
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact statistics of every source column in every waiting batch."""
     data = Dataset(spark, sf_dir)
-    return stack(
-        profile_columns(data.feed(spec), ["batch_no"], spec.source_columns).select(
-            F.lit(spec.name).alias("table_name"), "*"
-        )
-        for spec in TABLES
+    return stack_tables(
+        {spec.name: profile_columns(data.feed(spec), ["batch_no"], spec.source_columns) for spec in TABLES}
     )
 
 
+def table_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the stored tables still keep what the load promises: keys, rules and parents."""
+    data = Dataset(spark, sf_dir)
+    return audits.broken_promises({spec: data.stored(spec) for spec in TABLES})
+
+
 def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the distribution of each batch's order amounts lies from that of the stored ones."""
     data = Dataset(spark, sf_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StringType, StructField
 
-from tillhouse.queries.shared_sql import FEEDS, last_line_per, utc_day
+from tillhouse.queries.shared_sql import FEEDS, RULES, day_of, instant_of, last_line_per, utc_day
 from tillhouse.retail import TABLES
 
 _BATCH_ORDERS = f"{FEEDS}, kept AS (FROM valid_orders {last_line_per('batch_no, order_id')})"
@@ -27,6 +27,24 @@ COLUMN_PROFILE = " UNION ALL ".join(
     _profile(spec.name, field) for spec in TABLES for field in spec.source_schema
 )
 
+_MISDERIVED = f"""order_ts IS DISTINCT FROM {instant_of("order_timestamp")}
+    OR order_date IS DISTINCT FROM {day_of("date")}"""
+_ORPHANED = """product_id NOT IN (SELECT product_id FROM stored_products)
+    OR order_id NOT IN (SELECT order_id FROM stored_orders)"""
+
+TABLE_INTEGRITY = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT {key}) AS repeated_keys,
+        count(broken) AS rule_failures, count(*) FILTER (broken IS NULL AND orphaned) AS orphans,
+        count(*) FILTER ({misderived}) AS misderived_rows,
+        repeated_keys + rule_failures + orphans + misderived_rows = 0 AS is_sound
+    FROM (SELECT *, {names_where(RULES[table])} AS broken, {orphaned} AS orphaned FROM stored_{table})"""
+    for table, key, misderived, orphaned in (
+        ("products", "product_id", "false", "false"),
+        ("orders", "order_id", _MISDERIVED, "false"),
+        ("order_items", "id", _MISDERIVED, _ORPHANED),
+    )
+)
+
 BATCH_DRIFT = f"""
 WITH {_BATCH_ORDERS},
 amounts AS (

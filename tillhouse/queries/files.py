@@ -48,7 +48,7 @@ def strict_csv_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every filled cell on the first sheet of every intact workbook."""
-    return workbooks.cells(_landed(spark, sf_dir).workbooks()).drop("sheet_no", "sheet_name")
+    return workbooks.cells(_landed(spark, sf_dir).workbook_contents()).drop("sheet_no", "sheet_name")
 
 
 def read_item_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,9 +56,15 @@ def read_item_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return data_rows(_landed(spark, sf_dir).scan(ORDER_ITEMS)).drop("modified_at")
 
 
+def read_order_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The typed rows of all accepted order workbooks, including sheets that continue the first."""
+    files = LandedFiles(Dataset(spark, sf_dir).table("landed_files"), sheet=workbooks.EVERY_SHEET)
+    return data_rows(files.scan(ORDERS)).drop("modified_at")
+
+
 def workbook_sheet_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sheet of every intact workbook, showing data that the load never reads."""
-    return workbooks.sheet_inventory(_landed(spark, sf_dir).workbooks())
+    return workbooks.sheet_inventory(_landed(spark, sf_dir).workbook_contents())
 
 
 def coerce_sheet_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import upsert
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, stack_tables
 from tillhouse.operators.history import versions
 from tillhouse.plans import curate
 from tillhouse.plans.backfill import backfill
@@ -53,19 +53,13 @@ def first_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     lake = private_lake(data)
     curate.first_load(lake, {spec: data.feed(spec) for spec in TABLES}, LOAD_TIME)
-    return stack(
-        lake.table(spec)
-        .partitions()
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.partition_by[0]).cast("string").alias("partition_value"),
-            "row_count",
-            "min_key",
-            "max_key",
-            "file_count",
-        )
-        for spec in TABLES
-    )
+
+    def describe(spec: TableSpec) -> DataFrame:
+        [column] = spec.partition_by
+        value = F.col(column).cast("string").alias("partition_value")
+        return lake.table(spec).partitions().select(value, "*").drop(column)
+
+    return stack_tables({spec.name: describe(spec) for spec in TABLES})
 
 
 def upsert_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,6 +90,13 @@ def upsert_partition_move(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The products as a merge would leave them, each marked as kept, updated or inserted."""
+    data = Dataset(spark, sf_dir)
+    sides = (PRODUCTS.prepare(data.stored(PRODUCTS)), curate.latest_valid(PRODUCTS, data.feed(PRODUCTS)))
+    return upsert.upsert(*(side.select(PRODUCTS.source_columns) for side in sides), PRODUCTS.keys)
+
+
 def upsert_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A table of the latest item per order and product, merged on both columns."""
     data = Dataset(spark, sf_dir)

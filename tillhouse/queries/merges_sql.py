@@ -119,6 +119,12 @@ SELECT order_date,
     count(*) FILTER (is_here) AS rows_after
 FROM by_day GROUP BY ALL"""
 
+UPSERT_BY_KEY = f"""
+WITH {FEEDS}, sent AS (FROM valid_products {last_line_per("product_id")})
+SELECT {_PRODUCT_ROW}, 'kept' AS merge_action FROM stored_products ANTI JOIN sent USING (product_id)
+UNION ALL SELECT {_PRODUCT_ROW}, 'updated' FROM sent SEMI JOIN stored_products USING (product_id)
+UNION ALL SELECT {_PRODUCT_ROW}, 'inserted' FROM sent ANTI JOIN stored_products USING (product_id)"""
+
 _PAIR_ROW = "order_id, product_id, id, user_id, add_to_cart_order, reordered"
 
 UPSERT_COMPOSITE_KEY = f"""

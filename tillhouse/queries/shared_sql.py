@@ -10,6 +10,24 @@ ITEM_COLUMNS = (
     "order_timestamp, date"
 )
 
+RULES = {
+    "products": {"null_product_id": "product_id IS NULL"},
+    "orders": {
+        "null_order_id": "order_id IS NULL",
+        "null_user_id": "user_id IS NULL",
+        "bad_timestamp": "order_ts IS NULL",
+        "bad_amount": "total_amount IS NULL OR isnan(total_amount) OR total_amount < 0",
+    },
+    "order_items": {
+        "null_id": "id IS NULL",
+        "null_order_id": "order_id IS NULL",
+        "null_user_id": "user_id IS NULL",
+        "null_product_id": "product_id IS NULL",
+        "bad_timestamp": "order_ts IS NULL",
+        "negative_gap": "days_since_prior_order < 0",
+    },
+}
+
 _TIME_TEXT = (
     r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?"
 )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import archive, health, inventory
-from tillhouse.queries.workspace import SNAPSHOT_TIME
+from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME
 from tillhouse.retail import TABLES
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.file_tasks import write_files
+from tillhouse.sources.landed import LandedFiles
 
 
 def _stored_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -55,6 +57,14 @@ def archive_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive.manifest(_objects(spark, sf_dir), SNAPSHOT_TIME)
 
 
+def landing_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Walk a real landing folder, hidden and empty files included, and plan each file's move."""
+    root = scratch_folder(spark, "landing")
+    write_files(Dataset(spark, sf_dir).table("landed_files"), root)
+    listing = LandedFiles.in_folder(spark, root).listing
+    return archive.manifest(archive.as_objects(listing, root), LOAD_TIME).drop("bucket_name")
+
+
 def archive_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many files each shop archives, with the first twenty moves."""
     return archive.report(_objects(spark, sf_dir), SNAPSHOT_TIME)

@@ -84,6 +84,11 @@ SELECT bucket_name, object_key AS source_key,
     'archived/2025/04/02/000000/' || object_key AS archive_key, size_bytes
 FROM bucket_objects WHERE starts_with(object_key, 'raw/') AND NOT ends_with(object_key, '/')"""
 
+LANDING_MANIFEST = """
+SELECT file_path AS source_key, 'archived/2025/07/02/000000/' || file_path AS archive_key,
+    octet_length(file_bytes) AS size_bytes
+FROM landed_files WHERE starts_with(file_path, 'raw/') AND NOT ends_with(file_path, '/')"""
+
 ARCHIVE_REPORT = f"""
 WITH moves AS ({ARCHIVE_MANIFEST})
 (SELECT bucket_name,

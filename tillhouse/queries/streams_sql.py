@@ -2,16 +2,7 @@
 
 from tillhouse.queries.merges_sql import CURATE_ORDERS
 from tillhouse.queries.sales_sql import REVENUE_FROM_FEED
-from tillhouse.queries.shared_sql import FEEDS, ITEM_COLUMNS, SNAPSHOT_TIME, TABLE_NAMES, hours_until
-
-_ITEM_RULES = {
-    "null_id": "id IS NULL",
-    "null_order_id": "order_id IS NULL",
-    "null_user_id": "user_id IS NULL",
-    "null_product_id": "product_id IS NULL",
-    "bad_timestamp": "order_ts IS NULL",
-    "negative_gap": "days_since_prior_order < 0",
-}
+from tillhouse.queries.shared_sql import FEEDS, ITEM_COLUMNS, RULES, SNAPSHOT_TIME, TABLE_NAMES, hours_until
 
 STREAM_MERGE_ORDERS = CURATE_ORDERS
 
@@ -37,7 +28,7 @@ STREAM_RULE_FAILURES = f"WITH {FEEDS} " + " UNION ALL ".join(
     f"""SELECT batch_no, '{name}' AS rule_name, count(*) AS rows_seen,
         count(*) FILTER ({broken}) AS rows_failed, rows_failed / rows_seen AS failure_rate
     FROM item_lines GROUP BY batch_no"""
-    for name, broken in _ITEM_RULES.items()
+    for name, broken in RULES["order_items"].items()
 )
 
 STREAM_COMMIT_GAPS = f"""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import audits
 from tillhouse.functions.times import utc_day
-from tillhouse.operators import dedup
+from tillhouse.operators import dedup, integrity
 from tillhouse.operators.conform import nans_to_nulls
-from tillhouse.operators.rules import Rules, tag_failures
+from tillhouse.operators.frames import stack_tables
+from tillhouse.operators.rules import Rules, count_failures, tag_failures
 from tillhouse.plans import curate
 from tillhouse.queries.workspace import LOAD_TIME, private_lake, sent_or_stored_parents
 from tillhouse.retail import ORDER_ITEMS, ORDERS
@@ -64,6 +65,33 @@ def custom_rule_split(spark: SparkSession, sf_dir: str, rules: Rules = ITEM_PLAU
     return tagged.select("line_id", "id", F.col("failed_rules").isNull().alias("is_valid"), "failed_rules")
 
 
+def rule_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed, batch and rule: the rows that break it, and those that break nothing else."""
+    data = Dataset(spark, sf_dir)
+    return stack_tables(
+        {spec.name: count_failures(spec.prepare(data.feed(spec)), spec.rules(), ["batch_no"]) for spec in TABLES}
+    )
+
+
+def distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every product and order that items may refer to, with the batch that first brings it."""
+    parents = sent_or_stored_parents(Dataset(spark, sf_dir), ORDER_ITEMS)
+    first_batch = F.nullif("known_from", F.lit(integrity.BEFORE_ANY_BATCH)).alias("first_batch")
+    return stack_tables(
+        {
+            ORDER_ITEMS.foreign_keys[key].name: known.select(F.col(key.column).alias("parent_id"), first_batch)
+            for key, known in parents.items()
+        }
+    )
+
+
+def fk_chain_resolved(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid item lines whose product and order are both known by their batch."""
+    data = Dataset(spark, sf_dir)
+    tagged = curate.tag(ORDER_ITEMS, data.feed(ORDER_ITEMS), sent_or_stored_parents(data, ORDER_ITEMS), "batch_no")
+    return integrity.accepted(tagged).select("line_id", "batch_no", "id", "order_id", "product_id")
+
+
 def missing_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products and orders that items refer to before they are sent, or that never are."""
     data = Dataset(spark, sf_dir)

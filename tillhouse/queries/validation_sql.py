@@ -6,18 +6,12 @@ from tillhouse.queries.shared_sql import (
     JUDGED_ITEMS,
     LOAD_TIME,
     ORDER_COLUMNS,
+    RULES,
     names_where,
     utc_day,
 )
 
-_BROKEN_ORDER_RULES = names_where(
-    {
-        "null_order_id": "order_id IS NULL",
-        "null_user_id": "user_id IS NULL",
-        "bad_timestamp": "order_ts IS NULL",
-        "bad_amount": "total_amount IS NULL OR total_amount < 0",
-    }
-)
+_PREPARED_FEEDS = {"products": "feed_products", "orders": "order_lines", "order_items": "item_lines"}
 _BROKEN_CUSTOM_RULES = names_where(
     {
         "bad_flag": "reordered <> 0 AND reordered <> 1",
@@ -36,7 +30,7 @@ FROM item_lines"""
 
 QUARANTINE_ORDERS = f"""
 WITH {FEEDS}
-SELECT line_id, {ORDER_COLUMNS}, order_ts, order_date, {_BROKEN_ORDER_RULES} AS failed_rules,
+SELECT line_id, {ORDER_COLUMNS}, order_ts, order_date, {names_where(RULES["orders"])} AS failed_rules,
     'Invalid order_id/user_id/order_timestamp or negative total_amount' AS reject_reason,
     {LOAD_TIME} AS rejected_at
 FROM order_lines WHERE failed_rules IS NOT NULL"""
@@ -63,6 +57,25 @@ SELECT line_id, id,
     {_BROKEN_CUSTOM_RULES} IS NULL AS is_valid, {_BROKEN_CUSTOM_RULES} AS failed_rules
 FROM item_lines"""
 
+RULE_FAILURE_COUNTS = f"WITH {FEEDS} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, batch_no, '{name}' AS rule_name, count(*) AS rows_seen,
+        count(*) FILTER ({broken}) AS rows_failed,
+        count(*) FILTER ({names_where(RULES[table])} = '{name}') AS failed_only
+    FROM {lines} GROUP BY batch_no"""
+    for table, lines in _PREPARED_FEEDS.items()
+    for name, broken in RULES[table].items()
+)
+
+DISTINCT_KEYS = f"WITH {FEEDS} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {key} AS parent_id, NULL::INT AS first_batch FROM stored_{table}
+    UNION ALL
+    SELECT '{table}', {key}, min(batch_no) FROM valid_{table} ANTI JOIN stored_{table} USING ({key}) GROUP BY {key}"""
+    for table, key in (("products", "product_id"), ("orders", "order_id"))
+)
+
+FK_CHAIN_RESOLVED = f"""
+WITH {JUDGED_ITEMS} SELECT line_id, batch_no, id, order_id, product_id FROM judged_items WHERE cause IS NULL"""
+
 MISSING_PARENTS = f"""
 WITH {JUDGED_ITEMS},
 misses AS (

@@ -62,8 +62,10 @@ class OwnFolder:
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder now."""
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder now, beginning with a marker that must not outlast the rest."""
+        if first:
+            self._system.delete(self._location.suffix(f"/{first}"), False)
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

@@ -12,12 +12,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch still opens a file per partition, which is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Micro-batches and iterations repeat more plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# By default Spark lists a table with one task per partition folder; one per core is quicker.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_LISTING_TASKS = 16
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -28,4 +34,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS))
+    return spark

@@ -1,19 +1,26 @@
 """Keeping the cluster busy: concurrent actions, enough tasks, and helpers shipped to workers."""
 
 import sys
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+@contextmanager
+def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent Spark actions at once. The block does not end before they all have."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    with in_background(spark, *actions) as running:
+        return [action.result() for action in running]
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The quarantine: rejected rows as JSON lines, in one folder per table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import instant
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import no_rows, stack
+from tillhouse.operators.ordered import with_total_before
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import observe
 from tillhouse.sinks.writers import EXACT_TIMES, appending
 from tillhouse.spec import TableSpec
 
+LINE_SCHEMA = "entry_id bigint, table_name string, json_text string"
+
 _REFUSED_FILES = "_refused_files"
 _ORIGIN = "line_id bigint, batch_no int, landed_at timestamp, file_path string, record_no bigint"
 _VERDICT = "failed_rules string, cause string, reject_reason string, rejected_at timestamp"
@@ -47,13 +51,30 @@ class Quarantine:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rejected rows, with where they came from and why they were rejected."""
-        schema = StructType.fromDDL(f"{_ORIGIN}, {spec.row_schema.toDDL()}, {_VERDICT}")
-        return self._read(folders.join(self.folder, spec.name), schema)
+        return self._read_json(self._folders_of(spec), f"{_ORIGIN}, {spec.row_schema.toDDL()}, {_VERDICT}")
 
     def refused_files(self, spec: TableSpec) -> DataFrame:
         """What ``note_refused`` recorded for a table."""
-        folder = folders.join(self.folder, _REFUSED_FILES, spec.name)
-        return self._read(folder, StructType.fromDDL(_REFUSAL))
+        return self._read_json(self._existing(f"{_REFUSED_FILES}/{spec.name}"), _REFUSAL)
+
+    def lines(self, specs: Sequence[TableSpec]) -> DataFrame:
+        """The unparsed lines of these tables, with an ``entry_id`` that rises with the time of writing."""
+        order = ["file_modification_time", "file_path", "file_block_start", "place"]
+        texts = [
+            self.spark.read.text(found, recursiveFileLookup=True).select(
+                F.lit(spec.name).alias("table_name"),
+                F.col("value").alias("json_text"),
+                *(f"_metadata.{name}" for name in order[:-1]),
+                F.monotonically_increasing_id().alias("place"),
+                F.lit(1).alias("one"),
+            )
+            for spec in specs
+            if (found := self._folders_of(spec))
+        ]
+        schema = StructType.fromDDL(LINE_SCHEMA)
+        if not texts:
+            return no_rows(self.spark, schema)
+        return with_total_before(stack(texts), [], order, "one", "entry_id").select(schema.names)
 
     def _write(self, rows: DataFrame, folder: str, load_id: str | None) -> None:
         writer = rows.write.options(**EXACT_TIMES)
@@ -62,11 +83,18 @@ class Quarantine:
         else:
             writer.mode("overwrite").json(folders.join(folder, f"load-{load_id}"))
 
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
-        if not folders.exists(self.spark, folder):
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, timeZone="UTC")
-        return reader.json(folders.literal_glob(folder))
+    def _read_json(self, found: list[str], ddl: str) -> DataFrame:
+        if not found:
+            return no_rows(self.spark, StructType.fromDDL(ddl))
+        return self.spark.read.schema(ddl).options(recursiveFileLookup=True, timeZone="UTC").json(found)
+
+    def _folders_of(self, spec: TableSpec) -> list[str]:
+        """What ``append`` wrote for a table, and what ``write_lines`` carried over from elsewhere."""
+        return self._existing(spec.name, f"table_name={spec.name}")
+
+    def _existing(self, *names: str) -> list[str]:
+        paths = (folders.join(self.folder, name) for name in names)
+        return [folders.literal_glob(path) for path in paths if folders.exists(self.spark, path)]
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

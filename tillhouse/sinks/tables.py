@@ -5,9 +5,10 @@ stopped at any point: the rows it is about to overwrite are staged first, next t
 the following merge finishes the work.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillhouse.functions.text import empty_to_null
+from tillhouse.operators.conform import require_columns
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.runtime import folders
@@ -23,6 +25,17 @@ from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.writers import appending
 
 _STAGED, _FINISHED = "_STAGED", "_FINISHED"
+_ROWS_FOR_ONE_FILE = 2_000_000
+
+
+class _Staged(NamedTuple):
+    """Rows in the staging folder, with their partitions' labels and the range of their first key."""
+
+    rows: DataFrame
+    size: int
+    partitions: list[str]
+    low: Any = None
+    high: Any = None
 
 
 @dataclass(frozen=True)
@@ -41,9 +54,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows, or none if the table is absent. The schema keeps a partition ``007`` text."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self._read(self.path)
+        return self._read(self.path) if self.exists() else no_rows(self.spark, self.schema)
 
     def partitions(self) -> DataFrame:
         """Per partition with rows: ``row_count``, ``min_key``, ``max_key`` and ``file_count``."""
@@ -60,11 +71,14 @@ class ParquetTable:
             F.count("*").alias("file_count"),
         )
 
-    def create(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, replacing whatever data and schema were there."""
+    def create(self, rows: DataFrame, at_most: int | None = None) -> None:
+        """Make ``rows`` the whole table, replacing whatever data and schema were there.
+
+        Knowing that there are ``at_most`` so many rows only makes a small write quicker.
+        """
         for staging in self._unfinished():
-            folders.touch(self.spark, folders.join(staging, _FINISHED))
-        self._overwrite(self._conform(rows), "static")
+            self._mark(staging, _FINISHED)
+        self._overwrite(self._conform(rows), "static", at_most)
 
     def merge(self, rows: DataFrame) -> int:
         """Upsert rows with distinct keys, creating the table if need be, and return their number.
@@ -80,89 +94,98 @@ class ParquetTable:
         for staging in self._unfinished():
             self._overwrite(self._read(folders.join(staging, "kept")), "dynamic")
             self._merge(self._read(folders.join(staging, "incoming")))
-            folders.touch(self.spark, folders.join(staging, _FINISHED))
+            self._mark(staging, _FINISHED)
 
     def _merge(self, rows: DataFrame) -> int:
         staging = folders.OwnFolder(self.spark, self._staging_root, "merge")
-        key, partition = F.col(self.keys[0]), self._partition_label()
-        incoming, batch = write_and_measure(
-            rows,
-            folders.join(staging.path, "incoming"),
-            size=F.count("*"),
-            low=F.min(key),
-            high=F.max(key),
-            partitions=F.collect_set(partition),
-        )
-        writes, matched = [], {}
-        if batch["size"] and self.exists():
-            stored = self._read(self.path)
-            matched = self._matched_partitions(stored, incoming, batch["low"], batch["high"])
+        try:
+            incoming, stored = concurrently(self.spark, partial(self._stage, rows, staging.path, "incoming"), self.read)
+            matched = self._matched_partitions(stored, incoming) if incoming.size and self.exists() else {}
+            if matched:
+                hit = stored.where(self._in_partitions(matched))
+                kept = self._stage(lacking_key(hit, incoming.rows, self.keys), staging.path, "kept")
+        except Exception:
+            staging.remove()
+            raise
         if matched:
-            rewritten = partition.isin(list(matched))
-            kept, left = write_and_measure(
-                lacking_key(stored.where(rewritten), incoming, self.keys),
-                folders.join(staging.path, "kept"),
-                partitions=F.collect_set(partition),
-            )
-            folders.touch(self.spark, folders.join(staging.path, _STAGED))
-            emptied = matched.keys() - {*left["partitions"], *batch["partitions"]}
-            writes.append(partial(self._overwrite, kept.union(incoming.where(rewritten)), "dynamic"))
-            writes.extend(self._emptying(matched[label]) for label in emptied)
-            incoming = incoming.where(~rewritten)
-        if not matched or set(batch["partitions"]) - matched.keys():
-            writes.append(partial(appending(self._writer(incoming)).parquet, self.path))
+            self._mark(staging.path, _STAGED)
+            self._rewrite(matched, kept, incoming)
+        elif incoming.size or not self.exists():
+            self._append(incoming.rows, incoming.size)
+        staging.remove(first=_STAGED)
+        return incoming.size
+
+    def _stage(self, rows: DataFrame, staging: str, name: str) -> _Staged:
+        metrics = {"size": F.count("*"), "partitions": F.collect_set(self._partition_label())}
+        if isinstance(self.schema[self.keys[0]].dataType, IntegralType):
+            metrics |= {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])}
+        written, measured = write_and_measure(rows, folders.join(staging, name), **metrics)
+        return _Staged(written, **measured)
+
+    def _matched_partitions(self, stored: DataFrame, incoming: _Staged) -> dict[str, str]:
+        """The label and folder of each partition that holds an incoming key. Only keys are read."""
+        if incoming.low is not None:
+            key = F.col(self.keys[0])
+            stored = stored.where(key.isNull() | key.between(incoming.low, incoming.high))
+        located = stored.withColumn("_file", F.col("_metadata.file_path"))
+        files = having_key(located, incoming.rows, self.keys).groupBy(self._partition_label()).agg(F.any_value("_file"))
+        return {label: unquote(file.rpartition("/")[0]) for label, file in files.collect()}
+
+    def _rewrite(self, matched: dict[str, str], kept: _Staged, incoming: _Staged) -> None:
+        is_matched = self._in_partitions(matched)
+        merged = kept.rows.union(incoming.rows.where(is_matched))
+        writes = [partial(self._overwrite, merged, "dynamic", kept.size + incoming.size)]
+        if incoming.partitions - matched.keys():
+            writes.append(partial(self._append, incoming.rows.where(~is_matched), incoming.size))
         concurrently(self.spark, *writes)
-        staging.remove()
-        return batch["size"]
+        # Dynamic overwrite passes over a partition that gets no rows, as when its last key moved.
+        for label in matched.keys() - {*kept.partitions, *incoming.partitions}:
+            no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(matched[label])
 
-    def _matched_partitions(self, stored: DataFrame, incoming: DataFrame, low, high) -> dict[str, str]:
-        """The label and folder of each partition holding an incoming key. Only keys are read."""
-        key = F.col(self.keys[0])
-        if isinstance(self.schema[self.keys[0]].dataType, IntegralType):
-            stored = stored.where(key.isNull() | key.between(low, high))
-        located = stored.select(*self.keys, *self.partition_by, "_metadata.file_path")
-        files = having_key(located, incoming, self.keys).groupBy(*self.partition_by, "file_path").count()
-        folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
-        found = files.select(self._partition_label(), folder).distinct().collect()
-        return {label: unquote(address) for label, address in found}
-
-    def _emptying(self, partition_folder: str) -> Callable[[], None]:
-        """Dynamic overwrite skips a partition whose last key moved away, so it is written singly."""
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        return partial(nothing.write.mode("overwrite").parquet, partition_folder)
-
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        # Sorting by key lets later merges skip row groups by their statistics.
-        arranged = rows.hint("rebalance", *self.partition_by)
-        arranged = arranged.sortWithinPartitions(*self.partition_by, *self.keys)
-        return arranged.write.partitionBy(*self.partition_by)
+    def _append(self, rows: DataFrame, at_most: int) -> None:
+        appending(self._writer(rows, at_most)).parquet(self.path)
+
+    def _overwrite(self, rows: DataFrame, scope: str, at_most: int | None = None) -> None:
+        self._writer(rows, at_most).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+
+    def _writer(self, rows: DataFrame, at_most: int | None) -> DataFrameWriter:
+        """One file for a small partition, many for a large one, and each sorted by key.
+
+        Rebalancing splits hot partitions, but would hand all files of a small write to one task.
+        The sort lets later merges skip row groups by their statistics.
+        """
+        if self.partition_by and at_most is not None and at_most <= _ROWS_FOR_ONE_FILE:
+            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        else:
+            arranged = rows.hint("rebalance", *self.partition_by)
+        return arranged.sortWithinPartitions(*self.partition_by, *self.keys).write.partitionBy(*self.partition_by)
 
     def _read(self, folder: str) -> DataFrame:
-        return folders.read_parquet(self.spark, folder, self.schema).select(*self.schema.names)
+        return folders.read_parquet(self.spark, folder, self.schema).to(self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns. An empty partition value shares its folder with null."""
-        texts = [n for n in self.partition_by if isinstance(self.schema[n].dataType, StringType)]
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return declared.withColumns({name: empty_to_null(F.col(name)) for name in texts})
+        require_columns(rows, self.path, self.schema.names)
+        texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
+        return rows.to(self.schema).withColumns({name: empty_to_null(F.col(name)) for name in texts})
 
     def _partition_label(self) -> Column:
-        """A partition's values as one text, never null. Filters on it prune partitions."""
+        """A partition's values as one text that is never null."""
         return F.to_json(F.struct(*self.partition_by)) if self.partition_by else F.lit("")
 
+    def _in_partitions(self, labels: Iterable[str]) -> Column:
+        return self._partition_label().isin(list(labels))
+
     @property
     def _staging_root(self) -> str:
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        return folders.join(parent or ".", "_staging", name)
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_staging/{name}"
 
-    def _unfinished(self) -> list[str]:
-        def marked(staging: str, marker: str) -> bool:
-            return folders.exists(self.spark, folders.join(staging, marker))
+    def _mark(self, staging: str, marker: str) -> None:
+        folders.touch(self.spark, folders.join(staging, marker))
 
-        names = folders.child_names(self.spark, self._staging_root)
-        found = (folders.join(self._staging_root, name) for name in names)
-        return [path for path in found if marked(path, _STAGED) and not marked(path, _FINISHED)]
+    def _unfinished(self) -> list[str]:
+        """The staging folders of merges that began to overwrite but did not end."""
+        found = (folders.join(self._staging_root, name) for name in folders.child_names(self.spark, self._staging_root))
+        contents = {path: folders.child_names(self.spark, path) for path in found}
+        return [path for path, names in contents.items() if _STAGED in names and _FINISHED not in names]

@@ -141,10 +141,22 @@ def _typed(field: StructField) -> Column:
     return numbers.parse_double(text) if isinstance(field.dataType, DoubleType) else text
 
 
-def scan(file_records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed ``records``, in the shape that ``LandedFiles.scan`` describes. A bad cell is null."""
+def scan(file_records: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
+    """Typed ``records``, in the shape that ``LandedFiles.scan`` describes.
+
+    A bad cell is null. If ``strict``, a file that fails ``strict_check`` is refused instead.
+    """
     typed = [_typed(field).alias(field.name) for field in spec.source_schema]
-    return _with_texts(file_records, spec).select(*headers.FILE_COLUMNS, "record_no", *typed)
+    rows = _with_texts(file_records, spec).select(*headers.FILE_COLUMNS, "record_no", *typed)
+    if not strict:
+        return rows
+    failed = strict_check(file_records, spec).where(~F.col("passes"))
+    return (
+        lookup(rows, failed.select("file_path", F.lit(headers.MALFORMED).alias("_refusal")), "file_path")
+        .where(F.col("_refusal").isNull() | (F.col("record_no") == 0))
+        .withColumn("status", F.coalesce("_refusal", "status"))
+        .drop("_refusal")
+    )
 
 
 def strict_check(file_records: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators import conform
 from tillhouse.spec import TableSpec
 
-ACCEPTED, UNREADABLE, MISSING_COLUMNS, IGNORED = "accepted", "unreadable", "missing_columns", "ignored"
+ACCEPTED = "accepted"
+UNREADABLE = "unreadable"
+MISSING_COLUMNS = "missing_columns"
+MALFORMED = "malformed"
+IGNORED = "ignored"
 
 FILE_COLUMNS = ("file_path", "modified_at", "status", "missing_columns")
 

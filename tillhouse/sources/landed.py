@@ -29,17 +29,21 @@ class LandedFiles:
     ``listing`` has one row per file, with ``file_path`` and ``modified_at``. Without a ``root`` it
     also holds the content as ``file_bytes``. With one it holds ``size_bytes``, and tasks read the
     content from that folder; there, CSV files above ``whole_file_bytes`` are read in blocks.
+    ``sheet`` chooses what is read from workbooks. ``strict`` refuses CSV files with unexpected
+    columns, ragged records or mistyped cells.
     """
 
     listing: DataFrame
     root: str | None = None
     prefix: str = RAW_PREFIX
+    sheet: str | None = workbooks.FIRST_SHEET
+    strict: bool = False
     whole_file_bytes: int = 32 * 2**20
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> "LandedFiles":
+    def in_folder(cls, spark: SparkSession, root: str, prefix: str = RAW_PREFIX, **options) -> "LandedFiles":
         """The files below ``root/prefix`` at this moment; later arrivals wait for the next run."""
-        return cls(file_tasks.list_files(spark, root, prefix), root, prefix)
+        return cls(file_tasks.list_files(spark, root, prefix), root, prefix, **options)
 
     def belongs_to(self, spec: TableSpec) -> Column:
         """Whether a file lies in the table's folder and has its suffix."""
@@ -55,7 +59,7 @@ class LandedFiles:
         cores = files.sparkSession.sparkContext.defaultParallelism
         return file_tasks.read_files(files, self.root, max(cores, work // _TASK_BYTES))
 
-    def workbooks(self, chosen: Column | None = None) -> DataFrame:
+    def workbook_contents(self, chosen: Column | None = None) -> DataFrame:
         """The ``contents`` of the chosen workbooks, or of all, shared among the cores."""
         is_workbook = F.col("file_path").endswith(workbooks.SUFFIX)
         files = self.contents(is_workbook if chosen is None else chosen)
@@ -84,9 +88,9 @@ class LandedFiles:
         only an accepted file has more. ``file_checks`` and ``data_rows`` tell the two kinds apart.
         """
         if spec.file_suffix == csv_files.SUFFIX:
-            return csv_files.scan(self.csv_records(spec), spec)
+            return csv_files.scan(self.csv_records(spec), spec, self.strict)
         if spec.file_suffix == workbooks.SUFFIX:
-            return workbooks.scan(self.workbooks(self.belongs_to(spec)), spec)
+            return workbooks.scan(self.workbook_contents(self.belongs_to(spec)), spec, self.sheet)
         raise ValueError(f"No reader for the {spec.file_suffix} files of {spec.name}")
 
     def check(self, specs: Sequence[TableSpec]) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
@@ -25,13 +25,16 @@ ship_with_tasks(__name__)
 
 SUFFIX = ".xlsx"
 
+FIRST_SHEET = None
+EVERY_SHEET = "*"
+"""Where a ``sheet`` is asked for, give one of these or a sheet's name, which cannot hold a star."""
+
+_MOST_SHEET_ROWS = 2**20
 _PART_ROWS = 8192
 _PART = """
-    file_path string, modified_at timestamp, sheet_no int, sheet_name string,
-    header_row int, header_cells int, header array<string>,
-    rows array<struct<
-        row_no: int, cells: map<int, struct<text: string, number: double, seconds: bigint>>
-    >>
+    file_path string, modified_at timestamp, part_no int, lead_header array<string>,
+    sheet_no int, sheet_name string, header_row int, header_cells int, header array<string>,
+    rows array<struct<row_no: int, cells: map<int, struct<text: string, number: double, seconds: bigint>>>>
 """
 
 
@@ -48,40 +51,45 @@ def _sheet_parts(book: Workbook, part: str) -> Iterator[dict]:
         yield {"header_cells": 0, "header": [], "rows": []}
 
 
-def _workbook_parts(content: bytes, every_sheet: bool) -> Iterator[dict]:
-    book = Workbook(content)
+def _workbook_parts(content: bytes, sheet: str | None) -> Iterator[dict]:
+    book, lead = Workbook(content), {}
     for sheet_no, (name, part) in enumerate(book.sheets, start=1):
-        if every_sheet or sheet_no == 1:
+        if sheet_no == 1 if sheet is FIRST_SHEET else sheet in (EVERY_SHEET, name):
             for piece in _sheet_parts(book, part):
-                yield {"sheet_no": sheet_no, "sheet_name": name, **piece}
+                lead.setdefault("lead_header", piece["header"])
+                yield {"sheet_no": sheet_no, "sheet_name": name, **lead, **piece}
         else:
             book.verify(part)
 
 
-def _unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, every_sheet: bool
-) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, sheet: str | None) -> Iterator[pa.RecordBatch]:
     for file in (file for batch in batches for file in batch.to_pylist()):
-        parts = _workbook_parts(file.pop("file_bytes"), every_sheet)
+        parts = enumerate(_workbook_parts(file.pop("file_bytes"), sheet))
         # Damage may show only at the end, and a damaged workbook must give no rows at all.
         try:
-            unpacked = [pa.RecordBatch.from_pylist([file | part], schema) for part in parts]
+            unpacked = [pa.RecordBatch.from_pylist([{**file, **part, "part_no": n}], schema) for n, part in parts]
         except DAMAGE:
             unpacked = []
-        yield from unpacked or [pa.RecordBatch.from_pylist([file], schema)]
+        yield from unpacked or [pa.RecordBatch.from_pylist([{**file, "part_no": 0}], schema)]
 
 
-def _parts(files: DataFrame, every_sheet: bool = False) -> DataFrame:
-    """The parts of the first or of every sheet. A damaged file has one, with null ``sheet_no``."""
+def _parts(files: DataFrame, sheet: str | None) -> DataFrame:
+    """The parts of the chosen sheets. A damaged file has one part, whose ``sheet_no`` is null."""
     schema = StructType.fromDDL(_PART)
-    unpack = partial(_unpack, schema=to_arrow_schema(schema), every_sheet=every_sheet)
+    unpack = partial(_unpack, schema=to_arrow_schema(schema), sheet=sheet)
     return files.select("file_path", "modified_at", "file_bytes").mapInArrow(unpack, schema)
 
 
-def cells(files: DataFrame, every_sheet: bool = False) -> DataFrame:
+def _has_lead_header() -> Column:
+    """Whether a part's header has the same set of names as the first sheet read from its file."""
+    own, lead = (F.array_compact(conform.header_names(F.col(name))) for name in ("header", "lead_header"))
+    return F.sort_array(F.array_distinct(own)) == F.sort_array(F.array_distinct(lead))
+
+
+def cells(files: DataFrame, sheet: str | None = FIRST_SHEET) -> DataFrame:
     """One row per filled cell with its address and its text, number or time."""
     return (
-        _parts(files, every_sheet)
+        _parts(files, sheet)
         .select("file_path", "sheet_no", "sheet_name", F.inline("rows"))
         .select("*", F.explode("cells").alias("col_no", "cell"))
         .select(
@@ -99,16 +107,15 @@ def cells(files: DataFrame, every_sheet: bool = False) -> DataFrame:
 
 def sheet_inventory(files: DataFrame) -> DataFrame:
     """One row per sheet; ``continues_first`` marks data under the first sheet's header."""
-    names = F.array_sort(F.array_distinct(F.array_compact(conform.header_names(F.col("header")))))
-    sheets = (
-        _parts(files, every_sheet=True)
+    data_rows = F.greatest(F.sum(F.array_size("rows")) - 1, F.lit(0))
+    continues = (F.col("sheet_no") > 1) & (data_rows > 0) & F.bool_and("same_header")
+    return (
+        _parts(files, EVERY_SHEET)
         .where(F.col("sheet_no").isNotNull())
-        .groupBy("file_path", "sheet_no", "sheet_name", "header_cells", names.alias("names"))
-        .agg(F.greatest(F.sum(F.array_size("rows")) - 1, F.lit(0)).alias("data_rows"))
+        .withColumn("same_header", _has_lead_header())
+        .groupBy("file_path", "sheet_no", "sheet_name", "header_cells")
+        .agg(data_rows.alias("data_rows"), continues.alias("continues_first"))
     )
-    first_names = F.first("names").over(Window.partitionBy("file_path").orderBy("sheet_no"))
-    continues = (F.col("sheet_no") > 1) & (F.col("data_rows") > 0) & (F.col("names") == first_names)
-    return sheets.withColumn("continues_first", continues).drop("names")
 
 
 def _by_value(cell: Column, field: StructField) -> Column:
@@ -122,17 +129,26 @@ def _by_value(cell: Column, field: StructField) -> Column:
     return F.lit(None)
 
 
-def scan(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The typed rows of each first sheet, in the shape that ``LandedFiles.scan`` describes."""
-    judged = headers.judge(_parts(files), spec, F.col("sheet_no").isNotNull(), F.col("header"))
-    is_first_part = F.get("rows", 0)["row_no"].eqNullSafe(F.col("header_row"))
-    rows = judged.where(is_first_part | (F.col("status") == headers.ACCEPTED)).select(
-        *headers.FILE_COLUMNS, "position", "header_row", F.inline_outer(headers.if_accepted("rows"))
-    )
-    bound = rows.select(
-        *headers.FILE_COLUMNS,
-        F.coalesce(F.col("row_no") - F.col("header_row"), F.lit(0)).cast("bigint").alias("record_no"),
-        *(F.try_element_at("cells", F.col("position")[n]).alias(n) for n in spec.source_columns),
+def scan(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) -> DataFrame:
+    """The typed rows of one sheet per workbook, in the shape that ``LandedFiles.scan`` describes.
+
+    With ``EVERY_SHEET``, later sheets that have the first one's header names follow its records.
+    """
+    parts = _parts(files, sheet)
+    record_no = (F.col("row_no") - F.col("header_row")).cast("bigint")
+    is_lead = F.col("part_no") == 0
+    if sheet == EVERY_SHEET:
+        parts = parts.where(is_lead | _has_lead_header())
+        record_no += (F.col("sheet_no") - 1).cast("bigint") * _MOST_SHEET_ROWS
+    bound = (
+        headers.judge(parts, spec, F.col("sheet_no").isNotNull(), F.col("header"))
+        .select("*", F.inline_outer(headers.if_accepted("rows")))
+        .where(is_lead | (F.col("row_no") > F.col("header_row")))
+        .select(
+            *headers.FILE_COLUMNS,
+            F.coalesce(record_no, F.lit(0)).alias("record_no"),
+            *(F.try_element_at("cells", F.col("position")[name]).alias(name) for name in spec.source_columns),
+        )
     )
     typed = {
         field.name: F.coalesce(

@@ -9,7 +9,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cache, reduce
 from xml.etree import ElementTree
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
@@ -65,12 +65,13 @@ class Workbook:
 
     def rows(self, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each filled row's number with its filled cells by column number, both from 1."""
-        row_no = 0
+        row_no, column_number = 0, cache(_column_number)
         for row in self._elements(part, "row"):
             space = row.tag.removesuffix("row")
             row_no, col_no, cells = int(row.get("r") or row_no + 1), 0, {}
             for cell in row.findall(space + "c"):
-                col_no = _column_number(cell.get("r")) if "r" in cell.attrib else col_no + 1
+                address = cell.get("r")
+                col_no = column_number(address.rstrip("0123456789")) if address else col_no + 1
                 if value := self._value(cell, space):
                     cells[col_no] = value
             if cells:
@@ -140,11 +141,10 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
+def _column_number(letters: str) -> int:
     number = reduce(lambda total, letter: total * 26 + ord(letter) - ord("@"), letters, 0)
     if not 0 < number <= _MOST_COLUMNS:
-        raise ValueError(f"{address} is no cell address")
+        raise ValueError(f"{letters} names no column")
     return number
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import hours_between, utc_hour
+from tillhouse.functions.times import MICROS_PER_HOUR, utc_hour
 from tillhouse.operators.conform import nans_to_nulls
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
@@ -20,8 +20,8 @@ from tillhouse.streaming.runner import BatchLog, each_batch
 MATCH_WINDOW_HOURS = 31 * 24
 
 _LOGS = {
-    "items": "item_line_id bigint, id bigint, order_id bigint, item_landed_at timestamp",
-    "orders": "order_line_id bigint, order_id bigint, total_amount double, order_landed_at timestamp",
+    "items": "item_line_id bigint, id bigint, order_id bigint, landed_micros bigint",
+    "orders": "order_line_id bigint, order_id bigint, total_amount double, landed_micros bigint",
     "matches": (
         "item_line_id bigint, order_line_id bigint, id bigint, order_id bigint, "
         "total_amount double, item_came_first boolean"
@@ -63,10 +63,16 @@ def match_items_to_orders(
     """
     spark = item_lines.sparkSession
     items, orders, matches = (_log(spark, folder, name) for name in ("items", "orders", "matches"))
+    window = round(window_hours * MICROS_PER_HOUR)
 
-    def side(spec: TableSpec, lines: DataFrame, label: str, log: BatchLog) -> DataFrame:
-        renamed = {"line_id": f"{label}_line_id", "landed_at": f"{label}_landed_at"}
-        return spec.valid(lines).withColumnsRenamed(renamed).select(*log.schema.names)
+    def side(spec: TableSpec, lines: DataFrame, log: BatchLog) -> DataFrame:
+        added = {log.schema.names[0]: F.col("line_id"), "landed_micros": F.unix_micros("landed_at")}
+        return spec.valid(lines).withColumns(added).select(*log.schema.names)
+
+    def join(some_items: DataFrame, some_orders: DataFrame) -> DataFrame:
+        wait = F.col("order_micros") - F.col("landed_micros")
+        candidates = some_items.join(some_orders.withColumnRenamed("landed_micros", "order_micros"), "order_id")
+        return candidates.where(F.abs(wait) <= window).withColumn("item_came_first", wait > 0)
 
     def unseen(log: BatchLog, rows: DataFrame, number: int) -> DataFrame:
         line = log.schema.names[0]
@@ -76,14 +82,11 @@ def match_items_to_orders(
         new_items, new_orders = concurrently(
             spark, lambda: unseen(items, rows, number), lambda: unseen(orders, rows, number)
         )
-        candidates = new_items.join(orders.read(), "order_id").unionByName(
-            items.read(before=number).join(new_orders, "order_id")
-        )
-        wait = hours_between(F.col("item_landed_at"), F.col("order_landed_at"))
-        found = candidates.where(F.abs(wait) <= window_hours).withColumn("item_came_first", wait > 0)
-        matches.append(found, number)
+        earlier_orders = orders.earlier_near(new_items, number, "landed_micros", window)
+        earlier_items = items.earlier_near(new_orders, number, "landed_micros", window)
+        matches.append(join(new_items, new_orders.union(earlier_orders)).union(join(earlier_items, new_orders)), number)
 
-    both = stack([side(ORDER_ITEMS, item_lines, "item", items), side(ORDERS, order_lines, "order", orders)])
+    both = stack([side(ORDER_ITEMS, item_lines, items), side(ORDERS, order_lines, orders)])
     return each_batch(both, pair, folder)
 
 

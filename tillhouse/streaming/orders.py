@@ -15,6 +15,7 @@ from tillhouse.operators.upsert import newer_than_stored, with_stored_row
 from tillhouse.plans import curate
 from tillhouse.plans.lake import Lake
 from tillhouse.retail import ORDERS
+from tillhouse.runtime.scratch import checkpointed
 from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sources.dataset import FEED_ORDER, feed_schema
@@ -68,35 +69,40 @@ def keep_revenue_current(lines: DataFrame, folder: str) -> DataStreamWriter:
     ledger = BatchLog(spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER))
 
     def book(rows: DataFrame, number: int) -> None:
-        latest = latest_per_key(rows, ORDERS.keys, FEED_ORDER)
-        earlier = having_key(ledger.read(before=number).where(F.col("sign") > 0), rows, ORDERS.keys)
-        booked = latest_per_key(earlier, ORDERS.keys, FEED_ORDER)
-        entry, replaced = F.struct(*_ENTRY), F.col("stored")
-        entries = (
-            with_stored_row(latest, booked, ORDERS.keys, _ENTRY)
-            .where(replaced.isNull() | (entry > replaced))
-            .select("order_id", F.stack(F.lit(2), entry, F.lit(1), replaced, F.lit(-1)).alias("entry", "sign"))
-            .where(F.col("entry").isNotNull())
-            .select("order_id", "entry.*", "sign")
-            .sortWithinPartitions("order_date")
-        )
-        days = ledger.append(entries, number).select("order_date").distinct()
-        live = F.col("live")
-        totals = (
-            having_key(ledger.read(), days, ["order_date"])
-            .groupBy("order_date", "total_amount")
-            .agg(F.sum("sign").alias("live"))
-            .groupBy("order_date")
-            .agg(
-                F.sum(live).alias("order_count"),
-                F.sum(F.when(live > 0, live * F.col("total_amount")).otherwise(0.0)).alias("revenue"),
-            )
-        )
-        _revenue_table(spark, folder).merge(totals)
+        latest = checkpointed(latest_per_key(rows, ORDERS.keys, FEED_ORDER))
+        entries = ledger.append(_entries(latest, ledger.earlier_near(latest, number, "order_id")), number)
+        days = [row.order_date for row in entries.select("order_date").distinct().collect()]
+        touched = F.col("order_date").isin(days) | (F.col("order_date").isNull() & F.lit(None in days))
+        _revenue_table(spark, folder).merge(_balances(ledger.read().where(touched)))
 
     return each_batch(ORDERS.valid(lines).select("order_id", *_ENTRY), book, folder)
 
 
+def _entries(latest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each line newer than its order's booked one: the line, and the reversal of the other."""
+    booked = having_key(ledger.where(F.col("sign") > 0), latest, ORDERS.keys)
+    entry, replaced = F.struct(*_ENTRY), F.col("stored")
+    return (
+        with_stored_row(latest, latest_per_key(booked, ORDERS.keys, FEED_ORDER), ORDERS.keys, _ENTRY)
+        .where(replaced.isNull() | (entry > replaced))
+        .select("order_id", F.stack(F.lit(2), entry, F.lit(1), replaced, F.lit(-1)).alias("entry", "sign"))
+        .where(F.col("entry").isNotNull())
+        .select("order_id", "entry.*", "sign")
+        .sortWithinPartitions("order_date")
+    )
+
+
+def _balances(ledger: DataFrame) -> DataFrame:
+    live = F.col("live")
+    revenue = F.sum(F.when(live > 0, live * F.col("total_amount")).otherwise(0.0))
+    return (
+        ledger.groupBy("order_date", "total_amount")
+        .agg(F.sum("sign").alias("live"))
+        .groupBy("order_date")
+        .agg(F.sum(live).alias("order_count"), revenue.alias("revenue"))
+    )
+
+
 def current_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """``order_count`` and ``revenue`` of every day that has orders now."""
     return _revenue_table(spark, folder).read().where(F.col("order_count") > 0)

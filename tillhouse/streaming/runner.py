@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import lacking_key
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import checkpoint_and_measure
+from tillhouse.runtime.scratch import checkpointed
 from tillhouse.sinks.writers import write_once
 
 _MICRO_BATCH = "micro_batch"
@@ -38,13 +38,21 @@ class BatchLog:
     path: str
     schema: StructType
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of earlier micro-batches, which a replay sees just as the first try."""
-        if not folders.exists(self.spark, self.path):
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._numbered().drop(_MICRO_BATCH)
+
+    def earlier_near(self, rows: DataFrame, number: int, column: str, slack: int = 0) -> DataFrame:
+        """The rows before micro-batch ``number`` whose ``column`` is within the range of ``rows``.
+
+        A replay sees just what the first try saw. For an integer that grows over time, as line
+        numbers and clocks do, Parquet's statistics skip all but the end of the log.
+        """
+        low, high = rows.agg(F.min(column), F.max(column)).first() if number else (None, None)
+        if low is None:
             return no_rows(self.spark, self.schema)
-        numbered = StructType([*self.schema, StructField(_MICRO_BATCH, LongType())])
-        rows = folders.read_parquet(self.spark, self.path, numbered)
-        return (rows if before is None else rows.where(F.col(_MICRO_BATCH) < before)).drop(_MICRO_BATCH)
+        near = F.col(column).between(low - slack, high + slack)
+        return self._numbered().where((F.col(_MICRO_BATCH) < number) & near).drop(_MICRO_BATCH)
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store the rows of a micro-batch, and return them as stored."""
@@ -52,15 +60,15 @@ class BatchLog:
         return write_once(rows.select(*self.schema.names), partition)
 
     def append_unseen(self, rows: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
-        """``append`` one row for each key that the log does not hold yet.
-
-        The first key column must not be null. If it grows over time, as line numbers and hours do,
-        its range in this micro-batch lets Parquet statistics skip most of the log.
-        """
+        """``append`` one row for each new key. The first key column is an integer and never null."""
         unseen = rows.select(*self.schema.names).dropDuplicates(list(keys))
-        if number > 0:
-            lead = F.col(keys[0])
-            unseen, span = checkpoint_and_measure(unseen, low=F.min(lead), high=F.max(lead))
-            earlier = self.read(before=number).where(lead.between(span["low"], span["high"]))
-            unseen = lacking_key(unseen, earlier, keys)
+        if number:
+            unseen = checkpointed(unseen)
+            unseen = lacking_key(unseen, self.earlier_near(unseen, number, keys[0]), keys)
         return self.append(unseen, number)
+
+    def _numbered(self) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_MICRO_BATCH, LongType())])
+        if not folders.exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
+        return folders.read_parquet(self.spark, self.path, schema)
