@@ -1,5 +1,7 @@
 """Every ready-made job whose result SQL can state gives that result."""
 
+import inspect
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
@@ -35,8 +37,8 @@ STATEMENTS = {
 CASES = [
     pytest.param(job, getattr(statements, name.upper()), id=name)
     for jobs, statements in STATEMENTS.items()
-    for name, job in vars(jobs).items()
-    if callable(job) and hasattr(statements, name.upper())
+    for name, job in inspect.getmembers(jobs, inspect.isfunction)
+    if hasattr(statements, name.upper())
 ]
 
 

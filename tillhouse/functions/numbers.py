@@ -41,7 +41,8 @@ def parse_truncated(text: Column, integer_type: DataType | str = "bigint") -> Co
     """Number text cut toward zero; null outside the type's range.
 
     A double would lose digits above 2^53, so the value passes through a decimal. Surplus digits
-    are zeroed first, or a long run of nines would carry over into the next integer.
+    are zeroed first, or a long run of nines would carry over into the next integer. The decimal is
+    cut as a 64-bit integer, because Spark's cast to narrower types goes through a double.
     """
     size = F.abs(text.try_cast("double"))
     exact = F.regexp_replace(text, _SURPLUS_DIGIT, "$10").try_cast("decimal(38,19)")
@@ -49,7 +50,7 @@ def parse_truncated(text: Column, integer_type: DataType | str = "bigint") -> Co
         F.when(text.rlike(_WHOLE_TEXT), text.try_cast(integer_type))
         .when(~text.rlike(_NUMBER_TEXT), None)
         .when(size < 1, 0)
-        .when(size < 1e19, exact.try_cast(integer_type))
+        .when(size < 1e19, exact.try_cast("bigint").try_cast(integer_type))
     )
 
 

@@ -1,6 +1,6 @@
 """Daily demand forecasts per product."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 from pyspark.sql import DataFrame

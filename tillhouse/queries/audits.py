@@ -1,7 +1,6 @@
 """Looking into the waiting batches and the stored tables for faults that no rule catches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.analytics import audits
 from tillhouse.operators.frames import stack_tables

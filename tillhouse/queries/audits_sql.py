@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StringType, StructField
 
-from tillhouse.queries.shared_sql import FEEDS, RULES, day_of, instant_of, last_line_per, utc_day
+from tillhouse.queries.shared_sql import FEEDS, RULES, day_of, instant_of, last_line_per, names_where, utc_day
 from tillhouse.retail import TABLES
 
 _BATCH_ORDERS = f"{FEEDS}, kept AS (FROM valid_orders {last_line_per('batch_no, order_id')})"

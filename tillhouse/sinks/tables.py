@@ -161,7 +161,7 @@ class ParquetTable:
         return arranged.sortWithinPartitions(*self.partition_by, *self.keys).write.partitionBy(*self.partition_by)
 
     def _read(self, folder: str) -> DataFrame:
-        return folders.read_parquet(self.spark, folder, self.schema).to(self.schema)
+        return folders.read_parquet(self.spark, folder, self.schema).select(self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns. An empty partition value shares its folder with null."""
