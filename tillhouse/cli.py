@@ -1,28 +1,38 @@
-"""The command line: one subcommand per job, over a shop's root folder."""
+"""The command line: operating one shop's folder, and running the ready-made jobs on a dataset."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.times import as_utc
 from tillhouse.plans import archive, curate, health, rejects
 from tillhouse.plans.inventory import RETENTION_DAYS
 from tillhouse.plans.lake import QUARANTINE_PREFIX, TABLE_PREFIX, Lake
-from tillhouse.plans.load import load_report, load_tables
+from tillhouse.plans.load import load_report, load_tables, preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
+from tillhouse.queries.index import ready_made_jobs
 from tillhouse.retail import ORDER_ITEMS, TABLES
 from tillhouse.runtime import folders
 from tillhouse.runtime.session import build_session
 from tillhouse.sinks.writers import export_csv
 from tillhouse.sources.landed import RAW_PREFIX, LandedFiles
+from tillhouse.streaming.ingest import ingest_new_files
 
 log = logging.getLogger(__name__)
 
 _Options = argparse.Namespace
 
 
+def _lake(options: _Options) -> Lake:
+    zones = (folders.join(options.root, prefix) for prefix in (options.table_prefix, options.quarantine_prefix))
+    return Lake(build_session(), options.database, *zones)
+
+
 def _landed(lake: Lake, options: _Options) -> LandedFiles:
     reading = {"sheet": options.sheet, "strict": options.strict}
     return LandedFiles.in_folder(lake.spark, options.root, options.raw_prefix, **reading)
@@ -34,8 +44,16 @@ def _publish_existing(lake: Lake) -> None:
             lake.publish(spec)
 
 
-def _run(lake: Lake, options: _Options) -> None:
-    """load the raw zone, check the tables, then archive the raw files"""
+def _deliver(result: DataFrame, options: _Options) -> None:
+    if options.output:
+        export_csv(result, options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _run(options: _Options) -> None:
+    """Load the raw zone, check the tables, then archive the raw files."""
+    lake = _lake(options)
     report = run_workflow(
         lake,
         _landed(lake, options),
@@ -50,13 +68,28 @@ def _run(lake: Lake, options: _Options) -> None:
     print(f"Archived {report.moves.count()} files")
 
 
-def _load(lake: Lake, options: _Options) -> None:
-    """load the raw zone and leave its files in place"""
+def _load(options: _Options) -> None:
+    """Load the raw zone and leave its files in place."""
+    lake = _lake(options)
     load_report(lake, load_tables(lake, _landed(lake, options), options.now)).show()
 
 
-def _check(lake: Lake, options: _Options) -> None:
-    """fail unless all tables are written, registered, fresh and not empty"""
+def _preview(options: _Options) -> None:
+    """Tell for each raw file what loading it would do, without writing to the tables."""
+    lake = _lake(options)
+    _deliver(preview_load(lake, _landed(lake, options)), options)
+
+
+def _ingest(options: _Options) -> None:
+    """Load and archive only the raw files that no earlier ingest has seen."""
+    lake = _lake(options)
+    progress = folders.join(options.root, options.progress_prefix)
+    print(f"Ingested {ingest_new_files(_landed(lake, options), lake, progress, options.archive_prefix)} deliveries")
+
+
+def _check(options: _Options) -> None:
+    """Fail unless all tables are written, registered, fresh and not empty."""
+    lake = _lake(options)
     if options.register:
         _publish_existing(lake)
     health.require_passed(health.verdicts(health.lake_health(lake, options.now, options.max_age_hours)))
@@ -64,81 +97,112 @@ def _check(lake: Lake, options: _Options) -> None:
     print("All tables are usable")
 
 
-def _query(lake: Lake, options: _Options) -> None:
-    """run SQL on the tables; show the first rows, or export all as CSV"""
+def _query(options: _Options) -> None:
+    """Run SQL on the tables."""
+    lake = _lake(options)
     _publish_existing(lake)
     session = lake.spark.newSession()
     session.catalog.setCurrentDatabase(lake.database)
-    result = session.sql(options.sql)
-    if options.output:
-        export_csv(result, options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(session.sql(options.sql), options)
 
 
-def _restore(lake: Lake, options: _Options) -> None:
-    """move the latest archived batch back into the raw zone"""
-    moves = archive.restore_latest(lake.spark, options.root, options.raw_prefix, options.archive_prefix)
+def _restore(options: _Options) -> None:
+    """Move the latest archived batch back into the raw zone."""
+    moves = archive.restore_latest(build_session(), options.root, options.raw_prefix, options.archive_prefix)
     archive.require_moved(moves)
     print(f"Restored {moves.count()} files")
 
 
-def _redrive(lake: Lake, options: _Options) -> None:
-    """retry quarantined items, and write what is left as a new quarantine"""
+def _redrive(options: _Options) -> None:
+    """Retry quarantined items, and write what is left as a new quarantine."""
+    lake = _lake(options)
     lines, parents = lake.quarantine.lines(TABLES), curate.merged_parents(lake, ORDER_ITEMS)
     rejects.redrive(lake, ORDER_ITEMS, lines, parents, options.now, options.output).groupBy("outcome").count().show()
 
 
-def _expire(lake: Lake, options: _Options) -> None:
-    """write a new quarantine without the lines that are past their retention"""
-    kept = rejects.retain(lake.quarantine.lines(TABLES), options.now, options.output, options.days)
+def _expire(options: _Options) -> None:
+    """Write a new quarantine without the lines that are past their retention."""
+    kept = rejects.retain(_lake(options).quarantine.lines(TABLES), options.now, options.output, options.days)
     print(f"Kept {kept.count()} lines")
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("root", help="the shop's folder or bucket")
-    shared.add_argument("--database", default="shop")
-    shared.add_argument("--now", type=datetime.fromisoformat, help="the run time, in UTC unless it says otherwise")
-    shared.add_argument("--raw-prefix", default=RAW_PREFIX)
-    shared.add_argument("--table-prefix", default=TABLE_PREFIX)
-    shared.add_argument("--quarantine-prefix", default=QUARANTINE_PREFIX)
-    shared.add_argument("--archive-prefix", default=archive.ARCHIVE_PREFIX)
+def _jobs(_: _Options) -> None:
+    """List the ready-made jobs."""
+    for name, job in ready_made_jobs().items():
+        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job(options: _Options) -> None:
+    """Run a ready-made job on a dataset folder."""
+    _deliver(ready_made_jobs()[options.name](build_session(), options.dataset), options)
+
+
+def _shop_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("root", help="the shop's folder or bucket")
+    parser.add_argument("--database", default="shop", help="the catalog database of the tables")
+    parser.add_argument("--now", type=datetime.fromisoformat, default=as_utc(), help="the run time; UTC by default")
+    parser.add_argument("--raw-prefix", default=RAW_PREFIX)
+    parser.add_argument("--table-prefix", default=TABLE_PREFIX)
+    parser.add_argument("--quarantine-prefix", default=QUARANTINE_PREFIX)
+    parser.add_argument("--archive-prefix", default=archive.ARCHIVE_PREFIX)
+
+
+def _reading_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--sheet", help="the sheet to read, or * to add those that continue the first")
+    parser.add_argument("--strict", action="store_true", help="refuse CSV files with any irregular record")
+
 
+def _gate_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-age-hours", type=float, default=health.MAX_AGE_HOURS, help="older tables are stale")
+
+
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for all rows as CSV; without it the first rows are shown")
+
+
+def _new_quarantine_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="a new folder for the quarantine")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__.lstrip("_"), parents=[shared], help=job.__doc__)
-        added.set_defaults(job=job)
+    def command(action: Callable[[_Options], None], *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    run, load, check, query, _, redrive, expire = map(command, (_run, _load, _check, _query, _restore, _redrive, _expire))
-    for reader in (run, load):
-        reader.add_argument("--sheet", help="the sheet to read, or * to add those that continue the first")
-        reader.add_argument("--strict", action="store_true", help="refuse CSV files with any irregular record")
-    for gate in (run, check):
-        gate.add_argument("--max-age-hours", type=float, default=health.MAX_AGE_HOURS)
-    for switch in ("--refresh-catalog", "--check-rows"):
-        run.add_argument(switch, action=argparse.BooleanOptionalAction, default=True)
-    check.add_argument("--register", action="store_true", help="register the tables first, if the catalog is not lasting")
-    query.add_argument("sql")
-    query.add_argument("--output", help="a new folder for the result")
-    for rewriter in (redrive, expire):
-        rewriter.add_argument("--output", required=True, help="a new folder for the quarantine")
+    run = command(_run, _shop_options, _reading_options, _gate_options)
+    run.add_argument("--refresh-catalog", action=argparse.BooleanOptionalAction, default=True)
+    run.add_argument("--check-rows", action=argparse.BooleanOptionalAction, default=True)
+    command(_load, _shop_options, _reading_options)
+    command(_preview, _shop_options, _reading_options, _result_options)
+    ingest = command(_ingest, _shop_options, _reading_options)
+    ingest.add_argument("--progress-prefix", default="ingest", help="where the files already seen are recorded")
+    check = command(_check, _shop_options, _gate_options)
+    check.add_argument("--register", action="store_true", help="register the written tables first")
+    command(_query, _shop_options, _result_options).add_argument("sql")
+    command(_restore, _shop_options)
+    command(_redrive, _shop_options, _new_quarantine_options)
+    expire = command(_expire, _shop_options, _new_quarantine_options)
     expire.add_argument("--days", type=float, default=RETENTION_DAYS[QUARANTINE_PREFIX])
+    command(_jobs)
+    job = command(_job, _result_options)
+    job.add_argument("name", choices=ready_made_jobs(), metavar="name")
+    job.add_argument("dataset", help="the folder that holds the dataset's Parquet tables")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if a stage or a check fails."""
+    """Run one command. The exit code is 1 if a stage or a check fails."""
     options = _parser().parse_args(arguments)
-    options.now = as_utc(options.now)
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    zones = (folders.join(options.root, prefix) for prefix in (options.table_prefix, options.quarantine_prefix))
     try:
-        options.job(Lake(build_session(), options.database, *zones), options)
+        options.action(options)
     except (StageError, health.UnhealthyTablesError, archive.IncompleteMoveError) as failure:
         log.error("%s", failure)
         return 1

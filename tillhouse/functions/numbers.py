@@ -37,23 +37,22 @@ def parse_whole(text: Column, integer_type: DataType | str = "bigint") -> Column
     return F.when(text.rlike(_WHOLE_TEXT), text.try_cast(integer_type))
 
 
-def parse_truncated(text: Column, integer_type: DataType | str = "bigint") -> Column:
-    """Number text cut toward zero; null outside the type's range.
+def parse_truncated(text: Column) -> Column:
+    """Number text cut toward zero; null outside the range of a 64-bit integer.
 
     A double would lose digits above 2^53, so the value passes through a decimal. Surplus digits
-    are zeroed first, or a long run of nines would carry over into the next integer. The decimal is
-    cut as a 64-bit integer, because Spark's cast to narrower types goes through a double.
+    are zeroed first, or a long run of nines would carry over into the next integer.
     """
     size = F.abs(text.try_cast("double"))
     exact = F.regexp_replace(text, _SURPLUS_DIGIT, "$10").try_cast("decimal(38,19)")
     return (
-        F.when(text.rlike(_WHOLE_TEXT), text.try_cast(integer_type))
+        F.when(text.rlike(_WHOLE_TEXT), text.try_cast("bigint"))
         .when(~text.rlike(_NUMBER_TEXT), None)
         .when(size < 1, 0)
-        .when(size < 1e19, exact.try_cast("bigint").try_cast(integer_type))
+        .when(size < 1e19, exact.try_cast("bigint"))
     )
 
 
-def truncate(number: Column, integer_type: DataType | str = "bigint") -> Column:
-    """A double cut toward zero; null outside the type's range."""
-    return F.when(number < 2.0**63, number.try_cast(integer_type))
+def truncate(number: Column) -> Column:
+    """A double cut toward zero; null outside the range of a 64-bit integer."""
+    return F.when(number < 2.0**63, number.try_cast("bigint"))

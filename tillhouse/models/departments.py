@@ -40,7 +40,7 @@ def suggest(products: DataFrame, known: DataFrame) -> DataFrame:
     if not seen["total"]:
         return products.withColumn("predicted_department", F.lit(None).cast("string"))
 
-    sightings = examples.select("department", F.explode(_words(name)).alias("word")).groupBy("word", "department").count()
+    sightings = examples.withColumn("word", F.explode(_words(name))).groupBy("word", "department").count()
     expected = _PRIOR_SIGHTINGS * F.col("size") / seen["total"]
     evidence = lookup(sightings, sizes, "department").select(
         "word", "department", "size", _points(F.log1p(F.col("count") / expected))

@@ -19,7 +19,7 @@ _PRIOR_SALES = 0.1
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ``price`` and the number of ``sales`` behind it per product; ``usual`` prices the rest."""
+    """A ``price`` per product that was sold; ``usual`` prices all others."""
 
     prices: DataFrame
     usual: float
@@ -43,10 +43,8 @@ class PriceModel:
         for _ in range(max(passes, 1)):
             ratios = priced.groupBy("order_id").agg(F.try_divide(F.max("total_amount"), F.sum("price")).alias("ratio"))
             price = (F.sum(F.col("price") * F.col("ratio")) + _PRIOR_SALES * usual) / (F.count("*") + _PRIOR_SALES)
-            prices = checkpointed(
-                lookup(priced, ratios, "order_id").groupBy("product_id").agg(price.alias("price"), F.count("*").alias("sales"))
-            )
-            priced = lookup(lines, prices.drop("sales"), "product_id")
+            prices = checkpointed(lookup(priced, ratios, "order_id").groupBy("product_id").agg(price.alias("price")))
+            priced = lookup(lines, prices, "product_id")
         return cls(prices, usual)
 
     def value(self, items: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def department_segments(items: DataFrame, products: DataFrame, segments: int = 8
     K-means sees the most popular departments as axes of their own and any others pooled into one;
     the reported distances are exact over all departments.
     """
-    counts = lookup(items, products.select("product_id", "department"), "product_id").groupBy("user_id", "department").count()
+    placed = lookup(items, products.select("product_id", "department"), "product_id")
+    counts = placed.groupBy("user_id", "department").count()
     users = counts.groupBy("user_id").agg(
         F.sum("count").alias("item_count"), F.collect_list(F.struct("department", "count")).alias("profile")
     )

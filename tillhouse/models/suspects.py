@@ -67,7 +67,8 @@ def review_queue(
 
     def describe(some_orders: DataFrame, their_items: DataFrame) -> DataFrame:
         own = their_items.groupBy("order_id", "user_id").agg(F.count("*").alias("own_items"))
-        with_baskets = some_orders.join(model.value(their_items), "order_id", "left").join(own, ["order_id", "user_id"], "left")
+        valued = some_orders.join(model.value(their_items), "order_id", "left")
+        with_baskets = valued.join(own, ["order_id", "user_id"], "left")
         return lookup(with_baskets, spending, "user_id").withColumn("usual_log_amount", usual)
 
     signals = _signals()

@@ -1,14 +1,17 @@
 """Bringing loose rows under a declared schema: check names, bind cells to them, type the cells."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructField, StructType
 
 from tillhouse.functions import numbers, times
 from tillhouse.functions.text import names_where, strip
 
+Reader = Callable[[Column], Column]
+"""Turns a cell into its value, or into null."""
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its table requires."""
@@ -33,7 +36,7 @@ def strip_column_names(rows: DataFrame) -> DataFrame:
 
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+    doubles = names_of_type(rows.schema, DoubleType)
     return rows.withColumns({name: numbers.nan_to_null(F.col(name)) for name in doubles})
 
 
@@ -54,12 +57,12 @@ def position_of(names: Column, name: Column | str) -> Column:
 
 def is_day_name(name: Column) -> Column:
     """Whether a column of this name holds days."""
-    return F.lower(name) == "date"
+    return name.rlike(r"(?i)\Adate\z")
 
 
 def is_time_name(name: Column) -> Column:
     """Whether a column of this name holds days or instants."""
-    return is_day_name(name) | F.lower(name).contains("timestamp")
+    return is_day_name(name) | name.rlike("(?i)timestamp")
 
 
 def normalize_times(rows: DataFrame, column: str, holds_days: Column) -> DataFrame:
@@ -85,13 +88,22 @@ def time_kind(field: StructField) -> str | None:
     return field.metadata.get("time")
 
 
-def coerce_number(text: Column, field: StructField) -> Column:
-    """A text cell as the field's number type; unchanged for a field of another type."""
-    if isinstance(field.dataType, IntegralType):
-        return numbers.parse_truncated(text, field.dataType)
-    if isinstance(field.dataType, DoubleType):
-        return numbers.parse_double(text)
-    return text
+def names_of_type(schema: StructType, kind: type[DataType]) -> list[str]:
+    """The names of the fields whose type is of this kind."""
+    return [field.name for field in schema if isinstance(field.dataType, kind)]
+
+
+def type_numbers(rows: DataFrame, schema: StructType, to_long: Reader, to_double: Reader) -> DataFrame:
+    """Replace the cells in the schema's number columns by their values; null if too large.
+
+    Each reader is applied once, to an array of all its columns. Spelled out per column, the readers
+    would add up to a generated method that is too long for the JVM to compile.
+    """
+    for kind, read in ((IntegralType, to_long), (DoubleType, to_double)):
+        if names := names_of_type(schema, kind):
+            typed = {name: F.col("_values")[n].try_cast(schema[name].dataType) for n, name in enumerate(names)}
+            rows = rows.withColumn("_values", F.transform(F.array(*names), read)).withColumns(typed).drop("_values")
+    return rows
 
 
 def normalize_declared_times(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -103,5 +115,5 @@ def normalize_declared_times(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def coerce_texts(rows: DataFrame, schema: StructType) -> DataFrame:
     """Leniently type the text columns that the schema names. No cell can fail the job."""
-    typed = {field.name: coerce_number(F.col(field.name), field) for field in schema}
-    return normalize_declared_times(rows.withColumns(typed), schema)
+    typed = type_numbers(rows, schema, numbers.parse_truncated, numbers.parse_double)
+    return normalize_declared_times(typed, schema)

@@ -1,21 +1,31 @@
 """Iterative graph algorithms as joins and aggregations, with checkpoints between passes."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
+from tillhouse.runtime.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _STEPS_PER_CHECKPOINT = 5
+_ARROW_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node it can reach as ``component``, and the component's ``size``.
 
-    ``links`` has the columns ``a`` and ``b``. Each pass folds every node into the neighbour with the
-    least seeded hash, which shrinks the graph by a constant factor on average, so even a long chain
-    needs only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    ``links`` has the integer columns ``a`` and ``b``. Each pass folds every node into the one with
+    the least seeded hash in its surroundings, which shrinks the graph by a constant factor on
+    average, so even a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor,
+    2020). The surroundings are whatever a node reaches within one chunk of a task's links.
     """
     folds = []
     while True:
@@ -24,11 +34,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links, left = checkpoint_and_measure(links, links=F.count("*"))
         if not left["links"]:
             break
-        lots = [F.struct(F.xxhash64(F.lit(len(folds)), end).alias("lot"), F.col(end).alias("end")) for end in "ab"]
         fold = checkpointed(
-            links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("winner"))
+            links.withColumns({f"lot_{end}": F.xxhash64(F.lit(len(folds)), end) for end in "ab"})
+            .mapInPandas(_fold_chunks, "node bigint, into bigint, lot bigint")
             .groupBy("node")
-            .agg(F.min("winner")["end"].alias("into"))
+            .agg(F.min_by("into", "lot").alias("into"))
         )
         links = _follow(_follow(links, "a", fold), "b", fold)
         folds.append(fold)
@@ -43,6 +53,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labelled, components, "label").drop("label")
 
 
+def _fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node in a bounded chunk of links, the node with the least lot that it reaches there."""
+    for links in map(pd.concat, batched(batches, _ARROW_BATCHES_PER_CHUNK)):
+        lots = pd.concat([links.set_index("a").lot_a, links.set_index("b").lot_b])
+        lots = lots[~lots.index.duplicated()].sort_values()
+        least = _least_reachable(len(lots), lots.index.get_indexer(links.a), lots.index.get_indexer(links.b))
+        yield pd.DataFrame({"node": lots.index, "into": lots.index[least], "lot": lots.to_numpy()[least]})
+
+
+def _least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and linked as ``a[i]`` to ``b[i]``, the least that each reaches."""
+    least = np.arange(size)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _follow(rows: DataFrame, column: str, fold: DataFrame) -> DataFrame:
     """Replace the nodes in a column by those they were folded into, if any."""
     targets = fold.select(F.col("node").alias(column), F.col("into").alias("_target"))

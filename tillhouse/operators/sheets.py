@@ -34,28 +34,32 @@ def time_cells(rows: DataFrame) -> DataFrame:
 
 
 def coercion_loss(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Per sheet and declared column, how many cells were blank, lost to typing, or kept."""
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.array_contains("header", name).alias("present"),
-            _cell(name).alias("text"),
-            F.col(name).isNotNull().alias("kept"),
-        )
-        for name in schema.names
+    """Per sheet and declared column, how many cells were blank, lost to typing, or kept.
+
+    Cells are first counted per distinct lost text, which needs no sort. The earliest lost text is
+    then picked from those few rows.
+    """
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).isNotNull().alias("kept")) for name in schema.names
     ]
-    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
-    lost = ~blank & ~F.col("kept")
+    kept, text, lost = F.col("kept"), F.col("text"), F.col("lost_text").isNotNull()
+
+    def cells_where(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("count")).otherwise(0))
+
     return (
         type_cells(rows, schema)
-        .select("sheet_id", "row_id", F.inline(F.array(*outcomes)))
-        .where("present")
+        .select("sheet_id", "row_id", "header", "cells", F.inline(F.array(*cells)))
+        .where(kept | F.array_contains("header", F.col("column_name")))
+        .withColumn("text", F.when(~kept, _cell(F.col("column_name"))))
+        .groupBy("sheet_id", "column_name", "kept", F.when(F.trim(text) != "", text).alias("lost_text"))
+        .agg(F.count("*").alias("count"), F.min("row_id").alias("first_row"))
         .groupBy("sheet_id", "column_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(blank).alias("blank_cells"),
-            F.count_if(lost).alias("lost_cells"),
-            F.count_if("kept").alias("kept_cells"),
-            F.min_by("text", F.when(lost, F.col("row_id"))).alias("first_lost_text"),
+            F.sum("count").alias("row_count"),
+            cells_where(~kept & ~lost).alias("blank_cells"),
+            cells_where(lost).alias("lost_cells"),
+            cells_where(kept).alias("kept_cells"),
+            F.min_by("lost_text", F.when(lost, F.col("first_row"))).alias("first_lost_text"),
         )
     )

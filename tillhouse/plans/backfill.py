@@ -5,7 +5,7 @@ as one step per batch, but rewrites each partition once. Progress is a folder pe
 may stop anywhere and a later one carries on from what is in storage.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from itertools import batched
@@ -19,13 +19,13 @@ from tillhouse.operators import integrity
 from tillhouse.operators.frames import no_rows, stack
 from tillhouse.operators.joins import lacking_key
 from tillhouse.plans.curate import ScreenedBatch, screen
-from tillhouse.plans.lake import Lake
+from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
 from tillhouse.runtime import folders
-from tillhouse.runtime.tasks import concurrently
+from tillhouse.runtime.tasks import concurrently, in_background
 from tillhouse.sinks.writers import is_complete, write_once
 from tillhouse.sources.dataset import FEED_ORDER
-from tillhouse.spec import TableSpec
+from tillhouse.spec import TableSpec, parents_first
 
 _AUDIT = (
     "batch_no int, table_name string, rows_read bigint, rows_rejected bigint, duplicates bigint, "
@@ -56,7 +56,7 @@ def read_audit(spark: SparkSession, progress_folder: str) -> DataFrame:
 
 def backfill(
     lake: Lake,
-    feeds: Mapping[TableSpec, DataFrame],
+    feeds: Contents,
     progress_folder: str,
     run_time: datetime,
     batches_per_step: int = 12,
@@ -64,7 +64,7 @@ def backfill(
 ) -> DataFrame:
     """Apply the batches not yet applied, up to ``stop_after``, and return the whole audit.
 
-    ``feeds`` lists parents before the tables that refer to them.
+    ``feeds`` must include the parents of each of its tables.
     """
     numbers = stack(feed.select("batch_no") for feed in feeds.values()).distinct()
     batches = sorted(row.batch_no for row in numbers.collect())
@@ -81,28 +81,26 @@ def backfill(
     return read_audit(lake.spark, progress_folder)
 
 
-def _apply(
-    lake: Lake,
-    feeds: Mapping[TableSpec, DataFrame],
-    batches: Sequence[int],
-    step_folder: str,
-    run_time: datetime,
-) -> None:
+def _apply(lake: Lake, feeds: Contents, batches: Sequence[int], step_folder: str, run_time: datetime) -> None:
     arrivals, figures = {}, []
-    for spec, feed in feeds.items():
+
+    def apply_to(spec: TableSpec) -> DataFrame:
         with stage(spec.name):
             parents = {
                 key: integrity.known_after_merge(key.column, lake.table(parent).read(), arrivals[parent])
                 for key, parent in spec.foreign_keys.items()
             }
-            batch = screen(spec, feed.where(F.col("batch_no").isin(batches)), parents, "batch_no")
+            batch = screen(spec, feeds[spec].where(F.col("batch_no").isin(batches)), parents, "batch_no")
             arrivals[spec], _ = concurrently(
                 lake.spark,
                 partial(_merge, lake, batch, folders.join(step_folder, "arrivals", spec.name)),
                 partial(batch.quarantine, lake, run_time, f"batch-{batches[0]}"),
             )
             lake.publish(spec)
-            figures.append(_figures(lake, batch, arrivals[spec], batches))
+            return _figures(lake, batch, arrivals[spec], batches)
+
+    for specs in parents_first(feeds):
+        figures += concurrently(lake.spark, *(partial(apply_to, spec) for spec in specs))
     write_once(_audit(stack(figures)), folders.join(step_folder, "audit"))
 
 
@@ -114,9 +112,10 @@ def _merge(lake: Lake, batch: ScreenedBatch, arrivals_folder: str) -> DataFrame:
     table, keys = lake.table(batch.spec), batch.spec.keys
     table.recover()
     sent = batch.accepted().groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))
-    arrivals = write_once(lacking_key(sent, table.read(), keys), arrivals_folder)
-    table.merge(batch.latest(FEED_ORDER, F.col("landed_at")))
-    return arrivals
+    save = partial(write_once, lacking_key(sent, table.read(), keys), arrivals_folder)
+    with in_background(lake.spark, save) as [arrivals]:
+        table.merge(batch.latest(FEED_ORDER, F.col("landed_at")), before_write=arrivals.result)
+    return arrivals.result()
 
 
 def _figures(lake: Lake, batch: ScreenedBatch, arrivals: DataFrame, batches: Sequence[int]) -> DataFrame:

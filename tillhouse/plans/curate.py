@@ -13,12 +13,12 @@ from tillhouse.operators import integrity
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.integrity import ForeignKey
 from tillhouse.operators.rules import tag_failures
-from tillhouse.plans.lake import Lake
+from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
 from tillhouse.runtime.scratch import checkpoint_and_measure
 from tillhouse.runtime.tasks import concurrently
 from tillhouse.sources.dataset import FEED_ORDER
-from tillhouse.spec import INGESTED_AT, TableSpec
+from tillhouse.spec import INGESTED_AT, TableSpec, parents_first
 
 Parents = Mapping[ForeignKey, DataFrame]
 """The ``integrity.known_keys`` of each foreign key, in the order in which they are checked."""
@@ -131,11 +131,15 @@ def catch_up(
     _commit(lake, batch, batch.latest(FEED_ORDER, F.col("landed_at")), run_time)
 
 
-def first_load(lake: Lake, feeds: Mapping[TableSpec, DataFrame], run_time: datetime) -> None:
+def first_load(lake: Lake, feeds: Contents, run_time: datetime) -> None:
     """Create tables from their feeds alone, parents first, replacing anything left at the target."""
-    for spec, feed in feeds.items():
+
+    def create(spec: TableSpec) -> None:
         with stage(spec.name):
-            batch = screen(spec, feed, merged_parents(lake, spec))
-            create = partial(lake.table(spec).create, batch.latest(FEED_ORDER, instant(run_time)), batch.rows_read)
-            concurrently(lake.spark, create, partial(batch.quarantine, lake, run_time))
+            batch = screen(spec, feeds[spec], merged_parents(lake, spec))
+            write = partial(lake.table(spec).create, batch.latest(FEED_ORDER, instant(run_time)), batch.rows_read)
+            concurrently(lake.spark, write, partial(batch.quarantine, lake, run_time))
             lake.publish(spec)
+
+    for specs in parents_first(feeds):
+        concurrently(lake.spark, *(partial(create, spec) for spec in specs))

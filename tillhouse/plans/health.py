@@ -19,8 +19,8 @@ from tillhouse.spec import INGESTED_AT, TableSpec
 
 MAX_AGE_HOURS = 24.0
 PASSED = "passed"
+LOG_FOLDER = "_delta_log"
 
-_LOG_FOLDER = "_delta_log"
 _FAILURES_NAMED = 20
 
 
@@ -63,7 +63,7 @@ def freshness(
 
 def is_commit_of(table: str, table_prefix: str = TABLE_PREFIX) -> Column:
     """Whether a listed ``object_key`` belongs to the table's commit log."""
-    return F.col("object_key").startswith(f"{table_prefix.strip('/')}/{table}/{_LOG_FOLDER}/")
+    return F.col("object_key").startswith(f"{table_prefix.strip('/')}/{table}/{LOG_FOLDER}/")
 
 
 def listing_health(

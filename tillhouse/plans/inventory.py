@@ -1,4 +1,4 @@
-"""What a storage listing says about table partitions and about objects past their retention."""
+"""What a storage listing says about partitions, the catalog and objects past their retention."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import percent_decode
 from tillhouse.functions.times import older_than
+from tillhouse.operators.frames import stack
 from tillhouse.plans.archive import ARCHIVE_PREFIX
+from tillhouse.plans.health import LOG_FOLDER
 from tillhouse.plans.lake import QUARANTINE_PREFIX, TABLE_PREFIX
 from tillhouse.retail import TABLE_NAMES
 from tillhouse.sinks.writers import export_parquet
@@ -16,6 +18,7 @@ from tillhouse.sinks.writers import export_parquet
 RETENTION_DAYS = {ARCHIVE_PREFIX: 90, QUARANTINE_PREFIX: 30}
 """How long each zone keeps its objects, in days of 24 hours."""
 
+_LOG_OBJECT = rf"\A([^/]+)/{LOG_FOLDER}/"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILE = r"\A([^/]*)/([^/=]*=[^/]*)/[^/]*\.parquet\z"
 
@@ -47,6 +50,42 @@ def crawl(objects: DataFrame, manifest_folder: str, table_prefix: str = TABLE_PR
     )
 
 
+def catalog_sync_plan(objects: DataFrame, entries: DataFrame, table_prefix: str = TABLE_PREFIX) -> DataFrame:
+    """Per bucket and table that has a commit log or a catalog entry, the ``action`` that aligns them.
+
+    That is the first that applies: ``register`` (no entry), ``review`` (no log; an entry is never
+    dropped unasked), ``repoint`` (the entry names another folder), ``refresh`` (commits since the
+    entry was made), or ``none``.
+    """
+    prefix = table_prefix.strip("/") + "/"
+    logged_table = F.regexp_extract(F.substr("object_key", F.lit(len(prefix) + 1)), _LOG_OBJECT, 1)
+    commits = (
+        objects.where(F.col("object_key").startswith(prefix))
+        .select("bucket_name", logged_table.alias("table_name"), "last_modified")
+        .where(F.col("table_name") != "")
+    )
+    committed, registered = F.col("latest_commit_at"), F.col("registered_at")
+    at_home = F.btrim("table_path", F.lit("/")).eqNullSafe(F.concat(F.lit(prefix), "table_name"))
+    action = (
+        F.when(registered.isNull(), "register")
+        .when(committed.isNull(), "review")
+        .when(~F.col("at_home"), "repoint")
+        .when(committed > registered, "refresh")
+        .otherwise("none")
+    )
+    return (
+        stack([commits, entries.withColumn("at_home", at_home)])
+        .groupBy("bucket_name", "table_name")
+        .agg(
+            F.max("last_modified").alias("latest_commit_at"),
+            F.max("updated_at").alias("registered_at"),
+            F.bool_and("at_home").alias("at_home"),
+        )
+        .withColumn("action", action)
+        .drop("at_home")
+    )
+
+
 def expire_objects(
     objects: DataFrame,
     now: datetime,

@@ -1,7 +1,7 @@
 """Where one shop's curated data lives: table folders, their catalog names and the quarantine."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +16,28 @@ from tillhouse.spec import TableSpec
 TABLE_PREFIX = "dwh"
 QUARANTINE_PREFIX = "rejected"
 
+Contents = Mapping[TableSpec, DataFrame]
+"""Rows for each of some tables."""
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Names and locations only. All state is in storage, so any run can build its own."""
+    """Names and locations only. All state is in storage, so any run can build its own.
+
+    ``baselines`` are tables kept elsewhere that a new lake takes over; see ``ParquetTable``.
+    """
 
     spark: SparkSession
     database: str
     table_folder: str
     quarantine_folder: str
+    baselines: Contents = field(default_factory=dict)
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, database: str) -> "Lake":
+    def under(cls, spark: SparkSession, root: str, database: str, baselines: Contents | None = None) -> "Lake":
         """The usual layout: tables in ``root/dwh`` and rejects in ``root/rejected``."""
-        return cls(spark, database, folders.join(root, TABLE_PREFIX), folders.join(root, QUARANTINE_PREFIX))
+        zones = (folders.join(root, prefix) for prefix in (TABLE_PREFIX, QUARANTINE_PREFIX))
+        return cls(spark, database, *zones, baselines or {})
 
     @property
     def quarantine(self) -> Quarantine:
@@ -39,17 +47,23 @@ class Lake:
     def table(self, spec: TableSpec) -> ParquetTable:
         """A table by its folder, whether or not it exists yet."""
         path = folders.join(self.table_folder, spec.name)
-        return ParquetTable(self.spark, path, spec.table_schema, spec.keys, spec.partition_by)
+        return ParquetTable(self.spark, path, spec.table_schema, spec.keys, spec.partition_by, self.baselines.get(spec))
+
+    def copy_in(self, contents: Contents) -> None:
+        """Write tables that are stored elsewhere into this lake's folders, side by side."""
+
+        def copy(spec: TableSpec, rows: DataFrame) -> None:
+            self.table(spec).create(rows, at_most=rows.count())
+
+        concurrently(self.spark, *(partial(copy, spec, rows) for spec, rows in contents.items()))
 
-    def create(self, contents: Mapping[TableSpec, DataFrame]) -> None:
-        """Write finished rows as whole tables, side by side."""
-        writes = (partial(self.table(spec).create, rows) for spec, rows in contents.items())
-        concurrently(self.spark, *writes)
+    def publish(self, spec: TableSpec, table: ParquetTable | None = None) -> None:
+        """Register a table under its name, creating the database if it is absent.
 
-    def publish(self, spec: TableSpec) -> None:
-        """Register a table's folder under its name, creating the database if it is absent."""
+        The name stands for the lake's own folder, unless another ``table`` is given.
+        """
         catalog.create_database(self.spark, self.database, self.table_folder)
-        catalog.register(self.table(spec), self.database, spec.name)
+        catalog.register(table or self.table(spec), self.database, spec.name)
 
     def refresh(self, spec: TableSpec) -> None:
         """Bring a table's catalog entry up to date with its folder."""
@@ -57,8 +71,8 @@ class Lake:
 
     def is_published(self, spec: TableSpec) -> bool:
         """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(catalog.sql_name(self.database, spec.name))
+        return catalog.is_registered(self.spark, self.database, spec.name)
 
     def published(self, spec: TableSpec) -> DataFrame:
         """A table as analysts see it: through its catalog name."""
-        return self.spark.table(catalog.sql_name(self.database, spec.name))
+        return catalog.registered(self.spark, self.database, spec.name)

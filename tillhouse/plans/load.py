@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_utc, instant
-from tillhouse.operators.frames import stack
+from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.frames import stack, stack_tables
+from tillhouse.operators.integrity import RULE_CAUSE, known_keys
 from tillhouse.plans import curate
 from tillhouse.plans.curate import ScreenedBatch
-from tillhouse.plans.lake import Lake
+from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
 from tillhouse.retail import TABLES
-from tillhouse.runtime.scratch import checkpoint_and_measure
+from tillhouse.runtime.scratch import checkpoint_and_measure, materialized
 from tillhouse.runtime.tasks import concurrently, in_background
 from tillhouse.sources.headers import ACCEPTED
 from tillhouse.sources.landed import FILE_ORDER, LandedFiles, data_rows, file_checks
@@ -102,11 +104,17 @@ def _store(
         if scan.files_refused:
             lake.quarantine.note_refused(spec, scan.files.where(F.col("status") != ACCEPTED), run_time, load_id)
 
-    rejected, _ = concurrently(lake.spark, partial(batch.quarantine, lake, run_time, load_id), note_refused)
-    if before_merge:
-        before_merge(batch)
-    written = lake.table(spec).merge(batch.latest(FILE_ORDER, instant(run_time)))
+    with in_background(lake.spark, partial(batch.quarantine, lake, run_time, load_id), note_refused) as records:
+
+        def await_quarantine() -> None:
+            for record in records:
+                record.result()
+            if before_merge:
+                before_merge(batch)
+
+        written = lake.table(spec).merge(batch.latest(FILE_ORDER, instant(run_time)), await_quarantine)
     lake.publish(spec)
+    rejected = records[0].result()
     return TableLoad(spec, scan.files, scan.files_read, scan.files_refused, batch.rows_read, rejected, written)
 
 
@@ -122,6 +130,38 @@ def load_report(lake: Lake, loads: Sequence[TableLoad]) -> DataFrame:
     )
 
 
+def preview_load(lake: Lake, files: LandedFiles, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
+    """What ``load_tables`` would do with the rows of each file, without changing the lake.
+
+    A file's ``rows_read`` are split into ``rule_failures``, ``orphans``, rows ``superseded`` by a
+    later copy of their key, and those ``merged``.
+    """
+    scans = concurrently(lake.spark, *(partial(_scan, files, spec) for spec in specs))
+    winners, reports = {}, {}
+    for spec, scan in zip(specs, scans):
+        parents = {
+            key: known_keys(key.column, stack([lake.table(parent).read(), winners[parent]])).distinct()
+            for key, parent in spec.foreign_keys.items()
+        }
+        batch = scan.batch.check_parents(parents)
+        latest = latest_per_key(batch.accepted(), spec.keys, FILE_ORDER)
+        winners[spec] = materialized(latest.select(*spec.keys, "file_path", F.lit(True).alias("wins")))
+        reports[spec.name] = _row_fates(stack([scan.files, batch.tagged, winners[spec]]))
+    return stack_tables(reports)
+
+
+def _row_fates(facts: DataFrame) -> DataFrame:
+    read, merged, cause = F.count("record_no"), F.count("wins"), F.col("cause")
+    return facts.groupBy("file_path").agg(
+        F.bool_and(F.col("status") == ACCEPTED).alias("accepted"),
+        read.alias("rows_read"),
+        F.count_if(cause == RULE_CAUSE).alias("rule_failures"),
+        F.count_if(cause != RULE_CAUSE).alias("orphans"),
+        (read - F.count(cause) - merged).alias("superseded"),
+        merged.alias("merged"),
+    )
+
+
 def load_folder(
     spark: SparkSession,
     database: str,
@@ -129,15 +169,18 @@ def load_folder(
     table_folder: str,
     quarantine_folder: str,
     run_time: datetime | None = None,
+    *,
     listing: DataFrame | None = None,
+    baselines: Contents | None = None,
     before_merge: BeforeMerge | None = None,
 ) -> DataFrame:
     """Load all three tables from ``raw_folder/<table>/`` and return the ``load_report``.
 
     A ``listing`` of ``file_path`` (relative to the folder), ``modified_at`` and ``size_bytes``,
-    such as a storage inventory, saves walking the folder.
+    such as a storage inventory, saves walking the folder. Tables that are not written yet start
+    from their ``baselines``, or empty.
     """
-    lake = Lake(spark, database, table_folder, quarantine_folder)
+    lake = Lake(spark, database, table_folder, quarantine_folder, baselines or {})
     if listing is None:
         files = LandedFiles.in_folder(spark, raw_folder, prefix="")
     else:

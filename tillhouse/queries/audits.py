@@ -11,7 +11,12 @@ from tillhouse.sources.dataset import Dataset
 
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact statistics of every source column in every waiting batch."""
+    """Exact statistics of every source column in every waiting batch.
+
+    One row per feed, batch and column, with its nulls, distinct values, the frequency of its
+    commonest value and its extremes. Nothing is validated first, so a batch can be compared with
+    the one before as it was sent.
+    """
     data = Dataset(spark, sf_dir)
     return stack_tables(
         {spec.name: profile_columns(data.feed(spec), ["batch_no"], spec.source_columns) for spec in TABLES}
@@ -19,13 +24,22 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def table_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether the stored tables still keep what the load promises: keys, rules and parents."""
+    """Whether the stored tables still keep what the load promises: keys, rules and parents.
+
+    One row per table, counting repeated keys, rows that break a rule, orphans, and rows whose
+    derived times do not follow from their texts. Any of these means that something other than the
+    load has written to the table.
+    """
     data = Dataset(spark, sf_dir)
     return audits.broken_promises({spec: data.stored(spec) for spec in TABLES})
 
 
 def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far the distribution of each batch's order amounts lies from that of the stored ones."""
+    """How far the distribution of each batch's order amounts lies from that of the stored ones.
+
+    ``max_share_gap`` is the exact Kolmogorov-Smirnov distance, from 0 for alike to 1 for disjoint.
+    It catches what no rule on single rows can, such as a sender switching from euros to cents.
+    """
     data = Dataset(spark, sf_dir)
     sent = latest_valid_per_batch(ORDERS, data.feed(ORDERS))
     gaps = distribution_gap(sent, data.stored(ORDERS), "batch_no", "total_amount")
@@ -33,18 +47,30 @@ def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How late orders land, with first arrivals told apart from resends."""
+    """How late orders land, with first arrivals told apart from resends.
+
+    One row per batch and month in which the orders were placed. The lag in days tells how long a
+    month has to stay open before its revenue can be trusted.
+    """
     data = Dataset(spark, sf_dir)
     return audits.late_arrivals(latest_valid_per_batch(ORDERS, data.feed(ORDERS)), data.stored(ORDERS))
 
 
 def order_item_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each stored order has items, and whether they agree with it on user and time."""
+    """Whether each stored order has items, and whether they agree with it on user and time.
+
+    The load only checks that an item's order exists. One row per order id on either side, with a
+    ``status`` of consistent, mismatch, no_items or no_order.
+    """
     data = Dataset(spark, sf_dir)
     return audits.reconcile(data.stored(ORDERS), data.stored(ORDER_ITEMS))
 
 
 def order_gap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The senders' days since the prior order, checked against each user's real history."""
+    """The senders' days since the prior order, checked against each user's real history.
+
+    One row per order, with the user's previous order, the true gap in days and the number of items
+    that claim another. Many disagreements point to orders that never arrived.
+    """
     data = Dataset(spark, sf_dir)
     return audits.gap_audit(data.stored(ORDERS), data.stored(ORDER_ITEMS))

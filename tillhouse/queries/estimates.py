@@ -11,23 +11,39 @@ from tillhouse.spec import TableSpec
 
 
 def approx_distinct_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct buyers per department by day, week and month."""
+    """Estimated distinct buyers per department by day, week and month.
+
+    Buyers cannot be added up across days, but their sketches can, so one pass over the items serves
+    all three grains. The standard error is below 1%; item counts are exact.
+    """
     data = Dataset(spark, sf_dir)
     return sketches.distinct_buyers(data.stored(ORDER_ITEMS), data.stored(PRODUCTS))
 
 
 def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of each day's order amounts."""
+    """The estimated median and upper percentiles of each day's order amounts.
+
+    Unlike the mean, the median ignores the odd hundredfold amount, while the 99th percentile
+    exposes it. The estimates are real amounts within 0.05% of the wanted rank.
+    """
     return sketches.amount_percentiles(Dataset(spark, sf_dir).stored(ORDERS))
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products, users and orders that dominate the waiting items."""
+    """The products, users and orders that dominate the waiting items.
+
+    Every value that fills 0.5% of its column is reported, with its estimated rows. These are the
+    keys that skew joins, and often placeholders such as a guest account.
+    """
     return sketches.hot_keys(Dataset(spark, sf_dir).feed(ORDER_ITEMS), ["product_id", "user_id", "order_id"])
 
 
 def approx_merge_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many keys each waiting batch holds, and how many of them are already stored."""
+    """About how many keys each waiting batch holds, and how many of them are already stored.
+
+    Stored keys force partitions to be rewritten, while new ones are only appended. So this sizes a
+    merge in advance, without the shuffle that the merge itself needs.
+    """
 
     def named_key(spec: TableSpec) -> list[Column]:
         return [F.lit(spec.name).alias("table_name"), F.col(spec.keys[0]).alias("key")]
@@ -38,7 +54,11 @@ def approx_merge_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders that waiting items refer to, but that are neither stored nor sent at all."""
+    """The orders that waiting items refer to, but that are neither stored nor sent at all.
+
+    This is a cheap look ahead of the load: nothing is validated and only ids are read. One row per
+    unknown order, with its number of item rows and the first batch that mentions it.
+    """
     data = Dataset(spark, sf_dir)
     known = stack(orders.select("order_id") for orders in (data.stored(ORDERS), data.feed(ORDERS)))
     return sketches.orphan_screen(data.feed(ORDER_ITEMS), known)

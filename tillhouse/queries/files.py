@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators import sheets
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from tillhouse.runtime.tasks import spread
 from tillhouse.sources import csv_files, workbooks
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landed import LandedFiles, data_rows
@@ -28,56 +29,100 @@ def _landed(spark: SparkSession, sf_dir: str) -> LandedFiles:
 
 
 def _sheet_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).table("sheet_rows")
+    return spread(Dataset(spark, sf_dir).table("sheet_rows"))
 
 
 def check_required_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every landed file's table, and whether it is readable and has the required columns."""
+    """Every landed file's table, and whether it is readable and has the required columns.
+
+    The check uses each file's real header, so reordered and extra columns are fine while absent
+    ones are named. ``status`` is accepted, missing_columns or unreadable, or ignored for a file
+    that belongs to no table. The load refuses exactly the files that fail here.
+    """
     return _landed(spark, sf_dir).check(TABLES)
 
 
 def read_products_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The records of all accepted product files under the declared schema; bad cells are null."""
+    """The records of all accepted product files under the declared schema; bad cells are null.
+
+    Each file is bound by its own header and no type is inferred, so a department ``007`` stays
+    text. One row per non-empty line, with its file and its ``record_no`` there.
+    """
     return data_rows(_landed(spark, sf_dir).scan(PRODUCTS)).drop("modified_at")
 
 
 def strict_csv_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which product files a strict read would fail, and for what."""
+    """Which product files a strict read would fail, and for what.
+
+    The lenient read hides extra columns, records of the wrong length and ids that are not numbers.
+    This counts them per accepted file, as an early sign that a sender has changed the format.
+    """
     return csv_files.strict_check(_landed(spark, sf_dir).csv_records(PRODUCTS), PRODUCTS)
 
 
 def read_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every filled cell on the first sheet of every intact workbook."""
+    """Every filled cell on the first sheet of every intact workbook.
+
+    One row per cell, with its address and exactly one of a text, a number or a time. It shows what
+    a sender really put into a file, before any header or type is applied.
+    """
     return workbooks.cells(_landed(spark, sf_dir).workbook_contents()).drop("sheet_no", "sheet_name")
 
 
 def read_item_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typed rows of all accepted item workbooks, as the load sees them before any rule."""
+    """The typed rows of all accepted item workbooks, as the load sees them before any rule.
+
+    One row per filled row below the header, with its file and its distance from the header as
+    ``record_no``. Use it to trace a curated or quarantined item back to its source.
+    """
     return data_rows(_landed(spark, sf_dir).scan(ORDER_ITEMS)).drop("modified_at")
 
 
 def read_order_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typed rows of all accepted order workbooks, including sheets that continue the first."""
+    """The typed rows of all accepted order workbooks, including sheets that continue the first.
+
+    Some senders spread a month over several sheets, of which a default load reads only the first.
+    This also reads each later sheet that has the same header names.
+    """
     files = LandedFiles(Dataset(spark, sf_dir).table("landed_files"), sheet=workbooks.EVERY_SHEET)
     return data_rows(files.scan(ORDERS)).drop("modified_at")
 
 
 def workbook_sheet_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every sheet of every intact workbook, showing data that the load never reads."""
+    """Every sheet of every intact workbook, showing data that the load never reads.
+
+    One row per sheet in tab order, with the size of its header and its number of data rows.
+    ``continues_first`` marks later sheets with the first one's header, which probably hold orders
+    or items that are being lost.
+    """
     return workbooks.sheet_inventory(_landed(spark, sf_dir).workbook_contents())
 
 
 def coerce_sheet_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sheet rows with their cells bound by header name and typed leniently as numbers."""
+    """Sheet rows with their cells bound by header name and typed leniently as numbers.
+
+    Junk becomes null rather than failing the job. Ids lose their fraction but keep every digit,
+    however large. One row per sheet row, with null for the columns that its sheet lacks.
+    """
     schema = StructType([SHEET_FIELDS[name] for name in SHEET_NUMBERS])
     return sheets.type_cells(_sheet_rows(spark, sf_dir), schema).select("row_id", *SHEET_NUMBERS)
 
 
 def normalize_sheet_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The date and timestamp cells of sheet rows, rewritten in one format."""
+    """The date and timestamp cells of sheet rows, rewritten in one format.
+
+    Days may be written with dashes, or with slashes and the year first or last. A date stays the
+    day that was written, an instant moves to UTC, and anything unreadable is null. One row per
+    sheet row and time column.
+    """
     return sheets.time_cells(_sheet_rows(spark, sf_dir)).select("row_id", "column_name", "time_text")
 
 
 def coercion_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per sheet and column, how many values lenient typing turned into null."""
+    """Per sheet and column, how many values lenient typing turned into null.
+
+    Lenient typing is silent, so a sender who starts writing ``1,234.50`` would only show up as
+    rejects. This splits each column's cells into blank, lost and kept, and quotes the first lost
+    one.
+    """
     return sheets.coercion_loss(_sheet_rows(spark, sf_dir), StructType(list(SHEET_FIELDS.values())))

@@ -1,4 +1,9 @@
-"""Loading the landed files into copies of the stored tables."""
+"""Loading the landed CSV files and workbooks on top of the stored tables.
+
+All of these run the same steps per table: refuse files that are unreadable or lack a required
+column, type the cells, quarantine rows that break a rule or lack a parent, keep the last copy of
+each key, merge into a partitioned table and register it. See ``tillhouse.plans.load``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,34 +11,24 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import stack
 from tillhouse.plans.curate import ScreenedBatch
 from tillhouse.plans.lake import Lake
-from tillhouse.plans.load import BeforeMerge, load_folder, load_tables
+from tillhouse.plans.load import BeforeMerge, load_folder, load_tables, preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
-from tillhouse.queries.workspace import LOAD_TIME, private_lake
+from tillhouse.queries.workspace import LOAD_TIME, landing_folder, private_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.runtime.tasks import concurrently
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.file_tasks import write_files
 from tillhouse.sources.landed import LandedFiles
 from tillhouse.spec import TableSpec
 
+_DRILL_COLUMNS = ("product_id", "department", "product_name", "order_id", "user_id", "total_amount", "order_date")
 
-def _load_last_of(spark: SparkSession, sf_dir: str, *specs: TableSpec) -> DataFrame:
-    data = Dataset(spark, sf_dir)
+
+def _load_with_parents(data: Dataset, spec: TableSpec) -> DataFrame:
+    specs = [*spec.foreign_keys.values(), spec]
     lake = private_lake(data, *specs)
     load_tables(lake, LandedFiles(data.table("landed_files")), LOAD_TIME, specs)
-    return lake.table(specs[-1]).read()
-
-
-def lake_and_landing_folder(data: Dataset) -> tuple[Lake, LandedFiles]:
-    """Copies of all stored tables, and the landed files unpacked into a real folder."""
-    root = scratch_folder(data.spark, "landing")
-    lake, listing = concurrently(
-        data.spark, lambda: private_lake(data, *TABLES), lambda: write_files(data.table("landed_files"), root)
-    )
-    return lake, LandedFiles(listing, root)
+    return lake.table(spec).read()
 
 
 def _load_by_folder_names(lake: Lake, files: LandedFiles, before_merge: BeforeMerge | None = None) -> DataFrame:
@@ -45,48 +40,91 @@ def _load_by_folder_names(lake: Lake, files: LandedFiles, before_merge: BeforeMe
         lake.table_folder,
         lake.quarantine_folder,
         LOAD_TIME,
-        raw.withColumn("file_path", F.substr("file_path", F.lit(len(files.prefix) + 2))),
-        before_merge,
+        listing=raw.withColumn("file_path", F.substr("file_path", F.lit(len(files.prefix) + 2))),
+        baselines=lake.baselines,
+        before_merge=before_merge,
     )
 
 
 def load_products_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products table after the landed CSV files are validated and merged into it."""
-    return _load_last_of(spark, sf_dir, PRODUCTS)
+    """The products table after the landed CSV files are validated and merged into it.
+
+    Records without a ``product_id`` are quarantined. Of a product's other records the one in the
+    newest file wins, then the later path and line. It replaces the stored row whole, even when that
+    moves the product to another department. One row per product.
+    """
+    return _load_with_parents(Dataset(spark, sf_dir), PRODUCTS)
 
 
 def load_orders_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders table after the landed workbooks are typed, validated and merged into it."""
-    return _load_last_of(spark, sf_dir, ORDERS)
+    """The orders table after the landed workbooks are typed, validated and merged into it.
+
+    An order needs its id, its user, a readable timestamp and an amount of at least zero; an
+    unreadable business day only leaves ``order_date`` null. Senders correct an order by sending it
+    again, so its last valid copy replaces the stored one. One row per order.
+    """
+    return _load_with_parents(Dataset(spark, sf_dir), ORDERS)
 
 
 def load_order_items_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The items table after its workbooks are checked against the freshly loaded parents."""
-    return _load_last_of(spark, sf_dir, *TABLES)
+    """The items table after its workbooks are checked against the freshly loaded parents.
+
+    Products and orders are loaded first, so an item may refer to a parent from the same delivery.
+    Items whose product or order is still unknown are quarantined, which keeps every join on the
+    curated tables complete. One row per item.
+    """
+    return _load_with_parents(Dataset(spark, sf_dir), ORDER_ITEMS)
 
 
 def load_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all three tables from a landing folder, and count files and rows for each."""
-    return _load_by_folder_names(*lake_and_landing_folder(Dataset(spark, sf_dir)))
+    """Load all three tables from a landing folder, and count files and rows for each.
+
+    This is the run's receipt: per table, the files read and refused, the rows read, rejected and
+    written, and the table's new size. Rows that were neither rejected nor written were duplicates.
+    """
+    data = Dataset(spark, sf_dir)
+    return _load_by_folder_names(private_lake(data, *TABLES), landing_folder(data))
+
+
+def load_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the load would do with the rows of each landed file, without writing to any table.
+
+    One row per product, order or item file: whether it is accepted, and how many of its rows break
+    a rule, lack a parent, lose to a later copy or are merged. The load's own counts are per table;
+    this report traces them to the files, and thereby to the senders, that cause them.
+    """
+    data = Dataset(spark, sf_dir)
+    return preview_load(private_lake(data, *TABLES), LandedFiles(data.table("landed_files")))
 
 
 def load_gate_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load, check and archive a landing folder, and tell where each file ends up."""
-    lake, files = lake_and_landing_folder(Dataset(spark, sf_dir))
-    report = run_workflow(lake, files, LOAD_TIME)
+    """Load, check and archive a landing folder, and tell where each file ends up.
+
+    Files leave the raw zone only once all tables have proved written, registered, fresh and not
+    empty, so a failed run can simply be repeated. Refused files stay for their senders to correct.
+    One row per landed file, with its size as measured at its final place.
+    """
+    data = Dataset(spark, sf_dir)
+    report = run_workflow(private_lake(data, *TABLES), landing_folder(data), LOAD_TIME)
     if not report.gate_failed:
         report.raise_on_failure()
     return report.file_locations()
 
 
 def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A recovery drill: stop the load just before the items merge, rerun it, and list all rows."""
+    """A recovery drill: stop the load just before the items merge, rerun it, and list all rows.
+
+    The second run knows nothing of the first but what it finds in storage. The result has one row
+    per row of the three tables and equals that of a load that never stopped, which shows that
+    rerunning is all an operator has to do after a failure.
+    """
 
     def stop_at_items(batch: ScreenedBatch) -> None:
         if batch.spec is ORDER_ITEMS:
             raise InterruptedError("stopped for the drill")
 
-    lake, files = lake_and_landing_folder(Dataset(spark, sf_dir))
+    data = Dataset(spark, sf_dir)
+    lake, files = private_lake(data, *TABLES), landing_folder(data)
     try:
         _load_by_folder_names(lake, files, stop_at_items)
     except StageError as failure:
@@ -97,14 +135,4 @@ def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
         lake.published(spec).withColumns({"table_name": F.lit(spec.name), "row_key": F.col(spec.keys[0])})
         for spec in TABLES
     )
-    return rows.select(
-        "table_name",
-        "row_key",
-        "product_id",
-        "department",
-        "product_name",
-        "order_id",
-        "user_id",
-        "total_amount",
-        "order_date",
-    )
+    return rows.select("table_name", "row_key", *_DRILL_COLUMNS)

@@ -1,4 +1,4 @@
-"""Merging the waiting feeds into copies of the stored tables."""
+"""Merging the waiting feeds into the stored tables, each job in a lake of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,8 @@ from tillhouse.operators.history import versions
 from tillhouse.plans import curate
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.lake import Lake
-from tillhouse.queries.workspace import LOAD_TIME, private_lake, sent_or_stored_parents
+from tillhouse.queries.workspace import LOAD_TIME, private_lake, results_folder, sent_or_stored_parents, written_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
-from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed, scratch_folder
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sinks.writers import export_parquet
@@ -27,29 +26,54 @@ def _caught_up(data: Dataset, spec: TableSpec) -> Lake:
 
 
 def curate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products table with the latest version of every product in the backlog."""
+    """The products table with the latest version of every product in the backlog.
+
+    The latest line is the one in the highest batch, then with the highest line number; it replaces
+    the stored product whole and is stamped with the time it landed. Lines without an id are
+    quarantined. The table is written by department and registered. One row per product.
+    """
     return _caught_up(Dataset(spark, sf_dir), PRODUCTS).table(PRODUCTS).read()
 
 
 def curate_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders table with the latest valid version of every order in the backlog."""
+    """The orders table with the latest valid version of every order in the backlog.
+
+    The outcome is that of merging the batches one after another, at the cost of a single merge.
+    Invalid lines are quarantined first, so a bad resend never displaces a good order. The table is
+    written by business day and registered. One row per order.
+    """
     return _caught_up(Dataset(spark, sf_dir), ORDERS).table(ORDERS).read()
 
 
 def curate_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The items table with each item's latest valid version whose parents were known by then."""
+    """The items table with each item's latest valid version whose parents were known by then.
+
+    A line counts only if its product and its order were stored, or validly sent no later than its
+    own batch, just as if the batches had been loaded on time. All other lines are quarantined. The
+    table is written by business day and registered. One row per item.
+    """
     return _caught_up(Dataset(spark, sf_dir), ORDER_ITEMS).table(ORDER_ITEMS).read()
 
 
 def curate_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Backfill all three tables, and return the audit of every batch and table."""
+    """Backfill all three tables, and return the audit of every batch and table.
+
+    Each audit row splits the rows read into rejected, duplicate, inserted and updated ones, and
+    gives the table's size afterwards. Progress is kept in storage, so a backfill that stops can be
+    resumed without changing any figure; see ``tillhouse.plans.backfill``.
+    """
     data = Dataset(spark, sf_dir)
     feeds = {spec: data.feed(spec) for spec in TABLES}
     return backfill(private_lake(data, *TABLES), feeds, scratch_folder(spark, "progress"), LOAD_TIME)
 
 
 def first_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Create the three tables from the feeds alone, and describe the partitions written."""
+    """Create the three tables from the feeds alone, and describe the partitions written.
+
+    This is a shop's first run: each feed is one batch, and anything left at the target is replaced.
+    One row per table and partition, with its rows, key range and files, which shows whether the
+    layout is even enough to query well.
+    """
     data = Dataset(spark, sf_dir)
     lake = private_lake(data)
     curate.first_load(lake, {spec: data.feed(spec) for spec in TABLES}, LOAD_TIME)
@@ -63,7 +87,12 @@ def first_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The caught-up orders table after its oldest batch is merged once more."""
+    """The caught-up orders table after its oldest batch is merged once more.
+
+    This is what reprocessing an archived batch does. No order is added twice, but the batch merged
+    last wins, so its orders return to their old values and get the run time as their stamp. One row
+    per order.
+    """
     data = Dataset(spark, sf_dir)
     lake, feed = _caught_up(data, ORDERS), data.feed(ORDERS)
     oldest = feed.agg(F.min("batch_no")).first()[0]
@@ -72,9 +101,14 @@ def upsert_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_partition_move(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the latest orders, and account for every row that enters or leaves each partition."""
+    """Merge the latest orders, and account for every row that enters or leaves each partition.
+
+    An order whose business day was corrected must vanish from its old partition, even if that
+    leaves the partition empty. One row per day: its size in the written table before and after, and
+    the inserts, updates and moves that explain the difference.
+    """
     data = Dataset(spark, sf_dir)
-    table = private_lake(data, ORDERS).table(ORDERS)
+    table = written_lake(data, ORDERS).table(ORDERS)
     latest = checkpointed(curate.latest_valid(ORDERS, data.feed(ORDERS)))
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:
@@ -91,26 +125,40 @@ def upsert_partition_move(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products as a merge would leave them, each marked as kept, updated or inserted."""
+    """The products as a merge would leave them, each marked as kept, updated or inserted.
+
+    Nothing is written, so this shows the effect of the waiting product batches before they are
+    applied. One row per product.
+    """
     data = Dataset(spark, sf_dir)
     sides = (PRODUCTS.prepare(data.stored(PRODUCTS)), curate.latest_valid(PRODUCTS, data.feed(PRODUCTS)))
     return upsert.upsert(*(side.select(PRODUCTS.source_columns) for side in sides), PRODUCTS.keys)
 
 
 def upsert_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A table of the latest item per order and product, merged on both columns."""
+    """A table of the latest item per order and product, merged on both columns.
+
+    Items can repeat a product within an order; this table answers what stands for each pair now. It
+    starts from the stored item with the highest id, and the latest valid line replaces it.
+    ``merge_action`` tells whether a pair was kept, updated or inserted.
+    """
     data = Dataset(spark, sf_dir)
     keys, values = ("order_id", "product_id"), ("id", "user_id", "add_to_cart_order", "reordered")
     target = latest_per_key(data.stored(ORDER_ITEMS), keys, ["id"])
     source = latest_per_key(ORDER_ITEMS.valid(data.feed(ORDER_ITEMS)), keys, FEED_ORDER)
     merged = upsert.upsert(target.select(*keys, *values), source.select(*keys, *values), keys)
-    table = ParquetTable(spark, folders.join(scratch_folder(spark, "lake"), "order_products"), merged.schema, keys)
+    table = ParquetTable(spark, results_folder(spark, "order_products"), merged.schema, keys)
     table.create(merged)
     return table.read()
 
 
 def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What merging the waiting batches would insert or change in each order. Writes nothing."""
+    """What merging the waiting batches would insert or change in each order. Writes nothing.
+
+    One row per validly sent order: an insert, an update with the columns that differ, or a resend
+    that changes nothing, next to the old and the new amount. Use it to review a backlog before it
+    overwrites anything.
+    """
     data = Dataset(spark, sf_dir)
     compared = [name for name in ORDERS.source_columns if name not in ORDERS.keys]
     latest = curate.latest_valid(ORDERS, data.feed(ORDERS))
@@ -124,9 +172,14 @@ def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write and return every version of every product, which the merge would overwrite."""
+    """Write and return every version of every product, which the merge would overwrite.
+
+    A version begins with the stored row or with a batch that changes the product's name or
+    department, and lasts until the next such batch. Reports can thus tell under which department a
+    product was filed at the time.
+    """
     data = Dataset(spark, sf_dir)
     tracked = [name for name in PRODUCTS.source_columns if name not in PRODUCTS.keys]
     states = curate.latest_valid_per_batch(PRODUCTS, data.feed(PRODUCTS))
     history = versions(PRODUCTS.prepare(data.stored(PRODUCTS)), states, PRODUCTS.keys, tracked)
-    return export_parquet(history, folders.join(scratch_folder(spark, "lake"), "product_history"))
+    return export_parquet(history, results_folder(spark, "product_history"))

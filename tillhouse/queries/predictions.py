@@ -16,28 +16,48 @@ CUTOFF = datetime(2025, 3, 18, tzinfo=UTC)
 
 
 def predict_reorder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The chance that each customer buys each of their products again within two weeks."""
+    """The chance that each customer buys each of their products again within two weeks.
+
+    One row per customer and product bought before the cutoff. The chance rests on how often and how
+    lately they bought it, how active they are, and how loyal the product's buyers are.
+    """
     return repurchase.reorder_chances(Dataset(spark, sf_dir).stored(ORDER_ITEMS), CUTOFF)
 
 
 def recommend_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten products for each customer's next orders."""
+    """Ten products for each customer's next orders.
+
+    A customer's own habits are blended with the shop's favourites, which dominate for customers
+    with little history. Products that were bought before may be among the ten.
+    """
     return repurchase.recommendations(Dataset(spark, sf_dir).stored(ORDER_ITEMS), CUTOFF)
 
 
 def segment_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Eight segments of customers with a similar mix of departments."""
+    """Eight segments of customers with a similar mix of departments.
+
+    One row per customer. ``squared_distance`` tells how far their mix lies from their segment's
+    mean, and so how well the segment describes them.
+    """
     data = Dataset(spark, sf_dir)
     return segments.department_segments(data.stored(ORDER_ITEMS), data.stored(PRODUCTS))
 
 
 def forecast_product_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's expected demand on each day of the next two weeks."""
+    """Each product's expected demand on each day of the next two weeks.
+
+    The shop's growth and weekly rhythm are shared out by each product's recent share of all items.
+    One row per product sold before the cutoff and day after it.
+    """
     return demand.forecast(Dataset(spark, sf_dir).stored(ORDER_ITEMS), CUTOFF)
 
 
 def infer_departments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The department that each newly sent product's name suggests, next to the one sent."""
+    """The department that each newly sent product's name suggests, next to the one sent.
+
+    It is learned from the words in the stored products' names. The suggestion can fill a missing
+    department, and one that differs from the sent department marks a product that may be misfiled.
+    """
     data = Dataset(spark, sf_dir)
     stored = data.stored(PRODUCTS)
     new = lacking_key(PRODUCTS.valid(data.feed(PRODUCTS)), stored, PRODUCTS.keys)
@@ -48,13 +68,22 @@ def infer_departments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def estimate_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each recent order should cost, judging by its products."""
+    """What each recent order should cost, judging by its products.
+
+    Items carry no price, so prices are inferred from the totals of earlier orders. One row per
+    order from the cutoff on, with the stored amount next to the estimate that can check or replace
+    it.
+    """
     data = Dataset(spark, sf_dir)
     return prices.estimate_totals(data.stored(ORDERS), data.stored(ORDER_ITEMS), CUTOFF)
 
 
 def flag_suspect_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The waiting orders that pass every rule yet look wrong for their customer, basket or time."""
+    """The waiting orders that pass every rule yet look wrong for their customer, basket or time.
+
+    The limits are learned from the stored orders. One row per suspect order, with its ``reasons``
+    and a ``score`` by which to work through the queue.
+    """
     data = Dataset(spark, sf_dir)
     incoming = (latest_valid(spec, data.feed(spec)) for spec in (ORDERS, ORDER_ITEMS))
     return suspects.review_queue(*incoming, data.stored(ORDERS), data.stored(ORDER_ITEMS))

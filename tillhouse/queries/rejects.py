@@ -10,12 +10,22 @@ from tillhouse.sources.dataset import Dataset
 
 
 def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What was rejected per table, day and reason."""
+    """What was rejected per table, day and reason.
+
+    Next to the number of lines it gives the distinct business keys, which retries do not inflate,
+    and counts the lines that have no key or are not complete JSON. Every line is in exactly one
+    row.
+    """
     return rejects.summarize(Dataset(spark, sf_dir).table("quarantine_lines"))
 
 
 def quarantine_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Retry the quarantined items against the stored tables, and give each line's outcome."""
+    """Retry the quarantined items against the stored tables, and give each line's outcome.
+
+    An orphan becomes loadable once its product and order have arrived. Its latest copy is then
+    merged and reported as recovered, unless the item has been stored since. Lines that still fail
+    are written to a new quarantine.
+    """
     data = Dataset(spark, sf_dir)
     lake = private_lake(data, ORDER_ITEMS)
     parents = {key: known_keys(key.column, data.stored(parent)) for key, parent in ORDER_ITEMS.foreign_keys.items()}
@@ -25,11 +35,19 @@ def quarantine_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a new quarantine without the lines older than 30 days, and return what it keeps."""
+    """Write a new quarantine without the lines older than 30 days, and return what it keeps.
+
+    A line whose time of rejection cannot be read is kept, since nothing proves it old. The old
+    quarantine is left for the operator to retire.
+    """
     data = Dataset(spark, sf_dir)
     return rejects.retain(data.table("quarantine_lines"), SNAPSHOT_TIME, private_lake(data).quarantine_folder)
 
 
 def reject_review_sample(spark: SparkSession, sf_dir: str, size: int = 50, seed: int = 1) -> DataFrame:
-    """A fair and repeatable sample of each table's quarantined lines."""
+    """A fair and repeatable sample of each table's quarantined lines.
+
+    Each table gives ``size`` lines, or all that it has, and every line has the same chance. The
+    same ``seed`` draws the same lines, so two people can go through the same sample by hand.
+    """
     return rejects.sample(Dataset(spark, sf_dir).table("quarantine_lines"), size, seed)

@@ -7,92 +7,151 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import baskets, customers, products, revenue
 from tillhouse.plans.curate import latest_valid, latest_valid_per_batch
-from tillhouse.queries.workspace import private_lake
+from tillhouse.queries.workspace import private_lake, results_folder, written_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
-from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import checkpointed, scratch_folder
+from tillhouse.runtime.scratch import checkpointed
+from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sinks.writers import export_csv
 from tillhouse.sources.dataset import Dataset
 
 REPORT_MONTH = (date(2025, 3, 1), date(2025, 3, 31))
 
 
-def daily_revenue(spark: SparkSession, sf_dir: str, results_folder: str | None = None) -> DataFrame:
-    """Revenue per business day from the published orders table, also exported as sorted CSV."""
-    lake = private_lake(Dataset(spark, sf_dir), ORDERS)
-    lake.publish(ORDERS)
+def daily_revenue(spark: SparkSession, sf_dir: str, export_folder: str | None = None) -> DataFrame:
+    """Revenue per business day from the published orders table, also exported as sorted CSV.
+
+    The day is the sender's ``order_date``, and orders without one form a last row of their own, so
+    the revenues add up to the table's total. The export goes to ``export_folder``, or to a scratch
+    folder.
+    """
+    data = Dataset(spark, sf_dir)
+    lake = private_lake(data)
+    lake.publish(ORDERS, ParquetTable(spark, data.stored_path(ORDERS), ORDERS.table_schema, ORDERS.keys))
     days = checkpointed(revenue.by_day(lake.published(ORDERS)).drop("order_count"))
     by_date = F.asc_nulls_last("order_date")
-    export_csv(days, results_folder or folders.join(scratch_folder(spark, "results"), "daily_revenue"), [by_date])
+    export_csv(days, export_folder or results_folder(spark, "daily_revenue"), [by_date])
     return days.orderBy(by_date)
 
 
 def publish_catalog_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the three tables, and report on a month's departments through their names."""
-    lake = private_lake(Dataset(spark, sf_dir), *TABLES)
+    """Publish the three tables, and report on a month's departments through their names.
+
+    The tables are written as partitioned folders and registered by location, as analysts need them.
+    The report counts items, orders and buyers per department for March 2025, and reads only that
+    month's item partitions.
+    """
+    lake = written_lake(Dataset(spark, sf_dir), *TABLES)
     for spec in TABLES:
         lake.publish(spec)
     return products.department_activity(*map(lake.published, (ORDER_ITEMS, ORDERS, PRODUCTS)), *REPORT_MONTH)
 
 
 def revenue_from_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue straight from the waiting batches, each order once in its last valid version."""
+    """Daily revenue straight from the waiting batches, each order once in its last valid version.
+
+    This gives the figures before the load has run. Stored orders are not consulted.
+    """
     return revenue.by_day(latest_valid(ORDERS, Dataset(spark, sf_dir).feed(ORDERS)))
 
 
 def revenue_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each waiting batch changes daily revenue through new, corrected and moved orders."""
+    """How each waiting batch changes daily revenue through new, corrected and moved orders.
+
+    One row per batch and day that it touches, with that day's revenue before and after. It tells
+    finance which figures that were already reported will move, and by how much.
+    """
     data = Dataset(spark, sf_dir)
     return revenue.restatements(data.stored(ORDERS), latest_valid_per_batch(ORDERS, data.feed(ORDERS)))
 
 
 def revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue with its trailing week, its month to date and the same day a week earlier."""
+    """Daily revenue with its trailing week, its month to date and the same day a week earlier.
+
+    The spans are calendar days, so a day without orders does not stretch them. One row per day that
+    has orders.
+    """
     return revenue.trend(Dataset(spark, sf_dir).stored(ORDERS))
 
 
 def department_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue split by department, without counting any order twice."""
+    """Daily revenue split by department, without counting any order twice.
+
+    Items carry no price, so an order's amount is shared equally among its items. Unknown products
+    and orders without items go to the null department, which makes each day add up to its total.
+    """
     return revenue.by_department(*map(Dataset(spark, sf_dir).stored, (ORDERS, ORDER_ITEMS, PRODUCTS)))
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten most ordered products of each department and month."""
+    """The ten most ordered products of each department and month.
+
+    A product counts once per order, however often the order repeats it. Ties go to the lower id.
+    """
     data = Dataset(spark, sf_dir)
     return products.best_sellers(data.stored(ORDER_ITEMS), data.stored(PRODUCTS))
 
 
 def reorder_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales, repeat buyers and reorder rate of every product, sold or not."""
+    """Sales, repeat buyers and reorder rate of every product, sold or not.
+
+    A repeat buyer has the product in at least two orders. The rate and the mean cart position tell
+    staples from products that are tried only once.
+    """
     data = Dataset(spark, sf_dir)
     return products.reorder_rates(data.stored(ORDER_ITEMS), data.stored(PRODUCTS))
 
 
 def customer_value(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every customer scored from 1 to 5 on recency, frequency and spend."""
+    """Every customer scored from 1 to 5 on recency, frequency and spend.
+
+    A score is the fifth of all customers into which the customer falls, with 5 the best and equal
+    values scoring alike. Spend is summed exactly, in cents.
+    """
     return customers.value_scores(Dataset(spark, sf_dir).stored(ORDERS))
 
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weekly retention and revenue of customers, by the week of their first order."""
+    """Weekly retention and revenue of customers, by the week of their first order.
+
+    One row per cohort and week since its first, with the share of the cohort that ordered in that
+    week. It shows whether newer customers stay longer than earlier ones.
+    """
     return customers.cohort_retention(Dataset(spark, sf_dir).stored(ORDERS))
 
 
 def product_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Products that share at least three orders, with confidence and lift."""
+    """Products that share at least three orders, with confidence and lift.
+
+    Confidence is the share of one product's orders that also hold the other. Lift above 1 means
+    that they meet more often than chance would have it. Every order counts in full, whatever its
+    size.
+    """
     return baskets.pairs(Dataset(spark, sf_dir).stored(ORDER_ITEMS))
 
 
 def frequent_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every set of products that is often bought together."""
+    """Every set of products that is often bought together.
+
+    A set of two or more products qualifies if at least ten orders, and one in 2,000 of all orders,
+    contain it. Such sets are the candidates for bundles.
+    """
     return baskets.frequent_sets(Dataset(spark, sf_dir).stored(ORDER_ITEMS))
 
 
 def product_families(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Products grouped into families that are linked by being bought together."""
+    """Products grouped into families that are linked by being bought together.
+
+    Two products are linked if they share at least three orders and a twentieth of the orders that
+    hold either. A family is everything reachable through links, and is named after its lowest
+    product id. One row per product sold.
+    """
     return baskets.families(Dataset(spark, sf_dir).stored(ORDER_ITEMS))
 
 
 def cart_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How central each product is to the order in which shoppers fill their carts."""
+    """How central each product is to the order in which shoppers fill their carts.
+
+    Each product points to the one that was put into the cart next, and the score is its PageRank in
+    that graph. Scores add up to 1. One row per product sold.
+    """
     return baskets.cart_flow_rank(Dataset(spark, sf_dir).stored(ORDER_ITEMS))

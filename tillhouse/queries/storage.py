@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import archive, health, inventory
-from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME
+from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, landing_folder, results_folder
 from tillhouse.retail import TABLES
-from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.file_tasks import write_files
 from tillhouse.sources.landed import LandedFiles
 
 
@@ -21,55 +18,102 @@ def _objects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def row_count_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each stored table has rows; ``health.require_rows`` stops on an empty one."""
+    """Whether each stored table has rows; ``health.require_rows`` stops on an empty one.
+
+    This is the last check before raw files are archived. One row per table, also for an empty one.
+    """
     return health.row_counts(_stored_tables(spark, sf_dir))
 
 
 def table_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long ago each stored table last received a row."""
+    """How long ago each stored table last received a row.
+
+    The age comes from the rows' own ``ingestion_timestamp``, so a run that wrote nothing cannot
+    make a table look fresh. A table is stale after more than 24 hours.
+    """
     return health.freshness(_stored_tables(spark, sf_dir), SNAPSHOT_TIME)
 
 
 def table_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Commit log, catalog entry and commit age of every shop's three tables."""
+    """Commit log, catalog entry and commit age of every shop's three tables.
+
+    It reads only the storage and catalog listings, so it covers any number of shops without opening
+    a data file. Three rows per shop; a table is stale when its last commit is more than 24 hours
+    old.
+    """
     entries = Dataset(spark, sf_dir).table("catalog_entries")
     return health.listing_health(_objects(spark, sf_dir), entries, SNAPSHOT_TIME)
 
 
 def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every shop's verdict; ``health.require_passed`` stops on a failed one."""
+    """Every shop's verdict; ``health.require_passed`` stops on a failed one.
+
+    The verdict is the gravest fault among a shop's tables: a missing commit log, then a missing
+    catalog entry, then staleness. ``failed_tables`` names the tables with that fault.
+    """
     return health.verdicts(table_health(spark, sf_dir))
 
 
 def partition_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a manifest of all data files, and sum them up per shop, table and partition."""
-    return inventory.crawl(_objects(spark, sf_dir), folders.join(scratch_folder(spark, "results"), "manifest"))
+    """Write a manifest of all data files, and sum them up per shop, table and partition.
+
+    Folder names are decoded into partition values. The file counts and sizes reveal missing days,
+    outsize partitions and an excess of small files.
+    """
+    return inventory.crawl(_objects(spark, sf_dir), results_folder(spark, "manifest"))
+
+
+def catalog_sync_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each shop's catalog needs in order to agree with the tables in its storage.
+
+    One row per shop and table found on either side, leftover tables included. The ``action`` is to
+    register, review, repoint or refresh the entry, or none.
+    """
+    return inventory.catalog_sync_plan(_objects(spark, sf_dir), Dataset(spark, sf_dir).table("catalog_entries"))
 
 
 def object_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the keys past their retention, and count what each shop keeps and loses."""
-    expired_folder = folders.join(scratch_folder(spark, "results"), "expired")
-    return inventory.expire_objects(_objects(spark, sf_dir), SNAPSHOT_TIME, expired_folder)
+    """Write the keys past their retention, and count what each shop keeps and loses.
+
+    Archived files expire after 90 days and rejected records after 30. Nothing is deleted here: the
+    written list is the input for the store's own bulk deletion. One row per shop and zone.
+    """
+    return inventory.expire_objects(_objects(spark, sf_dir), SNAPSHOT_TIME, results_folder(spark, "expired"))
 
 
 def archive_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw object with the dated archive key that it moves to."""
+    """Every raw object with the dated archive key that it moves to.
+
+    The archive key keeps the whole source key below the time of the run, so that no two files
+    collide and each can be put back where it was.
+    """
     return archive.manifest(_objects(spark, sf_dir), SNAPSHOT_TIME)
 
 
 def landing_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Walk a real landing folder, hidden and empty files included, and plan each file's move."""
-    root = scratch_folder(spark, "landing")
-    write_files(Dataset(spark, sf_dir).table("landed_files"), root)
-    listing = LandedFiles.in_folder(spark, root).listing
-    return archive.manifest(archive.as_objects(listing, root), LOAD_TIME).drop("bucket_name")
+    """Walk a real landing folder, hidden and empty files included, and plan each file's move.
+
+    This is ``archive_manifest`` for a store that offers no listing. One row per file in the raw
+    zone, with its archive key and its size.
+    """
+    root = landing_folder(Dataset(spark, sf_dir)).root
+    walked = archive.as_objects(LandedFiles.in_folder(spark, root).listing, root)
+    return archive.manifest(walked, LOAD_TIME).drop("bucket_name")
 
 
 def archive_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many files each shop archives, with the first twenty moves."""
+    """How many files each shop archives, with the first twenty moves.
+
+    This is the short notice that an archive run leaves for its operator. A shop with nothing to
+    archive still has a row, so that silence is never mistaken for success.
+    """
     return archive.report(_objects(spark, sf_dir), SNAPSHOT_TIME)
 
 
 def archive_restore_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How to bring each shop's latest archived batch back into its raw zone."""
+    """How to bring each shop's latest archived batch back into its raw zone.
+
+    One row per file of the latest run, going by the time in its key. ``would_overwrite`` warns that
+    a newer file has since landed under the same name.
+    """
     return archive.restore_plan(_objects(spark, sf_dir))

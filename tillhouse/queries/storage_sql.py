@@ -67,6 +67,20 @@ SELECT bucket_name, table_name, partition_folder,
     file_count, total_bytes, last_modified
 FROM partitions"""
 
+CATALOG_SYNC_PLAN = """
+WITH logs AS (
+    SELECT bucket_name, parts[2] AS table_name, max(last_modified) AS latest_commit_at
+    FROM (SELECT *, string_split(object_key, '/') AS parts FROM bucket_objects)
+    WHERE len(parts) >= 4 AND parts[1] = 'dwh' AND parts[2] <> '' AND parts[3] = '_delta_log'
+    GROUP BY ALL
+)
+SELECT bucket_name, table_name, latest_commit_at, updated_at AS registered_at,
+    CASE WHEN updated_at IS NULL THEN 'register'
+        WHEN latest_commit_at IS NULL THEN 'review'
+        WHEN trim(table_path, '/') IS DISTINCT FROM 'dwh/' || table_name THEN 'repoint'
+        WHEN latest_commit_at > updated_at THEN 'refresh' ELSE 'none' END AS action
+FROM logs FULL JOIN catalog_entries USING (bucket_name, table_name)"""
+
 OBJECT_EXPIRY = f"""
 SELECT bucket_name, zone,
     count(*) FILTER (NOT expired) AS kept_objects,

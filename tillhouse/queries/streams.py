@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.loads import lake_and_landing_folder
-from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, private_lake
-from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, landing_folder, private_lake
+from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming import items, monitors, orders
-from tillhouse.streaming.ingest import ingest_month_by_month
+from tillhouse.streaming.ingest import ingest_new_files
 from tillhouse.streaming.runner import drain
 
 
@@ -17,15 +16,24 @@ def _setup(spark: SparkSession, sf_dir: str) -> tuple[Dataset, str]:
 
 
 def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The items table after each month's delivery of files is loaded and archived in turn."""
+    """The items table after each month's delivery of files is loaded and archived in turn.
+
+    A delivery is loaded into the tables that earlier ones left, and its files are archived only
+    after that. Each file is picked up once, and a restart changes neither the tables nor the
+    quarantine. One row per item.
+    """
     data, folder = _setup(spark, sf_dir)
-    lake, files = lake_and_landing_folder(data)
-    ingest_month_by_month(files.listing, lake, files.root, folder)
+    lake = private_lake(data, *TABLES)
+    ingest_new_files(landing_folder(data), lake, folder)
     return lake.table(ORDER_ITEMS).read()
 
 
 def stream_merge_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders table, kept current from order lines that may arrive in any order."""
+    """The orders table, kept current from order lines that may arrive in any order.
+
+    A line replaces a stored order only if it was sent later, so an old line that arrives late does
+    no harm. Invalid lines are quarantined. The table ends as ``curate_orders`` would leave it.
+    """
     data, folder = _setup(spark, sf_dir)
     lake = private_lake(data, ORDERS)
     drain(orders.keep_table_current(data.feed_stream(ORDERS), lake, ORDERS, folder, LOAD_TIME))
@@ -33,42 +41,66 @@ def stream_merge_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily revenue from the order stream, with corrected orders taken back."""
+    """Daily revenue from the order stream, with corrected orders taken back.
+
+    A correction removes the order's earlier amount, perhaps from another day, before it adds the
+    new one. The written table ends equal to ``revenue_from_feed``.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(orders.keep_revenue_current(data.feed_stream(ORDERS), folder))
     return orders.current_revenue(spark, folder)
 
 
 def stream_dedup_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line of the item stream exactly once."""
+    """Every line of the item stream exactly once.
+
+    The transport may deliver a line again at any later time. This turns it into an append-only
+    table that later jobs can count from without caring about that.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(items.drop_repeated_lines(data.feed_stream(ORDER_ITEMS), ORDER_ITEMS, folder))
     return items.distinct_lines(spark, ORDER_ITEMS, folder).read()
 
 
 def stream_match_items_to_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Item lines paired with their order lines, whichever came first, and those left without."""
+    """Item lines paired with their order lines, whichever came first, and those left without.
+
+    Two valid lines match if they have the same order id and landed within 31 days of each other.
+    One row per match, and one with null order columns for each item line that has none.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(items.match_items_to_orders(data.feed_stream(ORDER_ITEMS), data.feed_stream(ORDERS), folder))
     return items.current_matches(spark, folder)
 
 
 def stream_hourly_department_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct ordered items per event hour and department."""
+    """Distinct ordered items per event hour and department.
+
+    The hour is that of the order, not of its arrival, so a late item raises the count of a past
+    hour. A resent item counts once. Unknown products go to the null department.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(items.count_hourly_demand(data.feed_stream(ORDER_ITEMS), data.stored(PRODUCTS), folder))
     return items.current_demand(spark, folder)
 
 
 def stream_rule_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each item rule fails in each batch."""
+    """How often each item rule fails in each batch.
+
+    The written counts follow the stream, so a broken export shows while it is still arriving. One
+    row per batch and rule, also for rules that never fail.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(monitors.watch_rules(data.feed_stream(ORDER_ITEMS), ORDER_ITEMS, folder))
     return monitors.rule_failures(spark, folder).read()
 
 
 def stream_commit_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every period in which a table had gone more than a day without a commit."""
+    """Every period in which a table had gone more than a day without a commit.
+
+    The quality gate sees only the present; this keeps the history. A period runs from 24 hours
+    after a commit until the next, and ``stale_until`` is null while it lasts.
+    """
     data, folder = _setup(spark, sf_dir)
     drain(monitors.watch_commits(data.table_stream("bucket_objects"), folder, SNAPSHOT_TIME))
     return monitors.stale_periods(spark, folder).read()

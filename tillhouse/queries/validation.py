@@ -34,39 +34,64 @@ def _quarantined(data: Dataset, spec: TableSpec) -> DataFrame:
 
 
 def derive_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each item line's event time and partition date, and whether they fall on the same day."""
+    """Each item line's event time and partition date, and whether they fall on the same day.
+
+    The two come from separate texts and neither falls back on the other. Lines on which they
+    disagree are valid, but are filed under another day than the one on which they happened.
+    """
     agree = F.col("order_date") == utc_day(F.col("order_ts"))
     lines = ORDER_ITEMS.prepare(_item_feed(spark, sf_dir))
     return lines.select("line_id", "order_ts", "order_date", agree.alias("days_agree"))
 
 
 def quarantine_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order lines that break a rule, as read back from a new quarantine."""
+    """The order lines that break a rule, as read back from a new quarantine.
+
+    An order needs its id, its user, a readable timestamp and an amount of at least zero. Every copy
+    of a failing line is kept with all the rules it breaks, so that its sender can correct it in one
+    go.
+    """
     return _quarantined(Dataset(spark, sf_dir), ORDERS).select(
         "line_id", *ORDERS.row_schema.names, "failed_rules", "reject_reason", "rejected_at"
     )
 
 
 def quarantine_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The item lines that break a rule or lack a parent, as read back from a new quarantine."""
+    """The item lines that break a rule or lack a parent, as read back from a new quarantine.
+
+    ``cause`` is the first of: a broken rule, an unknown product, an unknown order. Every copy of a
+    rule failure is kept, while equal orphans of one batch are kept once.
+    """
     return _quarantined(Dataset(spark, sf_dir), ORDER_ITEMS).select(
         "batch_no", *ORDER_ITEMS.row_schema.names, "cause", "reject_reason", "rejected_at"
     )
 
 
 def valid_distinct_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The item rows that pass the rules, with exact copies collapsed."""
+    """The item rows that pass the rules, with exact copies collapsed.
+
+    This is the feed minus its invalid rows, taken as sets. Parents are not checked, and rows that
+    share an id but differ in any column all remain.
+    """
     return ORDER_ITEMS.valid(_item_feed(spark, sf_dir)).select(ORDER_ITEMS.source_columns).distinct()
 
 
 def custom_rule_split(spark: SparkSession, sf_dir: str, rules: Rules = ITEM_PLAUSIBILITY_RULES) -> DataFrame:
-    """Every item line with the verdict of the caller's own rules, and of no others."""
+    """Every item line with the verdict of the caller's own rules, and of no others.
+
+    ``rules`` maps names to conditions, as columns or SQL text, so a team can try out a new rule
+    without touching the load. A rule rejects only when it is true; on a null value the line passes.
+    """
     tagged = tag_failures(nans_to_nulls(_item_feed(spark, sf_dir)), rules)
     return tagged.select("line_id", "id", F.col("failed_rules").isNull().alias("is_valid"), "failed_rules")
 
 
 def rule_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per feed, batch and rule: the rows that break it, and those that break nothing else."""
+    """Per feed, batch and rule: the rows that break it, and those that break nothing else.
+
+    The first figure shows which fault is growing from batch to batch. The second is how many rows
+    relaxing that one rule would let through.
+    """
     data = Dataset(spark, sf_dir)
     return stack_tables(
         {spec.name: count_failures(spec.prepare(data.feed(spec)), spec.rules(), ["batch_no"]) for spec in TABLES}
@@ -74,7 +99,11 @@ def rule_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every product and order that items may refer to, with the batch that first brings it."""
+    """Every product and order that items may refer to, with the batch that first brings it.
+
+    These are the keys against which items are checked. ``first_batch`` is null for a key that is
+    already stored.
+    """
     parents = sent_or_stored_parents(Dataset(spark, sf_dir), ORDER_ITEMS)
     first_batch = F.nullif("known_from", F.lit(integrity.BEFORE_ANY_BATCH)).alias("first_batch")
     return stack_tables(
@@ -86,26 +115,43 @@ def distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fk_chain_resolved(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The valid item lines whose product and order are both known by their batch."""
+    """The valid item lines whose product and order are both known by their batch.
+
+    These are the lines that a catch-up may merge, resends included: the counterpart of
+    ``quarantine_order_items``.
+    """
     data = Dataset(spark, sf_dir)
     tagged = curate.tag(ORDER_ITEMS, data.feed(ORDER_ITEMS), sent_or_stored_parents(data, ORDER_ITEMS), "batch_no")
     return integrity.accepted(tagged).select("line_id", "batch_no", "id", "order_id", "product_id")
 
 
 def missing_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products and orders that items refer to before they are sent, or that never are."""
+    """The products and orders that items refer to before they are sent, or that never are.
+
+    One row per missing key, with the lines and items that it holds up and the batch in which it
+    finally arrived, if any. It tells which parents to ask the senders for, and which orphans are
+    worth retrying.
+    """
     data = Dataset(spark, sf_dir)
     return audits.missing_parents(ORDER_ITEMS, data.feed(ORDER_ITEMS), sent_or_stored_parents(data, ORDER_ITEMS))
 
 
 def dedup_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One valid line per batch and item, when nothing says which of its copies should win."""
+    """One valid line per batch and item, when nothing says which of its copies should win.
+
+    Any valid line may survive, but always whole, never mixed from several. ``copies`` counts the
+    valid rows that it stands for.
+    """
     lines = ORDER_ITEMS.valid(_item_feed(spark, sf_dir))
     return dedup.any_per_key(lines.select("batch_no", *ORDER_ITEMS.source_columns, "line_id"), ["batch_no", "id"])
 
 
 def duplicate_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The items that one batch sends in different versions, and the columns that differ."""
+    """The items that one batch sends in different versions, and the columns that differ.
+
+    Deduplication keeps one line per id without a word. That is harmless for equal copies; for the
+    ids listed here it discards information.
+    """
     lines = nans_to_nulls(_item_feed(spark, sf_dir)).where(F.col("id").isNotNull())
     compared = [name for name in ORDER_ITEMS.source_columns if name != "id"]
     return dedup.conflicting_versions(lines, ["batch_no", "id"], compared, "line_id")

@@ -3,11 +3,16 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
 from tillhouse.operators.integrity import known_keys
 from tillhouse.plans.curate import Parents
 from tillhouse.plans.lake import Lake
+from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.file_tasks import write_files
+from tillhouse.sources.landed import LandedFiles
 from tillhouse.spec import TableSpec
 
 LOAD_TIME = datetime(2025, 7, 2, tzinfo=UTC)
@@ -17,13 +22,30 @@ SNAPSHOT_TIME = datetime(2025, 4, 2, tzinfo=UTC)
 """When the stored tables, the quarantine and the storage listings were captured."""
 
 
-def private_lake(data: Dataset, *copied: TableSpec) -> Lake:
-    """A new lake with a database of its own, holding copies of these stored tables."""
-    lake = Lake.under(data.spark, scratch_folder(data.spark, "lake"), f"shop_{uuid4().hex}")
-    lake.create({spec: data.stored(spec) for spec in copied})
+def private_lake(data: Dataset, *taken_over: TableSpec) -> Lake:
+    """A new lake with a database of its own, in which these tables start as they are stored."""
+    baselines = {spec: data.stored(spec) for spec in taken_over}
+    return Lake.under(data.spark, scratch_folder(data.spark, "lake"), f"shop_{uuid4().hex}", baselines)
+
+
+def written_lake(data: Dataset, *copied: TableSpec) -> Lake:
+    """A new lake in which these stored tables are already written as partitioned folders."""
+    lake = private_lake(data)
+    lake.copy_in({spec: data.stored(spec) for spec in copied})
     return lake
 
 
+def landing_folder(data: Dataset) -> LandedFiles:
+    """The dataset's landed files, laid out as real files in a new folder."""
+    root = scratch_folder(data.spark, "landing")
+    return LandedFiles(write_files(data.table("landed_files"), root), root)
+
+
+def results_folder(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, for a job's exported result."""
+    return folders.join(scratch_folder(spark, "results"), name)
+
+
 def sent_or_stored_parents(data: Dataset, spec: TableSpec) -> Parents:
     """A table's parent keys: those stored, and those on valid lines of the parents' feeds."""
     return {

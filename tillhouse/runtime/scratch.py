@@ -41,14 +41,19 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFram
     return checkpointed(watched), observation.get
 
 
-def write_and_measure(
-    rows: DataFrame, path: str, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Write ``rows`` to a new Parquet folder and take the named aggregates in the same pass.
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the result can be read column by column and tells the planner its true
-    size. That matters for rows unpacked from files, whose size no estimate can foresee.
+    Unlike a checkpoint, the table tells the planner its true size. That matters for rows unpacked
+    from files: no estimate can foresee their size, so a join might wrongly broadcast them.
     """
+    path = folders.join(scratch_folder(rows.sparkSession, "table"), "rows")
+    rows.write.parquet(path)
+    return folders.read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def write_and_measure(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As ``materialized``, in the new folder ``path``, taking the named aggregates in the same pass."""
     watched, observation = observe(rows, **metrics)
     watched.write.parquet(path)
     return folders.read_parquet(rows.sparkSession, path, rows.schema), observation.get

@@ -9,11 +9,13 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MOST_CONCURRENT_ACTIONS = 16
+
 
 @contextmanager
 def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent Spark actions at once. The block does not end before they all have."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_CONCURRENT_ACTIONS) as pool:
         yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
 
 

@@ -1,6 +1,8 @@
 """Publishing table folders under names that SQL can use."""
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import folders
 from tillhouse.sinks.tables import ParquetTable
@@ -26,23 +28,51 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} {_location(spark, folder)}")
 
 
+def is_registered(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether the catalog has an entry of this name."""
+    return spark.catalog.tableExists(sql_name(database, name))
+
+
+def registered(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table as analysts see it: through its catalog name."""
+    return spark.table(sql_name(database, name))
+
+
 def register(table: ParquetTable, database: str, name: str) -> None:
-    """Point ``database.name`` at the table's folder, replacing an earlier entry but not its data."""
+    """Point ``database.name`` at the table's folder, replacing an earlier entry but not its data.
+
+    An entry that already describes the table is only refreshed, so that in the usual case readers
+    never find the name missing.
+    """
     spark, full_name = table.spark, sql_name(database, name)
-    if spark.catalog.tableExists(full_name):
-        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+    if is_registered(spark, database, name):
+        entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").first()[0])
+        if entry["type"] != "EXTERNAL":
             raise ValueError(f"{full_name} is not an external table; replacing it would drop data")
+        if _describes(entry, spark.table(full_name), table):
+            refresh(table, database, name)
+            return
         spark.sql(f"DROP TABLE {full_name}")
     partitions = ", ".join(map(sql_name, table.partition_by))
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     location = _location(spark, table.path)
     spark.sql(f"CREATE TABLE {full_name} ({table.schema.toDDL()}) USING parquet {layout} {location}")
-    refresh(table, database, name)
+    if partitions:
+        spark.catalog.recoverPartitions(full_name)
+
+
+def _describes(entry: dict, rows: DataFrame, table: ParquetTable) -> bool:
+    return (
+        entry.get("provider") == "parquet"
+        and folders.qualify(table.spark, entry["location"]) == folders.qualify(table.spark, table.path)
+        and tuple(entry.get("partition_columns", ())) == table.partition_by
+        and dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in table.schema}
+    )
 
 
 def refresh(table: ParquetTable, database: str, name: str) -> None:
-    """Make every partition and file that is in the folder visible through the name."""
+    """Make exactly the partitions and files that are in the folder visible through the name."""
     if table.partition_by:
-        table.spark.catalog.recoverPartitions(sql_name(database, name))
+        table.spark.sql(f"REPAIR TABLE {sql_name(database, name)} SYNC PARTITIONS")
     else:
         table.spark.catalog.refreshTable(sql_name(database, name))

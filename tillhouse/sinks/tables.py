@@ -5,10 +5,10 @@ stopped at any point: the rows it is about to overwrite are staged first, next t
 the following merge finishes the work.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,15 +17,15 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.conform import require_columns
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import no_rows, stack
 from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import write_and_measure
 from tillhouse.runtime.tasks import concurrently
+from tillhouse.sinks.staging import CREATING, REWRITING, StagingArea
 from tillhouse.sinks.writers import appending
 
-_STAGED, _FINISHED = "_STAGED", "_FINISHED"
-_ROWS_FOR_ONE_FILE = 2_000_000
+_SMALL_WRITE_ROWS = 2_000_000
 
 
 class _Staged(NamedTuple):
@@ -34,30 +34,39 @@ class _Staged(NamedTuple):
     rows: DataFrame
     size: int
     partitions: list[str]
-    low: Any = None
-    high: Any = None
+    low: int | None = None
+    high: int | None = None
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """The table at ``path``, with one row per value of ``keys``."""
+    """The table at ``path``, with one row per value of ``keys``.
+
+    A table that takes over rows kept elsewhere names them as its ``baseline``. It reads as those
+    rows until it is first written, and its first merge writes them together with the batch. That
+    costs one pass, where copying them and then merging would write most of them three times.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    baseline: DataFrame | None = None
 
     def exists(self) -> bool:
-        """Whether anything, if only an empty batch, has been written."""
-        return folders.exists(self.spark, self.path)
+        """Whether a first write, if only of an empty batch, has been completed."""
+        return folders.exists(self.spark, self.path) and not self._staging.stopped_in(CREATING)
 
     def read(self) -> DataFrame:
-        """The rows, or none if the table is absent. The schema keeps a partition ``007`` text."""
-        return self._read(self.path) if self.exists() else no_rows(self.spark, self.schema)
+        """The rows under the declared schema, which keeps a partition such as ``007`` text."""
+        if self.exists():
+            return self._read(self.path)
+        empty = no_rows(self.spark, self.schema)
+        return empty if self.baseline is None else self._conform(stack([empty, self.baseline]))
 
     def partitions(self) -> DataFrame:
-        """Per partition with rows: ``row_count``, ``min_key``, ``max_key`` and ``file_count``."""
+        """Per written partition with rows: ``row_count``, ``min_key``, ``max_key``, ``file_count``."""
         key = self.keys[0]
         files = (
             self._read(self.path)
@@ -76,50 +85,70 @@ class ParquetTable:
 
         Knowing that there are ``at_most`` so many rows only makes a small write quicker.
         """
-        for staging in self._unfinished():
-            self._mark(staging, _FINISHED)
-        self._overwrite(self._conform(rows), "static", at_most)
-
-    def merge(self, rows: DataFrame) -> int:
+        rows = self._conform(rows)
+        superseded = self._staging.stopped_in(CREATING, REWRITING)
+        work = self._staging.begin()
+        if not self.exists():
+            self._staging.mark(work.path, CREATING)
+        for folder in superseded:
+            self._staging.settle(folder)
+        self._overwrite(rows, "static", at_most)
+        work.remove()
+
+    def merge(self, rows: DataFrame, before_write: Callable[[], None] | None = None) -> int:
         """Upsert rows with distinct keys, creating the table if need be, and return their number.
 
         Rows match on the keys alone, so a key can change partition. Only partitions that hold a
-        matched key are rewritten; all others are at most appended to.
+        matched key are rewritten; all others are at most appended to. ``before_write`` is called
+        when everything is staged; if it raises, the table stays as it was.
         """
         self.recover()
-        return self._merge(self._conform(rows))
+        return self._merge(self._conform(rows), before_write)
 
     def recover(self) -> None:
         """Finish any merge that stopped while it was overwriting partitions."""
-        for staging in self._unfinished():
-            self._overwrite(self._read(folders.join(staging, "kept")), "dynamic")
-            self._merge(self._read(folders.join(staging, "incoming")))
-            self._mark(staging, _FINISHED)
+        for folder in self._staging.stopped_in(REWRITING):
+            self._overwrite(self._read(folders.join(folder, "kept")), "dynamic")
+            self._merge(self._read(folders.join(folder, "incoming")))
+            self._staging.settle(folder)
 
-    def _merge(self, rows: DataFrame) -> int:
-        staging = folders.OwnFolder(self.spark, self._staging_root, "merge")
+    def _merge(self, rows: DataFrame, before_write: Callable[[], None] | None = None) -> int:
+        work = self._staging.begin()
         try:
-            incoming, stored = concurrently(self.spark, partial(self._stage, rows, staging.path, "incoming"), self.read)
-            matched = self._matched_partitions(stored, incoming) if incoming.size and self.exists() else {}
-            if matched:
-                hit = stored.where(self._in_partitions(matched))
-                kept = self._stage(lacking_key(hit, incoming.rows, self.keys), staging.path, "kept")
+            prepare = self._prepare_update if self.exists() else self._prepare_first_write
+            size, write = prepare(rows, work.path)
+            if before_write:
+                before_write()
         except Exception:
-            staging.remove()
+            work.remove()
             raise
-        if matched:
-            self._mark(staging.path, _STAGED)
-            self._rewrite(matched, kept, incoming)
-        elif incoming.size or not self.exists():
-            self._append(incoming.rows, incoming.size)
-        staging.remove(first=_STAGED)
-        return incoming.size
-
-    def _stage(self, rows: DataFrame, staging: str, name: str) -> _Staged:
+        write()
+        work.remove(first=REWRITING)
+        return size
+
+    def _prepare_first_write(self, rows: DataFrame, work: str) -> tuple[int, Callable[[], None]]:
+        """Stage the rows for a table that is not written yet; return their number and the write."""
+        baseline = self.read()
+        incoming, held = concurrently(self.spark, partial(self._stage, rows, work, "incoming"), baseline.count)
+        merged = lacking_key(baseline, incoming.rows, self.keys).union(incoming.rows)
+        return incoming.size, partial(self.create, merged, held + incoming.size)
+
+    def _prepare_update(self, rows: DataFrame, work: str) -> tuple[int, Callable[[], None]]:
+        """Stage the rows and their stored neighbours; return the former's number and the write."""
+        incoming, stored = concurrently(self.spark, partial(self._stage, rows, work, "incoming"), self.read)
+        if not incoming.size:
+            return 0, lambda: None
+        matched = self._matched_partitions(stored, incoming)
+        if not matched:
+            return incoming.size, partial(self._append, incoming.rows, incoming.size)
+        neighbours = lacking_key(stored.where(self._in_partitions(matched)), incoming.rows, self.keys)
+        return incoming.size, partial(self._rewrite, work, matched, self._stage(neighbours, work, "kept"), incoming)
+
+    def _stage(self, rows: DataFrame, work: str, name: str) -> _Staged:
         metrics = {"size": F.count("*"), "partitions": F.collect_set(self._partition_label())}
         if isinstance(self.schema[self.keys[0]].dataType, IntegralType):
             metrics |= {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])}
-        written, measured = write_and_measure(rows, folders.join(staging, name), **metrics)
+        written, measured = write_and_measure(rows, folders.join(work, name), **metrics)
         return _Staged(written, **measured)
 
     def _matched_partitions(self, stored: DataFrame, incoming: _Staged) -> dict[str, str]:
@@ -127,20 +156,21 @@ class ParquetTable:
         if incoming.low is not None:
             key = F.col(self.keys[0])
             stored = stored.where(key.isNull() | key.between(incoming.low, incoming.high))
-        located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        files = having_key(located, incoming.rows, self.keys).groupBy(self._partition_label()).agg(F.any_value("_file"))
-        return {label: unquote(file.rpartition("/")[0]) for label, file in files.collect()}
+        hits = having_key(stored.withColumn("_file", F.col("_metadata.file_path")), incoming.rows, self.keys)
+        files = hits.select(*self.partition_by, "_file").distinct()
+        homes = files.select(self._partition_label(), F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
+        return {label: unquote(folder) for label, folder in homes.collect()}
 
-    def _rewrite(self, matched: dict[str, str], kept: _Staged, incoming: _Staged) -> None:
+    def _rewrite(self, work: str, matched: dict[str, str], kept: _Staged, incoming: _Staged) -> None:
+        self._staging.mark(work, REWRITING)
         is_matched = self._in_partitions(matched)
         merged = kept.rows.union(incoming.rows.where(is_matched))
         writes = [partial(self._overwrite, merged, "dynamic", kept.size + incoming.size)]
         if incoming.partitions - matched.keys():
             writes.append(partial(self._append, incoming.rows.where(~is_matched), incoming.size))
-        concurrently(self.spark, *writes)
         # Dynamic overwrite passes over a partition that gets no rows, as when its last key moved.
-        for label in matched.keys() - {*kept.partitions, *incoming.partitions}:
-            no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(matched[label])
+        emptied = matched.keys() - {*kept.partitions, *incoming.partitions}
+        concurrently(self.spark, *writes, *(partial(self._write_empty, matched[label]) for label in emptied))
 
     def _append(self, rows: DataFrame, at_most: int) -> None:
         appending(self._writer(rows, at_most)).parquet(self.path)
@@ -148,13 +178,16 @@ class ParquetTable:
     def _overwrite(self, rows: DataFrame, scope: str, at_most: int | None = None) -> None:
         self._writer(rows, at_most).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
+    def _write_empty(self, partition_folder: str) -> None:
+        no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(partition_folder)
+
     def _writer(self, rows: DataFrame, at_most: int | None) -> DataFrameWriter:
         """One file for a small partition, many for a large one, and each sorted by key.
 
         Rebalancing splits hot partitions, but would hand all files of a small write to one task.
         The sort lets later merges skip row groups by their statistics.
         """
-        if self.partition_by and at_most is not None and at_most <= _ROWS_FOR_ONE_FILE:
+        if self.partition_by and at_most is not None and at_most <= _SMALL_WRITE_ROWS:
             arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         else:
             arranged = rows.hint("rebalance", *self.partition_by)
@@ -177,15 +210,5 @@ class ParquetTable:
         return self._partition_label().isin(list(labels))
 
     @property
-    def _staging_root(self) -> str:
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{slash}_staging/{name}"
-
-    def _mark(self, staging: str, marker: str) -> None:
-        folders.touch(self.spark, folders.join(staging, marker))
-
-    def _unfinished(self) -> list[str]:
-        """The staging folders of merges that began to overwrite but did not end."""
-        found = (folders.join(self._staging_root, name) for name in folders.child_names(self.spark, self._staging_root))
-        contents = {path: folders.child_names(self.spark, path) for path in found}
-        return [path for path, names in contents.items() if _STAGED in names and _FINISHED not in names]
+    def _staging(self) -> StagingArea:
+        return StagingArea.beside(self.spark, self.path)

@@ -111,7 +111,7 @@ def records_in_blocks(
         headers.judge(summary, spec, F.col("readable"), _header(F.col("first_line")))
     )
     heads = judged.where("is_first").select(
-        *_RECORD_COLUMNS, F.lit(0).cast("bigint").alias("record_no")
+        *_RECORD_COLUMNS, F.lit(0).cast("bigint").alias("record_no"), _fields(F.col("first_line")).alias("fields")
     )
     bodies = (
         lookup(lines, judged.where(F.col("status") == headers.ACCEPTED), ["file_path", "block"], "inner")
@@ -122,7 +122,7 @@ def records_in_blocks(
         )
         .where(F.col("record_no") > 0)
     )
-    return bodies.unionByName(heads, allowMissingColumns=True)
+    return bodies.unionByName(heads)
 
 
 def _with_texts(file_records: DataFrame, spec: TableSpec) -> DataFrame:

@@ -49,15 +49,19 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """Landed files, sheet rows, quarantine lines or a storage listing."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
+        return folders.read_parquet(self.spark, self._path(name), _SCHEMAS[name])
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """The curated table as earlier runs left it."""
-        return self.spark.read.schema(spec.table_schema).parquet(self._path(f"stored_{spec.name}"))
+        return folders.read_parquet(self.spark, self.stored_path(spec), spec.table_schema)
+
+    def stored_path(self, spec: TableSpec) -> str:
+        """Where the ``stored`` table lies."""
+        return self._path(f"stored_{spec.name}")
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """The lines waiting to be loaded, with the columns really sent, so these can be checked."""
-        return self.spark.read.parquet(self._path(f"feed_{spec.name}"))
+        return self.spark.read.parquet(folders.literal_glob(self._path(f"feed_{spec.name}")))
 
     def table_stream(self, name: str) -> DataFrame:
         """``table`` as a stream that picks up new files."""
@@ -68,7 +72,7 @@ class Dataset:
         return self._stream(f"feed_{spec.name}", feed_schema(spec))
 
     def _path(self, name: str) -> str:
-        return folders.literal_glob(folders.join(self.folder, f"{name}.parquet"))
+        return folders.join(self.folder, f"{name}.parquet")
 
     def _stream(self, name: str, schema: StructType | str) -> DataFrame:
         # A file stream accepts a single file only when it is named by a pattern.

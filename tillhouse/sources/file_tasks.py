@@ -5,6 +5,7 @@ archived too, and it holds the whole listing in one process. Here the listing is
 every ``file_path`` in it is relative to the folder ``root``.
 """
 
+import hashlib
 import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -93,13 +94,18 @@ def _measure(store: FileSystem, row: dict, path_column: str) -> Iterator[dict]:
     yield {**row, "size_bytes": 0 if entry.type == FileType.Directory else entry.size}
 
 
+def _digest(store: FileSystem, path: str) -> bytes:
+    with store.open_input_file(path) as content:
+        return hashlib.file_digest(content, "sha256").digest()
+
+
 def _move(store: FileSystem, row: dict) -> Iterator[dict]:
     error = None
     try:
         source, target = store.get_file_info([_inside_root(row["file_path"]), row["target_path"]])
         # A retried task finds some of its files already moved, or copied but not yet released.
         if source.is_file or not target.is_file:
-            if target.is_file and target.size != source.size:
+            if target.is_file and _digest(store, target.path) != _digest(store, source.path):
                 raise FileExistsError(f"{target.path} already holds another file")
             _make_room_for(store, row["target_path"])
             store.move(row["file_path"], row["target_path"])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions import numbers, times
 from tillhouse.operators import conform
@@ -118,15 +118,25 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def _by_value(cell: Column, field: StructField) -> Column:
-    """A number or time cell in a column of its own kind; null in any other."""
-    if isinstance(field.dataType, IntegralType):
-        return numbers.truncate(cell["number"], field.dataType)
-    if isinstance(field.dataType, DoubleType):
-        return numbers.finite(cell["number"])
-    if conform.time_kind(field):
-        return times.format_instant(F.timestamp_seconds(cell["seconds"]))
-    return F.lit(None)
+def _cell_as_long(cell: Column) -> Column:
+    return F.coalesce(numbers.truncate(cell["number"]), numbers.parse_truncated(cell["text"]))
+
+
+def _cell_as_double(cell: Column) -> Column:
+    return F.coalesce(numbers.finite(cell["number"]), numbers.parse_double(cell["text"]))
+
+
+def _cell_as_text(cell: Column, field: StructField) -> Column:
+    if not conform.time_kind(field):
+        return cell["text"]
+    return F.coalesce(cell["text"], times.format_instant(F.timestamp_seconds(cell["seconds"])))
+
+
+def _type_cells(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Text cells are read leniently. Number and time cells count only in a column of their kind."""
+    texts = {name: _cell_as_text(F.col(name), schema[name]) for name in conform.names_of_type(schema, StringType)}
+    typed = conform.type_numbers(rows.withColumns(texts), schema, _cell_as_long, _cell_as_double)
+    return conform.normalize_declared_times(typed, schema)
 
 
 def scan(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) -> DataFrame:
@@ -150,11 +160,4 @@ def scan(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) ->
             *(F.try_element_at("cells", F.col("position")[name]).alias(name) for name in spec.source_columns),
         )
     )
-    typed = {
-        field.name: F.coalesce(
-            _by_value(F.col(field.name), field),
-            conform.coerce_number(F.col(field.name)["text"], field),
-        )
-        for field in spec.source_schema
-    }
-    return conform.normalize_declared_times(bound.withColumns(typed), spec.source_schema)
+    return _type_cells(bound, spec.source_schema)

@@ -40,6 +40,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _MOST_COLUMNS = 16_384
 _DAYS_FROM_1900, _DAYS_FROM_1904 = 25_569, 24_107
 
+_CHUNK_BYTES = 2**15
 _YEAR_1, _YEAR_10000 = -62_135_596_800, 253_402_300_800
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
@@ -60,13 +61,13 @@ class Workbook:
         settings = book.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self._date_styles = _date_styles(self._tree(parts["styles"])) if "styles" in parts else ()
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._children(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
         self._strings = [_text(item) for item in shared]
 
     def rows(self, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each filled row's number with its filled cells by column number, both from 1."""
         row_no, column_number = 0, cache(_column_number)
-        for row in self._elements(part, "row"):
+        for row in self._children(part, "*/{*}sheetData"):
             space = row.tag.removesuffix("row")
             row_no, col_no, cells = int(row.get("r") or row_no + 1), 0, {}
             for cell in row.findall(space + "c"):
@@ -109,13 +110,18 @@ class Workbook:
     def _tree(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(part))
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        ending = "}" + name
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of the element at ``path``, each let go of once read to keep memory small."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._zip.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending) or element.tag == name:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                if (parent := document.find(path)) is not None:
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{path}/*")
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of everything that a part refers to, by the link's id."""

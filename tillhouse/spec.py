@@ -1,7 +1,7 @@
 """The declaration of a curated table. Readers, rules, merges and reports are all driven by it."""
 
 import dataclasses
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,3 +79,12 @@ class TableSpec:
     def valid(self, rows: DataFrame) -> DataFrame:
         """The prepared rows that break no rule. Parents are not checked."""
         return self.prepare(rows).where(passes(self.rules()))
+
+
+def parents_first(specs: Iterable[TableSpec]) -> Iterator[list[TableSpec]]:
+    """Groups of tables that can be written side by side, each after the groups with its parents."""
+    waiting = list(specs)
+    while waiting:
+        ready = [spec for spec in waiting if not any(parent in waiting for parent in spec.foreign_keys.values())]
+        waiting = [spec for spec in waiting if spec not in ready]
+        yield ready

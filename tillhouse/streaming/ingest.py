@@ -1,25 +1,29 @@
-"""Curating deliveries of raw files as they are announced."""
+"""Curating raw files delivery by delivery, each exactly once, and archiving them afterwards."""
 
+import dataclasses
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lacking_key
 from tillhouse.plans import archive
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.load import load_tables
 from tillhouse.retail import TABLES
 from tillhouse.runtime import folders
+from tillhouse.runtime.scratch import checkpoint_and_measure
 from tillhouse.sinks.writers import is_complete, write_once
 from tillhouse.sources.headers import ACCEPTED
-from tillhouse.sources.landed import RAW_PREFIX, LandedFiles
+from tillhouse.sources.landed import LandedFiles
 from tillhouse.spec import TableSpec
-from tillhouse.streaming.runner import drain, each_batch
+from tillhouse.streaming.runner import BatchLog, drain, each_batch
 
 NOTICE_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint"
 
@@ -27,53 +31,62 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def ingest_deliveries(
-    notices: DataFrame,
+    arrivals: LandedFiles,
     lake: Lake,
-    root: str,
     folder: str,
     specs: Sequence[TableSpec] = TABLES,
-    raw_prefix: str = RAW_PREFIX,
+    archive_prefix: str = archive.ARCHIVE_PREFIX,
 ) -> DataStreamWriter:
-    """Load the files that each micro-batch of ``notices`` names, then archive the loaded ones.
+    """Load the files that each micro-batch names as one delivery, then archive the loaded ones.
 
-    ``notices`` is any stream with ``NOTICE_SCHEMA``, such as a store's event feed; its paths are
-    relative to ``root``. Rows are stamped with their delivery's latest ``modified_at``. ``folder``
-    keeps the checkpoint and a record of each delivery, so that a replay whose files have already
-    left the raw zone only finishes the archiving.
+    The listing of ``arrivals`` is any stream with ``NOTICE_SCHEMA``, such as a store's event feed.
+    Rows are stamped with their delivery's latest ``modified_at``. ``folder`` keeps the checkpoint
+    and a record of each delivery, so that a replay whose files have already left the raw zone only
+    finishes the archiving.
     """
-    handle = partial(_ingest, lake=lake, root=root, folder=folder, specs=specs, prefix=raw_prefix)
-    return each_batch(notices, handle, folder)
 
+    def ingest(notices: DataFrame, number: int) -> None:
+        record = folders.join(folder, "deliveries", str(number))
+        announced, loaded = folders.join(record, "announced"), folders.join(record, "loaded")
+        write_once(latest_per_key(notices, ["file_path"], ["modified_at"]), announced)
+        listing = folders.read_parquet(lake.spark, announced, NOTICE_SCHEMA)
+        latest = listing.agg(F.unix_micros(F.max("modified_at"))).first()[0]
+        if latest is None:
+            return
+        landed_at = _EPOCH + timedelta(microseconds=latest)
+        if not is_complete(lake.spark, loaded):
+            files = dataclasses.replace(arrivals, listing=listing)
+            loads = load_tables(lake, files, landed_at, specs, load_id=f"delivery-{number}-{latest}")
+            write_once(stack(load.files for load in loads).where(F.col("status") == ACCEPTED), loaded)
+        merged = folders.read_parquet(lake.spark, loaded, "file_path string")
+        archive.require_moved(archive.archive_files(merged, arrivals.root, landed_at, archive_prefix))
 
-def _ingest(
-    notices: DataFrame,
-    number: int,
-    lake: Lake,
-    root: str,
-    folder: str,
-    specs: Sequence[TableSpec],
-    prefix: str,
-) -> None:
-    announced, loaded = (folders.join(folder, "deliveries", str(number), n) for n in ("announced", "loaded"))
-    write_once(notices.dropDuplicates(["file_path"]), announced)
-    listing = folders.read_parquet(lake.spark, announced, NOTICE_SCHEMA)
-    latest = listing.agg(F.unix_micros(F.max("modified_at"))).first()[0]
-    if latest is None:
-        return
-    landed_at = _EPOCH + timedelta(microseconds=latest)
-    if not is_complete(lake.spark, loaded):
-        files = LandedFiles(listing, root, prefix)
-        loads = load_tables(lake, files, landed_at, specs, load_id=f"delivery-{number}-{latest}")
-        write_once(stack(load.files for load in loads).where(F.col("status") == ACCEPTED), loaded)
-    merged = folders.read_parquet(lake.spark, loaded, "file_path string")
-    archive.require_moved(archive.archive_files(merged, root, landed_at))
+    return each_batch(arrivals.listing, ingest, folder)
+
+
+def ingest_new_files(
+    files: LandedFiles, lake: Lake, folder: str, archive_prefix: str = archive.ARCHIVE_PREFIX
+) -> int:
+    """Ingest the files that no earlier call has seen, and return the number of deliveries.
+
+    This feeds ``ingest_deliveries`` for stores without an event feed. New files are announced as
+    one delivery per UTC month of ``modified_at``, oldest first. A file that is replaced, as when a
+    sender corrects a refused one, has a new ``modified_at`` and counts as new.
+    """
+    notices = BatchLog(lake.spark, folders.join(folder, "notices"), StructType.fromDDL(NOTICE_SCHEMA))
 
+    def work_off_notices() -> None:
+        arrivals = dataclasses.replace(files, listing=notices.as_stream())
+        drain(ingest_deliveries(arrivals, lake, folder, archive_prefix=archive_prefix))
 
-def ingest_month_by_month(listing: DataFrame, lake: Lake, root: str, folder: str) -> None:
-    """Work off a backlog of files as one delivery per UTC month of ``modified_at``, oldest first."""
+    announced = notices.next_number()
+    # A half-written notice must not be read. It is replaced below, and all before it are done.
+    if announced and not notices.was_begun(announced):
+        work_off_notices()
     month = F.trunc(utc_day(F.col("modified_at")), "month")
-    notice_folder = folders.join(folder, "notices")
-    for (start,) in sorted(listing.select(month).distinct().collect()):
-        write_once(listing.where(month == start), folders.join(notice_folder, start.isoformat()))
-        reader = lake.spark.readStream.schema(NOTICE_SCHEMA).option("recursiveFileLookup", True)
-        drain(ingest_deliveries(reader.parquet(notice_folder), lake, root, folder))
+    unseen = lacking_key(files.listing, notices.before(announced), ["file_path", "modified_at"])
+    unseen, found = checkpoint_and_measure(unseen, months=F.collect_set(F.unix_date(month)))
+    for number, start in enumerate(sorted(found["months"]), announced):
+        notices.append(unseen.where(F.unix_date(month) == start), number)
+        work_off_notices()
+    return len(found["months"])

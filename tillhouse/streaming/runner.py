@@ -12,7 +12,7 @@ from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import lacking_key
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed
-from tillhouse.sinks.writers import write_once
+from tillhouse.sinks.writers import is_complete, write_once
 
 _MICRO_BATCH = "micro_batch"
 
@@ -42,22 +42,38 @@ class BatchLog:
         """All rows."""
         return self._numbered().drop(_MICRO_BATCH)
 
+    def as_stream(self) -> DataFrame:
+        """All rows as a stream that picks up later micro-batches."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(folders.literal_glob(self.path))
+
+    def was_begun(self, number: int) -> bool:
+        """Whether anything of a micro-batch has been written."""
+        return folders.exists(self.spark, self._partition(number))
+
+    def next_number(self) -> int:
+        """The first micro-batch that is not completely written."""
+        begun = len(folders.child_names(self.spark, self.path))
+        return begun - 1 if begun and not is_complete(self.spark, self._partition(begun - 1)) else begun
+
+    def before(self, number: int) -> DataFrame:
+        """The rows of the micro-batches before ``number``: a replay sees what the first try saw."""
+        return self._numbered().where(F.col(_MICRO_BATCH) < number).drop(_MICRO_BATCH)
+
     def earlier_near(self, rows: DataFrame, number: int, column: str, slack: int = 0) -> DataFrame:
-        """The rows before micro-batch ``number`` whose ``column`` is within the range of ``rows``.
+        """The rows ``before`` a micro-batch whose ``column`` is within the range of ``rows``.
 
-        A replay sees just what the first try saw. For an integer that grows over time, as line
-        numbers and clocks do, Parquet's statistics skip all but the end of the log.
+        For an integer that grows over time, as line numbers and clocks do, Parquet's statistics
+        skip all but the end of the log.
         """
         low, high = rows.agg(F.min(column), F.max(column)).first() if number else (None, None)
         if low is None:
             return no_rows(self.spark, self.schema)
-        near = F.col(column).between(low - slack, high + slack)
-        return self._numbered().where((F.col(_MICRO_BATCH) < number) & near).drop(_MICRO_BATCH)
+        return self.before(number).where(F.col(column).between(low - slack, high + slack))
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store the rows of a micro-batch, and return them as stored."""
-        partition = folders.join(self.path, f"{_MICRO_BATCH}={number}")
-        return write_once(rows.select(*self.schema.names), partition)
+        return write_once(rows.select(*self.schema.names), self._partition(number))
 
     def append_unseen(self, rows: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
         """``append`` one row for each new key. The first key column is an integer and never null."""
@@ -67,6 +83,9 @@ class BatchLog:
             unseen = lacking_key(unseen, self.earlier_near(unseen, number, keys[0]), keys)
         return self.append(unseen, number)
 
+    def _partition(self, number: int) -> str:
+        return folders.join(self.path, f"{_MICRO_BATCH}={number}")
+
     def _numbered(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_MICRO_BATCH, LongType())])
         if not folders.exists(self.spark, self.path):
