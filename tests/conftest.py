@@ -15,9 +15,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("tillhouse-tests", "local[*]", settings)
+    # Two attempts per task, so that retries can be tested.
+    session = build_session("tillhouse-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

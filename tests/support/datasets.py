@@ -90,6 +90,12 @@ def frame(spark, table: str, rows: list[dict]):
     return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])))
 
 
+def longs(spark, names: str, rows):
+    """A DataFrame of 64-bit integers with these space-separated column names."""
+    columns = [pa.array(column, _LONG) for column in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, names.split()))
+
+
 def product(product_id, department="Pantry", name="Tea", **more) -> dict:
     values = {"department_id": 1, "department": department, "product_name": name}
     return {"product_id": product_id, **values, **more}

@@ -181,20 +181,30 @@ def _breaks_rule(table, row):
     return None in needed or any((row.get(name) or 0) < 0 for name in DOUBLES)
 
 
+def fault(tables, table, row):
+    if _breaks_rule(table, row):
+        return "rule_failures"
+    parents = ("products", "orders") if table == "order_items" else ()
+    return None if all(row[KEYS[parent]] in tables[parent] for parent in parents) else "orphans"
+
+
+def read_in_order(files):
+    return [read_file(file) for file in sorted(files, key=lambda f: (f["modified_at"], f["file_path"].encode()))]
+
+
 def load(tables, files, run_time):
     """Load files as one batch into ``tables``, and return the counts per table."""
-    read = [read_file(file) for file in sorted(files, key=lambda f: (f["modified_at"], f["file_path"].encode()))]
+    read = read_in_order(files)
     report = []
     for table, key in KEYS.items():
         own = [(check, rows) for check, rows in read if check["table_name"] == table]
         rows = [row for _, records in own for row in records.values()]
         broken, orphans, written = 0, set(), set()
         for row in rows:
-            if _breaks_rule(table, row):
+            found = fault(tables, table, row)
+            if found == "rule_failures":
                 broken += 1
-            elif table == "order_items" and not (
-                row["product_id"] in tables["products"] and row["order_id"] in tables["orders"]
-            ):
+            elif found == "orphans":
                 orphans.add(tuple(row.values()))
             else:
                 if table != "products":

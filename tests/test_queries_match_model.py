@@ -158,6 +158,22 @@ def test_load_counts(spark, sf_dir, loaded):
     assert_same_rows(loads.load_all_tables(spark, sf_dir), loaded[1])
 
 
+def test_preview_tells_the_fate_of_every_row(spark, sf_dir, landed, loaded):
+    expected, taken = [], set()
+    for check, records in reversed(naive.read_in_order(landed)):
+        if table := check["table_name"]:
+            fates = dict.fromkeys(["rule_failures", "orphans", "superseded", "merged"], 0)
+            for row in reversed(records.values()):
+                key = (table, row[naive.KEYS[table]])
+                fate = naive.fault(loaded[0], table, row) or ("superseded" if key in taken else "merged")
+                fates[fate] += 1
+                if fate == "merged":
+                    taken.add(key)
+            verdict = {"accepted": check["status"] == "accepted", "rows_read": len(records)}
+            expected.append({"table_name": table, "file_path": check["file_path"], **verdict, **fates})
+    assert_same_rows(loads.load_preview(spark, sf_dir), expected)
+
+
 def test_restarted_load_ends_like_an_unbroken_one(spark, sf_dir, loaded):
     shown = "product_id department product_name order_id user_id total_amount order_date".split()
     expected = [
