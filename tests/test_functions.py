@@ -1,5 +1,7 @@
 """Column expressions agree with plain Python on ordinary and on awkward text."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -11,7 +13,7 @@ from tests.support import naive
 from tests.support.awkward import NUMBER_TEXTS, TIME_TEXTS
 from tests.support.compare import rows_of
 from tests.support.datasets import at
-from tillhouse.functions import json_objects, numbers, text, times
+from tillhouse.functions import exact_sums, json_objects, numbers, text, times
 
 # One Spark job checks a whole list of texts, so a few long lists cover more than many short ones.
 few_long_lists = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -46,6 +48,16 @@ def test_time_text_is_read_like_an_iso_time(spark, texts):
     assert evaluate(spark, times.parse_day, texts) == [moment and moment.date() for moment in moments]
 
 
+@few_long_lists
+@given(values=st.lists(st.floats(allow_nan=False), min_size=25))
+@example(values=[0.0, 0.1, 5e-324, math.inf, -math.inf, *(math.nextafter(2.0**n, 0) for n in range(-1073, 1024))])
+def test_a_double_is_split_into_units_without_loss(spark, values):
+    def round_trip(written):
+        return exact_sums.rejoin(*exact_sums.split(written.cast("double")))
+
+    assert evaluate(spark, round_trip, list(map(repr, values))) == values
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_times_do_not_depend_on_session_settings(spark, configure, zone, ansi):

@@ -20,7 +20,7 @@ from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, private_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landed import LandedFiles
-from tillhouse.streaming import items, monitors, orders
+from tillhouse.streaming import items, merge, monitors, revenue
 from tillhouse.streaming.ingest import ingest_new_files
 from tillhouse.streaming.runner import drain
 
@@ -77,7 +77,7 @@ def test_the_orders_table_and_its_quarantine(spark, awkward_dir, arriving, folde
     lake = private_lake(Dataset(spark, awkward_dir), ORDERS)
 
     def job():
-        return orders.keep_table_current(arriving.feed_stream(ORDERS), lake, ORDERS, folder, LOAD_TIME)
+        return merge.keep_table_current(arriving.feed_stream(ORDERS), lake, ORDERS, folder, LOAD_TIME)
 
     trickle(job, "feed_orders")
     published = lake.published(ORDERS).select(ORDERS.table_schema.names)
@@ -87,8 +87,8 @@ def test_the_orders_table_and_its_quarantine(spark, awkward_dir, arriving, folde
 
 
 def test_daily_revenue(spark, awkward_dir, arriving, folder, trickle):
-    trickle(lambda: orders.keep_revenue_current(arriving.feed_stream(ORDERS), folder), "feed_orders")
-    assert_matches_sql(orders.current_revenue(spark, folder), awkward_dir, streams_sql.STREAM_DAILY_REVENUE)
+    trickle(lambda: revenue.keep_revenue_current(arriving.feed_stream(ORDERS), folder), "feed_orders")
+    assert_matches_sql(revenue.revenue_table(spark, folder).read(), awkward_dir, streams_sql.STREAM_DAILY_REVENUE)
 
 
 def test_distinct_lines(spark, awkward_dir, arriving, folder, trickle):

@@ -65,7 +65,11 @@ def accepted(tagged: DataFrame) -> DataFrame:
 
 
 def rejected(tagged: DataFrame, content: Sequence[str]) -> DataFrame:
-    """Every rule failure of ``tag_causes``, and its orphans once per distinct ``content``."""
-    failures = tagged.where(F.col("cause") == RULE_CAUSE)
-    orphans = tagged.where(F.col("cause") != RULE_CAUSE)
-    return failures.unionByName(orphans.dropDuplicates(list(content)))
+    """Every rule failure of ``tag_causes``, and its orphans once per distinct ``content``.
+
+    Numbering the rule failures keeps their copies apart, so one pass serves both kinds. ``tagged``
+    must be checkpointed, for a retried task to give the same numbers.
+    """
+    copy = F.when(F.col("cause") == RULE_CAUSE, F.monotonically_increasing_id())
+    faulty = tagged.where(F.col("cause").isNotNull()).withColumn("_copy", copy)
+    return faulty.dropDuplicates([*content, "_copy"]).drop("_copy")

@@ -6,7 +6,7 @@ from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, landing_folder
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.dataset import Dataset
-from tillhouse.streaming import items, monitors, orders
+from tillhouse.streaming import items, merge, monitors, revenue
 from tillhouse.streaming.ingest import ingest_new_files
 from tillhouse.streaming.runner import drain
 
@@ -36,7 +36,7 @@ def stream_merge_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     data, folder = _setup(spark, sf_dir)
     lake = private_lake(data, ORDERS)
-    drain(orders.keep_table_current(data.feed_stream(ORDERS), lake, ORDERS, folder, LOAD_TIME))
+    drain(merge.keep_table_current(data.feed_stream(ORDERS), lake, ORDERS, folder, LOAD_TIME))
     return lake.table(ORDERS).read()
 
 
@@ -47,8 +47,8 @@ def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     new one. The written table ends equal to ``revenue_from_feed``.
     """
     data, folder = _setup(spark, sf_dir)
-    drain(orders.keep_revenue_current(data.feed_stream(ORDERS), folder))
-    return orders.current_revenue(spark, folder)
+    drain(revenue.keep_revenue_current(data.feed_stream(ORDERS), folder))
+    return revenue.revenue_table(spark, folder).read()
 
 
 def stream_dedup_items(spark: SparkSession, sf_dir: str) -> DataFrame:

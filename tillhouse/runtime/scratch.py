@@ -16,7 +16,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tillhouse-")
+        root = _temporary_folder(spark, tempfile.gettempdir(), "tillhouse")
     if not active:
         context.setCheckpointDir(root)
     return root
@@ -24,7 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    folder = folders.OwnFolder(spark, checkpoint_root(spark), label)
+    return _temporary_folder(spark, checkpoint_root(spark), label)
+
+
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = folders.OwnFolder(spark, parent, label)
     folder.remove_at_exit()
     return folder.path
 

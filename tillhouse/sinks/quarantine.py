@@ -26,8 +26,11 @@ _REFUSAL = "file_path string, status string, missing_columns string, rejected_at
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Writes are appends, except that a write with a ``load_id`` replaces an earlier one with the
-    same id. A load that names itself can thus be replayed without doubling its rejects.
+    """The quarantine in ``folder``.
+
+    Writes are appends, except that a write with a ``load_id`` replaces an earlier one with the same
+    id. A load that names itself can thus be replayed without doubling its rejects. Rejects are rare,
+    so they are gathered into full-sized files rather than written by every task that found one.
     """
 
     spark: SparkSession
@@ -38,7 +41,7 @@ class Quarantine:
     ) -> int:
         """Stamp rows with ``reject_reason`` and ``rejected_at``, write them, and count them."""
         stamps = {"reject_reason": F.lit(spec.reject_reason), "rejected_at": instant(run_time)}
-        counted, observation = observe(rejects.withColumns(stamps), size=F.count("*"))
+        counted, observation = observe(rejects.hint("rebalance").withColumns(stamps), size=F.count("*"))
         self._write(counted, folders.join(self.folder, spec.name), load_id)
         return observation.get["size"]
 
@@ -46,7 +49,7 @@ class Quarantine:
         self, spec: TableSpec, checks: DataFrame, run_time: datetime, load_id: str | None = None
     ) -> None:
         """Record files that were refused whole, each with its cause."""
-        stamped = checks.withColumn("rejected_at", instant(run_time))
+        stamped = checks.hint("rebalance").withColumn("rejected_at", instant(run_time))
         self._write(stamped, folders.join(self.folder, _REFUSED_FILES, spec.name), load_id)
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -45,7 +45,8 @@ def _header(line: Column) -> Column:
 def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``fields`` of each non-empty line of files that are held whole in ``file_bytes``.
 
-    Record 0 is the header, and it is all that a refused file gives. Nothing is shuffled.
+    Record 0 stands for the header and has no fields; it is all that a refused file gives. Nothing
+    is shuffled.
     """
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     lines = F.array_remove(F.split(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
@@ -58,7 +59,7 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     return judged.select(*_RECORD_COLUMNS, F.posexplode_outer(headers.if_accepted("lines"))).select(
         *_RECORD_COLUMNS,
         F.coalesce("pos", F.lit(0)).cast("bigint").alias("record_no"),
-        _fields(F.col("col")).alias("fields"),
+        F.when(F.col("pos") > 0, _fields(F.col("col"))).alias("fields"),
     )
 
 
@@ -110,9 +111,7 @@ def records_in_blocks(
     judged = checkpointed(
         headers.judge(summary, spec, F.col("readable"), _header(F.col("first_line")))
     )
-    heads = judged.where("is_first").select(
-        *_RECORD_COLUMNS, F.lit(0).cast("bigint").alias("record_no"), _fields(F.col("first_line")).alias("fields")
-    )
+    heads = judged.where("is_first").select(*_RECORD_COLUMNS, F.lit(0).cast("bigint").alias("record_no"))
     bodies = (
         lookup(lines, judged.where(F.col("status") == headers.ACCEPTED), ["file_path", "block"], "inner")
         .select(
@@ -122,7 +121,7 @@ def records_in_blocks(
         )
         .where(F.col("record_no") > 0)
     )
-    return bodies.unionByName(heads)
+    return bodies.unionByName(heads, allowMissingColumns=True)
 
 
 def _with_texts(file_records: DataFrame, spec: TableSpec) -> DataFrame:

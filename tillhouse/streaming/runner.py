@@ -56,6 +56,12 @@ class BatchLog:
         begun = len(folders.child_names(self.spark, self.path))
         return begun - 1 if begun and not is_complete(self.spark, self._partition(begun - 1)) else begun
 
+    def of(self, number: int) -> DataFrame:
+        """The rows of one micro-batch; none if it was never written."""
+        if not self.was_begun(number):
+            return no_rows(self.spark, self.schema)
+        return folders.read_parquet(self.spark, self._partition(number), self.schema)
+
     def before(self, number: int) -> DataFrame:
         """The rows of the micro-batches before ``number``: a replay sees what the first try saw."""
         return self._numbered().where(F.col(_MICRO_BATCH) < number).drop(_MICRO_BATCH)
