@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import as_utc
 from tillhouse.plans import archive, curate, health, rejects
-from tillhouse.plans.inventory import RETENTION_DAYS
 from tillhouse.plans.lake import QUARANTINE_PREFIX, TABLE_PREFIX, Lake
 from tillhouse.plans.load import load_report, load_tables, preview_load
 from tillhouse.plans.stages import StageError
@@ -188,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_restore, _shop_options)
     command(_redrive, _shop_options, _new_quarantine_options)
     expire = command(_expire, _shop_options, _new_quarantine_options)
-    expire.add_argument("--days", type=float, default=RETENTION_DAYS[QUARANTINE_PREFIX])
+    expire.add_argument("--days", type=float, default=rejects.KEPT_DAYS, help="how long a line is kept")
     command(_jobs)
     job = command(_job, _result_options)
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")

@@ -1,5 +1,7 @@
 """Customer segments by the mix of departments that customers buy from."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -7,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import checkpointed
+from tillhouse.runtime.tasks import concurrently
 
 _AXES = 128
+_STARTS = 3
 
 
 def department_segments(items: DataFrame, products: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
@@ -60,5 +64,11 @@ def _cluster(users: DataFrame, segments: int, seed: int) -> DataFrame:
     points = users.withColumn("features", F.transform(F.lit(axes), share_of)).withColumn(
         "features", array_to_vector(F.array_append("features", pooled))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return _best_clustering(checkpointed(points), segments, seed).drop("features")
+
+
+def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """K-means often settles in a poor local optimum, so the tightest of several starts is taken."""
+    starts = (KMeans(k=segments, seed=seed + n, maxIter=15, tol=1e-3, predictionCol="segment") for n in range(_STARTS))
+    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

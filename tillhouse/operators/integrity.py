@@ -34,8 +34,8 @@ def known_keys(key: str, stored: DataFrame, sent: DataFrame | None = None) -> Da
 
 def known_after_merge(key: str, merged: DataFrame, arrivals: DataFrame) -> DataFrame:
     """As ``known_keys``, for a table that already holds the new keys listed in ``arrivals``."""
-    known_from = F.coalesce("batch_no", F.lit(BEFORE_ANY_BATCH)).alias("known_from")
-    return lookup(merged.select(key), arrivals, key).select(key, known_from)
+    arrived = arrivals.select(key, F.col("batch_no").alias("known_from"))
+    return known_keys(key, merged).unionByName(arrived).groupBy(key).agg(F.max("known_from").alias("known_from"))
 
 
 def parent_is_missing(batch: str | None = None) -> Column:

@@ -15,7 +15,8 @@ def lookup(
     Beyond that, adaptive execution splits the hot partitions of ``rows`` over many tasks. It does
     so only when both sides come straight from a shuffle, which fails for the usual ``other`` that
     was just grouped by the same key. A null-safe comparison hashes differently from a grouping,
-    so each side gets a shuffle of its own and the split stays possible.
+    so each side gets a shuffle of its own and the split stays possible. For the same reason, neither
+    side may itself be a lookup on the same keys.
     """
     keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_other_{key}" for key in keys}

@@ -102,6 +102,7 @@ def _store(
 
     def note_refused() -> None:
         if scan.files_refused:
+            log.warning("Refused %d files of %s; their causes are in the quarantine", scan.files_refused, spec.name)
             lake.quarantine.note_refused(spec, scan.files.where(F.col("status") != ACCEPTED), run_time, load_id)
 
     with in_background(lake.spark, partial(batch.quarantine, lake, run_time, load_id), note_refused) as records:

@@ -25,6 +25,8 @@ from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.quarantine import write_lines
 from tillhouse.spec import INGESTED_AT, TableSpec
 
+KEPT_DAYS = RETENTION_DAYS[QUARANTINE_PREFIX]
+
 _REASON = StructField("reject_reason", StringType())
 _REJECTED_AT = StructField("rejected_at", StringType())
 
@@ -72,9 +74,7 @@ def sample(lines: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
-def retain(
-    lines: DataFrame, now: datetime, new_folder: str, days: float = RETENTION_DAYS[QUARANTINE_PREFIX]
-) -> DataFrame:
+def retain(lines: DataFrame, now: datetime, new_folder: str, days: float = KEPT_DAYS) -> DataFrame:
     """Write the lines not known to be older than ``days`` as a new quarantine, and return them."""
     dated = parse_lines(lines, [_REJECTED_AT]).select(
         *lines.columns, parse_instant(F.col("rejected_at")).alias("rejected_at")

@@ -135,7 +135,9 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upsert.upsert(*(side.select(PRODUCTS.source_columns) for side in sides), PRODUCTS.keys)
 
 
-def upsert_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_composite_key(
+    spark: SparkSession, sf_dir: str, keys: tuple[str, ...] = ("order_id", "product_id")
+) -> DataFrame:
     """A table of the latest item per order and product, merged on both columns.
 
     Items can repeat a product within an order; this table answers what stands for each pair now. It
@@ -143,10 +145,10 @@ def upsert_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``merge_action`` tells whether a pair was kept, updated or inserted.
     """
     data = Dataset(spark, sf_dir)
-    keys, values = ("order_id", "product_id"), ("id", "user_id", "add_to_cart_order", "reordered")
+    columns = ["order_id", "product_id", "id", "user_id", "add_to_cart_order", "reordered"]
     target = latest_per_key(data.stored(ORDER_ITEMS), keys, ["id"])
     source = latest_per_key(ORDER_ITEMS.valid(data.feed(ORDER_ITEMS)), keys, FEED_ORDER)
-    merged = upsert.upsert(target.select(*keys, *values), source.select(*keys, *values), keys)
+    merged = upsert.upsert(target.select(columns), source.select(columns), keys)
     table = ParquetTable(spark, results_folder(spark, "order_products"), merged.schema, keys)
     table.create(merged)
     return table.read()

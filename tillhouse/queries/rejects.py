@@ -1,5 +1,7 @@
 """Reports and upkeep for the lines that earlier runs quarantined."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.integrity import known_keys
@@ -34,14 +36,16 @@ def quarantine_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.select("entry_id", "id", "order_id", "product_id", "outcome")
 
 
-def quarantine_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_retention(
+    spark: SparkSession, sf_dir: str, now: datetime = SNAPSHOT_TIME, days: float = rejects.KEPT_DAYS
+) -> DataFrame:
     """Write a new quarantine without the lines older than 30 days, and return what it keeps.
 
     A line whose time of rejection cannot be read is kept, since nothing proves it old. The old
     quarantine is left for the operator to retire.
     """
     data = Dataset(spark, sf_dir)
-    return rejects.retain(data.table("quarantine_lines"), SNAPSHOT_TIME, private_lake(data).quarantine_folder)
+    return rejects.retain(data.table("quarantine_lines"), now, private_lake(data).quarantine_folder, days)
 
 
 def reject_review_sample(spark: SparkSession, sf_dir: str, size: int = 50, seed: int = 1) -> DataFrame:

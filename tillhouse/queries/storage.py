@@ -1,12 +1,15 @@
 """Health checks, archive plans and retention, from the stored tables and the storage listings."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import archive, health, inventory
 from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, landing_folder, results_folder
 from tillhouse.retail import TABLES
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.landed import LandedFiles
+from tillhouse.sources.landed import RAW_PREFIX, LandedFiles
 
 
 def _stored_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -34,7 +37,9 @@ def table_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return health.freshness(_stored_tables(spark, sf_dir), SNAPSHOT_TIME)
 
 
-def table_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+def table_health(
+    spark: SparkSession, sf_dir: str, now: datetime = SNAPSHOT_TIME, max_age_hours: float = health.MAX_AGE_HOURS
+) -> DataFrame:
     """Commit log, catalog entry and commit age of every shop's three tables.
 
     It reads only the storage and catalog listings, so it covers any number of shops without opening
@@ -42,16 +47,18 @@ def table_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     old.
     """
     entries = Dataset(spark, sf_dir).table("catalog_entries")
-    return health.listing_health(_objects(spark, sf_dir), entries, SNAPSHOT_TIME)
+    return health.listing_health(_objects(spark, sf_dir), entries, now, max_age_hours)
 
 
-def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, sf_dir: str, now: datetime = SNAPSHOT_TIME, max_age_hours: float = health.MAX_AGE_HOURS
+) -> DataFrame:
     """Every shop's verdict; ``health.require_passed`` stops on a failed one.
 
     The verdict is the gravest fault among a shop's tables: a missing commit log, then a missing
     catalog entry, then staleness. ``failed_tables`` names the tables with that fault.
     """
-    return health.verdicts(table_health(spark, sf_dir))
+    return health.verdicts(table_health(spark, sf_dir, now, max_age_hours))
 
 
 def partition_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,22 +79,29 @@ def catalog_sync_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.catalog_sync_plan(_objects(spark, sf_dir), Dataset(spark, sf_dir).table("catalog_entries"))
 
 
-def object_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
+def object_expiry(
+    spark: SparkSession,
+    sf_dir: str,
+    now: datetime = SNAPSHOT_TIME,
+    retention_days: Mapping[str, float] = inventory.RETENTION_DAYS,
+) -> DataFrame:
     """Write the keys past their retention, and count what each shop keeps and loses.
 
     Archived files expire after 90 days and rejected records after 30. Nothing is deleted here: the
     written list is the input for the store's own bulk deletion. One row per shop and zone.
     """
-    return inventory.expire_objects(_objects(spark, sf_dir), SNAPSHOT_TIME, results_folder(spark, "expired"))
+    return inventory.expire_objects(_objects(spark, sf_dir), now, results_folder(spark, "expired"), retention_days)
 
 
-def archive_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archive_manifest(
+    spark: SparkSession, sf_dir: str, raw_prefix: str = RAW_PREFIX, archive_prefix: str = archive.ARCHIVE_PREFIX
+) -> DataFrame:
     """Every raw object with the dated archive key that it moves to.
 
     The archive key keeps the whole source key below the time of the run, so that no two files
     collide and each can be put back where it was.
     """
-    return archive.manifest(_objects(spark, sf_dir), SNAPSHOT_TIME)
+    return archive.manifest(_objects(spark, sf_dir), SNAPSHOT_TIME, raw_prefix, archive_prefix)
 
 
 def landing_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tillhouse.spec import TableSpec
 FEED_ORDER = ("batch_no", "line_id")
 """Of two feed lines, the one that is greater in these columns was sent later."""
 
+# By default a file stream skips a new file that is dated over a week before the newest one.
+_ANY_AGE = "36500d"
+
 _FEED_FIELDS = [
     StructField("line_id", LongType()),
     StructField("batch_no", IntegerType()),
@@ -77,5 +80,5 @@ class Dataset:
     def _stream(self, name: str, schema: StructType | str) -> DataFrame:
         # A file stream accepts a single file only when it is named by a pattern.
         pattern = folders.join(folders.literal_glob(self.folder), f"{{{name}}}.parquet")
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
         return reader.option("maxBytesPerTrigger", self.micro_batch_bytes).parquet(pattern)

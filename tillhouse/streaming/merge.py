@@ -25,7 +25,8 @@ def keep_table_current(
 
     Each stored row also keeps the batch and line number it came from, outside the published
     columns, and only a later line replaces it. Late lines and replays thus change nothing. Rejects
-    are stamped with ``run_time``, or with the time of their micro-batch.
+    are stamped with ``run_time``, or with the time of their micro-batch. The stream must be the
+    table's only writer, since a batch load would not carry those two numbers over.
     """
     origin = [feed_schema(spec)[name] for name in FEED_ORDER]
     table = dataclasses.replace(lake.table(spec), schema=StructType([*spec.table_schema, *origin]))
