@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from uuid import uuid4
 
@@ -9,6 +10,8 @@ from tests.support.datasets import write_dataset
 from tillhouse.plans.lake import Lake
 from tillhouse.runtime.session import build_session
 
+JOBS_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,10 +45,34 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def datasets(data_dir, awkward_dir, empty_dir):
+    """A realistic dataset, a tiny one made of edge cases, and one without any rows."""
+    return {"generated": str(data_dir / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture(scope="session", params=["generated", "awkward"])
-def sf_dir(request, data_dir, awkward_dir):
-    """A realistic dataset, and a tiny one made of edge cases."""
-    return str(data_dir / "sf0.01") if request.param == "generated" else awkward_dir
+def sf_dir(request, datasets):
+    return datasets[request.param]
+
+
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark, datasets):
+    """Run the jobs of all selected tests that ask for a ``result``; side by side, as they mostly wait."""
+
+    def run(job, folder):
+        return job(spark, folder).toArrow()
+
+    wanted = (test.callspec.params for test in request.session.items if "result" in test.fixturenames)
+    cases = dict.fromkeys((case["job"], datasets[case["sf_dir"]]) for case in wanted)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def result(finished_jobs, job, sf_dir):
+    """What the test's ``job`` returned on its dataset, as an Arrow table."""
+    return finished_jobs[job, sf_dir].result()
 
 
 @pytest.fixture

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from tests.support.datasets import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def sql_table(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -22,8 +24,12 @@ def sql_rows(folder: str, sql: str) -> list[dict]:
     return sql_table(folder, sql).to_pylist()
 
 
-def rows_of(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: Result) -> list[dict]:
+    return _as_table(result).to_pylist()
 
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
@@ -43,8 +49,8 @@ def _same(left, right, tolerance: float) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
+def assert_same_rows(result: Result, expected: list[dict], tolerance: float = 1e-9) -> None:
+    actual = rows_of(result)
     names = list(actual[0]) if actual else []
     assert not (actual and expected) or set(names) == set(expected[0]), (names, list(expected[0]))
     ours, theirs = (
@@ -56,9 +62,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: Result, folder: str, sql: str) -> None:
     """Names, order and types of the columns must agree as well as the rows."""
-    actual, expected = result.toArrow(), sql_table(folder, sql)
+    actual, expected = _as_table(result), sql_table(folder, sql)
     ours, theirs = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert ours == theirs, f"{ours}\n{theirs}"
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert_same_rows(actual, expected.to_pylist())

@@ -11,12 +11,16 @@ def products_csv(*records: str) -> bytes:
     return b"\n".join([HEADER, *(record.encode() for record in records)])
 
 
+def backdate(path: Path, when: str) -> None:
+    os.utime(path, (at(when).timestamp(),) * 2)
+
+
 def land(root: Path, files: dict[str, bytes], when: str = "2025-05-01") -> None:
     for name, content in files.items():
         path = root / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-        os.utime(path, (at(when).timestamp(),) * 2)
+        backdate(path, when)
 
 
 def files_below(root: Path, prefix: str) -> dict[str, bytes]:

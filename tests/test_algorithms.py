@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.datasets import longs, read_rows
+from tests.support.marks import of_job, on_empty_tables
 from tillhouse.operators import graphs, ordered
 from tillhouse.operators.itemsets import Baskets
 from tillhouse.queries.sales import cart_flow_rank
@@ -81,7 +82,8 @@ def test_components_follow_long_chains_across_chunks(spark, configure):
     assert tuples(found) == sorted((node, min(family), len(family)) for family in families for node in family)
 
 
-def test_cart_flow_rank_solves_the_walk_exactly(spark, sf_dir):
+@of_job(cart_flow_rank)
+def test_cart_flow_rank_solves_the_walk_exactly(result, sf_dir):
     rows, carts = read_rows(sf_dir, "stored_order_items"), defaultdict(list)
     number = {product_id: n for n, product_id in enumerate({row["product_id"] for row in rows})}
     for row in rows:
@@ -100,8 +102,10 @@ def test_cart_flow_rank_solves_the_walk_exactly(spark, sf_dir):
         | {"score": float(scores[n])}
         for product_id, n in number.items()
     ]
-    assert_same_rows(cart_flow_rank(spark, sf_dir), expected, tolerance=1e-6)
+    assert_same_rows(result, expected, tolerance=1e-6)
 
 
-def test_no_items_give_no_ranks(spark, empty_dir):
-    assert rows_of(cart_flow_rank(spark, empty_dir)) == []
+@on_empty_tables
+@of_job(cart_flow_rank)
+def test_no_items_give_no_ranks(result):
+    assert rows_of(result) == []

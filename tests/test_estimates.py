@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, sql_rows
+from tests.support.marks import of_job, on_empty_tables
 from tillhouse.analytics import sketches
 from tillhouse.queries import estimates, estimates_sql
 
@@ -16,17 +17,18 @@ def paired(result, exact, *keys):
     return [(ours[key], theirs[key]) for key in ours]
 
 
-def test_distinct_buyers(spark, sf_dir):
+@of_job(estimates.approx_distinct_buyers)
+def test_distinct_buyers(result, sf_dir):
     exact = sql_rows(sf_dir, estimates_sql.EXACT_DISTINCT_BUYERS)
-    result = estimates.approx_distinct_buyers(spark, sf_dir)
     for ours, true in paired(result, exact, "grain", "period_start", "department"):
         assert ours["item_count"] == true["item_count"]
         assert abs(ours["approx_buyers"] - true["buyers"]) <= max(2, 0.05 * true["buyers"])
 
 
-def test_amount_percentiles(spark, sf_dir):
+@of_job(estimates.approx_amount_quantiles)
+def test_amount_percentiles(result, sf_dir):
     exact = sql_rows(sf_dir, estimates_sql.SORTED_DAILY_AMOUNTS)
-    for ours, true in paired(estimates.approx_amount_quantiles(spark, sf_dir), exact, "order_date"):
+    for ours, true in paired(result, exact, "order_date"):
         amounts, size = true["amounts"], len(true["amounts"])
         assert ours["order_count"] == size
         for percent in (50, 90, 99):
@@ -35,8 +37,9 @@ def test_amount_percentiles(spark, sf_dir):
             assert amounts[low - 1] <= ours[f"p{percent}"] <= amounts[high - 1]
 
 
-def test_hot_keys(spark, sf_dir):
-    found = {(r["key_column"], r["key_value"]): r for r in rows_of(estimates.approx_hot_keys(spark, sf_dir))}
+@of_job(estimates.approx_hot_keys)
+def test_hot_keys(result, sf_dir):
+    found = {(r["key_column"], r["key_value"]): r for r in rows_of(result)}
     for true in sql_rows(sf_dir, estimates_sql.EXACT_KEY_FREQUENCIES):
         ours, filled = found.pop((true["key_column"], true["key_value"]), None), true["filled_rows"]
         if ours is None:
@@ -48,9 +51,10 @@ def test_hot_keys(spark, sf_dir):
     assert not found
 
 
-def test_merge_overlap(spark, sf_dir):
+@of_job(estimates.approx_merge_overlap)
+def test_merge_overlap(result, sf_dir):
     exact = sql_rows(sf_dir, estimates_sql.EXACT_MERGE_OVERLAP)
-    for ours, true in paired(estimates.approx_merge_overlap(spark, sf_dir), exact, "table_name", "batch_no"):
+    for ours, true in paired(result, exact, "table_name", "batch_no"):
         assert ours["keyed_rows"] == true["keyed_rows"]
         assert abs(ours["approx_keys"] - true["sent_keys"]) <= max(2, 0.05 * true["sent_keys"])
         assert abs(ours["approx_stored_keys"] - true["stored_keys"]) <= max(2, 0.01 * true["all_keys"])
@@ -75,14 +79,12 @@ def test_merge_overlap_among_far_more_keys_than_the_sketch_holds(spark):
     assert row["approx_stored_keys"] == pytest.approx(2_000_000, abs=40_000)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        estimates.approx_distinct_buyers,
-        estimates.approx_amount_quantiles,
-        estimates.approx_hot_keys,
-        estimates.approx_merge_overlap,
-    ],
+@on_empty_tables
+@of_job(
+    estimates.approx_distinct_buyers,
+    estimates.approx_amount_quantiles,
+    estimates.approx_hot_keys,
+    estimates.approx_merge_overlap,
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert rows_of(job(spark, empty_dir)) == []
+def test_empty_tables_give_no_rows(result):
+    assert rows_of(result) == []

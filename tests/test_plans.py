@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators import dedup, joins
+from tillhouse.operators import dedup, integrity, joins, rules
 from tillhouse.queries import files, sales, storage, validation
 from tillhouse.queries.index import ready_made_jobs
 
@@ -71,7 +71,9 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of, configure):
+@pytest.fixture
+def splits_a_hot_key(plan_of, configure):
+    """Run a join under skew limits that suit small data, and tell whether Spark split a partition."""
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -79,6 +81,20 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of, con
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    joined = joins.lookup(lopsided(spark), lopsided(spark).groupBy("key").count(), "key")
-    assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(joined)
+
+    def run(joined):
+        assert joined.toArrow().num_rows == 90_000
+        return "skew=true" in plan_of(joined)
+
+    return run
+
+
+def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, splits_a_hot_key):
+    assert splits_a_hot_key(joins.lookup(lopsided(spark), lopsided(spark).groupBy("key").count(), "key"))
+
+
+@pytest.mark.parametrize("known", [integrity.known_keys, integrity.known_after_merge])
+def test_the_children_of_a_hot_parent_are_split(spark, splits_a_hot_key, known):
+    stored = spark.range(1000).toDF("key")
+    parents = {integrity.ForeignKey("key", "orphan"): known("key", stored, stored.withColumn("batch_no", F.lit(1)))}
+    assert splits_a_hot_key(integrity.tag_causes(rules.tag_failures(lopsided(spark), {}), parents))

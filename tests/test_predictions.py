@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import feed, item, order, product, read_rows, stored, write_dataset
+from tests.support.marks import of_job, on_empty_tables
 from tillhouse.queries import predictions
 from tillhouse.queries.predictions import CUTOFF
 
@@ -39,53 +40,57 @@ def large_enough(history):
     return len(history[0]) > 5000
 
 
-def test_reorder_chances(spark, sf_dir, history, large_enough):
+@of_job(predictions.predict_reorder)
+def test_reorder_chances(result, history, large_enough):
     earlier, later = history
-    result = run(predictions.predict_reorder, spark, sf_dir)
+    answer = result.to_pandas()
     expected = earlier.groupby(PAIR).order_id.nunique()
-    assert result.set_index(PAIR).prior_orders.sort_index().equals(expected)
-    assert result.probability.between(0, 1).all()
+    assert answer.set_index(PAIR).prior_orders.sort_index().equals(expected)
+    assert answer.probability.between(0, 1).all()
     if large_enough:
-        recurs = pairs_in(result).isin(pairs_in(later))
-        mean_rank = result.probability.rank()[recurs].mean()
+        recurs = pairs_in(answer).isin(pairs_in(later))
+        mean_rank = answer.probability.rank()[recurs].mean()
         assert (mean_rank - (recurs.sum() + 1) / 2) / (~recurs).sum() > 0.75
-        assert result.probability.mean() == pytest.approx(recurs.mean(), rel=0.3)
+        assert answer.probability.mean() == pytest.approx(recurs.mean(), rel=0.3)
 
 
-def test_recommendations(spark, sf_dir, history, large_enough):
+@of_job(predictions.recommend_products)
+def test_recommendations(result, history, large_enough):
     earlier, later = history
-    result = run(predictions.recommend_products, spark, sf_dir)
+    answer = result.to_pandas()
     ranks = list(range(1, min(10, earlier.product_id.nunique()) + 1))
-    by_score = result.sort_values(["score", "product_id"], ascending=[False, True])
+    by_score = answer.sort_values(["score", "product_id"], ascending=[False, True])
     assert by_score.groupby("user_id").rank_no.agg(list).to_dict() == dict.fromkeys(earlier.user_id, ranks)
-    assert pairs_in(result).is_unique and result.product_id.isin(earlier.product_id).all()
-    assert result.score.map(math.isfinite).all()
+    assert pairs_in(answer).is_unique and answer.product_id.isin(earlier.product_id).all()
+    assert answer.score.map(math.isfinite).all()
     if large_enough:
         bought = later[later.user_id.isin(earlier.user_id)].drop_duplicates(PAIR)
         baseline = bought.product_id.isin(earlier.product_id.value_counts().index[:10]).sum()
-        assert pairs_in(result).isin(pairs_in(later)).sum() > 1.05 * baseline
+        assert pairs_in(answer).isin(pairs_in(later)).sum() > 1.05 * baseline
 
 
-def test_segments(spark, sf_dir, large_enough):
+@of_job(predictions.segment_customers)
+def test_segments(result, sf_dir, large_enough):
     items = table(sf_dir, "stored_order_items").merge(table(sf_dir, "stored_products"), "left", "product_id")
     profiles = pd.crosstab(items.user_id, items.department.map(repr).where(items.department.notna(), "none"))
-    result = run(predictions.segment_customers, spark, sf_dir).set_index("user_id").sort_index()
-    assert result.item_count.equals(profiles.sum(axis=1)) and result.segment.between(0, 7).all()
-    shares = profiles.div(result.item_count, axis=0)
-    distances = ((shares - shares.groupby(result.segment).transform("mean")) ** 2).sum(axis=1)
-    assert result.squared_distance.tolist() == pytest.approx(distances.tolist(), abs=1e-12)
+    answer = result.to_pandas().set_index("user_id").sort_index()
+    assert answer.item_count.equals(profiles.sum(axis=1)) and answer.segment.between(0, 7).all()
+    shares = profiles.div(answer.item_count, axis=0)
+    distances = ((shares - shares.groupby(answer.segment).transform("mean")) ** 2).sum(axis=1)
+    assert answer.squared_distance.tolist() == pytest.approx(distances.tolist(), abs=1e-12)
     if large_enough:
         assert distances.sum() <= 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_demand_forecast(spark, sf_dir, history, large_enough):
+@of_job(predictions.forecast_product_demand)
+def test_demand_forecast(result, history, large_enough):
     earlier, later = history
-    result = run(predictions.forecast_product_demand, spark, sf_dir)
+    answer = result.to_pandas()
     days = [CUTOFF.date() + timedelta(n) for n in range(14)]
     sizes = earlier.product_id.value_counts().sort_index()
-    forecast = result.pivot(index="product_id", columns="forecast_date", values="forecast")
+    forecast = answer.pivot(index="product_id", columns="forecast_date", values="forecast")
     assert list(forecast.columns) == days and list(forecast.index) == list(sizes.index)
-    assert (result.history_items == result.product_id.map(sizes)).all()
+    assert (answer.history_items == answer.product_id.map(sizes)).all()
     assert ((forecast >= 0) & (forecast < math.inf)).all(axis=None)
 
     def demand(rows, chosen_days):
@@ -100,19 +105,20 @@ def test_demand_forecast(spark, sf_dir, history, large_enough):
         assert loss(forecast.to_numpy()) <= 0.8 * loss(last_week_twice)
 
 
-def test_department_suggestions(spark, sf_dir, large_enough):
+@of_job(predictions.infer_departments)
+def test_department_suggestions(result, sf_dir, large_enough):
     known = read_rows(sf_dir, "stored_products")
     stored_ids = {None} | {row["product_id"] for row in known}
     lines = {r["line_id"]: r for r in read_rows(sf_dir, "feed_products") if r["product_id"] not in stored_ids}
-    result = rows_of(predictions.infer_departments(spark, sf_dir))
-    assert sorted(row["line_id"] for row in result) == sorted(lines)
+    answer = rows_of(result)
+    assert sorted(row["line_id"] for row in answer) == sorted(lines)
     learned = {row["department"] for row in known if row["department"] and row["product_name"]}
-    for row in result:
+    for row in answer:
         line = lines[row["line_id"]]
         assert (row["product_id"], row["sent_department"]) == (line["product_id"], line["department"] or None)
         assert row["predicted_department"] in ({None} if line["product_name"] is None else learned)
     if large_enough:
-        both = [row for row in result if row["sent_department"] and row["predicted_department"]]
+        both = [row for row in answer if row["sent_department"] and row["predicted_department"]]
         assert sum(row["sent_department"] == row["predicted_department"] for row in both) >= 0.65 * len(both)
 
 
@@ -124,20 +130,21 @@ def test_department_depends_on_the_words_but_not_their_case(spark, tmp_path):
         stored_products=[stored(product(n, *example)) for n, example in enumerate(examples)],
         feed_products=feed({1: [product(10 + n, name=name) for n, name in enumerate(["TENT", "x tent", "?"])]}),
     )
-    result = run(predictions.infer_departments, spark, folder).sort_values("line_id")
-    assert result.predicted_department.tolist() == ["Camping", "Camping", "Pantry"]
+    answer = run(predictions.infer_departments, spark, folder).sort_values("line_id")
+    assert answer.predicted_department.tolist() == ["Camping", "Camping", "Pantry"]
 
 
-def test_order_estimates(spark, sf_dir, large_enough):
+@of_job(predictions.estimate_order_totals)
+def test_order_estimates(result, sf_dir, large_enough):
     orders = table(sf_dir, "stored_orders").set_index("order_id").sort_index()
     orders = orders.join(table(sf_dir, "stored_order_items").order_id.value_counts(), how="inner")
     earlier, later = orders[orders.order_ts < CUTOFF], orders[orders.order_ts >= CUTOFF]
-    result = run(predictions.estimate_order_totals, spark, sf_dir).set_index("order_id").sort_index()
-    assert result.item_count.equals(later["count"]) and result.total_amount.equals(later.total_amount)
-    assert result.estimated_amount.between(0, 1e300).all()
+    answer = result.to_pandas().set_index("order_id").sort_index()
+    assert answer.item_count.equals(later["count"]) and answer.total_amount.equals(later.total_amount)
+    assert answer.estimated_amount.between(0, 1e300).all()
     if large_enough:
         baseline = later["count"] * (earlier.total_amount / earlier["count"]).median()
-        errors = [(guess - later.total_amount).abs().median() for guess in (result.estimated_amount, baseline)]
+        errors = [(guess - later.total_amount).abs().median() for guess in (answer.estimated_amount, baseline)]
         assert errors[0] <= 0.5 * errors[1]
 
 
@@ -207,17 +214,15 @@ def test_amounts_after_the_cutoff_change_no_estimate(spark, data_dir, tmp_path):
     assert_same_rows(blind, rows_of(seeing))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        predictions.predict_reorder,
-        predictions.recommend_products,
-        predictions.segment_customers,
-        predictions.forecast_product_demand,
-        predictions.infer_departments,
-        predictions.estimate_order_totals,
-        predictions.flag_suspect_orders,
-    ],
+@on_empty_tables
+@of_job(
+    predictions.predict_reorder,
+    predictions.recommend_products,
+    predictions.segment_customers,
+    predictions.forecast_product_demand,
+    predictions.infer_departments,
+    predictions.estimate_order_totals,
+    predictions.flag_suspect_orders,
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert rows_of(job(spark, empty_dir)) == []
+def test_empty_tables_give_no_rows(result):
+    assert rows_of(result) == []

@@ -8,6 +8,7 @@ import pytest
 from tests.support import naive
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import read_rows
+from tests.support.marks import of_job, on_empty_tables
 from tillhouse.queries import files, loads, streams
 from tillhouse.queries.workspace import LOAD_TIME
 
@@ -35,24 +36,26 @@ def loaded(sf_dir, landed):
     return tables, naive.load(tables, landed, LOAD_TIME)
 
 
-def test_file_verdicts(spark, sf_dir, landed):
-    assert_same_rows(files.check_required_columns(spark, sf_dir), [naive.read_file(f)[0] for f in landed])
+@of_job(files.check_required_columns)
+def test_file_verdicts(result, landed):
+    assert_same_rows(result, [naive.read_file(f)[0] for f in landed])
 
 
 @pytest.mark.parametrize(
     ("job", "table"), [(files.read_products_csv, "products"), (files.read_item_workbooks, "order_items")]
 )
-def test_typed_records(spark, sf_dir, landed, job, table):
+def test_typed_records(result, landed, table):
     expected = [
         {"file_path": file["file_path"], "record_no": number, **row}
         for file in landed
         if naive.table_of(file["file_path"]) == table
         for number, row in naive.read_file(file)[1].items()
     ]
-    assert_same_rows(job(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_strict_csv_findings(spark, sf_dir, landed):
+@of_job(files.strict_csv_check)
+def test_strict_csv_findings(result, landed):
     expected = []
     for file in landed:
         check, _ = naive.read_file(file)
@@ -66,10 +69,11 @@ def test_strict_csv_findings(spark, sf_dir, landed):
             }
             verdict = {"record_count": len(lines), "passes": not any(faults.values())}
             expected.append({"file_path": file["file_path"], **faults, **verdict})
-    assert_same_rows(files.strict_csv_check(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_workbook_cells(spark, sf_dir, workbooks):
+@of_job(files.read_workbook_cells)
+def test_workbook_cells(result, workbooks):
     kinds = {"str": "text_value", "float": "number_value", "datetime": "time_value"}
     expected = [
         {"file_path": path, "row_no": row_no, "col_no": col_no}
@@ -78,10 +82,11 @@ def test_workbook_cells(spark, sf_dir, workbooks):
         for path, sheets in workbooks.items()
         for (row_no, col_no), value in sheets[0][1].items()
     ]
-    assert_same_rows(files.read_workbook_cells(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sheet_inventory(spark, sf_dir, workbooks):
+@of_job(files.workbook_sheet_inventory)
+def test_sheet_inventory(result, workbooks):
     expected = []
     for path, sheets in workbooks.items():
         names = []
@@ -98,28 +103,31 @@ def test_sheet_inventory(spark, sf_dir, workbooks):
                     "continues_first": sheet_no > 1 and bool(data) and names[-1] == names[0],
                 }
             )
-    assert_same_rows(files.workbook_sheet_inventory(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sheet_numbers(spark, sf_dir, sheet_rows):
+@of_job(files.coerce_sheet_numbers)
+def test_sheet_numbers(result, sheet_rows):
     expected = [
         {"row_id": row["row_id"], **{n: naive.number(n, cells.get(n)) for n in files.SHEET_NUMBERS}}
         for row, cells in sheet_rows
     ]
-    assert_same_rows(files.coerce_sheet_numbers(spark, sf_dir), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_sheet_times(spark, sf_dir, sheet_rows):
+@of_job(files.normalize_sheet_times)
+def test_sheet_times(result, sheet_rows):
     expected = [
         {"row_id": row["row_id"], "column_name": name, "time_text": naive.time_text(name, cell)}
         for row, cells in sheet_rows
         for name, cell in cells.items()
         if name.lower() == "date" or "timestamp" in name.lower()
     ]
-    assert_same_rows(files.normalize_sheet_times(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_coercion_loss(spark, sf_dir, sheet_rows):
+@of_job(files.coercion_loss)
+def test_coercion_loss(result, sheet_rows):
     columns = defaultdict(list)
     for row, cells in sheet_rows:
         for name in cells.keys() & files.SHEET_FIELDS.keys():
@@ -139,7 +147,7 @@ def test_coercion_loss(spark, sf_dir, sheet_rows):
                 "first_lost_text": lost[0] if lost else None,
             }
         )
-    assert_same_rows(files.coercion_loss(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -150,15 +158,17 @@ def test_coercion_loss(spark, sf_dir, sheet_rows):
         (loads.load_order_items_workbooks, "order_items"),
     ],
 )
-def test_loaded_table(spark, sf_dir, loaded, job, table):
-    assert_same_rows(job(spark, sf_dir), list(loaded[0][table].values()))
+def test_loaded_table(result, loaded, table):
+    assert_same_rows(result, list(loaded[0][table].values()))
 
 
-def test_load_counts(spark, sf_dir, loaded):
-    assert_same_rows(loads.load_all_tables(spark, sf_dir), loaded[1])
+@of_job(loads.load_all_tables)
+def test_load_counts(result, loaded):
+    assert_same_rows(result, loaded[1])
 
 
-def test_preview_tells_the_fate_of_every_row(spark, sf_dir, landed, loaded):
+@of_job(loads.load_preview)
+def test_preview_tells_the_fate_of_every_row(result, landed, loaded):
     expected, taken = [], set()
     for check, records in reversed(naive.read_in_order(landed)):
         if table := check["table_name"]:
@@ -171,20 +181,22 @@ def test_preview_tells_the_fate_of_every_row(spark, sf_dir, landed, loaded):
                     taken.add(key)
             verdict = {"accepted": check["status"] == "accepted", "rows_read": len(records)}
             expected.append({"table_name": table, "file_path": check["file_path"], **verdict, **fates})
-    assert_same_rows(loads.load_preview(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_restarted_load_ends_like_an_unbroken_one(spark, sf_dir, loaded):
+@of_job(loads.load_restart)
+def test_restarted_load_ends_like_an_unbroken_one(result, loaded):
     shown = "product_id department product_name order_id user_id total_amount order_date".split()
     expected = [
         {"table_name": table, "row_key": key, **{name: row.get(name) for name in shown}}
         for table, rows in loaded[0].items()
         for key, row in rows.items()
     ]
-    assert_same_rows(loads.load_restart(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_workflow_archives_all_raw_files_but_the_refused(spark, sf_dir, landed):
+@of_job(loads.load_gate_archive)
+def test_workflow_archives_all_raw_files_but_the_refused(result, landed):
     expected = []
     for file in landed:
         path, status = file["file_path"], naive.read_file(file)[0]["status"]
@@ -198,20 +210,26 @@ def test_workflow_archives_all_raw_files_but_the_refused(spark, sf_dir, landed):
                 "gate_passed": True,
             }
         )
-    assert_same_rows(loads.load_gate_archive(spark, sf_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_monthly_deliveries(spark, sf_dir, landed):
+@of_job(streams.stream_ingest_files)
+def test_monthly_deliveries(result, sf_dir, landed):
     tables = naive.stored_tables(sf_dir)
     in_order = sorted(landed, key=lambda file: file["modified_at"])
     for _, month in groupby(in_order, key=lambda file: f"{file['modified_at']:%Y-%m}"):
         delivery = list(month)
         naive.load(tables, delivery, delivery[-1]["modified_at"])
-    assert_same_rows(streams.stream_ingest_files(spark, sf_dir), list(tables["order_items"].values()))
+    assert_same_rows(result, list(tables["order_items"].values()))
 
 
-def test_nothing_landed_still_reports_three_empty_tables(spark, empty_dir):
-    expected = naive.load(naive.stored_tables(empty_dir), [], LOAD_TIME)
-    assert_same_rows(loads.load_all_tables(spark, empty_dir), expected)
-    assert rows_of(loads.load_gate_archive(spark, empty_dir)) == []
-    assert rows_of(streams.stream_ingest_files(spark, empty_dir)) == []
+@on_empty_tables
+@of_job(loads.load_all_tables)
+def test_nothing_landed_still_reports_three_empty_tables(result, loaded):
+    assert_same_rows(result, loaded[1])
+
+
+@on_empty_tables
+@of_job(loads.load_gate_archive, loads.load_preview, streams.stream_ingest_files, files.check_required_columns)
+def test_nothing_landed_gives_no_rows(result):
+    assert rows_of(result) == []

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
+from tests.support.marks import of_job, on_empty_tables
 from tillhouse.queries import (
     audits,
     audits_sql,
@@ -40,26 +41,43 @@ CASES = [
     for name, job in inspect.getmembers(jobs, inspect.isfunction)
     if hasattr(statements, name.upper())
 ]
+CLOCK_JOBS = {
+    "archive_restore_plan",
+    "cohort_retention",
+    "late_arrivals",
+    "object_expiry",
+    "quarantine_orders",
+    "quarantine_summary",
+    "stream_hourly_department_demand",
+}
 
 
 @pytest.mark.parametrize(("job", "sql"), CASES)
-def test_job_matches_its_sql(spark, sf_dir, job, sql):
-    assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
+def test_job_matches_its_sql(result, sf_dir, sql):
+    assert_matches_sql(result, sf_dir, sql)
 
 
+@on_empty_tables
 @pytest.mark.parametrize(("job", "sql"), CASES)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+def test_job_matches_its_sql_on_empty_tables(result, sf_dir, sql):
+    assert_matches_sql(result, sf_dir, sql)
+
+
+@pytest.mark.parametrize(("job", "sql"), [case for case in CASES if case.id in CLOCK_JOBS])
+def test_job_matches_its_sql_in_another_time_zone(spark, awkward_dir, configure, job, sql):
+    configure({"spark.sql.session.timeZone": "America/St_Johns"})
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
 
 
-def test_first_load_writes_the_expected_partitions(spark, sf_dir):
-    result = merges.first_load_partitioned(spark, sf_dir)
-    assert_matches_sql(result.drop("file_count"), sf_dir, merges_sql.FIRST_LOAD_PARTITION_CONTENTS)
+@of_job(merges.first_load_partitioned)
+def test_first_load_writes_the_expected_partitions(result, sf_dir):
+    assert_matches_sql(result.drop_columns("file_count"), sf_dir, merges_sql.FIRST_LOAD_PARTITION_CONTENTS)
     assert {row["file_count"] for row in rows_of(result)} == {1}
 
 
-def test_unordered_dedup_keeps_one_whole_valid_line_per_key(spark, sf_dir):
+@of_job(validation.dedup_by_key)
+def test_unordered_dedup_keeps_one_whole_valid_line_per_key(result, sf_dir):
     candidates = {tuple(row.items()) for row in sql_rows(sf_dir, validation_sql.VALID_ITEMS_WITH_COPIES)}
-    survivors = [tuple(row.items()) for row in rows_of(validation.dedup_by_key(spark, sf_dir))]
+    survivors = [tuple(row.items()) for row in rows_of(result)]
     assert set(survivors) <= candidates
     assert sorted(row[:2] for row in survivors) == sorted({row[:2] for row in candidates})

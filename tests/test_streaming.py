@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support.compare import assert_matches_sql, sql_rows, tuples
 from tests.support.datasets import at, item, order, read_rows, write_rows
 from tests.support.faults import Stop, stop_in
-from tests.support.landing import files_below, land, products_csv
+from tests.support.landing import backdate, files_below, land, products_csv
 from tests.support.workbooks import workbook_of
 from tillhouse.plans import archive
 from tillhouse.plans.lake import Lake
@@ -56,7 +56,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def trickle(awkward_dir, tmp_path):
-    """Deliver tables in shuffled pieces, restarting the job for each and replaying the second."""
+    """Deliver tables in shuffled, ever older files; restart the job for each and replay the second."""
 
     def deliver(job, *tables):
         rows = {table: read_rows(awkward_dir, table) for table in tables}
@@ -64,7 +64,9 @@ def trickle(awkward_dir, tmp_path):
             random.Random(7).shuffle(some)
         for piece in range(PIECES):
             for table, some in rows.items():
-                write_rows(tmp_path / "arriving" / f"{table}.parquet" / f"{piece}.parquet", table, some[piece::PIECES])
+                path = tmp_path / "arriving" / f"{table}.parquet" / f"{piece}.parquet"
+                write_rows(path, table, some[piece::PIECES])
+                backdate(path, f"{2025 - piece}-01-01")
             if piece == 1:
                 with stopping_before_the_commit():
                     drain(job())
