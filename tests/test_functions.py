@@ -1,4 +1,4 @@
-"""Column expressions agree with plain Python on ordinary and on awkward text."""
+"""Column expressions agree with plain Python on ordinary and on awkward text, all of it made up."""
 
 import math
 

@@ -1,4 +1,7 @@
-"""Reading real folders: listings, large CSV files, workbook options, and moving files."""
+"""Reading real folders: listings, large CSV files, workbook options, and moving files.
+
+All files are made up for the tests, the malformed ones on purpose.
+"""
 
 from pathlib import Path
 

@@ -1,4 +1,4 @@
-"""Column checks, typing, rules and parent checks on a handful of rows each."""
+"""Column checks, typing, rules and parent checks on a handful of made-up rows each, some of them junk."""
 
 import math
 

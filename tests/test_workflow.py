@@ -1,4 +1,7 @@
-"""Whole runs: what a failure leaves behind, and that running again repairs it."""
+"""Whole runs: what a failure leaves behind, and that running again repairs it.
+
+The files and the failures are made up for the tests.
+"""
 
 import dataclasses
 from datetime import timedelta

@@ -1,11 +1,13 @@
-"""Checks on what the load lets through: late orders, absent parents and items at odds with orders."""
+"""Checks on what the load lets through: late, absent and inconsistent rows."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import strip
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.frames import stack, stack_tables
 from tillhouse.operators.integrity import RULE_CAUSE, ForeignKey, known_keys, parent_is_missing, tag_causes
 from tillhouse.operators.joins import lookup
@@ -143,3 +145,37 @@ def gap_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.sum(F.when(agrees, 0).otherwise(items_claiming)).alias("disagreeing_items"),
         )
     )
+
+
+def numbering_gaps(orders: DataFrame) -> DataFrame:
+    """Each run of ``order_num`` values that is absent between two of a user's orders."""
+    numbers = orders.where(F.col("order_num") >= 0).select("user_id", "order_num").distinct()
+    after, before = F.col("previous.order_num"), F.col("order_num")
+    return (
+        with_previous(numbers, ["user_id"], ["order_num"])
+        .where(before - after > 1)
+        .select(
+            "user_id",
+            (after + 1).alias("first_missing"),
+            (before - 1).alias("last_missing"),
+            (before - after - 1).alias("missing_orders"),
+        )
+    )
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values of a text column that differ from a more usual one only in case or padding.
+
+    Each comes with its ``row_count``, and with the ``usual_spelling`` and its ``usual_row_count``.
+    Of equally frequent spellings, the first in byte order counts as the usual one.
+    """
+    spellings = (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(strip(F.col(column))))
+    )
+    usual = top_per_group(spellings, ["folded"], [F.desc("row_count"), column], 1).select(
+        "folded", F.col(column).alias("usual_spelling"), F.col("row_count").alias("usual_row_count")
+    )
+    return lookup(spellings, usual, "folded").where(F.col(column) != F.col("usual_spelling")).drop("folded")

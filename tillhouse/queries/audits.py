@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import audits
-from tillhouse.operators.frames import stack_tables
+from tillhouse.operators.frames import stack, stack_tables
 from tillhouse.operators.profile import distribution_gap, profile_columns
 from tillhouse.plans.curate import latest_valid_per_batch
-from tillhouse.retail import ORDER_ITEMS, ORDERS, TABLES
+from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.sources.dataset import Dataset
 
 
@@ -74,3 +74,23 @@ def order_gap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     data = Dataset(spark, sf_dir)
     return audits.gap_audit(data.stored(ORDERS), data.stored(ORDER_ITEMS))
+
+
+def order_number_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders that a user must have placed, but that are neither stored nor validly sent.
+
+    Senders count each user's orders in ``order_num``, so a skipped number is an order that was lost
+    or rejected, which no check on the rows that did arrive can show. One row per run of skipped
+    numbers.
+    """
+    data = Dataset(spark, sf_dir)
+    return audits.numbering_gaps(stack([data.stored(ORDERS), ORDERS.valid(data.feed(ORDERS))]))
+
+
+def department_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored departments that are only another spelling of a larger one.
+
+    Departments are compared exactly, so each slip in case or padding becomes a partition and a line
+    in every report. One row per such spelling, with the one that it should probably be.
+    """
+    return audits.spelling_variants(Dataset(spark, sf_dir).stored(PRODUCTS), "department")

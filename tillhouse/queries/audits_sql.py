@@ -97,3 +97,20 @@ SELECT h.*, count(i.id) AS item_count,
     count(i.id) FILTER (i.days_since_prior_order IS DISTINCT FROM h.actual_gap_days)
         AS disagreeing_items
 FROM history h LEFT JOIN stored_order_items i ON i.order_id = h.order_id GROUP BY ALL"""
+
+ORDER_NUMBER_GAPS = f"""
+WITH {FEEDS},
+numbers AS (SELECT user_id, order_num FROM stored_orders UNION SELECT user_id, order_num FROM valid_orders)
+SELECT user_id, lag(order_num) OVER (PARTITION BY user_id ORDER BY order_num) + 1 AS first_missing,
+    order_num - 1 AS last_missing, order_num - first_missing AS missing_orders
+FROM numbers WHERE order_num >= 0 QUALIFY missing_orders > 0"""
+
+DEPARTMENT_SPELLINGS = r"""
+SELECT department, row_count, first(department) OVER alike AS usual_spelling,
+    first(row_count) OVER alike AS usual_row_count
+FROM (SELECT department, count(*) AS row_count FROM stored_products GROUP BY department)
+WINDOW alike AS (
+    PARTITION BY lower(regexp_replace(department, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+    ORDER BY row_count DESC, department
+)
+QUALIFY department <> usual_spelling"""

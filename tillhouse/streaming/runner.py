@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.joins import lacking_key
+from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed
 from tillhouse.sinks.writers import is_complete, write_once
@@ -86,7 +86,9 @@ class BatchLog:
         unseen = rows.select(*self.schema.names).dropDuplicates(list(keys))
         if number:
             unseen = checkpointed(unseen)
-            unseen = lacking_key(unseen, self.earlier_near(unseen, number, keys[0]), keys)
+            # Probing the log with the batch, not the reverse, spares it a shuffle if the batch is small.
+            seen = having_key(self.earlier_near(unseen, number, keys[0]), unseen, keys)
+            unseen = lacking_key(unseen, seen, keys)
         return self.append(unseen, number)
 
     def _partition(self, number: int) -> str:
