@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import dedup, integrity, joins, rules
 from tillhouse.queries import files, sales, storage, validation
 from tillhouse.queries.index import ready_made_jobs
+from tillhouse.retail import ORDERS
 
 # The jobs that only describe a result, so that their one plan shows all of their work.
 REPORTS = """
@@ -98,3 +99,19 @@ def test_the_children_of_a_hot_parent_are_split(spark, splits_a_hot_key, known):
     stored = spark.range(1000).toDF("key")
     parents = {integrity.ForeignKey("key", "orphan"): known("key", stored, stored.withColumn("batch_no", F.lit(1)))}
     assert splits_a_hot_key(integrity.tag_causes(rules.tag_failures(lopsided(spark), {}), parents))
+
+
+def test_a_hot_key_is_split_against_a_narrowed_table(spark, splits_a_hot_key):
+    table = joins.narrowed(spark.range(1000).toDF("key"), lopsided(spark), ["key"]).withColumn("found", F.lit(True))
+    assert splits_a_hot_key(joins.lookup(lopsided(spark), table, "key"))
+
+
+def test_a_small_batch_narrows_a_huge_table_without_shuffling_it(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    plan = plan_of(joins.narrowed(spark.range(10**12).toDF("key"), lopsided(spark).limit(10), ["key"]))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan) and "SortMergeJoin" not in plan
+
+
+def test_a_join_with_a_table_that_is_not_written_yet_disappears(spark, lake, plan_of):
+    sent = spark.range(10).toDF("order_id")
+    assert "Join" not in plan_of(joins.lacking_key(sent, lake.table(ORDERS).read(), ORDERS.keys))

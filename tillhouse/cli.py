@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.times import as_utc
 from tillhouse.plans import archive, curate, health, rejects
 from tillhouse.plans.lake import QUARANTINE_PREFIX, TABLE_PREFIX, Lake
-from tillhouse.plans.load import load_report, load_tables, preview_load
+from tillhouse.plans.load import load_report, load_tables
+from tillhouse.plans.preview import preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
 from tillhouse.queries.index import ready_made_jobs

@@ -12,7 +12,7 @@ _ESCAPE = "%[0-9A-Fa-f]{2}"
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.trim(text, F.lit(_WHITE_SPACE))
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def empty_to_null(text: Column) -> Column:

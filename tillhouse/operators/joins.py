@@ -1,4 +1,4 @@
-"""Joins shaped so that one hot key cannot pin a task."""
+"""Joins shaped so that a hot key cannot pin a task and a small batch need not shuffle a table."""
 
 from collections.abc import Sequence
 
@@ -32,3 +32,13 @@ def having_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
 def lacking_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return lookup(rows, other.select(*keys), keys, "left_anti")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that a batch refers to, ready to be looked up by that batch.
+
+    An outer join cannot broadcast the side whose rows it keeps, so a direct ``lookup`` would shuffle
+    the whole table even for a tiny batch. Here Spark can broadcast the batch's keys if they are
+    below its size limit, and then only scans the table. Null keys match nothing.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")

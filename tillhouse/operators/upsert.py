@@ -1,4 +1,7 @@
-"""What a keyed merge does to a table, as plain DataFrame operations."""
+"""What a keyed merge does to a table, as plain DataFrame operations.
+
+Keys are never null here. A source that was just deduplicated is joined without another shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
-from tillhouse.operators.joins import lookup
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +31,7 @@ def with_stored_row(
     source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``stored``: these columns of the target's row, or null for a new key."""
-    return lookup(source, target.select(*keys, F.struct(*columns).alias("stored")), keys)
+    return source.join(target.select(*keys, F.struct(*columns).alias("stored")), list(keys), "left")
 
 
 def newer_than_stored(

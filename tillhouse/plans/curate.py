@@ -12,6 +12,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators import integrity
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.integrity import ForeignKey
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.rules import tag_failures
 from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
@@ -92,6 +93,11 @@ def merged_parents(lake: Lake, spec: TableSpec) -> Parents:
     }
 
 
+def referred_to(parents: Parents, rows: DataFrame) -> Parents:
+    """Only those parent keys that ``rows`` refer to; worthwhile if the parents are far larger."""
+    return {key: narrowed(known, rows, [key.column]) for key, known in parents.items()}
+
+
 def latest_valid(spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Each key's last valid line of a feed, over all its batches."""
     return latest_per_key(spec.valid(feed), spec.keys, FEED_ORDER)

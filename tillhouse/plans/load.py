@@ -5,24 +5,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_utc, instant
-from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.frames import stack, stack_tables
-from tillhouse.operators.integrity import RULE_CAUSE, known_keys
+from tillhouse.operators.frames import stack
 from tillhouse.plans import curate
 from tillhouse.plans.curate import ScreenedBatch
 from tillhouse.plans.lake import Contents, Lake
+from tillhouse.plans.scan import FileScan, scan_files
 from tillhouse.plans.stages import stage
 from tillhouse.retail import TABLES
-from tillhouse.runtime.scratch import checkpoint_and_measure, materialized
-from tillhouse.runtime.tasks import concurrently, in_background
+from tillhouse.runtime.tasks import in_background
 from tillhouse.sources.headers import ACCEPTED
-from tillhouse.sources.landed import FILE_ORDER, LandedFiles, data_rows, file_checks
+from tillhouse.sources.landed import FILE_ORDER, LandedFiles
 from tillhouse.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -49,15 +46,6 @@ class TableLoad:
         return {name: value for name, value in vars(self).items() if isinstance(value, int)}
 
 
-class _Scan(NamedTuple):
-    """A table's files read once: the verdict on each, and their rows judged by the rules."""
-
-    files: DataFrame
-    files_read: int
-    files_refused: int
-    batch: ScreenedBatch
-
-
 def load_tables(
     lake: Lake,
     files: LandedFiles,
@@ -73,7 +61,7 @@ def load_tables(
     ``load_id`` to make the quarantine as safe to replay as the tables are.
     """
     loads = []
-    with in_background(lake.spark, *(partial(_scan, files, spec) for spec in specs)) as scans:
+    with in_background(lake.spark, *(partial(scan_files, files, spec) for spec in specs)) as scans:
         for spec, scan in zip(specs, scans):
             with stage(spec.name):
                 loads.append(_store(lake, scan.result(), run_time, load_id, before_merge))
@@ -81,24 +69,11 @@ def load_tables(
     return loads
 
 
-def _scan(files: LandedFiles, spec: TableSpec) -> _Scan:
-    is_data, is_accepted = F.col("record_no") > 0, F.col("status") == ACCEPTED
-    rows, seen = checkpoint_and_measure(
-        curate.tag(spec, files.scan(spec), parents={}),
-        files_read=F.count_if(~is_data & is_accepted),
-        files_refused=F.count_if(~is_data & ~is_accepted),
-        rows_read=F.count_if(is_data),
-        rows_faulty=F.count_if(is_data & F.col("cause").isNotNull()),
-    )
-    batch = ScreenedBatch(spec, data_rows(rows), seen["rows_read"], seen["rows_faulty"])
-    return _Scan(file_checks(rows), seen["files_read"], seen["files_refused"], batch)
-
-
 def _store(
-    lake: Lake, scan: _Scan, run_time: datetime, load_id: str | None, before_merge: BeforeMerge | None
+    lake: Lake, scan: FileScan, run_time: datetime, load_id: str | None, before_merge: BeforeMerge | None
 ) -> TableLoad:
     spec = scan.batch.spec
-    batch = scan.batch.check_parents(curate.merged_parents(lake, spec))
+    batch = scan.checked_against(curate.merged_parents(lake, spec))
 
     def note_refused() -> None:
         if scan.files_refused:
@@ -131,38 +106,6 @@ def load_report(lake: Lake, loads: Sequence[TableLoad]) -> DataFrame:
     )
 
 
-def preview_load(lake: Lake, files: LandedFiles, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
-    """What ``load_tables`` would do with the rows of each file, without changing the lake.
-
-    A file's ``rows_read`` are split into ``rule_failures``, ``orphans``, rows ``superseded`` by a
-    later copy of their key, and those ``merged``.
-    """
-    scans = concurrently(lake.spark, *(partial(_scan, files, spec) for spec in specs))
-    winners, reports = {}, {}
-    for spec, scan in zip(specs, scans):
-        parents = {
-            key: known_keys(key.column, stack([lake.table(parent).read(), winners[parent]])).distinct()
-            for key, parent in spec.foreign_keys.items()
-        }
-        batch = scan.batch.check_parents(parents)
-        latest = latest_per_key(batch.accepted(), spec.keys, FILE_ORDER)
-        winners[spec] = materialized(latest.select(*spec.keys, "file_path", F.lit(True).alias("wins")))
-        reports[spec.name] = _row_fates(stack([scan.files, batch.tagged, winners[spec]]))
-    return stack_tables(reports)
-
-
-def _row_fates(facts: DataFrame) -> DataFrame:
-    read, merged, cause = F.count("record_no"), F.count("wins"), F.col("cause")
-    return facts.groupBy("file_path").agg(
-        F.bool_and(F.col("status") == ACCEPTED).alias("accepted"),
-        read.alias("rows_read"),
-        F.count_if(cause == RULE_CAUSE).alias("rule_failures"),
-        F.count_if(cause != RULE_CAUSE).alias("orphans"),
-        (read - F.count(cause) - merged).alias("superseded"),
-        merged.alias("merged"),
-    )
-
-
 def load_folder(
     spark: SparkSession,
     database: str,

@@ -15,7 +15,7 @@ from tillhouse.functions.times import instant, older_than, parse_instant, utc_da
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.frames import stack
 from tillhouse.operators.integrity import RULE_CAUSE
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.plans import curate
 from tillhouse.plans.inventory import RETENTION_DAYS
 from tillhouse.plans.lake import QUARANTINE_PREFIX, Lake
@@ -102,15 +102,15 @@ def redrive(
     table = lake.table(spec)
     table.recover()
     is_own = F.col("table_name") == spec.name
-    parsed = parse_lines(lines.where(is_own), spec.source_schema.fields)
-    stored = table.read().select(*spec.keys, F.lit(True).alias("_stored"))
+    parsed = checkpointed(parse_lines(lines.where(is_own), spec.source_schema.fields))
+    stored = narrowed(table.read(), parsed, spec.keys).select(*spec.keys, F.lit(True).alias("_stored"))
     obstacle = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("cause") == RULE_CAUSE, "invalid")
         .when(F.col("_stored"), "already_stored")
         .otherwise(F.col("cause"))
     )
-    tagged = curate.tag(spec, parsed, parents)
+    tagged = curate.tag(spec, parsed, curate.referred_to(parents, parsed))
     judged = checkpointed(lookup(tagged, stored, spec.keys).withColumn("outcome", obstacle))
     passing = judged.where(F.col("outcome").isNull())
     last = passing.groupBy(*spec.keys).agg(F.max("entry_id").alias("_last"))

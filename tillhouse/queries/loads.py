@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import stack
 from tillhouse.plans.curate import ScreenedBatch
 from tillhouse.plans.lake import Lake
-from tillhouse.plans.load import BeforeMerge, load_folder, load_tables, preview_load
+from tillhouse.plans.load import BeforeMerge, load_folder, load_tables
+from tillhouse.plans.preview import preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
 from tillhouse.queries.workspace import LOAD_TIME, landing_folder, private_lake

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType, TimestampType
 
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators import conform
@@ -15,6 +15,8 @@ from tillhouse.operators.rules import Rules, passes
 
 INGESTED_AT = "ingestion_timestamp"
 
+_SOURCE_TYPES = (IntegralType, DoubleType, StringType)
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -28,7 +30,12 @@ class Derived:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """What a table's senders deliver, which rows it accepts, and how it is stored."""
+    """What a table's senders deliver, which rows it accepts, and how it is stored.
+
+    Source columns are integers, doubles or text; any other type is ``derived`` from one of them.
+    ``rules`` is a function because columns cannot be built before a session exists. Foreign keys
+    are checked in their given order.
+    """
 
     name: str
     source_schema: StructType
@@ -41,6 +48,14 @@ class TableSpec:
     derived: tuple[Derived, ...] = ()
     foreign_keys: Mapping[ForeignKey, "TableSpec"] = dataclasses.field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if untyped := [field.name for field in self.source_schema if not isinstance(field.dataType, _SOURCE_TYPES)]:
+            raise ValueError(f"Source columns of {self.name} have no reader: {', '.join(untyped)}")
+        inputs = {d.source for d in self.derived} | {key.column for key in self.foreign_keys}
+        partitions = set(self.partition_by) - {d.name for d in self.derived}
+        if unknown := {*self.required, *self.keys, *inputs, *partitions} - set(self.source_columns):
+            raise ValueError(f"{self.name} names columns that it does not declare: {', '.join(sorted(unknown))}")
+
     @property
     def source_columns(self) -> list[str]:
         """The names of the delivered columns, in declared order."""

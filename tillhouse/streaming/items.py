@@ -9,7 +9,6 @@ from tillhouse.functions.times import MICROS_PER_HOUR, utc_hour
 from tillhouse.operators.conform import nans_to_nulls
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.upsert import with_stored_row
 from tillhouse.retail import ORDER_ITEMS, ORDERS
 from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.tables import ParquetTable
@@ -119,9 +118,9 @@ def count_hourly_demand(item_lines: DataFrame, products: DataFrame, folder: str)
         )
         demand.recover()
         demand.merge(
-            with_stored_row(gains, demand.read(), demand.keys, ["item_count", "micro_batch"])
-            .where(~F.col("stored.micro_batch").eqNullSafe(number))
-            .withColumn("item_count", F.col("count") + F.coalesce("stored.item_count", F.lit(0)))
+            lookup(gains, demand.read(), demand.keys)
+            .where(~F.col("micro_batch").eqNullSafe(number))
+            .withColumn("item_count", F.col("count") + F.coalesce("item_count", F.lit(0)))
             .withColumn("micro_batch", F.lit(number))
         )
 

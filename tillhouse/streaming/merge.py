@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import as_utc
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.upsert import newer_than_stored
 from tillhouse.plans import curate
 from tillhouse.plans.lake import Lake
@@ -33,13 +34,14 @@ def keep_table_current(
 
     def merge(rows: DataFrame, number: int) -> None:
         table.recover()
-        batch = curate.screen(spec, rows, curate.merged_parents(lake, spec))
+        batch = curate.screen(spec, rows, curate.referred_to(curate.merged_parents(lake, spec), rows))
         latest = batch.latest(FEED_ORDER, F.col("landed_at"))
+        stored = narrowed(table.read(), batch.accepted(), spec.keys)
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         concurrently(
             lake.spark,
             lambda: batch.quarantine(lake, as_utc(run_time), f"{stream_id}-{number}"),
-            lambda: table.merge(newer_than_stored(latest, table.read(), spec.keys, FEED_ORDER)),
+            lambda: table.merge(newer_than_stored(latest, stored, spec.keys, FEED_ORDER)),
         )
         lake.publish(spec)
 
