@@ -7,8 +7,7 @@ last return the columns that they were given, whatever these are. An empty table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import chunk_reuse, jaccard, mixing, pseudonyms, quality, queries
-from tillhouse.llm.byte_bpe import default_tokenizer
+from tillhouse.llm import jaccard, mixing, pseudonyms, quality, queries
 from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tasks import spread
 
@@ -36,8 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, none for a null text, with digests of them and of their decoded text."""
-    encoded = queries.with_round_trip(chunk_reuse.encode(docs, default_tokenizer()))
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
+    return queries.encoded_documents(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
 
 
 STAGES = [

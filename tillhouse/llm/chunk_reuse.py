@@ -33,12 +33,15 @@ _GEAR = scrambled(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SPREAD = 8
 
 
-def encode(docs: DataFrame, tokenizer: str, chunk_bytes: int = 512) -> DataFrame:
-    """For each row: ``doc_id``, the ``ids`` of its whole text, ``n_chunks``, and how many were reused, ``n_reused``.
+def encode(docs: DataFrame, tokenizer: str, chunk_bytes: int = 512, digests: bool = False) -> DataFrame:
+    """For each row: ``doc_id``, the ``ids`` of its whole text, its ``n_chunks`` and of those ``n_reused``.
 
     ``tokenizer`` is the path of a byte-level BPE file. A null or empty text has no ids. Repeated
     rows and null ids are kept, and other columns are ignored. Reused ids are decoded before they
     are trusted, so not even a collision of hashes can change the result.
+
+    With ``digests``, the same task also decodes the ids, and adds ``ids_sha256``, of the ids as
+    little-endian 32-bit integers, and ``decoded_sha256``, of their text.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), whole_text().cast("binary").alias("data"))
@@ -56,10 +59,23 @@ def encode(docs: DataFrame, tokenizer: str, chunk_bytes: int = 512) -> DataFrame
                 counts.append(len(chunks))
                 reused.append(sum(chunk in known for chunk in chunks))
             ids = as_lists(np.concatenate(encoded, dtype=np.int32), [len(ids) for ids in encoded])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "n_chunks": counts, "n_reused": reused})
+            columns = {"doc_id": rows["doc_id"], "ids": ids, "n_chunks": counts, "n_reused": reused}
+            yield pa.record_batch(columns | (_digests(codec, encoded) if digests else {}))
 
     supplied = stack([lookup(texts.where(may_share), shared, "key"), texts.where(~may_share)])
-    return supplied.mapInArrow(assemble, "doc_id long, ids array<int>, n_chunks long, n_reused long")
+    schema = "doc_id long, ids array<int>, n_chunks long, n_reused long"
+    return supplied.mapInArrow(assemble, schema + (", ids_sha256 string, decoded_sha256 string" if digests else ""))
+
+
+def _digests(codec: ByteBpe, encoded: list[np.ndarray]) -> dict[str, list[str]]:
+    return {
+        "ids_sha256": [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in encoded],
+        "decoded_sha256": [hashlib.sha256(_text_of(codec, ids).encode()).hexdigest() for ids in encoded],
+    }
+
+
+def _text_of(codec: ByteBpe, ids: np.ndarray) -> str:
+    return codec.decode(ids[(ids >= 0) & (ids < codec.size)]).decode(errors="replace")
 
 
 def _shared_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> DataFrame:
@@ -152,24 +168,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ByteBpe(definition.value)
         for lists in batches:
-            known = (ids[(ids >= 0) & (ids < codec.size)] for ids in _each_list(lists))
-            yield pa.array((codec.decode(ids).decode(errors="replace") for ids in known), pa.string())
+            values = lists.flatten().fill_null(-1).to_numpy()
+            borders = accumulate(lists.value_lengths().fill_null(0).to_pylist(), initial=0)
+            yield pa.array((_text_of(codec, values[start:stop]) for start, stop in pairwise(borders)), pa.string())
 
     return encoded.withColumn("text", decoded("ids"))
-
-
-def with_ids_digest(encoded: DataFrame) -> DataFrame:
-    """Add ``ids_sha256``, the SHA-256 of ``ids`` as little-endian 32-bit integers, as a token file holds them."""
-
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array((hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _each_list(lists)), pa.string())
-
-    return encoded.withColumn("ids_sha256", digests("ids"))
-
-
-def _each_list(lists: pa.Array) -> Iterator[np.ndarray]:
-    values = lists.flatten().fill_null(-1).to_numpy()
-    borders = accumulate(lists.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
-    return (values[start:stop] for start, stop in pairwise(borders))

@@ -45,10 +45,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.
     return quality.train(docs, read_table(spark, sf_dir, "labels").where(fold(5) != 0))
 
 
-def with_round_trip(encoded: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and the digests of the ``ids`` and of the text that they decode to."""
-    decoded = chunk_reuse.with_ids_digest(chunk_reuse.decode(encoded, default_tokenizer()))
-    return decoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}).drop("text")
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """The ``ids`` and ``n_tokens`` of each text, with the digests of the ids and of what they decode to."""
+    return chunk_reuse.encode(docs, default_tokenizer(), digests=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +63,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests by which both steps can be verified."""
-    encoded = chunk_reuse.encode(spread(read_table(spark, sf_dir, "documents")), default_tokenizer())
-    return with_round_trip(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_chunks", "n_reused")
+    encoded = encoded_documents(spread(read_table(spark, sf_dir, "documents")))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_chunks", "n_reused")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
