@@ -17,7 +17,7 @@ from tillhouse.operators.ordered import with_total_before
 from tillhouse.runtime.scratch import checkpoint_and_measure, materialized
 
 # Expected copies are summed as decimals, so that no result depends on the order of additions.
-_COPIES = "decimal(20,12)"
+_COPIES = "decimal(15,10)"
 _IDENTITY = ["doc_id", "source", "content"]
 
 
@@ -68,7 +68,8 @@ def targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     Sources fill up in order of limit over weight. Taking those before any one source as full gives
     a level that is not too high, and the highest of these is the true one.
     """
-    weighted = _weighted(sources, recipe.weights).withColumn("limit", F.col("source_size") * recipe.most_copies)
+    limit = F.when(F.col("weight") > 0, F.col("source_size") * recipe.most_copies).otherwise(0)
+    weighted = _weighted(sources, recipe.weights).withColumn("limit", limit)
     weighted = weighted.withColumn("full_at", F.try_divide("limit", "weight"))
     for value in ("limit", "weight"):
         weighted = with_total_before(weighted, [], ["full_at", "source"], value, f"{value}_before")
