@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import feed, item, order, product, read_rows, stored, write_dataset
+from tests.support.datasets import feed, frame, item, longs, order, product, read_rows, stored, write_dataset
 from tests.support.marks import of_job, on_empty_tables
+from tillhouse.models import demand, prices, segments
 from tillhouse.queries import predictions
 from tillhouse.queries.predictions import CUTOFF
 
@@ -164,6 +165,10 @@ def test_planted_oddities_are_queued_with_their_reasons(spark, tmp_path):
                     order(104, amount=21.0, user_id=2),
                     order(105, amount=-1.0),
                     order(106, amount=21.0),
+                    order(107, "2052-03-01", 21.0),
+                    order(108, "2005-03-01", 21.0),
+                    order(109, amount=21.0, order_timestamp="2025-03-01 03:17:00"),
+                    order(1, amount=0.5),
                 ]
             }
         ),
@@ -175,9 +180,40 @@ def test_planted_oddities_are_queued_with_their_reasons(spark, tmp_path):
         102: "amount_unlike_basket",
         103: "date_unlike_timestamp",
         104: "items_of_other_users",
+        107: "placed_after_landing",
+        108: "placed_long_before_landing",
+        109: "unusual_hour",
+        1: "amount_unlike_basket",
     }
 
 
+def test_buyers_of_the_rarest_of_many_departments_are_told_apart(spark):
+    common = [(user, department) for user in range(80) for department in range(130) for _ in range(2)]
+    items = longs(spark, "user_id product_id", common + [(user, 130 + user % 8) for user in range(80)] * 9)
+    products = spark.range(138).selectExpr("id AS product_id", "string(id) AS department")
+    answer = segments.department_segments(items, products).toPandas()
+    assert answer.segment.nunique() == 8 and answer.squared_distance.sum() < 1e-9
+
+
+def test_the_oldest_days_move_the_trend(spark):
+    def forecast(old_items_a_day, recent_items_a_day=10):
+        sizes = {age: recent_items_a_day if age <= 56 else old_items_a_day for age in range(1, 81)}
+        days = [str(CUTOFF.date() - timedelta(age)) for age, size in sizes.items() for _ in range(size)]
+        items = frame(spark, "stored_order_items", [stored(item(n, day=day)) for n, day in enumerate(days)])
+        return demand.forecast(items, CUTOFF).toPandas().forecast.mean()
+
+    assert forecast(18) < 9 and forecast(10) == pytest.approx(10) and forecast(2) > 11
+    assert forecast(19, recent_items_a_day=0) == pytest.approx(19)
+
+
+def test_prices_are_fitted_until_they_settle(spark):
+    baskets = [[1, 1, 2], [1, 2, 2]] * 100
+    orders = longs(spark, "order_id total_amount", [(n, sum(10**p for p in basket)) for n, basket in enumerate(baskets)])
+    items = longs(spark, "order_id product_id", [(n, p) for n, basket in enumerate(baskets) for p in basket])
+    loose, tight = (dict(prices.PriceModel.fit(orders, items, limit).prices.collect()) for limit in (0.1, 0.01))
+    assert abs(tight[2] - 100) < 0.4 * abs(loose[2] - 100)
+
+
 def test_suspect_queue_is_short_and_catches_hundredfold_amounts(spark, data_dir, tmp_path):
     source = str(data_dir / "sf0.01")
     names = ("feed_orders", "feed_order_items", "stored_orders", "stored_order_items")

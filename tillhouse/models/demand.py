@@ -1,53 +1,75 @@
 """Daily demand forecasts per product."""
 
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_utc, instant, utc_day
 from tillhouse.runtime.scratch import checkpoint_and_measure
 from tillhouse.runtime.tasks import concurrently
 
-_SEASON_DAYS = 56
 _HALF_LIFE_DAYS = 60
 _LEAST_WEIGHT = 1e-6
+# A slope is halved if the days that it rests on have this standard deviation, and hardly touched if far more.
+_DOUBTFUL_SPREAD_DAYS = 4
 
 
-def _shop_forecast(totals: dict[int, int], days: int) -> np.ndarray:
-    """The shop's items on days 0, 1, ... from those on negative days: a trend times a weekday factor."""
-    if not totals:
+def _weight() -> Column:
+    return F.greatest(F.pow(2.0, F.col("day") / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
+
+
+def _weekday_sums(history: DataFrame) -> np.ndarray:
+    """By weekday, the weighted sums of 1, day, day squared, items, and day times items.
+
+    A day without items counts as zero, unless it lies before the first item or its whole week has
+    none, which is taken for a gap in the records.
+    """
+    totals, seen = checkpoint_and_measure(history.groupBy("day").count(), first=F.min("day"))
+    day, items = F.col("day").cast("double"), F.coalesce("count", F.lit(0))
+    weeks = totals.select((F.floor(day / 7) * 7).alias("start")).distinct()
+    calendar = weeks.select(F.explode(F.sequence("start", F.col("start") + 6)).alias("day")).where(day >= seen["first"])
+    terms = (F.lit(1), day, day * day, items, day * items)
+    by_weekday = calendar.join(totals, "day", "left").groupBy(F.pmod("day", F.lit(7)))
+    sums = np.zeros((len(terms), 7))
+    for weekday, *values in by_weekday.agg(*(F.sum(_weight() * term) for term in terms)).collect():
+        sums[:, weekday] = values
+    return sums
+
+
+def _shop_forecast(sums: np.ndarray, days: int) -> np.ndarray:
+    """The shop's items on days 0, 1, ...: a weighted linear trend times a weekday factor."""
+    if not sums.any():
         return np.zeros(days)
-    weeks = -min(totals) // 7
-    if weeks == 0:
-        return np.full(days, sum(totals.values()) / -min(totals))
-    past = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], float).reshape(weeks, 7)
-    weekdays = (past.sum(axis=0) + 1) / (past.sum() + 7)
-    middles = np.arange(-weeks, 0) * 7 + 3
-    trend = np.polyfit(middles, past.sum(axis=1), 1 if weeks >= 4 else 0)
+    ones, firsts, seconds, items, products = sums
+    factors = (items + 1) / (ones * items.sum() / ones.sum() + 1)
+    size, first, second = (factors @ moment for moment in (ones, firsts, seconds))
+    moments = [[size, first], [first, second + size * _DOUBTFUL_SPREAD_DAYS**2]]
+    level, slope = np.linalg.solve(moments, [items.sum(), products.sum()])
     ahead = np.arange(days)
-    return np.maximum(np.polyval(trend, ahead), 0) * weekdays[ahead % 7]
+    return np.maximum(level + slope * ahead, 0) * factors[ahead % 7]
 
 
 def forecast(items: DataFrame, cutoff: datetime, days: int = 14) -> DataFrame:
     """Each product's expected items on each of the ``days`` from the cutoff's UTC day.
 
     Most products sell too rarely to show a pattern of their own. So growth and the weekly rhythm
-    are fitted to the shop's last eight weeks of daily totals, and each product gets its recent
-    share of that.
+    are fitted to all of the shop's daily totals, the recent ones weighing most, and each product
+    gets its recent share of that.
     """
     first_day: date = as_utc(cutoff).date()
     history = items.where(F.col("order_ts") < instant(cutoff)).select(
         "product_id", F.datediff(utc_day(F.col("order_ts")), F.lit(first_day)).alias("day")
     )
-    weight = F.greatest(F.pow(2.0, F.col("day") / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
-    products = history.groupBy("product_id").agg(F.count("*").alias("history_items"), F.sum(weight).alias("weight"))
-    recent = history.where(F.col("day").between(-_SEASON_DAYS, -1)).groupBy("day").count()
-    (products, shop), totals = concurrently(
-        items.sparkSession, lambda: checkpoint_and_measure(products, weight=F.sum("weight")), recent.collect
+    products = history.groupBy("product_id").agg(F.count("*").alias("history_items"), F.sum(_weight()).alias("weight"))
+    (products, shop), sums = concurrently(
+        items.sparkSession,
+        partial(checkpoint_and_measure, products, weight=F.sum("weight")),
+        partial(_weekday_sums, history.where(F.col("day") < 0)),
     )
-    per_weight = _shop_forecast(dict(totals), days) / (shop["weight"] or 1)
+    per_weight = _shop_forecast(sums, days) / (shop["weight"] or 1)
     return products.select("*", F.posexplode(F.lit(per_weight.tolist()))).select(
         "product_id",
         F.date_add(F.lit(first_day), F.col("pos")).alias("forecast_date"),

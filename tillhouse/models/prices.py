@@ -1,5 +1,6 @@
 """Product prices inferred from order totals, since items carry none."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,10 +12,14 @@ from tillhouse.functions.times import instant
 from tillhouse.operators.joins import having_key, lookup
 from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
 
+log = logging.getLogger(__name__)
+
 # An order whose amount per item exceeds the usual one by this factor is taken for a slip.
 _SLIP_FACTOR = 10.0
 # Every product also counts as this fraction of one sale at the usual price.
 _PRIOR_SALES = 0.1
+# Only a guard against a fit that never settles.
+_MOST_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -25,11 +30,12 @@ class PriceModel:
     usual: float
 
     @classmethod
-    def fit(cls, orders: DataFrame, items: DataFrame, passes: int = 6) -> "PriceModel":
+    def fit(cls, orders: DataFrame, items: DataFrame, tolerance: float = 0.01) -> "PriceModel":
         """Learn from orders with a plausible amount, by the updates of Richardson and Lucy.
 
         Each pass scales a product's price by the mean ratio of actual to estimated amount over its
-        orders. Prices stay positive, and the table of prices is never collected.
+        orders. The fit ends when a pass moves less than ``tolerance`` of the value of all items
+        sold. Prices stay positive, and the table of prices is never collected.
         """
         sizes = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
         per_item = F.col("total_amount") / F.col("item_count")
@@ -40,11 +46,21 @@ class PriceModel:
         lines = checkpointed(lookup(items.select("order_id", "product_id"), plausible, "order_id", "inner"))
 
         priced = lines.withColumn("price", F.lit(usual))
-        for _ in range(max(passes, 1)):
+        for _ in range(_MOST_PASSES):
             ratios = priced.groupBy("order_id").agg(F.try_divide(F.max("total_amount"), F.sum("price")).alias("ratio"))
             price = (F.sum(F.col("price") * F.col("ratio")) + _PRIOR_SALES * usual) / (F.count("*") + _PRIOR_SALES)
-            prices = checkpointed(lookup(priced, ratios, "order_id").groupBy("product_id").agg(price.alias("price")))
+            moved = F.abs(price * F.count("*") - F.sum("price"))
+            updated = lookup(priced, ratios, "order_id").groupBy("product_id")
+            prices, change = checkpoint_and_measure(
+                updated.agg(price.alias("price"), moved.alias("moved"), F.sum("price").alias("value")),
+                share=F.try_divide(F.sum("moved"), F.sum("value")),
+            )
+            prices = prices.select("product_id", "price")
+            if (change["share"] or 0.0) < tolerance:
+                break
             priced = lookup(lines, prices, "product_id")
+        else:
+            log.warning("The prices had not settled after %d passes", _MOST_PASSES)
         return cls(prices, usual)
 
     def value(self, items: DataFrame) -> DataFrame:

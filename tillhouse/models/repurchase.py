@@ -1,5 +1,6 @@
 """What each customer will buy next: reorder probabilities and recommendations."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,11 +15,15 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
 from tillhouse.runtime.tasks import concurrently
 
+log = logging.getLogger(__name__)
+
 _PAIR = ["user_id", "product_id"]
 _HALF_LIFE_DAYS = 45
 _LEAST_WEIGHT = 1e-6
 # How many orders of an average shopper a customer's own history is blended with.
 _PRIOR_ORDERS = 12.0
+# Only a guard against a fit that never settles.
+_MOST_ITERATIONS = 300
 
 
 def _age_days(cutoff: datetime) -> Column:
@@ -79,8 +84,10 @@ def _fit_reorder_chance(purchases: DataFrame, start: datetime) -> Column:
     )
     if not 0 < seen["hits"] < seen["size"]:
         return F.lit((seen["hits"] + 1) / (seen["size"] + 2))
-    learner = LogisticRegression(maxIter=20, regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(maxIter=_MOST_ITERATIONS, regParam=1e-3, tol=1e-4)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        log.warning("The reorder model had not settled after %d iterations", _MOST_ITERATIONS)
     terms = (float(slope) * feature for slope, feature in zip(model.coefficients, _reorder_features()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

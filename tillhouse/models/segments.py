@@ -1,74 +1,71 @@
 """Customer segments by the mix of departments that customers buy from."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import checkpointed
+from tillhouse.operators.ordered import with_total_before
+from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
 from tillhouse.runtime.tasks import concurrently
 
-_AXES = 128
+log = logging.getLogger(__name__)
+
 _STARTS = 3
+# K-means ends when no centre moves this far. The limit only guards against a run that never settles.
+_TOLERANCE = 1e-3
+_MOST_ITERATIONS = 300
 
 
 def department_segments(items: DataFrame, products: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each customer's ``segment`` and the ``squared_distance`` of their profile from its mean.
 
     A profile is the customer's share of items per department, with unknown products under null.
-    K-means sees the most popular departments as axes of their own and any others pooled into one;
-    the reported distances are exact over all departments.
+    K-means sees it as a sparse vector with an axis for every department, however many there are.
     """
     placed = lookup(items, products.select("product_id", "department"), "product_id")
-    counts = placed.groupBy("user_id", "department").count()
-    users = counts.groupBy("user_id").agg(
-        F.sum("count").alias("item_count"), F.collect_list(F.struct("department", "count")).alias("profile")
+    counts = checkpointed(placed.groupBy("user_id", "department").count())
+    departments = counts.select("department", F.lit(1).alias("one")).distinct()
+    axes, found = checkpoint_and_measure(with_total_before(departments, [], ["department"], "one", "axis"), size=F.count("*"))
+    users = lookup(counts, axes, "department").groupBy("user_id").agg(
+        F.sum("count").alias("item_count"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("profile")
     )
     shares = F.transform("profile", lambda part: part.withField("share", part["count"] / F.col("item_count")))
-    users = _cluster(checkpointed(users.withColumn("profile", shares)), segments, seed)
+    users = _cluster(users.withColumn("profile", shares), found["size"], segments, seed)
 
-    parts = users.select("user_id", "item_count", "segment", F.posexplode("profile")).select("*", "col.*")
-    whole_segment = Window.partitionBy("segment")
-    centres = (
-        parts.groupBy("segment", "department")
-        .agg(F.sum("share").alias("total"), F.count_if(F.col("pos") == 0).alias("users"))
-        .select("segment", "department", (F.col("total") / F.sum("users").over(whole_segment)).alias("mean"))
-        .withColumn("norm", F.sum(F.col("mean") ** 2).over(whole_segment))
-    )
+    parts = users.select("user_id", "item_count", "segment", F.inline("profile"))
+    totals = lookup(parts.groupBy("segment", "axis").agg(F.sum("share").alias("total")), users.groupBy("segment").count(), "segment")
+    means = checkpointed(totals.select("segment", "axis", (F.col("total") / F.col("count")).alias("mean")))
+    centres = lookup(means, means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("norm")), "segment")
     # |p - m|^2 = |m|^2 + sum of p (p - 2m), which only needs the departments that p has.
     distance = F.max("norm") + F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean")))
     return (
-        lookup(parts, centres, ["segment", "department"])
+        lookup(parts, centres, ["segment", "axis"])
         .groupBy("user_id", "item_count", "segment")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
     )
 
 
-def _cluster(users: DataFrame, segments: int, seed: int) -> DataFrame:
-    popularity = users.select(F.inline("profile")).groupBy("department").agg(F.sum("share").alias("total"))
-    axes = [row.department for row in popularity.orderBy(F.desc("total"), "department").take(_AXES)]
-    if len(axes) < 2 or segments < 2:
-        return users.withColumn("segment", F.lit(0))
+def _sparse_vector(size: int) -> Column:
+    """The profile as a vector. Only JSON leads to Spark's sparse vectors without passing through Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col("profile.axis"), "values": F.col("profile.share")}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
-    def share_of(department):
-        return F.aggregate(
-            "profile",
-            F.lit(0.0),
-            lambda found, part: F.when(part["department"].eqNullSafe(department), part["share"]).otherwise(found),
-        )
 
-    pooled = 1 - F.aggregate("features", F.lit(0.0), lambda total, share: total + share)
-    points = users.withColumn("features", F.transform(F.lit(axes), share_of)).withColumn(
-        "features", array_to_vector(F.array_append("features", pooled))
-    )
-    return _best_clustering(checkpointed(points), segments, seed).drop("features")
-
-
-def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
+def _cluster(users: DataFrame, departments: int, segments: int, seed: int) -> DataFrame:
     """K-means often settles in a poor local optimum, so the tightest of several starts is taken."""
-    starts = (KMeans(k=segments, seed=seed + n, maxIter=15, tol=1e-3, predictionCol="segment") for n in range(_STARTS))
-    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    if departments < 2 or segments < 2:
+        return users.withColumn("segment", F.lit(0))
+    points = checkpointed(users.withColumn("features", _sparse_vector(departments)))
+    learner = partial(KMeans, k=segments, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, predictionCol="segment")
+    models = concurrently(points.sparkSession, *(partial(learner(seed=seed + n).fit, points) for n in range(_STARTS)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MOST_ITERATIONS:
+        log.warning("The segments had not settled after %d iterations", _MOST_ITERATIONS)
+    return best.transform(points).drop("features")

@@ -1,17 +1,19 @@
 """A review queue of incoming orders that pass every rule yet look unlike the shop's history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite
 from tillhouse.functions.text import names_where
-from tillhouse.functions.times import utc_day
+from tillhouse.functions.times import hours_between, utc_day
 from tillhouse.models.prices import PriceModel
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import checkpoint_and_measure
 from tillhouse.runtime.tasks import concurrently
+from tillhouse.spec import INGESTED_AT
 
 # A customer's usual amount is blended with this many orders of the shop's usual amount.
 _PRIOR_ORDERS = 3.0
@@ -22,6 +24,9 @@ _LEAST_LIMITS = {
     "large_basket": 10.0,
     "date_unlike_timestamp": 1.0,
     "items_of_other_users": 0.5,
+    "unusual_hour": math.log(20),
+    "placed_after_landing": 24.0,
+    "placed_long_before_landing": 366.0 * 24,
 }
 
 
@@ -29,15 +34,24 @@ def _log_amount(column: str) -> Column:
     return F.log1p(F.least(F.col(column), F.lit(1e300)))
 
 
-def _signals() -> dict[str, Column]:
+def _hour() -> Column:
+    return F.pmod(F.floor(F.unix_seconds("order_ts") / 3600), F.lit(24)).cast("int")
+
+
+def _signals(hourly_orders: Sequence[int]) -> dict[str, Column]:
     """How odd an order is in each respect; larger is odder, and null is unknown."""
     amount = _log_amount("total_amount")
+    rarities = [math.log((max(hourly_orders) + 1) / (orders + 1)) for orders in hourly_orders]
+    delay = hours_between(F.col("order_ts"), F.col("landed_at"))
     return {
         "amount_unlike_basket": F.abs(amount - F.log1p("estimated_amount")),
         "amount_unlike_customer": amount - F.col("usual_log_amount"),
         "large_basket": F.col("item_count").cast("double"),
         "date_unlike_timestamp": F.abs(F.datediff("order_date", utc_day(F.col("order_ts")))).cast("double"),
         "items_of_other_users": 1 - F.coalesce("own_items", F.lit(0)) / F.col("item_count"),
+        "unusual_hour": F.get(F.lit(rarities), _hour()),
+        "placed_after_landing": -delay,
+        "placed_long_before_landing": delay,
     }
 
 
@@ -51,16 +65,18 @@ def review_queue(
     """The orders that are odder in some respect than all but ``rarity`` of the past orders.
 
     ``reasons`` names those respects. ``score`` is the furthest that any of them exceeds its limit,
-    as a factor, so the queue can be worked from the top. All inputs have one row per key.
+    as a factor, so the queue can be worked from the top. All inputs have one row per key. The
+    incoming ``orders`` carry ``landed_at``, and ``items`` must hold all their items, stored ones too.
     """
     amount = _log_amount("total_amount")
     spending = past_orders.where(finite(F.col("total_amount")) > 0).groupBy("user_id").agg(
         F.sum(amount).alias("log_sum"), F.count("*").alias("orders")
     )
-    model, (spending, shop) = concurrently(
+    model, (spending, shop), by_hour = concurrently(
         orders.sparkSession,
         lambda: PriceModel.fit(past_orders, past_items),
         lambda: checkpoint_and_measure(spending, usual=F.try_divide(F.sum("log_sum"), F.sum("orders"))),
+        lambda: dict(past_orders.groupBy(_hour()).count().collect()),
     )
     shop_usual = F.lit(shop["usual"]).cast("double")
     usual = F.coalesce((F.col("log_sum") + _PRIOR_ORDERS * shop_usual) / (F.col("orders") + _PRIOR_ORDERS), shop_usual)
@@ -71,9 +87,9 @@ def review_queue(
         with_baskets = valued.join(own, ["order_id", "user_id"], "left")
         return lookup(with_baskets, spending, "user_id").withColumn("usual_log_amount", usual)
 
-    signals = _signals()
+    signals = _signals([by_hour.get(hour, 0) for hour in range(24)])
     rare = (F.percentile_approx(signal, 1 - rarity).alias(name) for name, signal in signals.items())
-    learned = describe(past_orders, past_items).agg(*rare).first()
+    learned = describe(past_orders.withColumn("landed_at", F.col(INGESTED_AT)), past_items).agg(*rare).first()
     excess = {name: signal / max(learned[name] or 0.0, _LEAST_LIMITS[name]) for name, signal in signals.items()}
     return (
         describe(orders, items)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import demand, departments, prices, repurchase, segments, suspects
 from tillhouse.operators.joins import lacking_key
+from tillhouse.operators.upsert import upsert
 from tillhouse.plans.curate import latest_valid
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.runtime.scratch import checkpointed
 from tillhouse.sources.dataset import Dataset
 
 CUTOFF = datetime(2025, 3, 18, tzinfo=UTC)
@@ -81,9 +83,12 @@ def estimate_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flag_suspect_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The waiting orders that pass every rule yet look wrong for their customer, basket or time.
 
-    The limits are learned from the stored orders. One row per suspect order, with its ``reasons``
-    and a ``score`` by which to work through the queue.
+    The limits are learned from the stored orders, and a basket is the order's stored items with the
+    waiting ones merged in. One row per suspect order, with its ``reasons`` and
+    a ``score`` by which to work through the queue.
     """
     data = Dataset(spark, sf_dir)
-    incoming = (latest_valid(spec, data.feed(spec)) for spec in (ORDERS, ORDER_ITEMS))
-    return suspects.review_queue(*incoming, data.stored(ORDERS), data.stored(ORDER_ITEMS))
+    orders, sent_items = (latest_valid(spec, data.feed(spec)) for spec in (ORDERS, ORDER_ITEMS))
+    sides = (side.select("id", "order_id", "user_id", "product_id") for side in (data.stored(ORDER_ITEMS), sent_items))
+    items = checkpointed(upsert(*sides, ORDER_ITEMS.keys))
+    return suspects.review_queue(orders, items, data.stored(ORDERS), data.stored(ORDER_ITEMS))
