@@ -67,6 +67,12 @@ def test_sets_of_every_size_are_found(spark):
     assert found == count_sets(baskets, range(2, 13), 4) and max(map(len, found)) >= 4
 
 
+def test_a_popular_bundle_gives_each_of_its_sets_without_listing_them_per_basket(spark):
+    members = spark.range(12 * 50_000).selectExpr("id div 12 AS basket", "id % 12 AS item")
+    sets = Baskets.of(members, "basket", "item").itemsets(10)
+    assert tuples(sets.groupBy("together").count()) == [(50_000, 2**12 - 12 - 1)]
+
+
 def test_one_enormous_basket_counts_without_being_expanded(spark):
     pairs = index(spark, [range(100_000), [5, 6], [5, 6, 7], [6, 7]]).pairs(3)
     assert tuples(pairs, "a", "b", "together") == [(5, 6, 3), (6, 7, 3)]

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,25 +62,18 @@ class Baskets:
     def itemsets(self, min_count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
         """Every sorted array of two or more ``items`` that occur ``together`` in ``min_count`` baskets.
 
-        Sets grow by one item per pass, and only along frequent pairs found in the same basket.
-        Items are added from rare to common, so a very popular item has few sets to extend.
+        Baskets are first reduced to the items that are in some frequent pair. Parallel FP-growth
+        (Li et al., 2008) then counts the sets in prefix trees, where equal baskets share one path.
         """
-        pairs = self.pairs(min_count, small_basket)
-        pairs, found = checkpoint_and_measure(_rarer_first(pairs, "support"), sets=F.count("*"))
-        steps = checkpointed(_occurrences(pairs.select("item", "partner"), self.members))
-        levels = [pairs.select(F.array("item", "partner").alias("items"), "together")]
-        held = steps.select("basket", F.array("item", "partner").alias("items"))
-        while found["sets"]:
-            grown = checkpointed(
-                held.withColumn("item", F.element_at("items", -1))
-                .join(steps, ["basket", "item"])
-                .select("basket", F.array_append("items", F.col("partner")).alias("items"))
-            )
-            counts = grown.groupBy("items").agg(F.count("*").alias("together"))
-            level, found = checkpoint_and_measure(counts.where(F.col("together") >= min_count), sets=F.count("*"))
-            levels.append(level)
-            held = having_key(grown, level, ["items"])
-        return stack(levels).withColumn("items", F.sort_array("items"))
+        paired = self.pairs(min_count, small_basket).select(F.explode(F.array("a", "b")).alias("item")).distinct()
+        reduced = having_key(self.members, paired, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
+        reduced, found = checkpoint_and_measure(reduced.where(F.size("items") > 1), baskets=F.count("*"))
+        if not found["baskets"]:
+            return reduced.select("items", F.lit(0).cast("long").alias("together"))
+        tasks = int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        model = FPGrowth(minSupport=(min_count - 0.5) / found["baskets"], numPartitions=tasks).fit(reduced)
+        sets = model.freqItemsets.where(F.size("items") > 1)
+        return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("together"))
 
 
 def _count_directly(members: DataFrame) -> DataFrame:
