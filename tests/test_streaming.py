@@ -2,6 +2,8 @@
 
 import random
 from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.compare import assert_matches_sql, sql_rows, tuples
-from tests.support.datasets import at, item, order, read_rows, write_rows
+from tests.support.datasets import at, feed, item, order, read_rows, write_rows
 from tests.support.faults import Stop, stop_in
 from tests.support.landing import backdate, files_below, land, products_csv
 from tests.support.workbooks import workbook_of
@@ -18,6 +20,7 @@ from tillhouse.plans.lake import Lake
 from tillhouse.queries import streams_sql, validation_sql
 from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, private_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.runtime.tasks import concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landed import LandedFiles
 from tillhouse.streaming import items, merge, monitors, revenue
@@ -116,6 +119,32 @@ def test_hourly_demand(spark, awkward_dir, arriving, folder, trickle):
     assert_matches_sql(items.current_demand(spark, folder), awkward_dir, streams_sql.STREAM_HOURLY_DEPARTMENT_DEMAND)
 
 
+def test_a_trigger_with_an_old_resend_reads_none_of_the_history(spark, arriving, folder, tmp_path):
+    """Earlier output is deliberately corrupted here, so that any rescan of it would fail."""
+    first_lines = {"feed_orders": feed({1: [order(0)]}), "feed_order_items": feed({1: [item(0, 0)]})}
+    jobs = {
+        "lines": lambda path: items.drop_repeated_lines(arriving.feed_stream(ORDER_ITEMS), ORDER_ITEMS, path),
+        "matches": lambda path: items.match_items_to_orders(*map(arriving.feed_stream, (ORDER_ITEMS, ORDERS)), path),
+        "balances": lambda path: revenue.keep_revenue_current(arriving.feed_stream(ORDERS), path),
+    }
+
+    def work_of(name: str) -> tuple[int, int]:
+        query = jobs[name](f"{folder}/{name}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        [progress] = query.recentProgress
+        return progress.numInputRows, sum(operator.numRowsUpdated for operator in progress.stateOperators)
+
+    work = []
+    for trigger in range(5):
+        for table, [line] in first_lines.items():
+            fresh = line | {"line_id": 2000 + trigger, "order_id": 5000 * (trigger + 1)}
+            write_rows(tmp_path / "arriving" / f"{table}.parquet" / f"{trigger}.parquet", table, [line, fresh])
+        for old in Path(folder).glob(f"*/*/micro_batch={trigger - 2}/*.parquet"):
+            old.write_bytes(b"unreadable")
+        work.append(concurrently(spark, *(partial(work_of, name) for name in jobs)))
+    assert work[1:] == [work[1]] * 4
+
+
 def test_rule_failures(spark, awkward_dir, arriving, folder, trickle):
     trickle(lambda: monitors.watch_rules(arriving.feed_stream(ORDER_ITEMS), ORDER_ITEMS, folder), "feed_order_items")
     assert_matches_sql(monitors.rule_failures(spark, folder).read(), awkward_dir, streams_sql.STREAM_RULE_FAILURES)

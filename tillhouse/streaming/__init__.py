@@ -2,7 +2,7 @@
 
 Each job returns a configured writer: ``start()`` it to run continuously, or pass it to
 ``runner.drain`` to work off what has arrived and stop. No job drops a row for being late, so none
-can use a watermark. The state store therefore holds only aggregates that grow with the calendar.
-Whatever grows with the number of keys is remembered in tables, where copies are reduced before
-each shuffle and adaptive execution can split hot keys.
+can use a watermark. What must be remembered per key is in Spark's state store, where a trigger
+touches only the keys that it brings. That state grows with the stream, so keep it on disk, as the
+recommended session settings do.
 """

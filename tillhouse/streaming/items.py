@@ -10,7 +10,6 @@ from tillhouse.operators.conform import nans_to_nulls
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.retail import ORDER_ITEMS, ORDERS
-from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sources.dataset import feed_schema
 from tillhouse.spec import TableSpec
@@ -18,20 +17,11 @@ from tillhouse.streaming.runner import BatchLog, each_batch
 
 MATCH_WINDOW_HOURS = 31 * 24
 
-_LOGS = {
-    "items": "item_line_id bigint, id bigint, order_id bigint, landed_micros bigint",
-    "orders": "order_line_id bigint, order_id bigint, total_amount double, landed_micros bigint",
-    "matches": (
-        "item_line_id bigint, order_line_id bigint, id bigint, order_id bigint, "
-        "total_amount double, item_came_first boolean"
-    ),
-    "counted": "hour_second bigint, department string, id bigint",
-}
-_DEMAND = "hour_start timestamp, department string, item_count bigint, micro_batch bigint"
-
-
-def _log(spark: SparkSession, folder: str, name: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/{name}", StructType.fromDDL(_LOGS[name]))
+_MATCHES = (
+    "item_line_id bigint, order_line_id bigint, id bigint, order_id bigint, total_amount double, "
+    "item_came_first boolean"
+)
+_DEMAND = "hour_start timestamp, department string, item_count bigint"
 
 
 def distinct_lines(spark: SparkSession, spec: TableSpec, folder: str) -> BatchLog:
@@ -41,12 +31,12 @@ def distinct_lines(spark: SparkSession, spec: TableSpec, folder: str) -> BatchLo
 
 def drop_repeated_lines(lines: DataFrame, spec: TableSpec, folder: str) -> DataStreamWriter:
     """Append each ``line_id`` of a feed once, however much later a copy of it arrives."""
-    log = distinct_lines(lines.sparkSession, spec, folder)
+    once = nans_to_nulls(lines).dropDuplicates(["line_id"])
+    return each_batch(once, distinct_lines(lines.sparkSession, spec, folder).append, folder)
 
-    def append(rows: DataFrame, number: int) -> None:
-        log.append_unseen(rows, number, ["line_id"])
 
-    return each_batch(nans_to_nulls(lines), append, folder)
+def _match_log(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES))
 
 
 def match_items_to_orders(
@@ -54,46 +44,40 @@ def match_items_to_orders(
     order_lines: DataFrame,
     folder: str,
     window_hours: float = MATCH_WINDOW_HOURS,
+    salts: int = 4,
 ) -> DataStreamWriter:
     """Pair valid item and order lines that landed within ``window_hours`` of each other.
 
-    A pair is written by the micro-batch that brings its later half: new items meet all orders, and
-    earlier items meet the new orders. Read the outcome with ``current_matches``.
+    A pair is written by the micro-batch that brings its later half; read them with ``current_matches``.
+    Lines meet only within a span of two windows, so an order that is resent for years is not compared
+    with all its items. The items of one order are spread over ``salts`` tasks.
     """
-    spark = item_lines.sparkSession
-    items, orders, matches = (_log(spark, folder, name) for name in ("items", "orders", "matches"))
-    window = round(window_hours * MICROS_PER_HOUR)
-
-    def side(spec: TableSpec, lines: DataFrame, log: BatchLog) -> DataFrame:
-        added = {log.schema.names[0]: F.col("line_id"), "landed_micros": F.unix_micros("landed_at")}
-        return spec.valid(lines).withColumns(added).select(*log.schema.names)
-
-    def join(some_items: DataFrame, some_orders: DataFrame) -> DataFrame:
-        wait = F.col("order_micros") - F.col("landed_micros")
-        candidates = some_items.join(some_orders.withColumnRenamed("landed_micros", "order_micros"), "order_id")
-        return candidates.where(F.abs(wait) <= window).withColumn("item_came_first", wait > 0)
-
-    def unseen(log: BatchLog, rows: DataFrame, number: int) -> DataFrame:
-        line = log.schema.names[0]
-        return log.append_unseen(rows.where(F.col(line).isNotNull()), number, [line])
-
-    def pair(rows: DataFrame, number: int) -> None:
-        new_items, new_orders = concurrently(
-            spark, lambda: unseen(items, rows, number), lambda: unseen(orders, rows, number)
-        )
-        earlier_orders = orders.earlier_near(new_items, number, "landed_micros", window)
-        earlier_items = items.earlier_near(new_orders, number, "landed_micros", window)
-        matches.append(join(new_items, new_orders.union(earlier_orders)).union(join(earlier_items, new_orders)), number)
-
-    both = stack([side(ORDER_ITEMS, item_lines, items), side(ORDERS, order_lines, orders)])
-    return each_batch(both, pair, folder)
+    window, landed = round(window_hours * MICROS_PER_HOUR), F.unix_micros("landed_at")
+    span = 2 * window + 1
+    items = ORDER_ITEMS.valid(item_lines).select(F.col("line_id").alias("item_line_id"), "id", "order_id", landed.alias("item_at"))
+    orders = ORDERS.valid(order_lines).select(
+        F.col("line_id").alias("order_line_id"), "order_id", "total_amount", landed.alias("order_at")
+    )
+    placed_items = items.dropDuplicates(["item_line_id"]).withColumns(
+        {"span": F.floor(F.col("item_at") / span), "salt": F.pmod(F.hash("item_line_id"), F.lit(salts))}
+    )
+    reach = F.sequence(*(F.floor((F.col("order_at") + shift) / span) for shift in (-window, window)))
+    placed_orders = (
+        orders.dropDuplicates(["order_line_id"])
+        .withColumn("span", F.explode(reach))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    )
+    wait = F.col("order_at") - F.col("item_at")
+    pairs = placed_items.join(placed_orders, ["order_id", "span", "salt"]).where(F.abs(wait) <= window)
+    found = stack([pairs.withColumn("item_came_first", wait > 0), items])
+    return each_batch(found, _match_log(item_lines.sparkSession, folder).append, folder)
 
 
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """All matches so far, and a row without order columns for each item line that has none."""
-    matches = _log(spark, folder, "matches").read()
-    items = _log(spark, folder, "items").read()
-    return items.join(matches.drop("id", "order_id"), "item_line_id", "left").select(*matches.columns)
+    rows, is_match = _match_log(spark, folder).read(), F.col("order_line_id").isNotNull()
+    unmatched = rows.where(~is_match).dropDuplicates(["item_line_id"]).join(rows.where(is_match), "item_line_id", "left_anti")
+    return rows.where(is_match).unionByName(unmatched)
 
 
 def _demand_table(spark: SparkSession, folder: str) -> ParquetTable:
@@ -103,31 +87,15 @@ def _demand_table(spark: SparkSession, folder: str) -> ParquetTable:
 def count_hourly_demand(item_lines: DataFrame, products: DataFrame, folder: str) -> DataStreamWriter:
     """Count distinct valid items per event hour and department; read with ``current_demand``.
 
-    Only items not counted before are added. Each count notes the last micro-batch that raised it,
-    so a replay cannot raise it again.
+    Each trigger merges the counts that changed. They are totals, so a replay cannot raise them again.
     """
-    spark = item_lines.sparkSession
-    counted, demand = _log(spark, folder, "counted"), _demand_table(spark, folder)
-
-    def add(rows: DataFrame, number: int) -> None:
-        placed = lookup(rows, products.select("product_id", "department"), "product_id")
-        gains = (
-            counted.append_unseen(placed, number, counted.schema.names)
-            .groupBy(F.timestamp_seconds("hour_second").alias("hour_start"), "department")
-            .count()
-        )
-        demand.recover()
-        demand.merge(
-            lookup(gains, demand.read(), demand.keys)
-            .where(~F.col("micro_batch").eqNullSafe(number))
-            .withColumn("item_count", F.col("count") + F.coalesce("item_count", F.lit(0)))
-            .withColumn("micro_batch", F.lit(number))
-        )
-
-    hour = F.unix_seconds(utc_hour(F.col("order_ts"))).alias("hour_second")
-    return each_batch(ORDER_ITEMS.valid(item_lines).select(hour, "product_id", "id"), add, folder)
+    demand = _demand_table(item_lines.sparkSession, folder)
+    timed = ORDER_ITEMS.valid(item_lines).select(utc_hour(F.col("order_ts")).alias("hour_start"), "product_id", "id")
+    placed = lookup(timed, products.select("product_id", "department"), "product_id").drop("product_id")
+    counts = placed.dropDuplicates().groupBy(*demand.keys).agg(F.count("*").alias("item_count"))
+    return each_batch(counts, lambda changed, _: demand.merge(changed), folder, "update")
 
 
 def current_demand(spark: SparkSession, folder: str) -> DataFrame:
     """``item_count`` per ``hour_start`` and ``department``."""
-    return _demand_table(spark, folder).read().drop("micro_batch")
+    return _demand_table(spark, folder).read()

@@ -1,22 +1,28 @@
 """Daily revenue that follows a stream of order lines, corrections included."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import exact_sums
-from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import having_key
-from tillhouse.operators.upsert import with_stored_row
 from tillhouse.retail import ORDERS
-from tillhouse.runtime.scratch import checkpointed
+from tillhouse.runtime.tasks import ship_with_tasks
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sources.dataset import FEED_ORDER
 from tillhouse.streaming.runner import BatchLog, each_batch
 
-_ENTRY = (*FEED_ORDER, "order_date", "total_amount")
-_LEDGER = "order_id bigint, batch_no int, line_id bigint, order_date date, total_amount double, sign int"
+ship_with_tasks(__name__)
+
+# Orders whose ids differ only in these last bits share a row of state, to be worked on together.
+_BLOCK_BITS = 10
+# Stands for a null day, which pandas cannot hold among integers.
+_NO_DAY = -(2**31)
+_LINE = {"order_id": "bigint", "batch_no": "int", "line_id": "bigint", "day": "int", "total_amount": "double"}
 _BALANCE = "order_date date, scale int, orders bigint, units decimal(38, 0)"
 _REVENUE = "order_date date, order_count bigint, revenue double"
 
@@ -29,34 +35,40 @@ def revenue_table(spark: SparkSession, folder: str) -> ParquetTable:
 def keep_revenue_current(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Maintain the ``revenue_table`` from a stream of order lines.
 
-    A ledger books each order's latest line with sign 1, and takes the line it replaces back with
-    sign -1. Each micro-batch adds only its own entries to the balance of the one before. The
-    balance is exact, so an amount that is taken back leaves no floating-point residue.
+    The state holds each order's latest line. A newer line is booked with sign 1, and the one that it
+    replaces is taken back with sign -1. Each micro-batch adds only its own entries to the balance of
+    the one before. The balance is exact, so an amount taken back leaves no floating-point residue.
     """
     spark = lines.sparkSession
-    ledger = BatchLog(spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER))
     balances = BatchLog(spark, f"{folder}/balances", StructType.fromDDL(_BALANCE))
 
-    def book(rows: DataFrame, number: int) -> None:
-        latest = checkpointed(latest_per_key(rows, ORDERS.keys, FEED_ORDER))
-        entries = ledger.append(_entries(latest, ledger.earlier_near(latest, number, "order_id")), number)
+    def book(entries: DataFrame, number: int) -> None:
         balance = balances.append(_carried_forward(balances.of(number - 1), entries), number)
         revenue_table(spark, folder).create(_revenue(balance))
 
-    return each_batch(ORDERS.valid(lines).select("order_id", *_ENTRY), book, folder)
+    dated = ORDERS.valid(lines).withColumn("day", F.coalesce(F.unix_date("order_date"), F.lit(_NO_DAY)))
+    blocks = dated.select(F.shiftright("order_id", _BLOCK_BITS).alias("block"), *_LINE).groupBy("block")
+    entries = blocks.applyInPandasWithState(
+        _entries,
+        outputStructType=", ".join(f"{name} {kind}" for name, kind in _LINE.items()) + ", sign int",
+        stateStructType=", ".join(f"{name} array<{kind}>" for name, kind in _LINE.items()),
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return each_batch(entries.withColumn("order_date", F.date_from_unix_date(F.nullif("day", F.lit(_NO_DAY)))), book, folder)
 
 
-def _entries(latest: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each line newer than its order's booked one: the line, and the reversal of the other."""
-    booked = having_key(ledger.where(F.col("sign") > 0), latest, ORDERS.keys)
-    entry, replaced = F.struct(*_ENTRY), F.col("stored")
-    return (
-        with_stored_row(latest, latest_per_key(booked, ORDERS.keys, FEED_ORDER), ORDERS.keys, _ENTRY)
-        .where(replaced.isNull() | (entry > replaced))
-        .select("order_id", F.stack(F.lit(2), entry, F.lit(1), replaced, F.lit(-1)).alias("entry", "sign"))
-        .where(F.col("entry").isNotNull())
-        .select("order_id", "entry.*", "sign")
-    )
+def _entries(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For each order of a block that got a newer line: that line, and the reversal of the booked one."""
+    booked = [pd.DataFrame(dict(zip(_LINE, state.get))).assign(sign=-1)] if state.exists else []
+    latest = booked
+    for lines in arrivals:
+        # Of two copies of a line the booked one stays, as it stands last.
+        known = pd.concat([lines[list(_LINE)].assign(sign=1), *latest]).sort_values(list(FEED_ORDER), kind="stable")
+        latest = [known.drop_duplicates("order_id", keep="last")]
+    state.update(tuple(latest[0][name].tolist() for name in _LINE))
+    newer = latest[0][latest[0]["sign"] > 0]
+    yield pd.concat([newer, *(old[old["order_id"].isin(newer["order_id"])] for old in booked)])
 
 
 def _carried_forward(balance: DataFrame, entries: DataFrame) -> DataFrame:
@@ -65,7 +77,7 @@ def _carried_forward(balance: DataFrame, entries: DataFrame) -> DataFrame:
         "order_date", scale.alias("scale"), F.col("sign").alias("orders"), (F.col("sign") * units).alias("units")
     )
     return (
-        balance.unionByName(changes)
+        changes.unionByName(balance)
         .groupBy("order_date", "scale")
         .agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
         .where(F.col("orders") > 0)

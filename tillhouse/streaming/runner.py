@@ -1,6 +1,6 @@
 """Running micro-batch jobs so that a restart neither loses nor doubles anything."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import checkpointed
 from tillhouse.sinks.writers import is_complete, write_once
 
 _MICRO_BATCH = "micro_batch"
 
 
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` at least once per micro-batch, checkpointed in ``folder``."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
@@ -66,31 +64,13 @@ class BatchLog:
         """The rows of the micro-batches before ``number``: a replay sees what the first try saw."""
         return self._numbered().where(F.col(_MICRO_BATCH) < number).drop(_MICRO_BATCH)
 
-    def earlier_near(self, rows: DataFrame, number: int, column: str, slack: int = 0) -> DataFrame:
-        """The rows ``before`` a micro-batch whose ``column`` is within the range of ``rows``.
-
-        For an integer that grows over time, as line numbers and clocks do, Parquet's statistics
-        skip all but the end of the log.
-        """
-        low, high = rows.agg(F.min(column), F.max(column)).first() if number else (None, None)
-        if low is None:
-            return no_rows(self.spark, self.schema)
-        return self.before(number).where(F.col(column).between(low - slack, high + slack))
-
     def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store the rows of a micro-batch, and return them as stored."""
+        """Store the rows of a micro-batch unless an earlier try has, and return them as stored."""
+        if is_complete(self.spark, self._partition(number)):
+            # Spark advances a query's state only if its micro-batch is computed.
+            rows.write.format("noop").mode("append").save()
         return write_once(rows.select(*self.schema.names), self._partition(number))
 
-    def append_unseen(self, rows: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
-        """``append`` one row for each new key. The first key column is an integer and never null."""
-        unseen = rows.select(*self.schema.names).dropDuplicates(list(keys))
-        if number:
-            unseen = checkpointed(unseen)
-            # Probing the log with the batch, not the reverse, spares it a shuffle if the batch is small.
-            seen = having_key(self.earlier_near(unseen, number, keys[0]), unseen, keys)
-            unseen = lacking_key(unseen, seen, keys)
-        return self.append(unseen, number)
-
     def _partition(self, number: int) -> str:
         return folders.join(self.path, f"{_MICRO_BATCH}={number}")
 
