@@ -148,9 +148,9 @@ def gap_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def numbering_gaps(orders: DataFrame) -> DataFrame:
-    """Each run of ``order_num`` values that is absent between two of a user's orders."""
+    """Each run of ``order_num`` values from 1 on that is absent before one of a user's orders."""
     numbers = orders.where(F.col("order_num") >= 0).select("user_id", "order_num").distinct()
-    after, before = F.col("previous.order_num"), F.col("order_num")
+    after, before = F.coalesce("previous.order_num", F.lit(0)), F.col("order_num")
     return (
         with_previous(numbers, ["user_id"], ["order_num"])
         .where(before - after > 1)

@@ -101,7 +101,7 @@ FROM history h LEFT JOIN stored_order_items i ON i.order_id = h.order_id GROUP B
 ORDER_NUMBER_GAPS = f"""
 WITH {FEEDS},
 numbers AS (SELECT user_id, order_num FROM stored_orders UNION SELECT user_id, order_num FROM valid_orders)
-SELECT user_id, lag(order_num) OVER (PARTITION BY user_id ORDER BY order_num) + 1 AS first_missing,
+SELECT user_id, lag(order_num, 1, 0) OVER (PARTITION BY user_id ORDER BY order_num) + 1 AS first_missing,
     order_num - 1 AS last_missing, order_num - first_missing AS missing_orders
 FROM numbers WHERE order_num >= 0 QUALIFY missing_orders > 0"""
 
