@@ -27,6 +27,7 @@ from tillhouse.spec import INGESTED_AT, TableSpec
 
 KEPT_DAYS = RETENTION_DAYS[QUARANTINE_PREFIX]
 
+_SAMPLE_SHARES = 256
 _REASON = StructField("reject_reason", StringType())
 _REJECTED_AT = StructField("rejected_at", StringType())
 
@@ -66,7 +67,10 @@ def sample(lines: DataFrame, size: int, seed: int) -> DataFrame:
     The draw depends on nothing else, so neither input order nor a retried task can change it.
     """
     lot = F.xxhash64(F.lit(seed), "entry_id")
-    drawn = top_per_group(lines, ["table_name"], [lot, "entry_id"], size, "_lot")
+    # Drawing in shares first keeps a table's lines out of one task, however large the sample.
+    shared = lines.withColumn("_share", F.pmod(lot, F.lit(_SAMPLE_SHARES)))
+    likely = top_per_group(shared, ["table_name", "_share"], [lot, "entry_id"], size, "_lot")
+    drawn = top_per_group(likely, ["table_name"], [lot, "entry_id"], size, "_lot")
     numbered = top_per_group(drawn, ["table_name"], ["entry_id"], size, "sample_no")
     populations = lines.groupBy("table_name").agg(F.count("*").alias("population"))
     return numbered.join(populations, "table_name").select(
