@@ -1,8 +1,13 @@
 """Operating a shop from the command line."""
 
 import csv
+import subprocess
+import sys
+from pathlib import Path
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.datasets import item, order
@@ -35,6 +40,8 @@ def test_a_delivery_from_landing_to_restore(tmp_path, capsys):
     assert shop("run") == 0 and "Archived 3 files" in capsys.readouterr().out
     assert not files_below(tmp_path, "raw")
     assert (shop("check"), shop("check", now="2025-05-04")) == (0, 1)
+    own_process = [sys.executable, "-m", "tillhouse", "check", tmp_path, "--database", database, "--now", "2025-05-02"]
+    assert subprocess.run(own_process, cwd=Path(__file__).parents[1], capture_output=True, timeout=600).returncode == 0
 
     assert shop("query", REVENUE, "--output", tmp_path / "revenue") == 0
     assert exported(tmp_path / "revenue") == [{"order_date": "2025-04-01", "revenue": "7.5"}]
@@ -48,6 +55,10 @@ def test_a_delivery_from_landing_to_restore(tmp_path, capsys):
     orphans = {row["table_name"]: row["orphans"] for row in exported(tmp_path / "preview")}
     assert orphans == {"products": "0", "orders": "0", "order_items": "1"}
 
+    pq.write_table(pa.table({"user_id": [1]}), tmp_path / "users.parquet")
+    assert shop("erase", tmp_path / "users.parquet") == shop("compact") == 0
+    assert "orders=2, order_items=1, quarantine_lines=1" in capsys.readouterr().out
+
 
 def test_ready_made_jobs_are_listed_and_run_by_name(awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0 and "row_count_check" in capsys.readouterr().out

@@ -1,13 +1,17 @@
 """The checks that decide whether tables are usable."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.compare import tuples
 from tests.support.datasets import at, frame, product, stored
-from tillhouse.plans import archive, health, inventory
-from tillhouse.retail import ORDERS, PRODUCTS, TABLE_NAMES
+from tests.support.faults import Stop, stop_in
+from tillhouse.plans import archive, curate, health, inventory
+from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLE_NAMES
+from tillhouse.sinks import catalog
+from tillhouse.sinks.tables import IncompleteTableError, ParquetTable
 
 NOW = at("2025-04-02")
 
@@ -58,6 +62,29 @@ def test_a_lake_is_judged_by_its_folders_its_catalog_and_its_rows(spark, lake):
     assert found == [("orders", False, False, False), ("products", True, False, True)]
 
 
+def test_a_half_merged_table_fails_the_gate_and_is_no_parent(spark, lake):
+    def check():
+        return health.gate(spark, lake.database, lake.table_folder, ["products"], now=NOW)
+
+    products = frame(spark, "stored_products", [stored(product(1))])
+    lake.copy_in({PRODUCTS: products})
+    lake.publish(PRODUCTS)
+    with stop_in(ParquetTable, "_publish"), pytest.raises(Stop):
+        lake.table(PRODUCTS).merge(products)
+    with pytest.raises(health.UnhealthyTablesError, match=r"missing_table \(products\)"):
+        health.require_usable(check())
+    with pytest.raises(IncompleteTableError):
+        curate.merged_parents(lake, ORDER_ITEMS)
+    lake.table(PRODUCTS).recover()
+    health.require_usable(check())
+
+    catalog.unregister(spark, lake.database, "products")
+    with patch.object(catalog, "is_lasting", return_value=True):
+        assert tuples(check(), "verdict") == [("missing_catalog_entry",)]
+    lake.copy_in({PRODUCTS: products.limit(0)})
+    assert tuples(check(), "row_count", "verdict") == [(0, "empty")]
+
+
 def test_archive_prefixes_ignore_slashes_around_them(spark):
     objects = listing(spark, {"in/a": 0, "in/b/": 0, "inbox/c": 0})
     moves = archive.manifest(objects, at("2025-05-01 02:03:04"), "/in/", "old/")

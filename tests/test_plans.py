@@ -94,10 +94,10 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, splits_a_hot
     assert splits_a_hot_key(joins.lookup(lopsided(spark), lopsided(spark).groupBy("key").count(), "key"))
 
 
-@pytest.mark.parametrize("known", [integrity.known_keys, integrity.known_after_merge])
-def test_the_children_of_a_hot_parent_are_split(spark, splits_a_hot_key, known):
+def test_the_children_of_a_hot_parent_are_split(spark, splits_a_hot_key):
     stored = spark.range(1000).toDF("key")
-    parents = {integrity.ForeignKey("key", "orphan"): known("key", stored, stored.withColumn("batch_no", F.lit(1)))}
+    known = integrity.known_keys("key", stored, stored.withColumn("batch_no", F.lit(1)))
+    parents = {integrity.ForeignKey("key", "orphan"): known}
     assert splits_a_hot_key(integrity.tag_causes(rules.tag_failures(lopsided(spark), {}), parents))
 
 

@@ -213,6 +213,25 @@ def test_workflow_archives_all_raw_files_but_the_refused(result, landed):
     assert_same_rows(result, expected)
 
 
+@of_job(loads.gate_after_load)
+def test_the_separate_gate_gives_the_gravest_fault_of_each_run(result, loaded):
+    expected = [
+        {
+            "check_no": number,
+            "table_name": table,
+            "written": table != "returns",
+            "registered": table != "returns" and (table != "orders" or number < 3),
+            "row_count": len(rows),
+            "latest_write": LOAD_TIME if rows else None,
+            "is_stale": bool(rows) and number > 1,
+            "verdict": verdict,
+        }
+        for number, verdict in enumerate(["passed", "stale", "missing_catalog_entry", "missing_table"], 1)
+        for table, rows in (loaded[0] | ({"returns": {}} if number == 4 else {})).items()
+    ]
+    assert_same_rows(result, expected)
+
+
 @of_job(streams.stream_ingest_files)
 def test_monthly_deliveries(result, sf_dir, landed):
     tables = naive.stored_tables(sf_dir)

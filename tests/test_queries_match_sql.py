@@ -21,6 +21,8 @@ from tillhouse.queries import (
     storage_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
     validation,
     validation_sql,
 )
@@ -33,6 +35,7 @@ STATEMENTS = {
     sales: sales_sql,
     storage: storage_sql,
     streams: streams_sql,
+    upkeep: upkeep_sql,
     validation: validation_sql,
 }
 CASES = [
@@ -75,6 +78,13 @@ def test_first_load_writes_the_expected_partitions(result, sf_dir):
     assert {row["file_count"] for row in rows_of(result)} == {1}
 
 
+@of_job(upkeep.compact_tables)
+def test_compaction_leaves_each_small_partition_whole_in_one_file(result, sf_dir):
+    contents = result.drop_columns(["files_before", "files_after"])
+    assert_matches_sql(contents, sf_dir, upkeep_sql.COMPACTED_PARTITION_CONTENTS)
+    assert all(row["files_before"] >= row["write_days"] and row["files_after"] == 1 for row in rows_of(result))
+
+
 @of_job(validation.dedup_by_key)
 def test_unordered_dedup_keeps_one_whole_valid_line_per_key(result, sf_dir):
     candidates = {tuple(row.items()) for row in sql_rows(sf_dir, validation_sql.VALID_ITEMS_WITH_COPIES)}

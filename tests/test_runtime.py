@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.faults import Stop
-from tillhouse.runtime import scratch, tasks
+from tillhouse.runtime import folders, scratch, tasks
 
 
 def cluster_session(checkpoint_setting):
@@ -53,3 +53,11 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     with pytest.raises(Stop):
         tasks.concurrently(spark, fail, finish_later)
     assert ended
+
+
+def test_a_scope_removes_the_scratch_tables_made_in_it_and_no_others(spark):
+    outside = scratch.materialized(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inside] = tasks.concurrently(spark, lambda: scratch.scratch_folder(spark, "table"))
+        assert folders.exists(spark, inside)
+    assert not folders.exists(spark, inside) and outside.count() == 3

@@ -36,13 +36,14 @@ def test_a_listing_includes_hidden_and_empty_files_at_any_depth(spark, tmp_path)
     assert rows_of(file_tasks.list_files(spark, str(tmp_path), "absent")) == []
 
 
-def test_csv_files_read_in_blocks_give_the_same_records_as_read_whole(spark, awkward_dir, tmp_path, configure):
+@pytest.mark.parametrize("block_bytes", [7, 1500, 2**24])
+def test_csv_files_give_the_same_records_in_blocks_of_any_size(spark, awkward_dir, tmp_path, block_bytes):
     files = {row["file_path"]: row["file_bytes"] for row in read_rows(awkward_dir, "landed_files")}
     files = {path: data for path, data in files.items() if naive.table_of(path) == "products"}
     files["raw/products/long + 100%.csv"] = products_csv(*(f'{n},1,Café,"Tea, {n}"\r\n' for n in range(300)))
+    files["raw/products/_hidden: late.csv"] = b"\r\n" * 20 + products_csv("\ufeff1,1,Pantry,one", "2,1,Pantry,two\r")
     land(tmp_path, files)
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    in_blocks = LandedFiles.in_folder(spark, str(tmp_path), whole_file_bytes=0)
+    in_blocks = LandedFiles.in_folder(spark, str(tmp_path), block_bytes=block_bytes)
     assert_same_rows(in_blocks.scan(PRODUCTS), rows_of(LandedFiles(packed(spark, files)).scan(PRODUCTS)))
 
 

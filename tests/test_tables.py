@@ -2,17 +2,23 @@
 
 import dataclasses
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tests.support.compare import tuples
 from tests.support.faults import Stop, stop_in
 from tillhouse.operators.conform import MissingColumnsError
-from tillhouse.sinks.tables import ParquetTable
+from tillhouse.sinks import tables
+from tillhouse.sinks.staging import StagingArea
+from tillhouse.sinks.tables import IncompleteTableError, ParquetTable
+from tillhouse.sources.file_tasks import replace_files
 
 SCHEMA = StructType().add("key", LongType()).add("shelf", StringType()).add("note", StringType())
 ARROW_SCHEMA = pa.schema({"key": pa.int64(), "shelf": pa.string(), "note": pa.string()})
@@ -30,8 +36,14 @@ def table_in(spark, folder):
     return ParquetTable(spark, str(folder / "shop [1]" / "stock"), SCHEMA, ("key",), ("shelf",))
 
 
-def files_of(table, shelf):
-    return {path.name for path in (Path(table.path) / f"shelf={shelf}").glob("*.parquet")}
+def files_of(table):
+    """The time of writing and the keys of each data file."""
+    found = Path(table.path).rglob("*.parquet")
+    return {path: (path.stat().st_mtime_ns, pq.ParquetFile(path).read()["key"].to_pylist()) for path in found}
+
+
+def rewritten_keys(table, before):
+    return sorted(key for path, state in files_of(table).items() if before.get(path) != state for key in state[1])
 
 
 @pytest.fixture
@@ -45,12 +57,18 @@ def table(spark, absent):
     return absent
 
 
-def test_merge_rewrites_only_the_partitions_that_hold_its_keys(spark, table):
-    appended_to, untouched = files_of(table, "d"), files_of(table, "e")
-    assert table.merge(rows(spark, BATCH)) == len(BATCH)
-    assert tuples(table.read()) == AFTER
-    assert appended_to < files_of(table, "d") and untouched == files_of(table, "e")
-    assert not list((Path(table.path).parent / "_staging" / "stock").iterdir())
+def test_merge_rewrites_only_the_files_that_hold_its_keys_and_only_once(spark, table):
+    table.append(rows(spark, [(7, "a", "old"), (8, "a", "old")]), apart=F.col("key"))
+    before, staging, staged = files_of(table), Path(table.path).parent / "_staging" / "stock", []
+
+    def note_staged_survivor():
+        contents = {path: pq.ParquetFile(path).read().to_pydict() for path in staging.rglob("*.parquet")}
+        staged.extend(path.stat().st_ino for path, columns in contents.items() if 2 in columns.get("key", ()))
+
+    assert table.merge(rows(spark, BATCH), note_staged_survivor) == len(BATCH)
+    assert tuples(table.read()) == [*AFTER, (7, "a", "old"), (8, "a", "old")]
+    assert rewritten_keys(table, before) == [1, 2, 3, 6] and not list(staging.iterdir())
+    assert staged == [path.stat().st_ino for path, (_, keys) in files_of(table).items() if 2 in keys]
 
 
 def test_an_empty_first_batch_leaves_a_readable_table(spark, absent):
@@ -60,7 +78,7 @@ def test_an_empty_first_batch_leaves_a_readable_table(spark, absent):
 
 
 def test_partition_values_survive_as_text(spark, absent):
-    shelves = ["007", "7", " Café ", "café", "a=b", "x:y", "100%25", "a+b", "null", None]
+    shelves = ["007", "7", " Café ", "café", "a=b", "x:y", "100%25", "a+b", "null", None, "é" * 300, "\x00"]
     absent.merge(rows(spark, [(n, shelf, "old") for n, shelf in enumerate(shelves)]))
     rotated = [(n, shelf, "new") for n, shelf in enumerate(shelves[5:] + [""] * 5)]
     absent.merge(rows(spark, rotated))
@@ -97,30 +115,65 @@ def test_a_merge_can_be_called_off_before_it_writes(spark, table):
     assert tuples(table.read()) == BEFORE
 
 
-def test_a_table_reads_as_its_baseline_until_its_first_write_has_ended(spark, absent):
+def test_a_table_reads_as_its_baseline_until_its_first_write_is_committed(spark, absent):
     table = dataclasses.replace(absent, baseline=rows(spark, BEFORE))
-    with stop_in(ParquetTable, "_overwrite", after=True), pytest.raises(Stop):
+    with stop_in(StagingArea, "commit"), pytest.raises(Stop):
         table.merge(rows(spark, [(9, "z", "never committed")]))
     assert not table.exists() and tuples(table.read()) == BEFORE
     table.merge(rows(spark, BATCH))
     assert tuples(absent.read()) == AFTER
 
 
-@pytest.mark.parametrize("step", ["_overwrite", "_append", "_write_empty"])
-def test_the_next_merge_finishes_one_that_stopped(spark, table, step):
-    with stop_in(ParquetTable, step), pytest.raises(Stop):
+def test_a_write_that_always_fails_leaves_the_old_rows_and_lets_the_next_batch_in(spark, table):
+    for write in (table.merge, table.merge, table.create):
+        with stop_in(ParquetTable, "_stage_table", after=True), pytest.raises(Stop):
+            write(rows(spark, [(2, "z", "unwritable")]))
+        assert tuples(table.read()) == BEFORE
+    table.merge(rows(spark, BATCH))
+    assert tuples(table.read()) == AFTER
+
+
+@pytest.mark.parametrize("files_moved", [0, 2, 4])
+def test_a_half_published_merge_is_not_read_and_the_next_one_finishes_it(spark, table, files_moved):
+    def move_some(moves, *arguments):
+        replace_files(moves.orderBy("target").limit(files_moved), *arguments)
+        raise Stop
+
+    with patch.object(tables, "replace_files", move_some), pytest.raises(Stop):
         table.merge(rows(spark, BATCH))
+    with pytest.raises(IncompleteTableError):
+        table.read()
     table.merge(rows(spark, [(1, "a", "later")]))
     table.recover()
     assert tuples(table.read()) == [(1, "a", "later"), *AFTER[1:]]
 
 
-def test_rows_survive_a_stop_between_clearing_a_partition_and_refilling_it(spark, table):
+@pytest.mark.parametrize(("write", "expected"), [("create", BATCH), ("compact", [*BEFORE, (7, "a", "new")])])
+def test_rows_survive_a_stop_between_clearing_a_partition_and_refilling_it(spark, table, write, expected):
+    table.merge(rows(spark, [(7, "a", "new")]))
     with stop_in(ParquetTable, "_overwrite"), pytest.raises(Stop):
-        table.merge(rows(spark, BATCH))
-    rows(spark, []).drop("shelf").write.mode("overwrite").parquet(f"{table.path}/shelf=a")
+        table.create(rows(spark, BATCH)) if write == "create" else table.compact()
+    rows(spark, []).write.mode("overwrite").parquet(f"{table.path}/shelf_folder=a")
+    assert not table.exists()
     table.recover()
-    assert tuples(table.read()) == AFTER
+    assert tuples(table.read()) == expected
+
+
+def test_deleted_rows_are_in_no_file_even_where_a_partition_empties(table):
+    before = files_of(table)
+    assert [table.delete(lambda stored: stored.where("key IN (1, 3)")) for _ in range(2)] == [2, 0]
+    assert sorted(key for _, keys in files_of(table).values() for key in keys) == [2, 4, 5]
+    assert rewritten_keys(table, before) == [2] and tuples(table.read()) == [BEFORE[1], *BEFORE[3:]]
+
+
+def test_compaction_aims_at_the_file_size_and_then_rewrites_nothing(spark, table):
+    bulk = spark.range(10, 8010).selectExpr("id AS key", "'a' AS shelf", "md5(string(id)) AS note")
+    table.append(bulk, apart=F.col("key") % 12)
+    before, expected = files_of(table), tuples(table.read())
+    assert table.compact(file_bytes=100_000) == 1
+    after = files_of(table)
+    assert len(after) - 3 in (2, 3) and not {3, 4, 5} & set(rewritten_keys(table, before))
+    assert table.compact(file_bytes=100_000) == 0 and files_of(table) == after and tuples(table.read()) == expected
 
 
 BATCHES = st.dictionaries(st.integers(0, 5), st.sampled_from(["a", "b", "c", None]), max_size=6)

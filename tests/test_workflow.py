@@ -5,18 +5,20 @@ The files and the failures are made up for the tests.
 
 import dataclasses
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, tuples
-from tests.support.datasets import at, order
-from tests.support.faults import stop_in
+from tests.support.datasets import at, feed, frame, order, product
+from tests.support.faults import Stop, stop_in
 from tests.support.landing import files_below, land, products_csv
 from tests.support.workbooks import workbook_of
-from tillhouse.plans.backfill import backfill
+from tillhouse.plans import sales_table
+from tillhouse.plans.backfill import SkippedBatchError, backfill
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
-from tillhouse.queries import merges_sql
+from tillhouse.queries import merges_sql, upkeep_sql
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.sinks.quarantine import Quarantine
 from tillhouse.sinks.tables import ParquetTable
@@ -79,15 +81,20 @@ def test_refused_and_unmovable_files_stay_and_are_reported_while_the_rest_move(l
 def test_a_backfill_that_stops_between_and_within_batches_ends_like_an_unbroken_one(lake, awkward_dir, tmp_path):
     data = Dataset(lake.spark, awkward_dir)
     lake = dataclasses.replace(lake, baselines={spec: data.stored(spec) for spec in TABLES})
+    feeds = {spec: data.feed(spec) for spec in TABLES}
 
-    def resume(**options):
-        return backfill(lake, {spec: data.feed(spec) for spec in TABLES}, str(tmp_path / "progress"), NOW, **options)
+    def resume(stop_after=None):
+        sales_table.build(lake)
+        return backfill(lake, feeds, str(tmp_path / "progress"), NOW, stop_after, partial(sales_table.refresh, lake, feeds))
 
     assert tuples(resume(stop_after=1), "batch_no") == [(1,)] * 3
     with stop_in(ParquetTable, "merge", after=True, when=is_table("orders")), pytest.raises(StageError):
         resume()
+    with stop_in(sales_table, "refresh", after=True), pytest.raises(Stop):
+        resume()
     audit = resume()
 
+    assert_matches_sql(sales_table.table(lake).read(), awkward_dir, upkeep_sql.REFRESH_SALES_TABLE)
     assert_matches_sql(audit, awkward_dir, merges_sql.CURATE_BATCHES)
     assert_matches_sql(lake.table(ORDERS).read(), awkward_dir, merges_sql.CURATE_ORDERS)
     assert_matches_sql(lake.table(ORDER_ITEMS).read(), awkward_dir, merges_sql.CURATE_ORDER_ITEMS)
@@ -95,3 +102,23 @@ def test_a_backfill_that_stops_between_and_within_batches_ends_like_an_unbroken_
     assert {spec.name: lake.quarantine.read(spec).count() for spec in TABLES} == rejected
     with stop_in(ParquetTable, "merge"):
         assert tuples(resume()) == tuples(audit)
+
+
+def test_a_batch_that_turns_up_after_a_later_one_is_named(lake, tmp_path):
+    def resume(*numbers):
+        lines = frame(lake.spark, "feed_products", feed({n: [product(1, name=f"Batch {n}")] for n in numbers}))
+        return backfill(lake, {PRODUCTS: lines}, str(tmp_path / "progress"), NOW)
+
+    assert tuples(resume(1, 3), "batch_no", "rows_inserted", "rows_updated") == [(1, 1, 0), (3, 0, 1)]
+    with pytest.raises(SkippedBatchError, match="batch 2$"):
+        resume(1, 2, 3)
+    assert tuples(lake.published(PRODUCTS), "product_name") == [("Batch 3",)]
+
+
+def test_a_department_too_long_for_a_folder_name_is_loaded_like_any_other(lake, tmp_path):
+    long = "Département " * 25
+    deliveries = [["1,1,Pantry,Tea", "2,1,Pantry,Rice"], ["1,1,Pantry,Chai", f"3,1,{long},Odd"], ["4,1,Pantry,Salt"]]
+    for hour, records in enumerate(deliveries):
+        run(lake, tmp_path, {"raw/products/a.csv": products_csv(*records)}, NOW + timedelta(hours=hour)).raise_on_failure()
+    stored = tuples(lake.published(PRODUCTS), "product_id", "department")
+    assert stored == [(1, "Pantry"), (2, "Pantry"), (3, long), (4, "Pantry")]

@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import as_utc
 from tillhouse.plans import archive, curate, health, rejects
+from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.lake import QUARANTINE_PREFIX, TABLE_PREFIX, Lake
 from tillhouse.plans.load import load_report, load_tables
 from tillhouse.plans.preview import preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
 from tillhouse.queries.index import ready_made_jobs
-from tillhouse.retail import ORDER_ITEMS, TABLES
+from tillhouse.retail import ORDER_ITEMS, TABLE_NAMES, TABLES
 from tillhouse.runtime import folders
 from tillhouse.runtime.session import build_session
+from tillhouse.sinks.tables import IncompleteTableError
 from tillhouse.sinks.writers import export_csv
 from tillhouse.sources.landed import RAW_PREFIX, LandedFiles
+from tillhouse.spec import TableSpec, with_time_formats
 from tillhouse.streaming.ingest import ingest_new_files
 
 log = logging.getLogger(__name__)
@@ -38,10 +41,8 @@ def _landed(lake: Lake, options: _Options) -> LandedFiles:
     return LandedFiles.in_folder(lake.spark, options.root, options.raw_prefix, **reading)
 
 
-def _publish_existing(lake: Lake) -> None:
-    for spec in TABLES:
-        if lake.table(spec).exists() and not lake.is_published(spec):
-            lake.publish(spec)
+def _specs(options: _Options) -> Sequence[TableSpec]:
+    return with_time_formats(TABLES, dict.fromkeys(TABLE_NAMES, options.time_format))
 
 
 def _deliver(result: DataFrame, options: _Options) -> None:
@@ -58,6 +59,7 @@ def _run(options: _Options) -> None:
         lake,
         _landed(lake, options),
         options.now,
+        _specs(options),
         max_age_hours=options.max_age_hours,
         refresh_catalog=options.refresh_catalog,
         check_rows=options.check_rows,
@@ -71,36 +73,37 @@ def _run(options: _Options) -> None:
 def _load(options: _Options) -> None:
     """Load the raw zone and leave its files in place."""
     lake = _lake(options)
-    load_report(lake, load_tables(lake, _landed(lake, options), options.now)).show()
+    load_report(lake, load_tables(lake, _landed(lake, options), options.now, _specs(options))).show()
 
 
 def _preview(options: _Options) -> None:
     """Tell for each raw file what loading it would do, without writing to the tables."""
     lake = _lake(options)
-    _deliver(preview_load(lake, _landed(lake, options)), options)
+    _deliver(preview_load(lake, _landed(lake, options), _specs(options)), options)
 
 
 def _ingest(options: _Options) -> None:
     """Load and archive only the raw files that no earlier ingest has seen."""
     lake = _lake(options)
     progress = folders.join(options.root, options.progress_prefix)
-    print(f"Ingested {ingest_new_files(_landed(lake, options), lake, progress, options.archive_prefix)} deliveries")
+    deliveries = ingest_new_files(_landed(lake, options), lake, progress, options.archive_prefix, _specs(options))
+    print(f"Ingested {deliveries} deliveries")
 
 
 def _check(options: _Options) -> None:
     """Fail unless all tables are written, registered, fresh and not empty."""
     lake = _lake(options)
-    if options.register:
-        _publish_existing(lake)
-    health.require_passed(health.verdicts(health.lake_health(lake, options.now, options.max_age_hours)))
-    health.require_rows(health.row_counts({spec.name: lake.published(spec) for spec in TABLES}))
+    report = health.gate(lake.spark, lake.database, lake.table_folder, options.tables, options.max_age_hours, options.now)
+    health.require_usable(report)
     print("All tables are usable")
 
 
 def _query(options: _Options) -> None:
     """Run SQL on the tables."""
     lake = _lake(options)
-    _publish_existing(lake)
+    for spec in TABLES:
+        if lake.is_published(spec.name):
+            lake.published(spec)
     session = lake.spark.newSession()
     session.catalog.setCurrentDatabase(lake.database)
     _deliver(session.sql(options.sql), options)
@@ -126,6 +129,23 @@ def _expire(options: _Options) -> None:
     print(f"Kept {kept.count()} lines")
 
 
+def _erase(options: _Options) -> None:
+    """Remove customers from the orders, the items and the quarantine."""
+    lake = _lake(options)
+    print(erase_users(lake, folders.read_parquet(lake.spark, options.users, "user_id bigint")))
+
+
+def _compact(options: _Options) -> None:
+    """Finish any stopped write, and combine the small files of each partition."""
+    lake = _lake(options)
+    for spec in TABLES:
+        table = lake.table(spec)
+        table.recover()
+        print(f"Compacted {table.compact(options.file_mb * 2**20) if table.exists() else 0} partitions of {spec.name}")
+        if lake.is_published(spec.name):
+            lake.publish(spec)
+
+
 def _jobs(_: _Options) -> None:
     """List the ready-made jobs."""
     for name, job in ready_made_jobs().items():
@@ -150,6 +170,7 @@ def _shop_options(parser: argparse.ArgumentParser) -> None:
 def _reading_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--sheet", help="the sheet to read, or * to add those that continue the first")
     parser.add_argument("--strict", action="store_true", help="refuse CSV files with any irregular record")
+    parser.add_argument("--time-format", action="append", default=[], help="a further format, such as d.M.yyyy")
 
 
 def _gate_options(parser: argparse.ArgumentParser) -> None:
@@ -183,12 +204,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest, _shop_options, _reading_options)
     ingest.add_argument("--progress-prefix", default="ingest", help="where the files already seen are recorded")
     check = command(_check, _shop_options, _gate_options)
-    check.add_argument("--register", action="store_true", help="register the written tables first")
+    check.add_argument("--tables", nargs="+", default=TABLE_NAMES, help="the tables that are required")
     command(_query, _shop_options, _result_options).add_argument("sql")
     command(_restore, _shop_options)
     command(_redrive, _shop_options, _new_quarantine_options)
     expire = command(_expire, _shop_options, _new_quarantine_options)
     expire.add_argument("--days", type=float, default=rejects.KEPT_DAYS, help="how long a line is kept")
+    command(_erase, _shop_options).add_argument("users", help="a Parquet table with the user_id of each")
+    command(_compact, _shop_options).add_argument("--file-mb", type=int, default=128, help="the size to aim for")
     command(_jobs)
     job = command(_job, _result_options)
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
@@ -203,7 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (StageError, health.UnhealthyTablesError, archive.IncompleteMoveError) as failure:
+    except (StageError, IncompleteTableError, health.UnhealthyTablesError, archive.IncompleteMoveError) as failure:
         log.error("%s", failure)
         return 1
     return 0

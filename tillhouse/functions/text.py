@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Every Unicode white space character; the last one is the ideographic space.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ESCAPE = "%[0-9A-Fa-f]{2}"
+_FOLDER_CHARACTERS = 48
 
 
 def strip(text: Column) -> Column:
@@ -26,6 +27,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return empty_to_null(F.concat_ws(",", *names))
 
 
+def folder_name(text: Column) -> Column:
+    """A short, plain text unchanged; any other as a readable start and a hash, which every store can hold."""
+    plain = F.regexp_replace(F.substring(text, 1, _FOLDER_CHARACTERS), "[^A-Za-z0-9-]", "-")
+    return F.when(plain == text, text).otherwise(F.concat(plain, F.lit("_"), F.md5(text)))
+
+
 def percent_decode(text: Column) -> Column:
     """Replace each ``%XX``, once, by the character with that code, as partition folders need.
 

@@ -5,7 +5,10 @@
 cast is looser (it takes a bare ``2025``), so a pattern decides first what may be cast.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _TIME_TEXT = rf"\A *{_DAY}(?:[ T]{_CLOCK}{_ZONE}?)? *\z"
+_FIELD_WIDTHS = {"y": 4, "M": 2, "d": 2, "H": 2, "m": 2, "s": 2}
 _SLASHED_DAY = r"\A *(?:(\d{4})/(\d\d)/(\d\d)|(\d\d)/(\d\d)/(\d{4}))"
 
 
@@ -55,6 +59,37 @@ def with_iso_day(text: Column) -> Column:
     return F.regexp_replace(text, _SLASHED_DAY, "$1$6-$2$4-$3$5")
 
 
+def parse_formatted(text: Column, formats: Sequence[str]) -> Column:
+    """The UTC instant in a text, read by the first format that matches all of it but surrounding spaces.
+
+    A format holds ``yyyy``, ``M`` and ``d``, and may hold ``H``, ``m`` and ``s``. A single letter takes
+    one or two digits and a run exactly that many; all else stands for itself. An impossible day or
+    clock gives null.
+    """
+    spelled = F.lit(None).cast("string")
+    for pattern, letters in map(_compile_format, reversed(formats)):
+        parts = (
+            F.lpad(F.regexp_extract(text, pattern, letters.index(letter) + 1), width, "0") if letter in letters else F.lit("00")
+            for letter, width in _FIELD_WIDTHS.items()
+        )
+        spelled = F.when(text.rlike(pattern), F.format_string("%s-%s-%s %s:%s:%s", *parts)).otherwise(spelled)
+    return F.transform(F.array(spelled), lambda once: parse_instant(once))[0]
+
+
+def _compile_format(time_format: str) -> tuple[str, list[str]]:
+    """The pattern of a format, and the letter of each of its groups."""
+    runs = [(character, len(list(run))) for character, run in groupby(time_format)]
+    letters = [character for character, _ in runs if character in _FIELD_WIDTHS]
+    fitting = all(size <= _FIELD_WIDTHS.get(character, size) for character, size in runs) and ("y", 4) in runs
+    if not (fitting and {"M", "d"} <= set(letters) and len(set(letters)) == len(letters)):
+        raise ValueError(f"Not a usable time format: {time_format!r}")
+    pieces = (
+        f"([0-9]{{{size},{max(size, 2)}}})" if character in letters else re.escape(character) * size
+        for character, size in runs
+    )
+    return rf"\A *{''.join(pieces)} *\z", letters
+
+
 def format_instant(moment: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, with six fraction digits unless they are all zero."""
     elapsed = F.unix_seconds(moment).cast("interval second")

@@ -113,6 +113,17 @@ def normalize_declared_times(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows
 
 
+def read_time_formats(rows: DataFrame, schema: StructType, formats: Sequence[str]) -> DataFrame:
+    """In the columns declared to hold times, rewrite as time text what only the further ``formats`` can read."""
+    for field in filter(time_kind, schema) if formats else ():
+        text = F.col(field.name)
+        rescued = F.when(times.parse_instant(text).isNull(), times.parse_formatted(text, formats))
+        moment = F.col("_rescued")
+        spelled = times.utc_day(moment).cast("string") if time_kind(field) == "day" else times.format_instant(moment)
+        rows = rows.withColumn("_rescued", rescued).withColumn(field.name, F.coalesce(spelled, text)).drop("_rescued")
+    return rows
+
+
 def coerce_texts(rows: DataFrame, schema: StructType) -> DataFrame:
     """Leniently type the text columns that the schema names. No cell can fail the job."""
     typed = type_numbers(rows, schema, numbers.parse_truncated, numbers.parse_double)

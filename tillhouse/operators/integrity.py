@@ -32,12 +32,6 @@ def known_keys(key: str, stored: DataFrame, sent: DataFrame | None = None) -> Da
     return known.unionByName(arrivals).groupBy(key).agg(F.min("known_from").alias("known_from"))
 
 
-def known_after_merge(key: str, merged: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """As ``known_keys``, for a table that already holds the new keys listed in ``arrivals``."""
-    arrived = arrivals.select(key, F.col("batch_no").alias("known_from"))
-    return known_keys(key, merged).unionByName(arrived).groupBy(key).agg(F.max("known_from").alias("known_from"))
-
-
 def parent_is_missing(batch: str | None = None) -> Column:
     """On a row joined to ``known_keys``: the parent is unknown, or comes after the row's batch."""
     unknown = F.col("known_from").isNull()

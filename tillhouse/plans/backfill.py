@@ -1,54 +1,51 @@
 """Working off a backlog of numbered batches, with an audit row per batch and table.
 
-Batches are applied in ascending steps. A step of many batches gives the same tables and figures
-as one step per batch, but rewrites each partition once. Progress is a folder per step, so a run
-may stop anywhere and a later one carries on from what is in storage.
+Batches are applied one by one in ascending order. Progress is a folder per batch, so a run may stop
+anywhere and a later one carries on from what is in storage. Where no audit is needed,
+``curate.catch_up`` reaches the same tables in a single merge.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
-from itertools import batched
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators import integrity
 from tillhouse.operators.frames import no_rows, stack
-from tillhouse.operators.joins import lacking_key
-from tillhouse.plans.curate import ScreenedBatch, screen
+from tillhouse.plans.curate import merged_parents, referred_to, screen
 from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
 from tillhouse.runtime import folders
-from tillhouse.runtime.tasks import concurrently, in_background
+from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.writers import is_complete, write_once
 from tillhouse.sources.dataset import FEED_ORDER
 from tillhouse.spec import TableSpec, parents_first
 
+_BATCH = "batch_"
 _AUDIT = (
     "batch_no int, table_name string, rows_read bigint, rows_rejected bigint, duplicates bigint, "
     "rows_inserted bigint, rows_updated bigint, table_rows bigint"
 )
 
 
-class _Step(NamedTuple):
-    first: int
-    last: int
+class SkippedBatchError(RuntimeError):
+    """A batch turned up after a later one was applied, whose rows it would overwrite."""
 
-    def path(self, progress_folder: str, *names: str) -> str:
-        return folders.join(progress_folder, f"{self.first}_to_{self.last}", *names)
 
-
-def _begun_steps(spark: SparkSession, progress_folder: str) -> list[_Step]:
+def _begun(spark: SparkSession, progress_folder: str) -> list[int]:
     names = folders.child_names(spark, progress_folder)
-    return sorted(_Step(*map(int, name.split("_to_"))) for name in names if "_to_" in name)
+    return sorted(int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH))
+
+
+def _progress(progress_folder: str, number: int, name: str) -> str:
+    return folders.join(progress_folder, f"{_BATCH}{number}", name)
 
 
 def read_audit(spark: SparkSession, progress_folder: str) -> DataFrame:
-    """The audit rows of all finished steps."""
-    paths = [step.path(progress_folder, "audit") for step in _begun_steps(spark, progress_folder)]
+    """The audit rows of all finished batches."""
+    paths = [_progress(progress_folder, number, "audit") for number in _begun(spark, progress_folder)]
     finished = [folders.literal_glob(path) for path in paths if is_complete(spark, path)]
     schema = StructType.fromDDL(_AUDIT)
     return spark.read.schema(schema).parquet(*finished) if finished else no_rows(spark, schema)
@@ -59,96 +56,51 @@ def backfill(
     feeds: Contents,
     progress_folder: str,
     run_time: datetime,
-    batches_per_step: int = 12,
     stop_after: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Apply the batches not yet applied, up to ``stop_after``, and return the whole audit.
 
-    ``feeds`` must include the parents of each of its tables.
+    ``after_batch`` is called with each batch's number once all its tables are merged, and again if
+    the run stops before the batch is recorded. A new batch that is older than one already begun
+    raises ``SkippedBatchError`` before anything is written.
     """
     numbers = stack(feed.select("batch_no") for feed in feeds.values()).distinct()
-    batches = sorted(row.batch_no for row in numbers.collect())
-    begun = _begun_steps(lake.spark, progress_folder)
-    waiting = [
-        number
-        for number in batches
-        if (not begun or number > begun[-1].last) and (stop_after is None or number <= stop_after)
-    ]
-    for step in begun + [_Step(part[0], part[-1]) for part in batched(waiting, batches_per_step)]:
-        if not is_complete(lake.spark, step.path(progress_folder, "audit")):
-            members = [number for number in batches if step.first <= number <= step.last]
-            _apply(lake, feeds, members, step.path(progress_folder), run_time)
+    batches, begun = sorted(row.batch_no for row in numbers.collect()), _begun(lake.spark, progress_folder)
+    if skipped := [number for number in batches if begun and number < begun[-1] and number not in begun]:
+        raise SkippedBatchError(f"Not applied before batch {begun[-1]}: batch {', '.join(map(str, skipped))}")
+    for number in batches:
+        audit = _progress(progress_folder, number, "audit")
+        if (stop_after is None or number <= stop_after) and not is_complete(lake.spark, audit):
+            apply, figures = partial(_apply, lake, number, progress_folder, run_time), []
+            for specs in parents_first(feeds):
+                figures += concurrently(lake.spark, *(partial(apply, spec, feeds[spec]) for spec in specs))
+            if after_batch:
+                after_batch(number)
+            write_once(stack(figures), audit)
     return read_audit(lake.spark, progress_folder)
 
 
-def _apply(lake: Lake, feeds: Contents, batches: Sequence[int], step_folder: str, run_time: datetime) -> None:
-    arrivals, figures = {}, []
-
-    def apply_to(spec: TableSpec) -> DataFrame:
-        with stage(spec.name):
-            parents = {
-                key: integrity.known_after_merge(key.column, lake.table(parent).read(), arrivals[parent])
-                for key, parent in spec.foreign_keys.items()
-            }
-            batch = screen(spec, feeds[spec].where(F.col("batch_no").isin(batches)), parents, "batch_no")
-            arrivals[spec], _ = concurrently(
-                lake.spark,
-                partial(_merge, lake, batch, folders.join(step_folder, "arrivals", spec.name)),
-                partial(batch.quarantine, lake, run_time, f"batch-{batches[0]}"),
-            )
-            lake.publish(spec)
-            return _figures(lake, batch, arrivals[spec], batches)
-
-    for specs in parents_first(feeds):
-        figures += concurrently(lake.spark, *(partial(apply_to, spec) for spec in specs))
-    write_once(_audit(stack(figures)), folders.join(step_folder, "audit"))
-
-
-def _merge(lake: Lake, batch: ScreenedBatch, arrivals_folder: str) -> DataFrame:
-    """Merge a step's rows, and return the new keys with the ``batch_no`` that first brought each.
-
-    Only the table before the merge can tell which keys are new, so they are saved ahead of it.
-    """
-    table, keys = lake.table(batch.spec), batch.spec.keys
-    table.recover()
-    sent = batch.accepted().groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))
-    save = partial(write_once, lacking_key(sent, table.read(), keys), arrivals_folder)
-    with in_background(lake.spark, save) as [arrivals]:
-        table.merge(batch.latest(FEED_ORDER, F.col("landed_at")), before_write=arrivals.result)
-    return arrivals.result()
-
-
-def _figures(lake: Lake, batch: ScreenedBatch, arrivals: DataFrame, batches: Sequence[int]) -> DataFrame:
-    """Partial counts of one table per batch. The table's size counts toward the last batch."""
-
-    def per_batch(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("batch_no").agg(F.count("*").alias(name))
-
-    parts = [
-        lake.spark.range(1).select(F.explode(F.lit(list(batches))).alias("batch_no")),
-        per_batch(batch.tagged, "rows_read"),
-        per_batch(batch.rejected(), "rows_rejected"),
-        per_batch(batch.accepted().select("batch_no", *batch.spec.keys).distinct(), "keys"),
-        per_batch(arrivals, "rows_inserted"),
-        lake.published(batch.spec).select(F.lit(batches[-1]).alias("batch_no"), F.count("*").alias("size")),
-    ]
-    return stack(parts).withColumn("table_name", F.lit(batch.spec.name))
-
-
-def _audit(figures: DataFrame) -> DataFrame:
-    counts = ("rows_read", "rows_rejected", "keys", "rows_inserted", "size")
-    totals = figures.groupBy("table_name", "batch_no").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
-    )
-    from_the_end = Window.partitionBy("table_name").orderBy(F.desc("batch_no"))
-    size_before = F.sum(F.col("size") - F.col("rows_inserted")).over(from_the_end)
-    return totals.select(
-        "batch_no",
-        "table_name",
-        "rows_read",
-        "rows_rejected",
-        (F.col("rows_read") - F.col("rows_rejected") - F.col("keys")).alias("duplicates"),
-        "rows_inserted",
-        (F.col("keys") - F.col("rows_inserted")).alias("rows_updated"),
-        (size_before + F.col("rows_inserted")).alias("table_rows"),
+def _apply(lake: Lake, number: int, progress_folder: str, run_time: datetime, spec: TableSpec, feed: DataFrame) -> DataFrame:
+    """Curate one batch of one table, and return its audit row."""
+    with stage(spec.name):
+        table, lines = lake.table(spec), feed.where(F.col("batch_no") == number)
+        table.recover()
+        # Only the table before the merge can tell how many keys are new, so its size is saved first.
+        size = partial(write_once, table.read().agg(F.count("*").alias("size")), _progress(progress_folder, number, spec.name))
+        before, batch = concurrently(
+            lake.spark, lambda: size().first()[0], lambda: screen(spec, lines, referred_to(merged_parents(lake, spec), lines))
+        )
+        merged, rejected = concurrently(
+            lake.spark,
+            partial(table.merge, batch.latest(FEED_ORDER, F.col("landed_at"))),
+            partial(batch.quarantine, lake, run_time, f"batch-{number}"),
+        )
+        lake.publish(spec)
+        after = lake.published(spec).count()
+    inserted = after - before
+    row = (number, spec.name, batch.rows_read, rejected, batch.rows_read - rejected - merged, inserted, merged - inserted, after)
+    fields = StructType.fromDDL(_AUDIT)
+    return lake.spark.range(1, numPartitions=1).select(
+        *(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(fields, row))
     )

@@ -86,7 +86,7 @@ def _fixed(spec: TableSpec, tagged: DataFrame, batch: str | None) -> ScreenedBat
 
 
 def merged_parents(lake: Lake, spec: TableSpec) -> Parents:
-    """The keys of a table's parents as the lake holds them now."""
+    """The keys of a table's parents as the lake holds them now. A half-written parent is refused."""
     return {
         key: integrity.known_keys(key.column, lake.table(parent).read())
         for key, parent in spec.foreign_keys.items()
@@ -143,7 +143,7 @@ def first_load(lake: Lake, feeds: Contents, run_time: datetime) -> None:
     def create(spec: TableSpec) -> None:
         with stage(spec.name):
             batch = screen(spec, feeds[spec], merged_parents(lake, spec))
-            write = partial(lake.table(spec).create, batch.latest(FEED_ORDER, instant(run_time)), batch.rows_read)
+            write = partial(lake.table(spec).create, batch.latest(FEED_ORDER, instant(run_time)))
             concurrently(lake.spark, write, partial(batch.quarantine, lake, run_time))
             lake.publish(spec)
 

@@ -6,15 +6,21 @@ must stop.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from tillhouse.functions.text import names_where
-from tillhouse.functions.times import hours_between, instant, older_than
-from tillhouse.operators.frames import stack, stack_tables
+from tillhouse.functions.times import as_utc, hours_between, instant, older_than
+from tillhouse.operators.frames import no_rows, stack, stack_tables
 from tillhouse.plans.lake import TABLE_PREFIX, Lake
 from tillhouse.retail import TABLE_NAMES, TABLES
+from tillhouse.runtime import folders
+from tillhouse.runtime.scratch import checkpoint_and_measure
+from tillhouse.runtime.tasks import concurrently
+from tillhouse.sinks.tables import ParquetTable
 from tillhouse.spec import INGESTED_AT, TableSpec
 
 MAX_AGE_HOURS = 24.0
@@ -107,18 +113,67 @@ def lake_health(
     lake: Lake, now: datetime, max_age_hours: float = MAX_AGE_HOURS, specs: Sequence[TableSpec] = TABLES
 ) -> DataFrame:
     """The columns that ``verdicts`` needs, for the tables of a lake; its database names the shop."""
-    written = [spec.name for spec in specs if lake.table(spec).exists()]
-    registered = [spec.name for spec in specs if lake.is_published(spec)]
-    tables = {spec.name: lake.table(spec).read() for spec in specs}
-    return freshness(tables, now, max_age_hours).withColumns(
-        {
-            "bucket_name": F.lit(lake.database),
-            "log_present": F.col("table_name").isin(written),
-            "in_catalog": F.col("table_name").isin(registered),
-        }
+    return table_states(lake, [spec.name for spec in specs], now, max_age_hours).withColumns(
+        {"bucket_name": F.lit(lake.database), "log_present": F.col("written"), "in_catalog": F.col("registered")}
     )
 
 
+def table_states(lake: Lake, names: Sequence[str], now: datetime, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
+    """Per table: ``written``, ``registered``, ``row_count``, ``latest_write`` and ``is_stale``, from storage alone.
+
+    A table that a stopped write left half published counts as not written.
+    """
+    stamps = StructType().add(INGESTED_AT, TimestampType())
+
+    def state(name: str) -> DataFrame:
+        table = ParquetTable(lake.spark, folders.join(lake.table_folder, name), stamps, keys=())
+        written = table.exists()
+        return (table.read() if written else no_rows(lake.spark, stamps)).select(
+            F.lit(written).alias("written"),
+            F.lit(lake.is_published(name)).alias("registered"),
+            F.count("*").alias("row_count"),
+            F.max(INGESTED_AT).alias("latest_write"),
+        )
+
+    states = dict(zip(names, concurrently(lake.spark, *(partial(state, name) for name in names))))
+    return stack_tables(states).withColumn("is_stale", older_than(F.col("latest_write"), max_age_hours, now))
+
+
+def gate(
+    spark: SparkSession,
+    database: str,
+    table_folder: str,
+    required: Sequence[str] = TABLE_NAMES,
+    max_age_hours: float = MAX_AGE_HOURS,
+    now: datetime | None = None,
+) -> DataFrame:
+    """The ``table_states`` of the required tables at this moment, each with the common ``verdict``.
+
+    This is a job of its own: it needs nothing that the load held in memory, and it changes nothing.
+    The verdict is the gravest fault that any table has, or ``passed``.
+    """
+    lake = Lake(spark, database, table_folder, quarantine_folder="")
+    faults = {fault: F.bool_or(found) for fault, found in _table_faults().items()}
+    states, found = checkpoint_and_measure(table_states(lake, required, as_utc(now), max_age_hours), **faults)
+    return states.withColumn("verdict", F.lit(next((fault for fault in faults if found[fault]), PASSED)))
+
+
+def require_usable(report: DataFrame) -> None:
+    """Raise unless the ``gate`` was passed, naming the tables that have the verdict's fault."""
+    blamed = F.coalesce(*(F.when(F.col("verdict") == fault, found) for fault, found in _table_faults().items()))
+    if failed := report.where(blamed).collect():
+        raise UnhealthyTablesError(f"Quality gate failed: {failed[0].verdict} ({', '.join(row.table_name for row in failed)})")
+
+
+def _table_faults() -> dict[str, Column]:
+    return {
+        "missing_table": ~F.col("written"),
+        "missing_catalog_entry": ~F.col("registered"),
+        "stale": F.col("is_stale"),
+        "empty": F.col("row_count") == 0,
+    }
+
+
 def verdicts(health: DataFrame, tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
     """Per bucket, the gravest kind of fault as ``verdict``, and the ``failed_tables`` having it."""
     faults = {

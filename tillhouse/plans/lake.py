@@ -16,6 +16,8 @@ from tillhouse.spec import TableSpec
 TABLE_PREFIX = "dwh"
 QUARANTINE_PREFIX = "rejected"
 
+_ENTRIES = "_catalog"
+
 Contents = Mapping[TableSpec, DataFrame]
 """Rows for each of some tables."""
 
@@ -24,7 +26,8 @@ Contents = Mapping[TableSpec, DataFrame]
 class Lake:
     """Names and locations only. All state is in storage, so any run can build its own.
 
-    ``baselines`` are tables kept elsewhere that a new lake takes over; see ``ParquetTable``.
+    ``baselines`` are tables kept elsewhere that a new lake takes over; see ``ParquetTable``. Spark's
+    default catalog ends with its process, so each entry is also recorded beside the tables.
     """
 
     spark: SparkSession
@@ -47,32 +50,46 @@ class Lake:
     def table(self, spec: TableSpec) -> ParquetTable:
         """A table by its folder, whether or not it exists yet."""
         path = folders.join(self.table_folder, spec.name)
-        return ParquetTable(self.spark, path, spec.table_schema, spec.keys, spec.partition_by, self.baselines.get(spec))
+        baseline = next((rows for known, rows in self.baselines.items() if known.name == spec.name), None)
+        return ParquetTable(self.spark, path, spec.table_schema, spec.keys, spec.partition_by, baseline)
 
     def copy_in(self, contents: Contents) -> None:
         """Write tables that are stored elsewhere into this lake's folders, side by side."""
+        concurrently(self.spark, *(partial(self.table(spec).create, rows) for spec, rows in contents.items()))
 
-        def copy(spec: TableSpec, rows: DataFrame) -> None:
-            self.table(spec).create(rows, at_most=rows.count())
-
-        concurrently(self.spark, *(partial(copy, spec, rows) for spec, rows in contents.items()))
+    def publish(self, spec: TableSpec) -> None:
+        """Register one of the lake's tables under its name, creating the database if it is absent."""
+        self.publish_as(spec.name, self.table(spec))
 
-    def publish(self, spec: TableSpec, table: ParquetTable | None = None) -> None:
-        """Register a table under its name, creating the database if it is absent.
+    def publish_as(self, name: str, table: ParquetTable) -> None:
+        """As ``publish``, for any table."""
+        self._register(name, table)
+        folders.write_note(self.spark, self._entry(name), table.path)
 
-        The name stands for the lake's own folder, unless another ``table`` is given.
-        """
-        catalog.create_database(self.spark, self.database, self.table_folder)
-        catalog.register(table or self.table(spec), self.database, spec.name)
+    def withdraw(self, name: str) -> None:
+        """Remove a table's catalog entry for good. Its data stays, and only ``publish`` brings the entry back."""
+        folders.write_note(self.spark, self._entry(name), "")
+        catalog.unregister(self.spark, self.database, name)
 
     def refresh(self, spec: TableSpec) -> None:
         """Bring a table's catalog entry up to date with its folder."""
         catalog.refresh(self.table(spec), self.database, spec.name)
 
-    def is_published(self, spec: TableSpec) -> bool:
-        """Whether the catalog knows the table."""
-        return catalog.is_registered(self.spark, self.database, spec.name)
+    def is_published(self, name: str) -> bool:
+        """Whether the table has a catalog entry: in a lasting catalog, or else in the lake's own record."""
+        if catalog.is_lasting(self.spark):
+            return catalog.is_registered(self.spark, self.database, name)
+        return bool(folders.read_note(self.spark, self._entry(name)))
 
     def published(self, spec: TableSpec) -> DataFrame:
-        """A table as analysts see it: through its catalog name."""
+        """A table as analysts see it: through its catalog name, which an earlier process may have published."""
+        if not catalog.is_registered(self.spark, self.database, spec.name) and self.is_published(spec.name):
+            self._register(spec.name, self.table(spec))
         return catalog.registered(self.spark, self.database, spec.name)
+
+    def _register(self, name: str, table: ParquetTable) -> None:
+        catalog.create_database(self.spark, self.database, self.table_folder)
+        catalog.register(table, self.database, name)
+
+    def _entry(self, name: str) -> str:
+        return folders.join(self.table_folder, _ENTRIES, self.database.lower(), name)

@@ -1,7 +1,7 @@
 """Loading landed files into the curated tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -20,7 +20,7 @@ from tillhouse.retail import TABLES
 from tillhouse.runtime.tasks import in_background
 from tillhouse.sources.headers import ACCEPTED
 from tillhouse.sources.landed import FILE_ORDER, LandedFiles
-from tillhouse.spec import TableSpec
+from tillhouse.spec import TableSpec, with_time_formats
 
 log = logging.getLogger(__name__)
 
@@ -117,16 +117,18 @@ def load_folder(
     listing: DataFrame | None = None,
     baselines: Contents | None = None,
     before_merge: BeforeMerge | None = None,
+    time_formats: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Load all three tables from ``raw_folder/<table>/`` and return the ``load_report``.
 
     A ``listing`` of ``file_path`` (relative to the folder), ``modified_at`` and ``size_bytes``,
     such as a storage inventory, saves walking the folder. Tables that are not written yet start
-    from their ``baselines``, or empty.
+    from their ``baselines``, or empty. ``time_formats`` lists further formats by table name.
     """
     lake = Lake(spark, database, table_folder, quarantine_folder, baselines or {})
     if listing is None:
         files = LandedFiles.in_folder(spark, raw_folder, prefix="")
     else:
         files = LandedFiles(listing, raw_folder, prefix="")
-    return load_report(lake, load_tables(lake, files, as_utc(run_time), before_merge=before_merge))
+    specs = with_time_formats(TABLES, time_formats or {})
+    return load_report(lake, load_tables(lake, files, as_utc(run_time), specs, before_merge=before_merge))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import curate
 from tillhouse.plans.curate import Parents, ScreenedBatch
-from tillhouse.runtime.scratch import checkpoint_and_measure, materialized
+from tillhouse.runtime.scratch import materialize_and_measure
 from tillhouse.sources.headers import ACCEPTED
 from tillhouse.sources.landed import LandedFiles, data_rows, file_checks
 from tillhouse.spec import TableSpec
@@ -15,26 +15,25 @@ from tillhouse.spec import TableSpec
 
 @dataclass(frozen=True)
 class FileScan:
-    """The verdict on each of a table's ``files``, and their rows judged by the rules.
-
-    ``references`` holds the rows' foreign keys, if the table has any.
-    """
+    """The verdict on each of a table's ``files``, and their rows judged by the rules."""
 
     files: DataFrame
     files_read: int
     files_refused: int
     batch: ScreenedBatch
-    references: DataFrame | None
 
     def checked_against(self, parents: Parents) -> ScreenedBatch:
         """The batch with its orphans marked too."""
-        return self.batch.check_parents(curate.referred_to(parents, self.references))
+        return self.batch.check_parents(curate.referred_to(parents, self.batch.accepted()))
 
 
 def scan_files(files: LandedFiles, spec: TableSpec) -> FileScan:
-    """Unpack, type and judge a table's files. This needs no other table, so it can run ahead."""
+    """Unpack, type and judge a table's files. This needs no other table, so it can run ahead.
+
+    The rows are written once, as Parquet, so that later steps read only the columns they need.
+    """
     is_data, is_accepted = F.col("record_no") > 0, F.col("status") == ACCEPTED
-    rows, seen = checkpoint_and_measure(
+    rows, seen = materialize_and_measure(
         curate.tag(spec, files.scan(spec), parents={}),
         files_read=F.count_if(~is_data & is_accepted),
         files_refused=F.count_if(~is_data & ~is_accepted),
@@ -42,6 +41,4 @@ def scan_files(files: LandedFiles, spec: TableSpec) -> FileScan:
         rows_faulty=F.count_if(is_data & F.col("cause").isNotNull()),
     )
     batch = ScreenedBatch(spec, data_rows(rows), seen["rows_read"], seen["rows_faulty"])
-    foreign_keys = [key.column for key in spec.foreign_keys]
-    references = materialized(batch.accepted().select(foreign_keys)) if foreign_keys else None
-    return FileScan(file_checks(rows), seen["files_read"], seen["files_refused"], batch, references)
+    return FileScan(file_checks(rows), seen["files_read"], seen["files_refused"], batch)

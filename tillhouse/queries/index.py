@@ -16,12 +16,13 @@ from tillhouse.queries import (
     sales,
     storage,
     streams,
+    upkeep,
     validation,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (loads, merges, files, validation, rejects, storage, audits, sales, streams, estimates, predictions)
+_TOPICS = (loads, merges, upkeep, files, validation, rejects, storage, audits, sales, streams, estimates, predictions)
 
 
 def ready_made_jobs() -> dict[str, Job]:

@@ -5,10 +5,14 @@ column, type the cells, quarantine rows that break a rule or lack a parent, keep
 each key, merge into a partitioned table and register it. See ``tillhouse.plans.load``.
 """
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.plans import health
 from tillhouse.plans.curate import ScreenedBatch
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.load import BeforeMerge, load_folder, load_tables
@@ -16,7 +20,7 @@ from tillhouse.plans.preview import preview_load
 from tillhouse.plans.stages import StageError
 from tillhouse.plans.workflow import run_workflow
 from tillhouse.queries.workspace import LOAD_TIME, landing_folder, private_lake
-from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, TABLES
 from tillhouse.runtime import folders
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landed import LandedFiles
@@ -112,6 +116,25 @@ def load_gate_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.file_locations()
 
 
+def gate_after_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four runs of the gate as a job of its own, which knows the loaded tables only from storage.
+
+    The first comes exactly a day after the load and the others a second later, when the tables are
+    stale. Before the third the orders lose their catalog entry, and the fourth also requires a table
+    that was never loaded. One row per run and required table, with the run's verdict.
+    """
+    data = Dataset(spark, sf_dir)
+    lake = private_lake(data, *TABLES)
+    _load_by_folder_names(lake, landing_folder(data))
+    gate = partial(health.gate, spark, lake.database, lake.table_folder)
+    in_time = LOAD_TIME + timedelta(hours=health.MAX_AGE_HOURS)
+    late = in_time + timedelta(seconds=1)
+    reports = [gate(now=in_time), gate(now=late)]
+    lake.withdraw(ORDERS.name)
+    reports += [gate(now=late), gate((*TABLE_NAMES, "returns"), now=late)]
+    return stack(report.select(F.lit(number).alias("check_no"), "*") for number, report in enumerate(reports, 1))
+
+
 def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: stop the load just before the items merge, rerun it, and list all rows.
 
@@ -121,7 +144,7 @@ def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
 
     def stop_at_items(batch: ScreenedBatch) -> None:
-        if batch.spec is ORDER_ITEMS:
+        if batch.spec.name == ORDER_ITEMS.name:
             raise InterruptedError("stopped for the drill")
 
     data = Dataset(spark, sf_dir)

@@ -1,5 +1,7 @@
 """Merging the waiting feeds into the stored tables, each job in a lake of its own."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,11 @@ from tillhouse.runtime.scratch import checkpointed, scratch_folder
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sinks.writers import export_parquet
 from tillhouse.sources.dataset import FEED_ORDER, Dataset
-from tillhouse.spec import INGESTED_AT, TableSpec
+from tillhouse.spec import INGESTED_AT, TableSpec, with_time_formats
+
+SENDERS_TIME_FORMATS = dict.fromkeys(
+    (ORDERS.name, ORDER_ITEMS.name), ("yyyy-MM-dd HH:mm", "M/d/yyyy", "dd.MM.yyyy HH:mm", "dd.MM.yyyy")
+)
 
 
 def _caught_up(data: Dataset, spec: TableSpec) -> Lake:
@@ -55,11 +61,29 @@ def curate_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _caught_up(Dataset(spark, sf_dir), ORDER_ITEMS).table(ORDER_ITEMS).read()
 
 
+def curate_with_time_formats(
+    spark: SparkSession, sf_dir: str, time_formats: Mapping[str, Sequence[str]] = SENDERS_TIME_FORMATS
+) -> DataFrame:
+    """The orders and items after a catch-up that also reads the times in the senders' own formats.
+
+    A time that only such a format can read is rewritten as time text before the rules see it. Its
+    line then competes for its key like any other, and a rescued order counts as a parent. One row
+    per order and per item.
+    """
+    data = Dataset(spark, sf_dir)
+    _, *specs = with_time_formats(TABLES, time_formats)
+    lake = private_lake(data, *specs)
+    for spec in specs:
+        curate.catch_up(lake, spec, data.feed(spec), sent_or_stored_parents(data, spec), LOAD_TIME)
+    shown = ("order_id", "user_id", "order_timestamp", "date", "order_ts", "order_date", INGESTED_AT)
+    return stack_tables({s.name: lake.table(s).read().select(F.col(*s.keys).alias("row_key"), *shown) for s in specs})
+
+
 def curate_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill all three tables, and return the audit of every batch and table.
 
     Each audit row splits the rows read into rejected, duplicate, inserted and updated ones, and
-    gives the table's size afterwards. Progress is kept in storage, so a backfill that stops can be
+    gives the table's size afterwards. Progress is saved after each batch, so a backfill that stops can be
     resumed without changing any figure; see ``tillhouse.plans.backfill``.
     """
     data = Dataset(spark, sf_dir)

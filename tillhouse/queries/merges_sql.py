@@ -48,6 +48,31 @@ CURATE_ORDERS = f"WITH {FEEDS} {_MERGED_ORDERS}"
 CURATE_ORDER_ITEMS = f"""WITH {JUDGED_ITEMS}
 {_merged("stored_order_items", _ACCEPTED_ITEMS, "id", f"{ITEM_COLUMNS}, order_ts, order_date")}"""
 
+_SENDERS_FORMATS = {
+    r"\d{4}-\d\d-\d\d \d\d:\d\d": "%Y-%m-%d %H:%M",
+    r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
+    r"\d\d\.\d\d\.\d{4} \d\d:\d\d": "%d.%m.%Y %H:%M",
+    r"\d\d\.\d\d\.\d{4}": "%d.%m.%Y",
+}
+
+
+def _rescued(feed: str) -> str:
+    def rewritten(column: str, layout: str) -> str:
+        bare = f"trim({column}, ' ')"
+        cases = (f"WHEN {bare} ~ '{shape}' THEN try_strptime({bare}, '{form}')" for shape, form in _SENDERS_FORMATS.items())
+        return f"coalesce(strftime(CASE {' '.join(cases)} END, '{layout}'), {column}) AS {column}"
+
+    columns = rewritten("order_timestamp", "%Y-%m-%d %H:%M:%S"), rewritten("date", "%Y-%m-%d")
+    return f"{feed} AS (SELECT * REPLACE ({', '.join(columns)}) FROM main.{feed})"
+
+
+_TIMES = "order_id, user_id, order_timestamp, date, order_ts, order_date, ingestion_timestamp"
+
+CURATE_WITH_TIME_FORMATS = f"""
+WITH {_rescued("feed_orders")}, {_rescued("feed_order_items")}
+SELECT 'orders' AS table_name, order_id AS row_key, {_TIMES} FROM ({CURATE_ORDERS})
+UNION ALL SELECT 'order_items', id, {_TIMES} FROM ({CURATE_ORDER_ITEMS})"""
+
 CURATE_BATCHES = f"""
 WITH {JUDGED_ITEMS},
 batches AS (

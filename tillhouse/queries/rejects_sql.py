@@ -16,7 +16,7 @@ _FIELDS = ", ".join(
     ]
 )
 
-_PARSED = f"""parsed AS (
+PARSED_LINES = f"""parsed AS (
     SELECT entry_id, table_name, json_text, doc IS NOT NULL AS readable, {_FIELDS}
     FROM (
         SELECT *, CASE WHEN json_type(TRY_CAST(json_text AS JSON)) = 'OBJECT' THEN json_text END AS doc
@@ -25,7 +25,7 @@ _PARSED = f"""parsed AS (
 )"""
 
 QUARANTINE_SUMMARY = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT table_name, {utc_day(instant_of("rejected_at"))} AS rejected_day, reject_reason,
     count(*) AS line_count, count(*) FILTER (NOT readable) AS unreadable_lines,
     count(DISTINCT row_key) AS distinct_keys, count(*) - count(row_key) AS keyless_lines
@@ -36,7 +36,7 @@ FROM (
 ) GROUP BY ALL"""
 
 QUARANTINE_REDRIVE = f"""
-WITH {_PARSED},
+WITH {PARSED_LINES},
 tried AS (
     SELECT *, CASE
         WHEN NOT readable THEN 'unreadable'
@@ -55,6 +55,6 @@ SELECT entry_id, id, order_id, product_id, CASE
 FROM tried"""
 
 QUARANTINE_RETENTION = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 FROM (SELECT entry_id, table_name, json_text, {instant_of("rejected_at")} AS rejected_at FROM parsed)
 WHERE rejected_at IS NULL OR {hours_until("rejected_at", SNAPSHOT_TIME)} <= 30 * 24"""

@@ -26,7 +26,7 @@ def daily_revenue(spark: SparkSession, sf_dir: str, export_folder: str | None =
     """
     data = Dataset(spark, sf_dir)
     lake = private_lake(data)
-    lake.publish(ORDERS, ParquetTable(spark, data.stored_path(ORDERS), ORDERS.table_schema, ORDERS.keys))
+    lake.publish_as(ORDERS.name, ParquetTable(spark, data.stored_path(ORDERS), ORDERS.table_schema, ORDERS.keys))
     days = checkpointed(revenue.by_day(lake.published(ORDERS)).drop("order_count"))
     by_date = F.asc_nulls_last("order_date")
     export_csv(days, export_folder or results_folder(spark, "daily_revenue"), [by_date])

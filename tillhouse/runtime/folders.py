@@ -1,9 +1,11 @@
 """Folder bookkeeping through Hadoop's file system API, so any path that Spark can read will do."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -39,6 +41,30 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small bookkeeping file; empty if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as note:
+        return note.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small bookkeeping file this text, unless it has it already."""
+    if read_note(spark, path) != text:
+        system, location = _locate(spark, path)
+        with closing(system.create(location, True)) as note:
+            note.write(bytearray(text.encode()))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a bookkeeping folder; none if it is absent."""
     system, location = _locate(spark, folder)
@@ -54,6 +80,13 @@ def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
+def path_below(spark: SparkSession, folder: str, address: str) -> Column:
+    """A column of addresses as ``_metadata.file_path`` gives them, as paths relative to a folder."""
+    escaped = F.regexp_replace(address, r"\A[^:/]+:(//[^/]*)?", "")
+    full_path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(full_path, F.lit(len(qualify(spark, folder)[2]) + 2))
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 

@@ -1,12 +1,16 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.runtime import folders
 
+_SCOPE = "tillhouse.scratch.scope"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -23,10 +27,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return folders.OwnFolder(spark, scope, label).path
     return _temporary_folder(spark, checkpoint_root(spark), label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread and its helpers make in the block as soon as it ends."""
+    context, folder = spark.sparkContext, folders.OwnFolder(spark, checkpoint_root(spark), "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
 def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     folder = folders.OwnFolder(spark, parent, label)
     folder.remove_at_exit()
@@ -56,8 +75,13 @@ def materialized(rows: DataFrame) -> DataFrame:
     return folders.read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As ``materialized``, taking the named aggregates in the same pass."""
+    return write_and_measure(rows, folders.join(scratch_folder(rows.sparkSession, "table"), "rows"), **metrics)
+
+
 def write_and_measure(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """As ``materialized``, in the new folder ``path``, taking the named aggregates in the same pass."""
+    """As ``materialize_and_measure``, in the new folder ``path``."""
     watched, observation = observe(rows, **metrics)
     watched.write.parquet(path)
     return folders.read_parquet(rows.sparkSession, path, rows.schema), observation.get

@@ -33,6 +33,25 @@ def is_registered(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(sql_name(database, name))
 
 
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives the process. Spark's default one does not."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def unregister(spark: SparkSession, database: str, name: str) -> None:
+    """Remove an entry, if there is one, but not its data."""
+    if is_registered(spark, database, name):
+        _external_entry(spark, sql_name(database, name))
+        spark.sql(f"DROP TABLE {sql_name(database, name)}")
+
+
+def _external_entry(spark: SparkSession, full_name: str) -> dict:
+    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").first()[0])
+    if entry["type"] != "EXTERNAL":
+        raise ValueError(f"{full_name} is not an external table; dropping it would drop data")
+    return entry
+
+
 def registered(spark: SparkSession, database: str, name: str) -> DataFrame:
     """A table as analysts see it: through its catalog name."""
     return spark.table(sql_name(database, name))
@@ -46,17 +65,14 @@ def register(table: ParquetTable, database: str, name: str) -> None:
     """
     spark, full_name = table.spark, sql_name(database, name)
     if is_registered(spark, database, name):
-        entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").first()[0])
-        if entry["type"] != "EXTERNAL":
-            raise ValueError(f"{full_name} is not an external table; replacing it would drop data")
-        if _describes(entry, spark.table(full_name), table):
+        if _describes(_external_entry(spark, full_name), spark.table(full_name), table):
             refresh(table, database, name)
             return
         spark.sql(f"DROP TABLE {full_name}")
-    partitions = ", ".join(map(sql_name, table.partition_by))
+    partitions = ", ".join(map(sql_name, table.folder_columns))
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     location = _location(spark, table.path)
-    spark.sql(f"CREATE TABLE {full_name} ({table.schema.toDDL()}) USING parquet {layout} {location}")
+    spark.sql(f"CREATE TABLE {full_name} ({table.stored_schema.toDDL()}) USING parquet {layout} {location}")
     if partitions:
         spark.catalog.recoverPartitions(full_name)
 
@@ -65,8 +81,8 @@ def _describes(entry: dict, rows: DataFrame, table: ParquetTable) -> bool:
     return (
         entry.get("provider") == "parquet"
         and folders.qualify(table.spark, entry["location"]) == folders.qualify(table.spark, table.path)
-        and tuple(entry.get("partition_columns", ())) == table.partition_by
-        and dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in table.schema}
+        and tuple(entry.get("partition_columns", ())) == table.folder_columns
+        and dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in table.stored_schema}
     )
 
 

@@ -1,6 +1,6 @@
 """The quarantine: rejected rows as JSON lines, in one folder per table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import instant
 from tillhouse.operators.frames import no_rows, stack
+from tillhouse.operators.joins import lacking_key
 from tillhouse.operators.ordered import with_total_before
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import observe
+from tillhouse.runtime.scratch import materialize_and_measure, materialized, observe
+from tillhouse.sinks.staging import StagingArea, files_below, in_files, pair_files
 from tillhouse.sinks.writers import EXACT_TIMES, appending
+from tillhouse.sources.file_tasks import replace_files
 from tillhouse.spec import TableSpec
 
 LINE_SCHEMA = "entry_id bigint, table_name string, json_text string"
@@ -24,6 +27,39 @@ _VERDICT = "failed_rules string, cause string, reject_reason string, rejected_at
 _REFUSAL = "file_path string, status string, missing_columns string, rejected_at timestamp"
 
 
+@dataclass(frozen=True)
+class LineFiles:
+    """The text files below a folder as one table of ``json_text``, from which lines can be deleted in place."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> DataFrame:
+        """All lines, each with the address of its ``_file``."""
+        if not folders.exists(self.spark, self.folder):
+            return no_rows(self.spark, StructType.fromDDL("json_text string, _file string"))
+        lines = self.spark.read.text(folders.literal_glob(self.folder), recursiveFileLookup=True)
+        return lines.select(F.col("value").alias("json_text"), F.col("_metadata.file_path").alias("_file"))
+
+    def delete(self, choose: Callable[[DataFrame], DataFrame]) -> int:
+        """Remove the lines that ``choose`` keeps, and count them. After a stop, a rerun does the remaining files."""
+        doomed, found = materialize_and_measure(choose(self.read()).select("_file", "json_text"), size=F.count("*"))
+        if not found["size"]:
+            return 0
+        work = StagingArea.beside(self.spark, self.folder).begin()
+        staged = folders.join(work.path, "files")
+        affected, outdated = in_files(self.read(), doomed.select("_file").distinct(), folders.join(work.path, "outdated"))
+        kept = lacking_key(affected, doomed, ["_file", "json_text"]).select("json_text", F.md5("_file").alias("home"))
+        kept.repartition("home").write.partitionBy("home").text(staged)
+        moves = pair_files(
+            files_below(self.spark, staged).withColumn("home", F.regexp_extract("file", r"=(\w+)/", 1)),
+            outdated.select(folders.path_below(self.spark, self.folder, "_file").alias("file"), F.md5("_file").alias("home")),
+        )
+        replace_files(materialized(moves), staged, self.folder, blank=b"")
+        work.remove()
+        return found["size"]
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """The quarantine in ``folder``.
@@ -36,6 +72,11 @@ class Quarantine:
     spark: SparkSession
     folder: str
 
+    @property
+    def files(self) -> LineFiles:
+        """The rejected rows of all tables, as they lie in their files."""
+        return LineFiles(self.spark, self.folder)
+
     def append(
         self, spec: TableSpec, rejects: DataFrame, run_time: datetime, load_id: str | None = None
     ) -> int:
@@ -61,13 +102,14 @@ class Quarantine:
         return self._read_json(self._existing(f"{_REFUSED_FILES}/{spec.name}"), _REFUSAL)
 
     def lines(self, specs: Sequence[TableSpec]) -> DataFrame:
-        """The unparsed lines of these tables, with an ``entry_id`` that rises with the time of writing."""
-        order = ["file_modification_time", "file_path", "file_block_start", "place"]
+        """The unparsed lines of these tables, with an ``entry_id`` that rises with the time of rejection, then of writing."""
+        order = ["rejected_at", "file_modification_time", "file_path", "file_block_start", "place"]
         texts = [
             self.spark.read.text(found, recursiveFileLookup=True).select(
                 F.lit(spec.name).alias("table_name"),
                 F.col("value").alias("json_text"),
-                *(f"_metadata.{name}" for name in order[:-1]),
+                F.get_json_object("value", "$.rejected_at").alias("rejected_at"),
+                *(f"_metadata.{name}" for name in order[1:-1]),
                 F.monotonically_increasing_id().alias("place"),
                 F.lit(1).alias("one"),
             )

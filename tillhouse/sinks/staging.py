@@ -1,18 +1,25 @@
-"""The folder beside a table in which each write keeps what is needed to finish it after a stop."""
+"""The folder beside a table in which a write is completed before the table is touched."""
 
 from dataclasses import dataclass
+from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import having_key
 from tillhouse.runtime import folders
+from tillhouse.runtime.scratch import write_and_measure
 
-CREATING = "_CREATING"
-"""Marks a table's first write. Until it ends, whatever lies in the table's folder does not count."""
+_SETTLED = "_SETTLED"
+_LOTS = 2**16
 
-REWRITING = "_REWRITING"
-"""Marks a merge that is overwriting partitions. Their rows are all in the marked folder."""
 
-_SETTLED = "_SETTLED"
+class Scope(Enum):
+    """What a write's staged files replace. The marker is set once they are complete."""
+
+    FILES = "_REPLACES_FILES"
+    PARTITIONS = "_REPLACES_PARTITIONS"
+    TABLE = "_REPLACES_TABLE"
 
 
 @dataclass(frozen=True)
@@ -32,16 +39,57 @@ class StagingArea:
         """A new folder for one write."""
         return folders.OwnFolder(self.spark, self.path, "write")
 
-    def mark(self, folder: str, phase: str) -> None:
-        """Record that the write using ``folder`` enters a phase."""
-        folders.touch(self.spark, folders.join(folder, phase))
+    def commit(self, folder: str, scope: Scope) -> None:
+        """Record that the write in ``folder`` is staged in full and must now be published."""
+        folders.touch(self.spark, folders.join(folder, scope.value))
 
     def settle(self, folder: str) -> None:
         """Record that a stopped write needs no more attention. Its files are left to the operator."""
-        self.mark(folder, _SETTLED)
+        folders.touch(self.spark, folders.join(folder, _SETTLED))
 
-    def stopped_in(self, *phases: str) -> list[str]:
-        """The folders of writes that entered one of these phases and were never finished."""
+    def unfinished(self) -> dict[str, Scope]:
+        """The folders of the writes that are committed but not known to be published."""
         found = (folders.join(self.path, name) for name in folders.child_names(self.spark, self.path))
-        markers = {folder: set(folders.child_names(self.spark, folder)) for folder in found}
-        return [folder for folder, names in markers.items() if names & set(phases) and _SETTLED not in names]
+        markers = {folder: folders.child_names(self.spark, folder) for folder in found}
+        return {
+            folder: scope
+            for folder, names in markers.items()
+            for scope in Scope
+            if scope.value in names and _SETTLED not in names
+        }
+
+
+def files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file`` path, relative to a folder, and the ``size_bytes`` of each data file, without reading any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders.literal_glob(folder))
+    file = folders.path_below(spark, folder, "_metadata.file_path")
+    return listing.select(file.alias("file"), F.col("length").alias("size_bytes"))
+
+
+def in_files(rows: DataFrame, chosen: DataFrame, new_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``chosen``, whose first column describes a row's file; return the rows it picks, and it as written.
+
+    Only 16-bit hashes of that column are collected. They let Spark pass over nearly all other files
+    without opening them, and a join does the rest.
+    """
+    column = chosen.columns[0]
+    lot = f"pmod(xxhash64({column}), {_LOTS})"
+    written, found = write_and_measure(chosen, new_folder, lots=F.collect_set(F.expr(lot)))
+    likely = rows.where(f"{lot} IN ({', '.join(map(str, found['lots']))})" if found["lots"] else "false")
+    return having_key(likely, written, [column]), written
+
+
+def pair_files(staged: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Match two tables of ``file`` and ``home`` one to one within each home, as ``source`` and ``target``.
+
+    Where one side has more files than the other, the rest get a null partner.
+    """
+    both = staged.select("home", F.col("file").alias("source")).unionByName(
+        outdated.select("home", F.col("file").alias("target")), allowMissingColumns=True
+    )
+    place = F.row_number().over(Window.partitionBy("home", F.col("source").isNull()).orderBy("source", "target"))
+    return (
+        both.withColumn("place", place)
+        .groupBy("home", "place")
+        .agg(F.max("source").alias("source"), F.max("target").alias("target"))
+    )

@@ -1,50 +1,52 @@
 """A keyed, partitioned table in a plain Parquet folder that any engine can read.
 
-One job writes to a table at a time. A merge is not atomic for concurrent readers, but it can be
-stopped at any point: the rows it is about to overwrite are staged first, next to the table, and
-the following merge finishes the work.
+One job writes to a table at a time. Every write first completes its files in a staging folder, so
+one that fails there leaves the table as it was. Publishing them is not atomic, but it can be stopped
+at any point: the table then refuses to be read until the next write, or ``recover``, has finished it.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tillhouse.functions.text import empty_to_null
+from tillhouse.functions.text import empty_to_null, folder_name
 from tillhouse.operators.conform import require_columns
 from tillhouse.operators.frames import no_rows, stack
-from tillhouse.operators.joins import having_key, lacking_key
+from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import write_and_measure
 from tillhouse.runtime.tasks import concurrently
-from tillhouse.sinks.staging import CREATING, REWRITING, StagingArea
-from tillhouse.sinks.writers import appending
+from tillhouse.sinks.staging import Scope, StagingArea, files_below, in_files, pair_files
+from tillhouse.sources.file_tasks import replace_files
 
-_SMALL_WRITE_ROWS = 2_000_000
+# Inside a write's staging folder: the new data files, and the table that says where they go.
+_FILES, _PLAN = "files", "plan"
+_APART = "written_apart"
 
+_Preparation = Callable[[str], tuple[Scope | None, int]]
+"""Fills a staging folder. Returns what its files replace, if there are any, and a count for the caller."""
 
-class _Staged(NamedTuple):
-    """Rows in the staging folder, with their partitions' labels and the range of their first key."""
 
-    rows: DataFrame
-    size: int
-    partitions: list[str]
-    low: int | None = None
-    high: int | None = None
+class IncompleteTableError(RuntimeError):
+    """A write is publishing its files, or stopped while doing so."""
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """The table at ``path``, with one row per value of ``keys``.
 
+    Not every text can name a folder. So a text column in ``partition_by`` stays in the data files,
+    and the folders go by an added column ``<name>_folder`` that holds its ``folder_name``.
+
     A table that takes over rows kept elsewhere names them as its ``baseline``. It reads as those
-    rows until it is first written, and its first merge writes them together with the batch. That
-    costs one pass, where copying them and then merging would write most of them three times.
+    rows until it is first written, and its first merge writes them together with the batch.
     """
 
     spark: SparkSession
@@ -54,160 +56,212 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
     baseline: DataFrame | None = None
 
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        """The columns that name the partition folders."""
+        return tuple(f"{name}_folder" if name in self._texts else name for name in self.partition_by)
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns as they lie in storage: the declared ones, then any that only name folders."""
+        return StructType([*self.schema, *(StructField(f"{name}_folder", StringType()) for name in self._texts)])
+
     def exists(self) -> bool:
-        """Whether a first write, if only of an empty batch, has been completed."""
-        return folders.exists(self.spark, self.path) and not self._staging.stopped_in(CREATING)
+        """Whether the table has been written, if only with an empty batch, and no write is half published."""
+        return folders.exists(self.spark, self.path) and not self._staging.unfinished()
 
     def read(self) -> DataFrame:
-        """The rows under the declared schema, which keeps a partition such as ``007`` text."""
-        if self.exists():
-            return self._read(self.path)
+        """The rows under the declared schema. Raises ``IncompleteTableError`` rather than give some of them."""
+        if self._staging.unfinished():
+            raise IncompleteTableError(f"A write to {self.path} is unfinished; run it again or recover the table")
+        if folders.exists(self.spark, self.path):
+            return self._scan(self.path).select(self.schema.names)
         empty = no_rows(self.spark, self.schema)
         return empty if self.baseline is None else self._conform(stack([empty, self.baseline]))
 
-    def partitions(self) -> DataFrame:
-        """Per written partition with rows: ``row_count``, ``min_key``, ``max_key``, ``file_count``."""
+    def partitions(self, *figures: Column) -> DataFrame:
+        """Per partition with rows: ``row_count``, ``min_key``, ``max_key``, further ``figures`` and ``file_count``."""
         key = self.keys[0]
-        files = (
-            self._read(self.path)
-            .groupBy(*self.partition_by, "_metadata.file_path")
-            .agg(F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
-        )
-        return files.groupBy(*self.partition_by).agg(
-            F.sum("rows").alias("row_count"),
-            F.min("low").alias("min_key"),
-            F.max("high").alias("max_key"),
-            F.count("*").alias("file_count"),
+        contents = self._located(self.path).groupBy(*self.partition_by, "_home")
+        described = contents.agg(
+            F.count("*").alias("row_count"), F.min(key).alias("min_key"), F.max(key).alias("max_key"), *figures
         )
+        return described.join(self._homes(self.path), "_home").drop("_home", "size_bytes")
 
-    def create(self, rows: DataFrame, at_most: int | None = None) -> None:
-        """Make ``rows`` the whole table, replacing whatever data and schema were there.
+    def create(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, replacing whatever data and schema were there."""
+        self._write(lambda work: (self._stage_table(self._conform(rows), work), 0))
 
-        Knowing that there are ``at_most`` so many rows only makes a small write quicker.
-        """
-        rows = self._conform(rows)
-        superseded = self._staging.stopped_in(CREATING, REWRITING)
-        work = self._staging.begin()
-        if not self.exists():
-            self._staging.mark(work.path, CREATING)
-        for folder in superseded:
-            self._staging.settle(folder)
-        self._overwrite(rows, "static", at_most)
-        work.remove()
+    def append(self, rows: DataFrame, apart: Column | None = None) -> None:
+        """Add rows with new keys to a written table. Rows that differ in ``apart`` never share a file."""
+        nothing = no_rows(self.spark, StructType().add("_file", StringType()))
+        self._write(lambda work: (self._stage_files(self._conform(rows), nothing, work, apart), 0))
 
     def merge(self, rows: DataFrame, before_write: Callable[[], None] | None = None) -> int:
         """Upsert rows with distinct keys, creating the table if need be, and return their number.
 
-        Rows match on the keys alone, so a key can change partition. Only partitions that hold a
-        matched key are rewritten; all others are at most appended to. ``before_write`` is called
-        when everything is staged; if it raises, the table stays as it was.
+        Rows match on the keys alone, so a key can change partition. Only the files that hold a
+        matched key are rewritten, once. ``before_write`` is called when everything is staged; if it
+        raises, the table stays as it was.
         """
-        self.recover()
-        return self._merge(self._conform(rows), before_write)
+
+        def prepare(work: str) -> tuple[Scope | None, int]:
+            set_aside = partial(self._set_aside, self._conform(rows), work)
+            if not self.exists():
+                incoming, size, _ = set_aside()
+                return self._stage_table(lacking_key(self.read(), incoming, self.keys).union(incoming), work), size
+            (incoming, size, near), stored = concurrently(self.spark, set_aside, partial(self._located, self.path))
+            if not size:
+                return None, 0
+            survivors, outdated = self._survivors(stored, incoming, near, work)
+            return self._stage_files(survivors.union(incoming), outdated, work), size
+
+        return self._write(prepare, before_write)
+
+    def delete(self, choose: Callable[[DataFrame], DataFrame]) -> int:
+        """Remove the rows that ``choose`` keeps of the table from the files that hold them, and count them."""
+
+        def prepare(work: str) -> tuple[Scope | None, int]:
+            doomed, size, near = self._set_aside(choose(self.read()).select(*self.keys), work)
+            if not self.exists():
+                return self._stage_table(lacking_key(self.read(), doomed, self.keys), work), size
+            if not size:
+                return None, 0
+            return self._stage_files(*self._survivors(self._located(self.path), doomed, near, work), work), size
+
+        return self._write(prepare)
+
+    def compact(self, file_bytes: int = 128 * 2**20) -> int:
+        """Rewrite the partitions that have more files than their size needs at ``file_bytes`` each; count them.
+
+        Their rows are staged once, which also tells their true size, and then replace the partitions.
+        """
+
+        def prepare(work: str) -> tuple[Scope | None, int]:
+            crowded = self._homes(self.path).where(F.col("file_count") > F.ceil(F.col("size_bytes") / file_bytes))
+            rows, crowded = in_files(self._located(self.path), crowded, folders.join(work, "crowded"))
+            if crowded.isEmpty():
+                return None, 0
+            self._stage_table(rows.select(self.schema.names), work)
+            sizes = self._homes(folders.join(work, _FILES)).drop("file_count")
+            parts = F.greatest(F.least(F.floor(F.col("size_bytes") / file_bytes), F.col("file_count") - 1), F.lit(1))
+            plan = crowded.drop("size_bytes").join(sizes, "_home").select("_home", parts.alias("_parts"))
+            _, found = write_and_measure(plan, folders.join(work, _PLAN), size=F.count("*"))
+            return Scope.PARTITIONS, found["size"]
+
+        return self._write(prepare)
 
     def recover(self) -> None:
-        """Finish any merge that stopped while it was overwriting partitions."""
-        for folder in self._staging.stopped_in(REWRITING):
-            self._overwrite(self._read(folders.join(folder, "kept")), "dynamic")
-            self._merge(self._read(folders.join(folder, "incoming")))
+        """Finish any write that stopped while it was publishing its files."""
+        for folder, scope in self._staging.unfinished().items():
+            self._publish(folder, scope)
             self._staging.settle(folder)
 
-    def _merge(self, rows: DataFrame, before_write: Callable[[], None] | None = None) -> int:
+    def _write(self, prepare: _Preparation, before_write: Callable[[], None] | None = None) -> int:
+        self.recover()
         work = self._staging.begin()
         try:
-            prepare = self._prepare_update if self.exists() else self._prepare_first_write
-            size, write = prepare(rows, work.path)
+            scope, count = prepare(work.path)
             if before_write:
                 before_write()
         except Exception:
             work.remove()
             raise
-        write()
-        work.remove(first=REWRITING)
-        return size
-
-    def _prepare_first_write(self, rows: DataFrame, work: str) -> tuple[int, Callable[[], None]]:
-        """Stage the rows for a table that is not written yet; return their number and the write."""
-        baseline = self.read()
-        incoming, held = concurrently(self.spark, partial(self._stage, rows, work, "incoming"), baseline.count)
-        merged = lacking_key(baseline, incoming.rows, self.keys).union(incoming.rows)
-        return incoming.size, partial(self.create, merged, held + incoming.size)
-
-    def _prepare_update(self, rows: DataFrame, work: str) -> tuple[int, Callable[[], None]]:
-        """Stage the rows and their stored neighbours; return the former's number and the write."""
-        incoming, stored = concurrently(self.spark, partial(self._stage, rows, work, "incoming"), self.read)
-        if not incoming.size:
-            return 0, lambda: None
-        matched = self._matched_partitions(stored, incoming)
-        if not matched:
-            return incoming.size, partial(self._append, incoming.rows, incoming.size)
-        neighbours = lacking_key(stored.where(self._in_partitions(matched)), incoming.rows, self.keys)
-        return incoming.size, partial(self._rewrite, work, matched, self._stage(neighbours, work, "kept"), incoming)
-
-    def _stage(self, rows: DataFrame, work: str, name: str) -> _Staged:
-        metrics = {"size": F.count("*"), "partitions": F.collect_set(self._partition_label())}
-        if isinstance(self.schema[self.keys[0]].dataType, IntegralType):
-            metrics |= {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])}
-        written, measured = write_and_measure(rows, folders.join(work, name), **metrics)
-        return _Staged(written, **measured)
-
-    def _matched_partitions(self, stored: DataFrame, incoming: _Staged) -> dict[str, str]:
-        """The label and folder of each partition that holds an incoming key. Only keys are read."""
-        if incoming.low is not None:
-            key = F.col(self.keys[0])
-            stored = stored.where(key.isNull() | key.between(incoming.low, incoming.high))
-        hits = having_key(stored.withColumn("_file", F.col("_metadata.file_path")), incoming.rows, self.keys)
-        files = hits.select(*self.partition_by, "_file").distinct()
-        homes = files.select(self._partition_label(), F.regexp_replace("_file", r"/[^/]*\z", "")).distinct()
-        return {label: unquote(folder) for label, folder in homes.collect()}
-
-    def _rewrite(self, work: str, matched: dict[str, str], kept: _Staged, incoming: _Staged) -> None:
-        self._staging.mark(work, REWRITING)
-        is_matched = self._in_partitions(matched)
-        merged = kept.rows.union(incoming.rows.where(is_matched))
-        writes = [partial(self._overwrite, merged, "dynamic", kept.size + incoming.size)]
-        if incoming.partitions - matched.keys():
-            writes.append(partial(self._append, incoming.rows.where(~is_matched), incoming.size))
-        # Dynamic overwrite passes over a partition that gets no rows, as when its last key moved.
-        emptied = matched.keys() - {*kept.partitions, *incoming.partitions}
-        concurrently(self.spark, *writes, *(partial(self._write_empty, matched[label]) for label in emptied))
-
-    def _append(self, rows: DataFrame, at_most: int) -> None:
-        appending(self._writer(rows, at_most)).parquet(self.path)
-
-    def _overwrite(self, rows: DataFrame, scope: str, at_most: int | None = None) -> None:
-        self._writer(rows, at_most).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
-
-    def _write_empty(self, partition_folder: str) -> None:
-        no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(partition_folder)
-
-    def _writer(self, rows: DataFrame, at_most: int | None) -> DataFrameWriter:
-        """One file for a small partition, many for a large one, and each sorted by key.
-
-        Rebalancing splits hot partitions, but would hand all files of a small write to one task.
-        The sort lets later merges skip row groups by their statistics.
-        """
-        if self.partition_by and at_most is not None and at_most <= _SMALL_WRITE_ROWS:
-            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        else:
-            arranged = rows.hint("rebalance", *self.partition_by)
-        return arranged.sortWithinPartitions(*self.partition_by, *self.keys).write.partitionBy(*self.partition_by)
-
-    def _read(self, folder: str) -> DataFrame:
-        return folders.read_parquet(self.spark, folder, self.schema).select(self.schema.names)
+        if scope:
+            self._staging.commit(work.path, scope)
+            self._publish(work.path, scope)
+        work.remove(first=scope and scope.value)
+        return count
+
+    def _set_aside(self, rows: DataFrame, work: str) -> tuple[DataFrame, int, Column]:
+        """Compute rows once. Also give their number, and a range of keys by which row groups can be skipped."""
+        key = F.col(self.keys[0])
+        is_number = isinstance(self.schema[self.keys[0]].dataType, IntegralType)
+        bounds = {"low": F.min(key), "high": F.max(key)} if is_number else {}
+        written, found = write_and_measure(rows, folders.join(work, "batch"), size=F.count("*"), **bounds)
+        near = key.isNull() | key.between(found["low"], found["high"]) if is_number else F.lit(True)
+        return written, found["size"], near
+
+    def _survivors(self, stored: DataFrame, batch: DataFrame, near: Column, work: str) -> tuple[DataFrame, DataFrame]:
+        """The other rows of the files that hold a key of the batch, and those files. Only keys are scanned for them."""
+        matched = having_key(stored.where(near), batch, self.keys).select("_file").distinct()
+        affected, outdated = in_files(stored, matched, folders.join(work, "outdated"))
+        return lacking_key(affected, batch, self.keys).select(self.schema.names), outdated
+
+    def _stage_table(self, rows: DataFrame, work: str, apart: Column | None = None) -> Scope:
+        """Rebalancing gives a small partition one file and splits a large one."""
+        rows, layout = self._with_folders(rows), self.folder_columns
+        if apart is not None:
+            rows, layout = rows.withColumn(_APART, apart), (*layout, _APART)
+        self._writer(rows.hint("rebalance", *layout), layout).parquet(folders.join(work, _FILES))
+        return Scope.TABLE
+
+    def _stage_files(self, rows: DataFrame, outdated: DataFrame, work: str, apart: Column | None = None) -> Scope:
+        """Each new file is to take the place of an outdated one in its partition, or else a new name."""
+        self._stage_table(rows, work, apart)
+        replaced = outdated.select(folders.path_below(self.spark, self.path, "_file").alias("file"))
+        sides = files_below(self.spark, folders.join(work, _FILES)), replaced
+        pairs = pair_files(*(side.withColumn("home", self._home("file")) for side in sides))
+        fresh_name = F.format_string("%spart-%s.parquet", "home", F.md5("source"))
+        pairs.select("source", F.coalesce("target", fresh_name).alias("target")).write.parquet(folders.join(work, _PLAN))
+        return Scope.FILES
+
+    def _publish(self, work: str, scope: Scope) -> None:
+        """Bring staged files into the table. Any part of this may be repeated."""
+        staged, plan = folders.join(work, _FILES), folders.join(work, _PLAN)
+        if scope is Scope.FILES:
+            moves = folders.read_parquet(self.spark, plan, "source string, target string")
+            replace_files(moves, staged, self.path, self._empty_file())
+        elif scope is Scope.PARTITIONS:
+            parts = folders.read_parquet(self.spark, plan, "_home string, _parts bigint")
+            rows = lookup(self._located(staged), parts, "_home")
+            dealt = rows.repartition("_home", F.pmod(F.xxhash64(*self.keys), "_parts"))
+            self._overwrite(dealt.select(self.stored_schema.names), "dynamic")
+        elif not folders.exists(self.spark, self.path):
+            folders.rename(self.spark, staged, self.path)
+        elif folders.exists(self.spark, staged):
+            self._overwrite(self._scan(staged), "static")
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = self._writer(rows, self.folder_columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _writer(self, rows: DataFrame, layout: tuple[str, ...]) -> DataFrameWriter:
+        """Each file is sorted by key, so that later merges can skip row groups by their statistics."""
+        return rows.sortWithinPartitions(*layout, *self.keys).write.partitionBy(*layout)
+
+    def _empty_file(self) -> bytes:
+        in_files = StructType([field for field in self.schema if field.name not in self.folder_columns])
+        sink = pa.BufferOutputStream()
+        pq.ParquetWriter(sink, to_arrow_schema(in_files)).close()
+        return sink.getvalue().to_pybytes()
+
+    def _scan(self, folder: str) -> DataFrame:
+        return folders.read_parquet(self.spark, folder, self.stored_schema)
+
+    def _located(self, folder: str) -> DataFrame:
+        addressed = self._scan(folder).withColumn("_file", F.col("_metadata.file_path"))
+        return addressed.withColumn("_home", self._home(folders.path_below(self.spark, folder, "_file")))
+
+    def _home(self, file: Column | str) -> Column:
+        """The partition folder in a relative path, with its last slash."""
+        return F.regexp_extract(file, rf"\A(?:[^/]*/){{{len(self.partition_by)}}}", 0)
+
+    def _homes(self, folder: str) -> DataFrame:
+        by_home = files_below(self.spark, folder).groupBy(self._home("file").alias("_home"))
+        return by_home.agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns. An empty partition value shares its folder with null."""
+        """The declared columns. An empty partition value is the same as null."""
         require_columns(rows, self.path, self.schema.names)
-        texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
-        return rows.to(self.schema).withColumns({name: empty_to_null(F.col(name)) for name in texts})
+        return rows.to(self.schema).withColumns({name: empty_to_null(F.col(name)) for name in self._texts})
 
-    def _partition_label(self) -> Column:
-        """A partition's values as one text that is never null."""
-        return F.to_json(F.struct(*self.partition_by)) if self.partition_by else F.lit("")
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"{name}_folder": folder_name(F.col(name)) for name in self._texts})
 
-    def _in_partitions(self, labels: Iterable[str]) -> Column:
-        return self._partition_label().isin(list(labels))
+    @property
+    def _texts(self) -> list[str]:
+        return [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
 
     @property
     def _staging(self) -> StagingArea:

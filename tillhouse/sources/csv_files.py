@@ -5,7 +5,7 @@ columns would be misread without notice. Here lines are split by expressions in
 Files are UTF-8 with one record per line; a field may be double-quoted, with inner quotes doubled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,6 @@ from tillhouse.functions import numbers
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import passes
-from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import checkpointed
 from tillhouse.sources import headers
 from tillhouse.spec import TableSpec
 
@@ -42,86 +40,57 @@ def _header(line: Column) -> Column:
     return F.transform(_fields(line), _unquote)
 
 
+def _lines(starts_file: Column) -> Column:
+    """The non-empty lines in ``file_bytes``, which end in LF or CRLF; null unless all is UTF-8."""
+    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    unmarked = F.when(starts_file, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text)
+    return F.array_remove(F.split(unmarked, r"\r?\n"), "")
+
+
+def _records(blocks: DataFrame, spec: TableSpec) -> DataFrame:
+    """Unnest blocks of ``lines`` that know their file's ``first_line``, whether it is ``readable``, and the lines ``before``."""
+    judged = headers.judge(blocks, spec, F.col("readable"), _header(F.col("first_line")))
+    record_no = (F.col("before") + F.coalesce("pos", F.lit(0))).cast("bigint")
+    return (
+        judged.select(*_RECORD_COLUMNS, "before", "leads", F.posexplode_outer(headers.if_accepted("lines")))
+        .where(F.col("pos").isNotNull() | F.col("leads"))
+        .select(*_RECORD_COLUMNS, record_no.alias("record_no"), F.when(record_no > 0, _fields(F.col("col"))).alias("fields"))
+    )
+
+
 def records(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The ``fields`` of each non-empty line of files that are held whole in ``file_bytes``.
+    """The ``fields`` of each non-empty line of files that are packed into the column ``file_bytes``.
 
     Record 0 stands for the header and has no fields; it is all that a refused file gives. Nothing
     is shuffled.
     """
-    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    lines = F.array_remove(F.split(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
-    judged = headers.judge(
-        files.select("file_path", "modified_at", lines.alias("lines")),
-        spec,
-        readable=F.col("lines").isNotNull(),
-        header=_header(F.get("lines", 0)),
-    )
-    return judged.select(*_RECORD_COLUMNS, F.posexplode_outer(headers.if_accepted("lines"))).select(
-        *_RECORD_COLUMNS,
-        F.coalesce("pos", F.lit(0)).cast("bigint").alias("record_no"),
-        F.when(F.col("pos") > 0, _fields(F.col("col"))).alias("fields"),
-    )
+    whole = files.select("file_path", "modified_at", _lines(F.lit(True)).alias("lines"))
+    own = {"first_line": F.get("lines", 0), "readable": F.col("lines").isNotNull(), "before": F.lit(0), "leads": F.lit(True)}
+    return _records(whole.withColumns(own), spec)
 
 
-def _lines_in_blocks(listing: DataFrame, root: str, paths: Sequence[str]) -> DataFrame:
-    """The non-empty lines of files, with the ``block`` that held them and their ``place`` in it."""
-    spark = listing.sparkSession
-    _, _, root_path = folders.qualify(spark, root)
-    address = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    full_path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    # The text reader drops a byte order mark itself, and passes invalid UTF-8 through unchanged.
-    blocks = spark.read.text([folders.literal_glob(folders.join(root, p)) for p in paths], lineSep="\n")
-    return checkpointed(
-        blocks.where(~F.col("value").isin("", "\r")).select(
-            F.substr(full_path, F.lit(len(root_path) + 2)).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.is_valid_utf8("value").alias("is_utf8"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-
+def records_in_blocks(blocks: DataFrame, read: Callable[[DataFrame], DataFrame], spec: TableSpec) -> DataFrame:
+    """As ``records``, for files of any size, given as rows of ``file_path``, ``modified_at`` and ``block``.
 
-def records_in_blocks(
-    listing: DataFrame, root: str, paths: Sequence[str], spec: TableSpec
-) -> DataFrame:
-    """As ``records``, for files too large for one task: Spark reads them block by block.
-
-    ``listing`` describes exactly the files at ``paths``. A summary of one row per block carries
-    each file's header and the number of lines in earlier blocks back to the lines.
+    ``read`` adds a block's whole lines as ``file_bytes``. A first reading only counts them and finds
+    the headers. The second takes that summary along, so no line is ever shuffled or stored.
     """
-    lines = _lines_in_blocks(listing, root, paths)
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"),
-        F.min("place").alias("first_place"),
-        F.min_by("line", "place").alias("first_line"),
-        F.bool_and("is_utf8").alias("is_utf8"),
-    )
-    in_file = Window.partitionBy("file_path")
-    so_far = in_file.orderBy("block")
-    summary = listing.join(blocks, "file_path", "left").select(
-        "file_path",
-        "modified_at",
-        "block",
-        (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_place")).alias("shift"),
-        (F.row_number().over(so_far) == 1).alias("is_first"),
-        F.first("first_line").over(so_far).alias("first_line"),
-        F.coalesce(F.bool_and("is_utf8").over(in_file), F.lit(True)).alias("readable"),
-    )
-    judged = checkpointed(
-        headers.judge(summary, spec, F.col("readable"), _header(F.col("first_line")))
-    )
-    heads = judged.where("is_first").select(*_RECORD_COLUMNS, F.lit(0).cast("bigint").alias("record_no"))
-    bodies = (
-        lookup(lines, judged.where(F.col("status") == headers.ACCEPTED), ["file_path", "block"], "inner")
-        .select(
-            *_RECORD_COLUMNS,
-            (F.col("place") + F.col("shift")).alias("record_no"),
-            _fields(F.col("line")).alias("fields"),
-        )
-        .where(F.col("record_no") > 0)
+
+    def with_lines(some: DataFrame) -> DataFrame:
+        return read(some).withColumn("lines", _lines(F.col("block") == 0)).drop("file_bytes")
+
+    counted = with_lines(blocks).select(*blocks.columns, F.array_size("lines").alias("size"), F.get("lines", 0).alias("first"))
+    in_order = Window.partitionBy("file_path").orderBy("block")
+    in_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_filled = F.min(F.when(F.col("size") > 0, F.col("block"))).over(in_file)
+    summary = counted.select(
+        *blocks.columns,
+        F.first("first", ignorenulls=True).over(in_file).alias("first_line"),
+        F.bool_and(F.col("size").isNotNull()).over(in_file).alias("readable"),
+        F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        (F.col("block") == F.coalesce(first_filled, F.lit(0))).alias("leads"),
     )
-    return bodies.unionByName(heads, allowMissingColumns=True)
+    return _records(with_lines(summary), spec)
 
 
 def _with_texts(file_records: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing, reading, writing and moving the files of a landing folder inside Spark tasks.
+"""Listing, reading, writing and moving files inside Spark tasks.
 
 Spark's own file index hides empty files and names that start with ``_`` or ``.``, which must be
 archived too, and it holds the whole listing in one process. Here the listing is a DataFrame, and
@@ -7,8 +7,10 @@ every ``file_path`` in it is relative to the folder ``root``.
 
 import hashlib
 import posixpath
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +30,9 @@ ship_with_tasks(__name__)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 * 2**20
+_LOOKAHEAD_BYTES = 2**16
+# On a local disk, Hadoop keeps a CRC-32 of every so many bytes of a file beside it.
+_CHECKED_BYTES = 512
 
 _Action = Callable[[FileSystem, dict], Iterable[dict]]
 
@@ -35,7 +40,7 @@ _Action = Callable[[FileSystem, dict], Iterable[dict]]
 def _for_each(rows: DataFrame, root: str, action: _Action, ddl: str) -> DataFrame:
     """Run ``action`` on every row, with a file system that is rooted at ``root``."""
     scheme, authority, path = folders.qualify(rows.sparkSession, root)
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path or '/')}"
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -81,6 +86,22 @@ def _read(store: FileSystem, row: dict) -> Iterator[dict]:
         yield {**row, "file_bytes": source.read()}
 
 
+def _line_start(source: pa.NativeFile, offset: int) -> int:
+    """The first offset from this one on at which a line begins, or the end of the file."""
+    while 0 < offset < source.size():
+        ahead = source.read_at(_LOOKAHEAD_BYTES, offset - 1)
+        if b"\n" in ahead:
+            return offset + ahead.index(b"\n")
+        offset += len(ahead)
+    return min(offset, source.size())
+
+
+def _read_lines(store: FileSystem, row: dict, block_bytes: int) -> Iterator[dict]:
+    with store.open_input_file(_inside_root(row["file_path"])) as source:
+        start, stop = (_line_start(source, block * block_bytes) for block in (row["block"], row["block"] + 1))
+        yield {**row, "file_bytes": source.read_at(stop - start, start)}
+
+
 def _write(store: FileSystem, row: dict) -> list[dict]:
     _make_room_for(store, row["file_path"])
     if not row["file_path"].endswith("/"):
@@ -114,6 +135,26 @@ def _move(store: FileSystem, row: dict) -> Iterator[dict]:
     yield {**row, "error": error}
 
 
+def _checksum_of(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".{posixpath.basename(path)}.crc")
+
+
+def _replace(store: FileSystem, row: dict, blank: bytes) -> list[dict]:
+    source, target = row["source"], row["target"]
+    if source is None:
+        if store.get_file_info(_checksum_of(target)).is_file:
+            sums = (zlib.crc32(bytes(chunk)).to_bytes(4) for chunk in batched(blank, _CHECKED_BYTES))
+            checksum = b"crc\0" + _CHECKED_BYTES.to_bytes(4) + b"".join(sums)
+            _write(store, {"file_path": _checksum_of(target), "file_bytes": checksum})
+        return _write(store, {"file_path": target, "file_bytes": blank})
+    _make_room_for(store, target)
+    # A repeated call finds some of its files already moved.
+    for old, new in ((_checksum_of(source), _checksum_of(target)), (source, target)):
+        if store.get_file_info(old).is_file:
+            store.move(old, new)
+    return []
+
+
 def _on_all_cores(rows: DataFrame, path_column: str = "file_path") -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, path_column)
 
@@ -146,6 +187,12 @@ def read_files(listing: DataFrame, root: str, tasks: int) -> DataFrame:
     return _for_each(names, root, _read, "file_path string, modified_at timestamp, file_bytes binary")
 
 
+def read_line_blocks(blocks: DataFrame, root: str, block_bytes: int, tasks: int) -> DataFrame:
+    """Add ``file_bytes``: the whole lines that begin in each numbered ``block`` of a ``file_path``."""
+    read = partial(_read_lines, block_bytes=block_bytes)
+    return _for_each(blocks.repartition(tasks, "file_path", "block"), root, read, f"{blocks.schema.toDDL()}, file_bytes binary")
+
+
 def write_files(packed: DataFrame, root: str) -> DataFrame:
     """Unpack rows of ``file_path`` and ``file_bytes`` into real files, and return their listing.
 
@@ -172,3 +219,18 @@ def move_files(moves: DataFrame, root: str) -> DataFrame:
     names = _on_all_cores(moves.select("file_path", "target_path"))
     ddl = "file_path string, target_path string, error string"
     return checkpointed(_for_each(names, root, _move, ddl))
+
+
+def replace_files(moves: DataFrame, staged: str, folder: str, blank: bytes) -> None:
+    """Put each ``source`` below ``staged`` in the place of its ``target`` below ``folder``, in the same store.
+
+    A target without a source gets the content ``blank``. Repeating this is harmless.
+    """
+    (scheme, authority, there), (_, _, here) = (folders.qualify(moves.sparkSession, path) for path in (staged, folder))
+    root = posixpath.commonpath([there, here])
+    rooted = moves.select(
+        F.concat(F.lit(f"{posixpath.relpath(there, root)}/"), "source").alias("source"),
+        F.concat(F.lit(f"{posixpath.relpath(here, root)}/"), "target").alias("target"),
+    )
+    done = _for_each(rooted, f"{scheme}://{authority}{root}", partial(_replace, blank=blank), "target string")
+    done.write.format("noop").mode("append").save()

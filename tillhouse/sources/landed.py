@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ class LandedFiles:
 
     ``listing`` has one row per file, with ``file_path`` and ``modified_at``. Without a ``root`` it
     also holds the content as ``file_bytes``. With one it holds ``size_bytes``, and tasks read the
-    content from that folder; there, CSV files above ``whole_file_bytes`` are read in blocks.
+    content from that folder; there, every CSV file is read in blocks of ``block_bytes``.
     ``sheet`` chooses what is read from workbooks. ``strict`` refuses CSV files with unexpected
     columns, ragged records or mistyped cells.
     """
@@ -38,7 +38,7 @@ class LandedFiles:
     prefix: str = RAW_PREFIX
     sheet: str | None = workbooks.FIRST_SHEET
     strict: bool = False
-    whole_file_bytes: int = 32 * 2**20
+    block_bytes: int = 16 * 2**20
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, prefix: str = RAW_PREFIX, **options) -> "LandedFiles":
@@ -53,11 +53,7 @@ class LandedFiles:
     def contents(self, chosen: Column) -> DataFrame:
         """``file_path``, ``modified_at`` and ``file_bytes`` of the chosen files."""
         files = self.listing.where(chosen)
-        if self.root is None:
-            return files
-        work = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        return file_tasks.read_files(files, self.root, max(cores, work // _TASK_BYTES))
+        return files if self.root is None else file_tasks.read_files(files, self.root, _tasks_for(files))
 
     def workbook_contents(self, chosen: Column | None = None) -> DataFrame:
         """The ``contents`` of the chosen workbooks, or of all, shared among the cores."""
@@ -70,15 +66,10 @@ class LandedFiles:
         own = self.belongs_to(spec)
         if self.root is None:
             return csv_files.records(self.contents(own), spec)
-        # Spark's file index skips hidden names and fails on a colon, so such files are read whole.
-        indexable = ~F.col("file_path").rlike(r":|(\A|/)[_.][^/]*\z")
-        large = indexable & (F.col("size_bytes") > self.whole_file_bytes)
-        whole = csv_files.records(self.contents(own & ~large), spec)
-        listing = self.listing.where(own & large)
-        paths = [row.file_path for row in listing.select("file_path").collect()]
-        if not paths:
-            return whole
-        return whole.unionByName(csv_files.records_in_blocks(listing, self.root, paths, spec))
+        files = self.listing.where(own)
+        numbers = F.sequence(F.lit(0), F.floor(F.col("size_bytes") / self.block_bytes))
+        read = partial(file_tasks.read_line_blocks, root=self.root, block_bytes=self.block_bytes, tasks=_tasks_for(files))
+        return csv_files.records_in_blocks(files.select("file_path", "modified_at", F.explode(numbers).alias("block")), read, spec)
 
     def scan(self, spec: TableSpec) -> DataFrame:
         """Read a table's files once, giving both the verdict on each file and its typed rows.
@@ -96,12 +87,20 @@ class LandedFiles:
     def check(self, specs: Sequence[TableSpec]) -> DataFrame:
         """Every file's ``table_name``, ``status`` and ``missing_columns``, strays included."""
         claimed = reduce(or_, map(self.belongs_to, specs))
-        checks = [
-            file_checks(self.scan(spec)).withColumn("table_name", F.lit(spec.name)) for spec in specs
-        ]
+        checks = [self._verdicts(spec).withColumn("table_name", F.lit(spec.name)) for spec in specs]
         strays = self.listing.where(~claimed).select("file_path", F.lit(headers.IGNORED).alias("status"))
         return stack([*checks, strays]).select("file_path", "table_name", "status", "missing_columns")
 
+    def _verdicts(self, spec: TableSpec) -> DataFrame:
+        if spec.file_suffix == workbooks.SUFFIX:
+            return workbooks.check(self.workbook_contents(self.belongs_to(spec)), spec, self.sheet)
+        return file_checks(self.scan(spec))
+
+
+def _tasks_for(files: DataFrame) -> int:
+    work = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+
 
 def file_checks(scan: DataFrame) -> DataFrame:
     """One row per scanned file, with its ``status`` and ``missing_columns``."""

@@ -33,7 +33,7 @@ _MOST_SHEET_ROWS = 2**20
 _PART_ROWS = 8192
 _PART = """
     file_path string, modified_at timestamp, part_no int, lead_header array<string>,
-    sheet_no int, sheet_name string, header_row int, header_cells int, header array<string>,
+    sheet_no int, sheet_name string, header_row int, header_cells int, header array<string>, row_count int,
     rows array<struct<row_no: int, cells: map<int, struct<text: string, number: double, seconds: bigint>>>>
 """
 
@@ -46,9 +46,9 @@ def _sheet_parts(book: Workbook, part: str) -> Iterator[dict]:
             row_no, cells = rows[0]
             names = [cells[n][0] if n in cells else None for n in range(1, max(cells) + 1)]
             top = {"header_row": row_no, "header_cells": len(cells), "header": names}
-        yield {**top, "rows": rows}
+        yield {**top, "row_count": len(rows), "rows": rows}
     if top is None:
-        yield {"header_cells": 0, "header": [], "rows": []}
+        yield {"header_cells": 0, "header": [], "row_count": 0, "rows": []}
 
 
 def _workbook_parts(content: bytes, sheet: str | None) -> Iterator[dict]:
@@ -73,9 +73,9 @@ def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, sheet: str | N
         yield from unpacked or [pa.RecordBatch.from_pylist([{**file, "part_no": 0}], schema)]
 
 
-def _parts(files: DataFrame, sheet: str | None) -> DataFrame:
+def _parts(files: DataFrame, sheet: str | None, with_rows: bool = True) -> DataFrame:
     """The parts of the chosen sheets. A damaged file has one part, whose ``sheet_no`` is null."""
-    schema = StructType.fromDDL(_PART)
+    schema = StructType([field for field in StructType.fromDDL(_PART) if with_rows or field.name != "rows"])
     unpack = partial(_unpack, schema=to_arrow_schema(schema), sheet=sheet)
     return files.select("file_path", "modified_at", "file_bytes").mapInArrow(unpack, schema)
 
@@ -107,10 +107,10 @@ def cells(files: DataFrame, sheet: str | None = FIRST_SHEET) -> DataFrame:
 
 def sheet_inventory(files: DataFrame) -> DataFrame:
     """One row per sheet; ``continues_first`` marks data under the first sheet's header."""
-    data_rows = F.greatest(F.sum(F.array_size("rows")) - 1, F.lit(0))
+    data_rows = F.greatest(F.sum("row_count") - 1, F.lit(0))
     continues = (F.col("sheet_no") > 1) & (data_rows > 0) & F.bool_and("same_header")
     return (
-        _parts(files, EVERY_SHEET)
+        _parts(files, EVERY_SHEET, with_rows=False)
         .where(F.col("sheet_no").isNotNull())
         .withColumn("same_header", _has_lead_header())
         .groupBy("file_path", "sheet_no", "sheet_name", "header_cells")
@@ -118,6 +118,13 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def check(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) -> DataFrame:
+    """The ``status`` and ``missing_columns`` that ``scan`` gives each workbook. No cell leaves its task."""
+    leads = _parts(files, sheet, with_rows=False).where(F.col("part_no") == 0)
+    judged = headers.judge(leads, spec, F.col("sheet_no").isNotNull(), F.col("header"))
+    return judged.select("file_path", "status", "missing_columns")
+
+
 def _cell_as_long(cell: Column) -> Column:
     return F.coalesce(numbers.truncate(cell["number"]), numbers.parse_truncated(cell["text"]))
 
@@ -132,11 +139,12 @@ def _cell_as_text(cell: Column, field: StructField) -> Column:
     return F.coalesce(cell["text"], times.format_instant(F.timestamp_seconds(cell["seconds"])))
 
 
-def _type_cells(rows: DataFrame, schema: StructType) -> DataFrame:
+def _type_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Text cells are read leniently. Number and time cells count only in a column of their kind."""
+    schema = spec.source_schema
     texts = {name: _cell_as_text(F.col(name), schema[name]) for name in conform.names_of_type(schema, StringType)}
     typed = conform.type_numbers(rows.withColumns(texts), schema, _cell_as_long, _cell_as_double)
-    return conform.normalize_declared_times(typed, schema)
+    return conform.normalize_declared_times(conform.read_time_formats(typed, schema, spec.time_formats), schema)
 
 
 def scan(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) -> DataFrame:
@@ -160,4 +168,4 @@ def scan(files: DataFrame, spec: TableSpec, sheet: str | None = FIRST_SHEET) ->
             *(F.try_element_at("cells", F.col("position")[name]).alias(name) for name in spec.source_columns),
         )
     )
-    return _type_cells(bound, spec.source_schema)
+    return _type_cells(bound, spec)

@@ -1,7 +1,7 @@
 """The declaration of a curated table. Readers, rules, merges and reports are all driven by it."""
 
 import dataclasses
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,8 @@ class TableSpec:
 
     Source columns are integers, doubles or text; any other type is ``derived`` from one of them.
     ``rules`` is a function because columns cannot be built before a session exists. Foreign keys
-    are checked in their given order.
+    are checked in their given order. ``time_formats`` are read besides time text, for senders who
+    write times otherwise; see ``times.parse_formatted``.
     """
 
     name: str
@@ -47,6 +48,7 @@ class TableSpec:
     file_suffix: str
     derived: tuple[Derived, ...] = ()
     foreign_keys: Mapping[ForeignKey, "TableSpec"] = dataclasses.field(default_factory=dict)
+    time_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if untyped := [field.name for field in self.source_schema if not isinstance(field.dataType, _SOURCE_TYPES)]:
@@ -89,6 +91,7 @@ class TableSpec:
             elif field.name in self.partition_by and isinstance(field.dataType, StringType):
                 declared[field.name] = empty_to_null(F.col(field.name))
         rows = conform.nans_to_nulls(rows.withColumns(declared))
+        rows = conform.read_time_formats(rows, self.source_schema, self.time_formats)
         return rows.withColumns({d.name: d.compute(F.col(d.source)) for d in self.derived})
 
     def valid(self, rows: DataFrame) -> DataFrame:
@@ -103,3 +106,15 @@ def parents_first(specs: Iterable[TableSpec]) -> Iterator[list[TableSpec]]:
         ready = [spec for spec in waiting if not any(parent in waiting for parent in spec.foreign_keys.values())]
         waiting = [spec for spec in waiting if spec not in ready]
         yield ready
+
+
+def with_time_formats(specs: Sequence[TableSpec], formats: Mapping[str, Sequence[str]]) -> tuple[TableSpec, ...]:
+    """Tables, given parents first, with further time formats by table name and still referring to one another."""
+    if unknown := set(formats) - {spec.name for spec in specs}:
+        raise ValueError(f"Time formats for unknown tables: {', '.join(sorted(unknown))}")
+    changed = {}
+    for spec in specs:
+        parents = {key: changed.get(parent, parent) for key, parent in spec.foreign_keys.items()}
+        own = tuple(formats.get(spec.name, spec.time_formats))
+        changed[spec] = dataclasses.replace(spec, foreign_keys=parents, time_formats=own)
+    return tuple(changed.values())

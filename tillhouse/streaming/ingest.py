@@ -18,7 +18,7 @@ from tillhouse.plans.lake import Lake
 from tillhouse.plans.load import load_tables
 from tillhouse.retail import TABLES
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import checkpoint_and_measure
+from tillhouse.runtime.scratch import checkpoint_and_measure, scratch_scope
 from tillhouse.sinks.writers import is_complete, write_once
 from tillhouse.sources.headers import ACCEPTED
 from tillhouse.sources.landed import LandedFiles
@@ -56,8 +56,9 @@ def ingest_deliveries(
         landed_at = _EPOCH + timedelta(microseconds=latest)
         if not is_complete(lake.spark, loaded):
             files = dataclasses.replace(arrivals, listing=listing)
-            loads = load_tables(lake, files, landed_at, specs, load_id=f"delivery-{number}-{latest}")
-            write_once(stack(load.files for load in loads).where(F.col("status") == ACCEPTED), loaded)
+            with scratch_scope(lake.spark):
+                loads = load_tables(lake, files, landed_at, specs, load_id=f"delivery-{number}-{latest}")
+                write_once(stack(load.files for load in loads).where(F.col("status") == ACCEPTED), loaded)
         merged = folders.read_parquet(lake.spark, loaded, "file_path string")
         archive.require_moved(archive.archive_files(merged, arrivals.root, landed_at, archive_prefix))
 
@@ -65,7 +66,11 @@ def ingest_deliveries(
 
 
 def ingest_new_files(
-    files: LandedFiles, lake: Lake, folder: str, archive_prefix: str = archive.ARCHIVE_PREFIX
+    files: LandedFiles,
+    lake: Lake,
+    folder: str,
+    archive_prefix: str = archive.ARCHIVE_PREFIX,
+    specs: Sequence[TableSpec] = TABLES,
 ) -> int:
     """Ingest the files that no earlier call has seen, and return the number of deliveries.
 
@@ -77,7 +82,7 @@ def ingest_new_files(
 
     def work_off_notices() -> None:
         arrivals = dataclasses.replace(files, listing=notices.as_stream())
-        drain(ingest_deliveries(arrivals, lake, folder, archive_prefix=archive_prefix))
+        drain(ingest_deliveries(arrivals, lake, folder, specs, archive_prefix))
 
     announced = notices.next_number()
     # A half-written notice must not be read. It is replaced below, and all before it are done.
