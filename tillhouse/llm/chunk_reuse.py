@@ -21,9 +21,9 @@ from tillhouse.llm.arrays import as_lists, scrambled, slices
 from tillhouse.llm.byte_bpe import ByteBpe, broadcast_tokenizer, character_start
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.sieve import sieve
+from tillhouse.llm.steps import written
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,7 +45,7 @@ def encode(docs: DataFrame, tokenizer: str, chunk_bytes: int = 512, digests: boo
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), whole_text().cast("binary").alias("data"))
-    shared = materialized(_shared_ids(texts, definition, chunk_bytes))
+    shared = written(_shared_ids(texts, definition, chunk_bytes))
     may_share = sieve(shared, "key")("key")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +100,10 @@ def _shared_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> Da
             each = (codec.encode(chunk.as_py()).astype(np.min_scalar_type(codec.size)).tobytes() for chunk in chunks)
             yield pa.array(each, pa.binary())
 
-    listed = materialized(texts.select("key", "data").mapInArrow(list_chunks, "key long, chunks array<long>"))
+    listed = written(texts.select("key", "data").mapInArrow(list_chunks, "key long, chunks array<long>"))
     uses = listed.select("key", F.explode("chunks").alias("chunk"))
     repeated = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("key").alias("key")).where(F.col("uses") > 1)
-    owners = materialized(repeated.groupBy("key").agg(F.collect_list("chunk").alias("chunks")))
+    owners = written(repeated.groupBy("key").agg(F.collect_list("chunk").alias("chunks")))
     owned = lookup(texts.select("key", "data").where(sieve(owners, "key")("key")), owners, "key", "inner")
     chunks = owned.mapInArrow(extract, "chunk long, data binary").distinct()
     encoded = chunks.select("chunk", packed_ids("data").alias("ids"))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, folded_words, gram_hashes, slices, word_hashes
 from tillhouse.llm.sieve import sieve
+from tillhouse.llm.steps import written
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import having_key, lacking_key, lookup
-from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,7 +62,7 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, one row with the least id, unchanged. Rows without words all stay."""
     grouped = _grouped(docs, similarity).where(F.col("members") > 1)
-    verdicts = materialized(grouped.select("row_key", (F.col("row_key") == F.col("first_key")).alias("stays")).distinct())
+    verdicts = written(grouped.select("row_key", (F.col("row_key") == F.col("first_key")).alias("stays")).distinct())
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
     in_group = sieve(verdicts, "row_key")("row_key")
     firsts = having_key(rows.where(in_group), verdicts.where("stays"), ["row_key"]).dropDuplicates(["row_key"])
@@ -77,14 +77,14 @@ def _row_key() -> Column:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
-    openings = materialized(_shingled(texts, similarity.width, 100 - similarity.percent + _MARGIN_PERCENT))
+    openings = written(_shingled(texts, similarity.width, 100 - similarity.percent + _MARGIN_PERCENT))
     members = openings.drop("shingles")
-    suspects = materialized(_suspects(openings, similarity.percent))
+    suspects = written(_suspects(openings, similarity.percent))
     whole = _shingled(texts.where(sieve(suspects, "row_key")("row_key")), similarity.width, 100)
     sets = having_key(whole, suspects, ["row_key"]).select("digest", "n_shingles", "shingles").dropDuplicates(["digest"])
     # The numbers are fixed by being written before anything refers to them.
-    sets = materialized(sets.withColumn("node", F.monotonically_increasing_id()))
-    linked = _linked_sets(materialized(_shared_shingles(sets, similarity.percent)), similarity)
+    sets = written(sets.withColumn("node", F.monotonically_increasing_id()))
+    linked = _linked_sets(written(_shared_shingles(sets, similarity.percent)), similarity)
     labels = sets.select("node", "digest").join(linked, "node").select("digest", "component")
 
     # A set that took no part in the join is still a group, of its exact copies.
@@ -172,11 +172,11 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # If this is the rarest shingle that two sets share, they share at most ``rest``.
     postings = placed.select("shingle", "node", "n_shingles", (F.col("shared") - F.col("place")).alias("rest"))
 
-    tried = materialized(_leader_pairs(postings, similarity.percent))
+    tried = written(_leader_pairs(postings, similarity.percent))
     stars = connected_components(sets.select("node"), _links(tried, sets, similarity))
-    stars = materialized(stars.select("node", "component"))
+    stars = written(stars.select("node", "component"))
     open_pairs = _outsider_pairs(lookup(postings, stars, "node"), similarity.percent).join(tried, ["a", "b"], "left_anti")
-    bridges = _links(materialized(open_pairs), sets, similarity)
+    bridges = _links(written(open_pairs), sets, similarity)
     for end in "ab":
         bridges = lookup(bridges, stars.toDF(end, "star"), end).drop(end).withColumnRenamed("star", end)
     merged = connected_components(stars.select(F.col("component").alias("node")).distinct(), bridges)
@@ -210,7 +210,7 @@ def _outsider_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("postings"))
         .where(F.col("largest.count") < F.col("postings"))
     )
-    postings = materialized(lookup(postings, contested, "shingle", "inner"))
+    postings = written(lookup(postings, contested, "shingle", "inner"))
     tiles = F.ceil(F.col("postings") / _POSTINGS_PER_TILE)
     others = postings.select(
         "shingle",

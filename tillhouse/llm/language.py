@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Words, as_lists, split_words
 from tillhouse.llm.columns import let, whole_text
 from tillhouse.llm.lexicon import count_words, sum_figures
+from tillhouse.llm.steps import written
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,7 +50,7 @@ def identify(docs: DataFrame, training: DataFrame, longest_gram: int = 5) -> Dat
     counted = count_words(labelled.select(label, whole_text().alias("text")), letter_words)
     places = range(len(languages))
     by_language = F.array(*(F.sum(F.when(F.col("label") == place, F.col("count")).otherwise(0)) for place in places))
-    words = materialized(counted.groupBy("word").agg(F.sum("count").alias("count"), by_language.alias("counts")))
+    words = written(counted.groupBy("word").agg(F.sum("count").alias("count"), by_language.alias("counts")))
     summed = sum_figures(
         docs.select("doc_id", whole_text().alias("text")),
         letter_words,
@@ -72,14 +72,14 @@ def identify(docs: DataFrame, training: DataFrame, longest_gram: int = 5) -> Dat
 
 def letter_words(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and marks. The patterns run once for each distinct written word."""
-    written = split_words(texts)
-    spaced = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), r"[^\p{L}\p{M}]+", " ")
+    tokens = split_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"[^\p{L}\p{M}]+", " ")
     if (pc.max(pc.utf8_length(spaced)).as_py() or 0) > _LONGEST_WORD:
         spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{_LONGEST_WORD}}}", r"\0 ")
     runs = split_words(spaced)
     lettered = pc.match_substring_regex(runs.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)[runs.codes]
-    inside = as_lists(runs.codes[lettered], np.bincount(runs.rows[lettered], minlength=len(spaced))).take(written.codes)
-    return Words(np.repeat(written.rows, inside.value_lengths().to_numpy()), inside.flatten().to_numpy(), runs.vocabulary)
+    inside = as_lists(runs.codes[lettered], np.bincount(runs.rows[lettered], minlength=len(spaced))).take(tokens.codes)
+    return Words(np.repeat(tokens.rows, inside.value_lengths().to_numpy()), inside.flatten().to_numpy(), runs.vocabulary)
 
 
 def _summed_counts(places: Sequence[int]) -> Column:
@@ -114,10 +114,10 @@ def _back_off(unseen: DataFrame, words: DataFrame, places: Sequence[int], longes
         if unseen.isEmpty():
             break
         # Each n-gram is the start of a longer one, so only the longest are counted from the words.
-        grams = materialized(grams.groupBy(F.substring("gram", 1, width).alias("gram")).agg(_summed_counts(places)))
+        grams = written(grams.groupBy(F.substring("gram", 1, width).alias("gram")).agg(_summed_counts(places)))
         model = _with_log_frequencies(grams.where(F.length("gram") == width), places).drop("counts")
         found = lookup(unseen.select("word", F.explode(_grams(width)).alias("gram")), model, "gram", "inner")
         means = (F.rint(F.avg(F.col("figures")[place]) * _GRID) / _GRID for place in places)
-        scored.append(materialized(found.groupBy("word").agg(F.array(*means).alias("figures"))))
-        unseen = materialized(unseen.join(scored[-1], "word", "left_anti"))
+        scored.append(written(found.groupBy("word").agg(F.array(*means).alias("figures"))))
+        unseen = written(unseen.join(scored[-1], "word", "left_anti"))
     return stack(scored)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Splitter, as_lists, slices
+from tillhouse.llm.steps import written
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -71,10 +71,10 @@ def sum_figures(
 
     schema = docs.drop("text").schema.toDDL() + ", n_words long, figures array<double>, rare array<string>"
     # The numbers are fixed by being written before anything refers to them.
-    begun = materialized(docs.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()))
+    begun = written(docs.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()))
     uses = begun.select("row", F.explode("rare").alias("word"))
     known = lexicon.select("word", "figures")
-    unseen = materialized(uses.select("word").distinct().join(known, "word", "left_anti"))
+    unseen = written(uses.select("word").distinct().join(known, "word", "left_anti"))
     rest = (
         lookup(uses, known.unionByName(unknown(unseen)), "word", "inner")
         .groupBy("row")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import folded_words
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.lexicon import count_words, sum_figures
-from tillhouse.runtime.scratch import materialized
+from tillhouse.llm.steps import written
 
 
 def scores(docs: DataFrame, training: DataFrame, *carried: Column | str, smoothing: float = 0.1) -> DataFrame:
@@ -19,7 +19,7 @@ def scores(docs: DataFrame, training: DataFrame, *carried: Column | str, smoothi
     score, where ``s`` is the smoothing. A null or empty text is just its end. Repeated rows count
     each time, and without training rows every score is 0.
     """
-    counts = materialized(count_words(training.select(F.lit(0).alias("label"), whole_text().alias("text")), folded_words))
+    counts = written(count_words(training.select(F.lit(0).alias("label"), whole_text().alias("text")), folded_words))
     ends = training.count()
     words, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     mass = words + ends + smoothing * (kinds + min(ends, 1) + 1)
