@@ -17,6 +17,8 @@ ship_with_tasks(__name__)
 
 _STEPS_PER_CHECKPOINT = 5
 _ARROW_BATCHES_PER_CHUNK = 100
+# The more links a task sees together, the fewer passes are needed.
+_LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if not left["links"]:
             break
         fold = checkpointed(
-            links.withColumns({f"lot_{end}": F.xxhash64(F.lit(len(folds)), end) for end in "ab"})
+            links.coalesce(left["links"] // _LINKS_PER_TASK + 1)
+            .withColumns({f"lot_{end}": F.xxhash64(F.lit(len(folds)), end) for end in "ab"})
             .mapInPandas(_fold_chunks, "node bigint, into bigint, lot bigint")
             .groupBy("node")
             .agg(F.min_by("into", "lot").alias("into"))
