@@ -57,4 +57,5 @@ def test_without_languages_or_documents(spark):
 
 def test_words_are_lower_cased_runs_of_letters():
     words = language.letter_words(pa.array(["L'Été, 42x", None, "42x"]))
-    assert words.vocabulary.take(words.codes).to_pylist() == ["l", "été", "x", "x"] and words.rows.tolist() == [0, 0, 0, 2]
+    assert words.vocabulary.take(words.codes).to_pylist() == ["l", "été", "x", "x"]
+    assert words.rows.tolist() == [0, 0, 0, 2]

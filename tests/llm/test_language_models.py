@@ -75,7 +75,8 @@ def test_on_held_out_documents_the_model_is_about_as_good_as_the_word_baseline(s
 def test_without_training_texts_every_byte_costs_eight_bits(spark, tmp_path):
     alone = next(row for row in CORPUS[10:] if is_held_out(row))
     [row] = by_id(queries.language_model_scores(spark, write_corpus(tmp_path / "one", [alone]))).values()
-    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0) and row["bits_per_byte"] == pytest.approx(8)
+    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0)
+    assert row["bits_per_byte"] == pytest.approx(8)
     assert tuples(queries.language_model_scores(spark, write_corpus(tmp_path / "none", []))) == []
 
 
@@ -84,5 +85,7 @@ def test_the_share_of_the_lexicon_that_is_broadcast_changes_no_sum(spark, broadc
     entries = [("a", 100, [1.0]), ("b", 10, [10.0]), ("c", 1, [100.0])]
     known = spark.createDataFrame(entries, "word string, count long, figures array<double>")
     docs = documents(spark, numbered(["a A b c c new", None])).select("doc_id", "text")
-    summed = lexicon.sum_figures(docs, folded_words, known, 1, lambda rest: rest.withColumn("figures", F.lit([0.5])), broadcast_bytes)
+    summed = lexicon.sum_figures(
+        docs, folded_words, known, 1, lambda rest: rest.withColumn("figures", F.lit([0.5])), broadcast_bytes
+    )
     assert tuples(summed) == [(0, 6, [212.5]), (1, 0, [0.0])]

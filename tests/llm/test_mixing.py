@@ -31,7 +31,8 @@ def reshared(sizes: dict, weights: dict, share: float) -> dict:
 
 def test_each_source_comes_within_one_document_of_its_reshared_target(spark, corpus):
     planned = rows_of(mixing.plan(documents(spark, corpus), queries.TRAINING_MIX))
-    assert {row["doc_id"]: row["size"] for row in planned} == {row["doc_id"]: len(words_of(row["text"])) for row in corpus}
+    counted = {row["doc_id"]: len(words_of(row["text"])) for row in corpus}
+    assert {row["doc_id"]: row["size"] for row in planned} == counted
     by_source = defaultdict(list)
     for row in planned:
         by_source[row["source"]].append(row)
@@ -40,7 +41,8 @@ def test_each_source_comes_within_one_document_of_its_reshared_target(spark, cor
     assert 0 < sum(targets[source] == 2 * sizes[source] for source in SOURCES) < len(SOURCES)
     for source, rows in by_source.items():
         rate = targets[source] / sizes[source]
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in rows)
+        [(source_size, target)] = {(row["source_size"], row["target"]) for row in rows}
+        assert source_size == sizes[source] and target == pytest.approx(targets[source])
         assert all(abs(row["copies"] - rate) < 1 and row["taken"] == row["copies"] * row["size"] for row in rows)
         assert abs(sum(row["copies"] for row in rows) - rate * len(rows)) < 1
         assert abs(sum(row["taken"] for row in rows) - targets[source]) < max(row["size"] for row in rows)

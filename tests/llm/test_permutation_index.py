@@ -60,4 +60,5 @@ def test_many_copies_of_a_vector_give_the_smallest_ids(spark):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find_gives_no_rows(spark, rows):
-    assert tuples(permutation_index.search(permutation_index.build(table(spark, rows)), table(spark, [(0, [1.0])]))) == []
+    index = permutation_index.build(table(spark, rows))
+    assert tuples(permutation_index.search(index, table(spark, [(0, [1.0])]))) == []

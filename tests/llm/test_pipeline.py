@@ -22,7 +22,8 @@ COPIES = [GOOD[20], GOOD[21] + " with an edit"]
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     rows = numbered([*GOOD, *JUNK, *COPIES, *ODD_TEXTS, prose(99, 50_000)])
-    rows = [row | {"source": ["a", "b", None][row["doc_id"] % 3]} for row in [*rows, rows[30]]] + [{"text": prose(98, 200)}]
+    rows = [row | {"source": ["a", "b", None][row["doc_id"] % 3]} for row in [*rows, rows[30]]]
+    rows.append({"text": prose(98, 200)})
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), rows, {n: int(n < len(GOOD)) for n in range(80)})
     docs, outputs = with_clashes(read_table(spark, folder, "documents"), "score row_key replaced copies ids"), []
     for _, stage in corpus_pipeline.STAGES:

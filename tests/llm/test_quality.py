@@ -37,7 +37,8 @@ def test_held_out_documents_are_judged_right(spark, data_dir):
 def test_held_out_labels_change_no_score(spark, tmp_path):
     flipped = {n: 1 - label if zlib.crc32(str(n).encode()) % 5 == 0 else label for n, label in LABELS.items()}
     first = queries.quality_scores(spark, write_corpus(tmp_path / "first", EXAMPLES, LABELS))
-    assert by_id(queries.quality_scores(spark, write_corpus(tmp_path / "second", EXAMPLES[::-1], flipped))) == by_id(first)
+    second = queries.quality_scores(spark, write_corpus(tmp_path / "second", EXAMPLES[::-1], flipped))
+    assert by_id(second) == by_id(first)
 
 
 def test_odd_and_long_texts_get_a_score_from_all_their_bytes(spark, model):

@@ -52,7 +52,7 @@ def test_spliced_counts_agree_with_whole_encoding(codec, whole_ids, text, chunk_
 
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(3, 3000).encode()
-    alone, embedded = (chunk_reuse.cut_chunks(data, 512) for data in (passage, b"Something first. " + passage + b" End."))
+    alone, embedded = (chunk_reuse.cut_chunks(data, 512) for data in (passage, b"Something first. %b End." % passage))
     assert len(alone) > 20 and set(alone[1:-1]) <= set(embedded)
 
 
@@ -86,7 +86,8 @@ def test_every_row_is_kept_whatever_else_it_holds(spark, path, whole_ids, rows):
     docs = with_clashes(documents(spark, rows), "ids key data shared n_tokens")
     expected = [(row["doc_id"], whole_ids(row["text"])) for row in rows]
     assert tuples(chunk_reuse.encode(docs, path), "doc_id", "ids") == expected
-    assert tuples(token_counts.with_token_counts(docs, path), "doc_id", "n_tokens") == [(n, len(ids)) for n, ids in expected]
+    counted = token_counts.with_token_counts(docs, path)
+    assert tuples(counted, "doc_id", "n_tokens") == [(n, len(ids)) for n, ids in expected]
 
 
 def test_decoding_treats_odd_ids_as_the_tokenizer_does(spark, path, whole_ids):

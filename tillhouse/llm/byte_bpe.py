@@ -75,7 +75,8 @@ class ByteBpe:
             for token, rank in settings["model"]["vocab"].items()
             if token not in special
         }
-        spelling = {rank: token for token, rank in ranks.items()} | {rank: text.encode() for text, rank in special.items()}
+        spelling = {rank: token for token, rank in ranks.items()}
+        spelling |= {rank: text.encode() for text, rank in special.items()}
         self._definition = definition
         self._merger = tiktoken.Encoding("byte_bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
         self._special = [text.encode() for text in special]

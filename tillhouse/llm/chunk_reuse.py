@@ -44,7 +44,8 @@ def encode(docs: DataFrame, tokenizer: str, chunk_bytes: int = 512, digests: boo
     little-endian 32-bit integers, and ``decoded_sha256``, of their text.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), whole_text().cast("binary").alias("data"))
+    data = whole_text().cast("binary").alias("data")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), data)
     shared = written(_shared_ids(texts, definition, chunk_bytes))
     may_share = sieve(shared, "key")("key")
 
@@ -89,9 +90,10 @@ def _shared_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[some] for batch in batches for some in slices(batch["data"])):
             wanted = set(rows["chunks"].flatten().to_pylist())
-            named = ((_name(chunk), chunk) for data in set(rows["data"].to_pylist()) for chunk in cut_chunks(data, chunk_bytes))
-            found = {name: chunk for name, chunk in named if name in wanted}
-            yield pa.record_batch({"chunk": pa.array(found.keys(), pa.int64()), "data": pa.array(found.values(), pa.binary())})
+            chunks = (chunk for data in set(rows["data"].to_pylist()) for chunk in cut_chunks(data, chunk_bytes))
+            found = {name: chunk for chunk in chunks if (name := _name(chunk)) in wanted}
+            if found:
+                yield pa.record_batch({"chunk": list(found), "data": list(found.values())})
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -81,7 +81,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = openings.drop("shingles")
     suspects = written(_suspects(openings, similarity.percent))
     whole = _shingled(texts.where(sieve(suspects, "row_key")("row_key")), similarity.width, 100)
-    sets = having_key(whole, suspects, ["row_key"]).select("digest", "n_shingles", "shingles").dropDuplicates(["digest"])
+    sets = having_key(whole, suspects, ["row_key"]).drop("doc_id", "row_key").dropDuplicates(["digest"])
     # The numbers are fixed by being written before anything refers to them.
     sets = written(sets.withColumn("node", F.monotonically_increasing_id()))
     linked = _linked_sets(written(_shared_shingles(sets, similarity.percent)), similarity)
@@ -99,7 +99,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shingled(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Replace ``text`` by its set's ``digest``, ``n_shingles``, and at least the first ``percent`` of its ``shingles``."""
+    """Replace ``text`` by its set's ``digest``, ``n_shingles``, and the first ``percent`` of its ``shingles``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[some] for batch in batches for some in slices(batch["text"])):
@@ -115,7 +115,8 @@ def _shingled(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(shingle, "doc_id long, row_key string, digest binary, n_shingles long, shingles array<long>")
+    schema = "doc_id long, row_key string, digest binary, n_shingles long, shingles array<long>"
+    return texts.mapInArrow(shingle, schema)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -175,7 +176,8 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     tried = written(_leader_pairs(postings, similarity.percent))
     stars = connected_components(sets.select("node"), _links(tried, sets, similarity))
     stars = written(stars.select("node", "component"))
-    open_pairs = _outsider_pairs(lookup(postings, stars, "node"), similarity.percent).join(tried, ["a", "b"], "left_anti")
+    outsiders = _outsider_pairs(lookup(postings, stars, "node"), similarity.percent)
+    open_pairs = outsiders.join(tried, ["a", "b"], "left_anti")
     bridges = _links(written(open_pairs), sets, similarity)
     for end in "ab":
         bridges = lookup(bridges, stars.toDF(end, "star"), end).drop(end).withColumnRenamed("star", end)
@@ -190,7 +192,8 @@ def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     """Of postings that met an ``other`` one, the pairs ``a`` < ``b`` that can link, with their summed ``sizes``."""
     sizes = F.col("n_shingles") + F.col("other.n_shingles")
-    able = meetings.where((F.col("node") != F.col("other.node")) & _reaches(F.least("rest", "other.rest"), sizes, percent))
+    can_link = _reaches(F.least("rest", "other.rest"), sizes, percent)
+    able = meetings.where((F.col("node") != F.col("other.node")) & can_link)
     ends = F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
     return able.select(*ends, sizes.alias("sizes")).distinct()
 
@@ -198,7 +201,8 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
 def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Pair the sets under each shingle with the one that has the least before it, as a copied original has."""
     leader = F.max(F.struct(F.col("rest") / F.col("n_shingles"), "node", "n_shingles", "rest"))
-    return _candidates(lookup(postings, postings.groupBy("shingle").agg(leader.alias("other")), "shingle", "inner"), percent)
+    leaders = postings.groupBy("shingle").agg(leader.alias("other"))
+    return _candidates(lookup(postings, leaders, "shingle", "inner"), percent)
 
 
 def _outsider_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +222,8 @@ def _outsider_pairs(postings: DataFrame, percent: int) -> DataFrame:
         F.struct("node", "n_shingles", "rest", "component").alias("other"),
     )
     outsiders = postings.where(F.col("component") != F.col("largest.component"))
-    meetings = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).join(others, ["shingle", "tile"])
+    visits = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    meetings = visits.join(others, ["shingle", "tile"])
     return _candidates(meetings.where(F.col("component") != F.col("other.component")), percent)
 
 
@@ -226,7 +231,8 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     """The pairs whose partial overlaps, counted fragment by fragment, sum up to a link."""
 
     def segment(fragment: Column) -> Column:
-        return F.filter("shingles", lambda shingle: F.shiftrightunsigned(shingle, 64 - similarity.fragment_bits) == fragment)
+        shift = 64 - similarity.fragment_bits
+        return F.filter("shingles", lambda shingle: F.shiftrightunsigned(shingle, shift) == fragment)
 
     def segments(end: str) -> DataFrame:
         involved = having_key(sets.withColumnRenamed("node", end), pairs.select(end).distinct(), [end])
@@ -234,5 +240,6 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         return involved.select(end, F.posexplode(cut).alias("fragment", f"segment_{end}"))
 
     met = lookup(pairs.join(segments("a"), "a"), segments("b"), ["b", "fragment"], "inner")
-    summed = met.groupBy("a", "b", "sizes").agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
+    partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
+    summed = met.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
     return summed.where(_reaches(F.col("overlap"), F.col("sizes"), similarity.percent)).select("a", "b")

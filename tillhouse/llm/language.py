@@ -61,7 +61,8 @@ def identify(docs: DataFrame, training: DataFrame, longest_gram: int = 5) -> Dat
 
     best, worded = F.array_max("figures"), F.col("n_words") > 0
     # Words are not independent evidence, so a lead counts with the root of their number.
-    odds = F.aggregate("figures", F.lit(0.0), lambda total, figure: total + F.pow(10.0, (figure - best) / F.sqrt("n_words")))
+    leads = F.transform("figures", lambda figure: (figure - best) / F.sqrt("n_words"))
+    odds = F.aggregate(leads, F.lit(0.0), lambda total, lead: total + F.pow(10.0, lead))
     winner = F.element_at(F.lit(languages), F.array_position("figures", best).cast("int"))
     return summed.select(
         "doc_id",
@@ -78,8 +79,10 @@ def letter_words(texts: pa.Array) -> Words:
         spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{_LONGEST_WORD}}}", r"\0 ")
     runs = split_words(spaced)
     lettered = pc.match_substring_regex(runs.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)[runs.codes]
-    inside = as_lists(runs.codes[lettered], np.bincount(runs.rows[lettered], minlength=len(spaced))).take(tokens.codes)
-    return Words(np.repeat(tokens.rows, inside.value_lengths().to_numpy()), inside.flatten().to_numpy(), runs.vocabulary)
+    by_token = as_lists(runs.codes[lettered], np.bincount(runs.rows[lettered], minlength=len(spaced)))
+    inside = by_token.take(tokens.codes)
+    rows = np.repeat(tokens.rows, inside.value_lengths().to_numpy())
+    return Words(rows, inside.flatten().to_numpy(), runs.vocabulary)
 
 
 def _summed_counts(places: Sequence[int]) -> Column:

@@ -62,10 +62,11 @@ def sum_figures(
             places = index.get_indexer(words.vocabulary.to_numpy(zero_copy_only=False))
             sums = [np.bincount(words.rows, column[words.codes], size) for column in figures[places].T]
             rare = (places < 0)[words.codes]
+            rare_words = words.vocabulary.take(words.codes[rare])
             added = {
                 "n_words": pa.array(np.bincount(words.rows, minlength=size)),
                 "figures": as_lists(np.stack(sums, axis=1, dtype=np.float64).ravel(), np.full(size, width)),
-                "rare": as_lists(words.vocabulary.take(words.codes[rare]), np.bincount(words.rows[rare], minlength=size)),
+                "rare": as_lists(rare_words, np.bincount(words.rows[rare], minlength=size)),
             }
             yield pa.record_batch({name: rows[name] for name in rows.schema.names if name != "text"} | added)
 

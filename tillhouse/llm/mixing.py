@@ -92,7 +92,8 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
 
 def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("content"), word_count("text").alias("size"))
-    units = materialized(sized.groupBy(*_IDENTITY, "size").agg(F.count("*").alias("repeats"), F.sum("size").alias("words")))
+    together = sized.groupBy(*_IDENTITY, "size")
+    units = materialized(together.agg(F.count("*").alias("repeats"), F.sum("size").alias("words")))
     sources = targets(units.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
     units = lookup(units, sources, "source").withColumns(

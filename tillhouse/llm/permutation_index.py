@@ -23,7 +23,10 @@ _ROWS_AT_ONCE = 1024
 # Of sampled vectors whose cosine is above this, only the first becomes a pivot.
 _SAME_DIRECTION = 0.98
 
-Finder = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
+Found = tuple[np.ndarray, np.ndarray]
+"""The best rows of a shard for one query, and their scores."""
+
+Finder = Callable[[pa.Table, pa.Table], Iterator[Found]]
 
 
 @dataclass(frozen=True)
@@ -71,11 +74,12 @@ def search(
     """
     pivots, prefix, dimension = len(index.pivots), index.prefix, index.pivots.shape[1]
 
-    def find(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def find(shard: pa.Table, block: pa.Table) -> Iterator[Found]:
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimension)
         lengths = np.hypot.reduce(np.abs(vectors), axis=1)
         footrule = _inverted_files(_matrix(shard["pivots"], prefix), pivots)
-        asked = zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimension), _matrix(block["pivots"], prefix))
+        orders = _matrix(block["pivots"], prefix)
+        asked = zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimension), orders)
         for query_id, query, order in asked:
             distances = footrule(order)
             # The typical distance means no likeness, so length helps only those that are nearer.
@@ -91,7 +95,7 @@ def exact_search(
     """What ``search`` would return if it missed nothing, for measuring its ``recall``."""
     dimension = index.pivots.shape[1]
 
-    def find(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def find(shard: pa.Table, block: pa.Table) -> Iterator[Found]:
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimension)
         for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimension)):
             yield _rerank(vectors, query, np.flatnonzero(ids != query_id), k, len(ids))
@@ -153,7 +157,7 @@ def _inverted_files(orders: np.ndarray, pivots: int) -> Callable[[np.ndarray], n
     return footrule
 
 
-def _rerank(vectors: np.ndarray, query: np.ndarray, ranking: np.ndarray, k: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+def _rerank(vectors: np.ndarray, query: np.ndarray, ranking: np.ndarray, k: int, step: int) -> Found:
     best, scores = ranking[:0], np.zeros(0)
     for start in range(0, len(ranking), step):
         fresh, held = ranking[start : start + step], len(best)
@@ -189,7 +193,8 @@ def _visit_shards(
             }
         )
 
-    meetings = dealt(index.entries, "shard", shards, "block", blocks).cogroup(dealt(asked, "block", blocks, "shard", shards))
+    visitors = dealt(asked, "block", blocks, "shard", shards)
+    meetings = dealt(index.entries, "shard", shards, "block", blocks).cogroup(visitors)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         meetings.applyInArrow(visit, "query_id long, vec_id long, score double")

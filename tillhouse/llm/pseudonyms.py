@@ -34,7 +34,8 @@ def _feistel(key: str, tweak: str, backward: bool) -> Permutation:
 
     def one_round(symbols: Column, radices: Column, number: Column) -> Column:
         resting = F.filter(symbols, lambda _, place: (place + number) % 2 == 1)
-        digest = F.sha2(F.concat_ws("|", F.lit(f"{key}|{tweak}"), number, radices.cast("string"), resting.cast("string")), 256)
+        message = F.concat_ws("|", F.lit(f"{key}|{tweak}"), number, radices.cast("string"), resting.cast("string"))
+        digest = F.sha2(message, 256)
 
         def shifted(seed: Column, symbol: Column, place: Column) -> Column:
             shift = F.pmod(F.xxhash64(seed, place), radices[place])
@@ -45,7 +46,7 @@ def _feistel(key: str, tweak: str, backward: bool) -> Permutation:
 
     def permute(symbols: Column, radices: Column) -> Column:
         start = symbols.cast("array<int>")
-        return let(radices, lambda bounds: F.aggregate(rounds, start, lambda state, number: one_round(state, bounds, number)))
+        return let(radices, lambda bounds: F.aggregate(rounds, start, lambda state, n: one_round(state, bounds, n)))
 
     return permute
 
@@ -61,7 +62,8 @@ def _numbers(value: Column, pattern: str = "[0-9]") -> Column:
 
 def _refilled(value: Column, pattern: str, fillings: Column) -> Column:
     """Replace the matches of a pattern, in order, by the fillings."""
-    return F.array_join(F.zip_with(F.split(value, pattern), fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+    pieces = F.zip_with(F.split(value, pattern), fillings, lambda gap, filling: F.concat_ws("", gap, filling))
+    return F.array_join(pieces, "")
 
 
 def _free_digits(permute: Permutation, digits: Column, kept: int) -> Column:
@@ -72,7 +74,7 @@ def _free_digits(permute: Permutation, digits: Column, kept: int) -> Column:
 
 def _with_luhn_digit(payload: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(payload), lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit))
+    terms = F.transform(F.reverse(payload), lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
     return F.array_append(payload, F.pmod(F.aggregate(terms, F.lit(0), lambda total, term: total - term), F.lit(10)))
 
 
@@ -132,6 +134,10 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(other.cast("array<string>"), "."))
 
 
+def _template(layout: str) -> str:
+    return layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
+
+
 def _date(value: Column, permute: Permutation) -> Column:
     """A real day of the years 1900 to 2099 becomes the same other day in every layout."""
     blocks, days = _DAY_RADICES
@@ -148,9 +154,7 @@ def _date(value: Column, permute: Permutation) -> Column:
     def write(symbols: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), symbols[0] * days + symbols[1])
         parts = F.year(day), F.month(day), F.dayofmonth(day)
-        return in_own_layout(
-            lambda layout: F.format_string(layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d"), *parts)
-        )
+        return in_own_layout(lambda layout: F.format_string(_template(layout), *parts))
 
     def other(number: Column) -> Column:
         symbols = F.array(F.floor(number / days), number % days)
@@ -219,7 +223,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
     Where two kinds match at one place, the one listed first decides.
     """
     result = _rewritten(F.col("text"), key, kinds, backward=False)
-    return docs.withColumn("replaced", result).withColumns({"text": F.col("replaced.text"), "replaced": F.col("replaced.kinds")})
+    parts = {"text": F.col("replaced.text"), "replaced": F.col("replaced.kinds")}
+    return docs.withColumn("replaced", result).withColumns(parts)
 
 
 def pseudonymous(text: Column, key: str, kinds: Sequence[Kind] = KINDS) -> Column:

@@ -68,7 +68,7 @@ def train(
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     drawn = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample_rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(whole_text().alias("text"), "quality")
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
     sample = sample_texts(labelled, sample_rows, sample_bytes, seed)
     examples = list(zip(_bags(sample["text"].combine_chunks(), bucket_bits), map(int, sample["quality"].to_pylist())))
     return _descend(examples, bucket_bits, dimension, steps, np.random.default_rng(seed))
@@ -125,7 +125,8 @@ def _features(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarr
 def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and their shares of its features."""
     for some in slices(texts):
-        keys = np.concatenate([rows.astype(np.int64) << bits | buckets for rows, buckets in _features(texts[some], bits)])
+        features = _features(texts[some], bits)
+        keys = np.concatenate([rows.astype(np.int64) << bits | buckets for rows, buckets in features])
         keys, counts = np.unique(keys, return_counts=True)
         borders = np.flatnonzero(np.diff(keys >> bits)) + 1
         for buckets, uses in zip(np.split((keys % 2**bits).astype(np.int32), borders), np.split(counts, borders)):

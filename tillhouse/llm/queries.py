@@ -47,7 +47,8 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """The ``ids`` and ``n_tokens`` of each text, with the digests of the ids and of what they decode to."""
-    return chunk_reuse.encode(docs, default_tokenizer(), digests=True).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = chunk_reuse.encode(docs, default_tokenizer(), digests=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed = mixed.select("doc_id", "content", "score", "bits_per_byte").dropDuplicates(["doc_id", "content"])
     both = lookup(unigram.scores(docs, training, "content"), mixed, ["doc_id", "content"])
     held_out = (fold(10) == 0).alias("held_out")
-    return both.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return both.select("doc_id", held_out, *figures)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def sieve(table: DataFrame, key: str) -> Callable[[str], Column]:
     def bit(column: str) -> Column:
         return F.xxhash64(column).bitwiseAND(63).cast("int")
 
-    marks = table.select(word(key).alias("id"), F.call_function("shiftleft", F.lit(1).cast("long"), bit(key)).alias("bits"))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit(key))
+    marks = table.select(word(key).alias("id"), mark.alias("bits"))
     blanks = table.sparkSession.range(words).withColumn("bits", F.lit(0).cast("long"))
     filled = marks.unionByName(blanks).groupBy("id").agg(F.bit_or("bits").alias("bits"))
     bitmap = materialized(filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("bits")))

@@ -69,7 +69,7 @@ def _weighted_terms(text: Column) -> Column:
         borders = F.filter(places, lambda at: ~F.get(terms, at).eqNullSafe(F.get(terms, at - 1)))
         return let(
             borders,
-            lambda cuts: F.transform(F.slice(cuts, 2, F.size(cuts)), lambda stop, run: weighted(terms, cuts[run], stop)),
+            lambda cuts: F.transform(F.slice(cuts, 2, F.size(cuts)), lambda stop, n: weighted(terms, cuts[n], stop)),
         )
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
@@ -99,7 +99,8 @@ def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, tile: int =
     are compared. The defaults give 20 tables with keys of 32 bits, enough for tens of billions of
     documents. A crowded key is cut into tiles of about ``tile`` fingerprints. Nulls are near nothing.
     """
-    pairs = _matches(_classes(prints), radius, blocks, tile).select("fingerprint", F.explode("near.fingerprint").alias("other"))
+    matches = _matches(_classes(prints), radius, blocks, tile)
+    pairs = matches.select("fingerprint", F.explode("near.fingerprint").alias("other"))
     return pairs.where(F.col("fingerprint") < F.col("other")).withColumn(
         "distance", distance(F.col("fingerprint"), F.col("other"))
     )
@@ -142,7 +143,8 @@ def _matches(classes: DataFrame, radius: int, blocks: int, tile: int) -> DataFra
     """Rows of a ``fingerprint`` and some classes ``near`` it, such that each of those is listed once."""
     masks = F.lit(_table_masks(radius, blocks)).cast("array<long>")
     own = F.col("fingerprint")
-    entries = classes.select("*", F.posexplode(F.transform(masks, lambda mask: own.bitwiseAND(mask))).alias("table", "key"))
+    keys = F.transform(masks, lambda mask: own.bitwiseAND(mask))
+    entries = classes.select("*", F.posexplode(keys).alias("table", "key"))
     crowds = (
         entries.groupBy("table", "key")
         .count()

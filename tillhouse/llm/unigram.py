@@ -12,7 +12,7 @@ from tillhouse.llm.steps import written
 
 
 def scores(docs: DataFrame, training: DataFrame, *carried: Column | str, smoothing: float = 0.1) -> DataFrame:
-    """For each row: ``doc_id``, the ``carried`` columns, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    """For each row: ``doc_id``, what is ``carried``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
 
     The tokens of a text are its words, with A to Z in lower case, and one end. With ``N`` training
     tokens of ``V`` kinds, a token seen ``c`` times adds log10((c + s) / (N + s * (V + 1))) to the
