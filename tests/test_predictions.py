@@ -208,7 +208,8 @@ def test_the_oldest_days_move_the_trend(spark):
 
 def test_prices_are_fitted_until_they_settle(spark):
     baskets = [[1, 1, 2], [1, 2, 2]] * 100
-    orders = longs(spark, "order_id total_amount", [(n, sum(10**p for p in basket)) for n, basket in enumerate(baskets)])
+    totals = [sum(10**p for p in basket) for basket in baskets]
+    orders = longs(spark, "order_id total_amount", enumerate(totals))
     items = longs(spark, "order_id product_id", [(n, p) for n, basket in enumerate(baskets) for p in basket])
     loose, tight = (dict(prices.PriceModel.fit(orders, items, limit).prices.collect()) for limit in (0.1, 0.01))
     assert abs(tight[2] - 100) < 0.4 * abs(loose[2] - 100)

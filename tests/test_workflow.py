@@ -85,7 +85,8 @@ def test_a_backfill_that_stops_between_and_within_batches_ends_like_an_unbroken_
 
     def resume(stop_after=None):
         sales_table.build(lake)
-        return backfill(lake, feeds, str(tmp_path / "progress"), NOW, stop_after, partial(sales_table.refresh, lake, feeds))
+        refresh = partial(sales_table.refresh, lake, feeds)
+        return backfill(lake, feeds, str(tmp_path / "progress"), NOW, stop_after, refresh)
 
     assert tuples(resume(stop_after=1), "batch_no") == [(1,)] * 3
     with stop_in(ParquetTable, "merge", after=True, when=is_table("orders")), pytest.raises(StageError):
@@ -119,6 +120,7 @@ def test_a_department_too_long_for_a_folder_name_is_loaded_like_any_other(lake,
     long = "Département " * 25
     deliveries = [["1,1,Pantry,Tea", "2,1,Pantry,Rice"], ["1,1,Pantry,Chai", f"3,1,{long},Odd"], ["4,1,Pantry,Salt"]]
     for hour, records in enumerate(deliveries):
-        run(lake, tmp_path, {"raw/products/a.csv": products_csv(*records)}, NOW + timedelta(hours=hour)).raise_on_failure()
+        now = NOW + timedelta(hours=hour)
+        run(lake, tmp_path, {"raw/products/a.csv": products_csv(*records)}, now).raise_on_failure()
     stored = tuples(lake.published(PRODUCTS), "product_id", "department")
     assert stored == [(1, "Pantry"), (2, "Pantry"), (3, long), (4, "Pantry")]

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -93,7 +94,8 @@ def _ingest(options: _Options) -> None:
 def _check(options: _Options) -> None:
     """Fail unless all tables are written, registered, fresh and not empty."""
     lake = _lake(options)
-    report = health.gate(lake.spark, lake.database, lake.table_folder, options.tables, options.max_age_hours, options.now)
+    gate = partial(health.gate, lake.spark, lake.database, lake.table_folder)
+    report = gate(options.tables, options.max_age_hours, options.now)
     health.require_usable(report)
     print("All tables are usable")
 

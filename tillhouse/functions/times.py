@@ -68,10 +68,8 @@ def parse_formatted(text: Column, formats: Sequence[str]) -> Column:
     """
     spelled = F.lit(None).cast("string")
     for pattern, letters in map(_compile_format, reversed(formats)):
-        parts = (
-            F.lpad(F.regexp_extract(text, pattern, letters.index(letter) + 1), width, "0") if letter in letters else F.lit("00")
-            for letter, width in _FIELD_WIDTHS.items()
-        )
+        found = {letter: F.regexp_extract(text, pattern, group) for group, letter in enumerate(letters, 1)}
+        parts = (F.lpad(found.get(letter, F.lit("0")), width, "0") for letter, width in _FIELD_WIDTHS.items())
         spelled = F.when(text.rlike(pattern), F.format_string("%s-%s-%s %s:%s:%s", *parts)).otherwise(spelled)
     return F.transform(F.array(spelled), lambda once: parse_instant(once))[0]
 

@@ -31,7 +31,8 @@ def department_segments(items: DataFrame, products: DataFrame, segments: int = 8
     placed = lookup(items, products.select("product_id", "department"), "product_id")
     counts = checkpointed(placed.groupBy("user_id", "department").count())
     departments = counts.select("department", F.lit(1).alias("one")).distinct()
-    axes, found = checkpoint_and_measure(with_total_before(departments, [], ["department"], "one", "axis"), size=F.count("*"))
+    numbered = with_total_before(departments, [], ["department"], "one", "axis")
+    axes, found = checkpoint_and_measure(numbered, size=F.count("*"))
     users = lookup(counts, axes, "department").groupBy("user_id").agg(
         F.sum("count").alias("item_count"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("profile")
     )
@@ -39,7 +40,8 @@ def department_segments(items: DataFrame, products: DataFrame, segments: int = 8
     users = _cluster(users.withColumn("profile", shares), found["size"], segments, seed)
 
     parts = users.select("user_id", "item_count", "segment", F.inline("profile"))
-    totals = lookup(parts.groupBy("segment", "axis").agg(F.sum("share").alias("total")), users.groupBy("segment").count(), "segment")
+    summed = parts.groupBy("segment", "axis").agg(F.sum("share").alias("total"))
+    totals = lookup(summed, users.groupBy("segment").count(), "segment")
     means = checkpointed(totals.select("segment", "axis", (F.col("total") / F.col("count")).alias("mean")))
     centres = lookup(means, means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("norm")), "segment")
     # |p - m|^2 = |m|^2 + sum of p (p - 2m), which only needs the departments that p has.

@@ -66,7 +66,8 @@ class Baskets:
         (Li et al., 2008) then counts the sets in prefix trees, where equal baskets share one path.
         """
         paired = self.pairs(min_count, small_basket).select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        reduced = having_key(self.members, paired, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
+        members = having_key(self.members, paired, ["item"])
+        reduced = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
         reduced, found = checkpoint_and_measure(reduced.where(F.size("items") > 1), baskets=F.count("*"))
         if not found["baskets"]:
             return reduced.select("items", F.lit(0).cast("long").alias("together"))

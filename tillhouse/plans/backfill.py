@@ -81,15 +81,19 @@ def backfill(
     return read_audit(lake.spark, progress_folder)
 
 
-def _apply(lake: Lake, number: int, progress_folder: str, run_time: datetime, spec: TableSpec, feed: DataFrame) -> DataFrame:
+def _apply(
+    lake: Lake, number: int, progress_folder: str, run_time: datetime, spec: TableSpec, feed: DataFrame
+) -> DataFrame:
     """Curate one batch of one table, and return its audit row."""
     with stage(spec.name):
         table, lines = lake.table(spec), feed.where(F.col("batch_no") == number)
         table.recover()
         # Only the table before the merge can tell how many keys are new, so its size is saved first.
-        size = partial(write_once, table.read().agg(F.count("*").alias("size")), _progress(progress_folder, number, spec.name))
+        size = table.read().agg(F.count("*").alias("size"))
         before, batch = concurrently(
-            lake.spark, lambda: size().first()[0], lambda: screen(spec, lines, referred_to(merged_parents(lake, spec), lines))
+            lake.spark,
+            lambda: write_once(size, _progress(progress_folder, number, spec.name)).first()[0],
+            lambda: screen(spec, lines, referred_to(merged_parents(lake, spec), lines)),
         )
         merged, rejected = concurrently(
             lake.spark,
@@ -98,8 +102,8 @@ def _apply(lake: Lake, number: int, progress_folder: str, run_time: datetime, sp
         )
         lake.publish(spec)
         after = lake.published(spec).count()
-    inserted = after - before
-    row = (number, spec.name, batch.rows_read, rejected, batch.rows_read - rejected - merged, inserted, merged - inserted, after)
+    inserted, duplicates = after - before, batch.rows_read - rejected - merged
+    row = (number, spec.name, batch.rows_read, rejected, duplicates, inserted, merged - inserted, after)
     fields = StructType.fromDDL(_AUDIT)
     return lake.spark.range(1, numPartitions=1).select(
         *(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(fields, row))

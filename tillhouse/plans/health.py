@@ -162,7 +162,8 @@ def require_usable(report: DataFrame) -> None:
     """Raise unless the ``gate`` was passed, naming the tables that have the verdict's fault."""
     blamed = F.coalesce(*(F.when(F.col("verdict") == fault, found) for fault, found in _table_faults().items()))
     if failed := report.where(blamed).collect():
-        raise UnhealthyTablesError(f"Quality gate failed: {failed[0].verdict} ({', '.join(row.table_name for row in failed)})")
+        names = ", ".join(row.table_name for row in failed)
+        raise UnhealthyTablesError(f"Quality gate failed: {failed[0].verdict} ({names})")
 
 
 def _table_faults() -> dict[str, Column]:

@@ -23,7 +23,8 @@ _SCHEMA = (
 
 def table(lake: Lake) -> ParquetTable:
     """The sales table of a lake, partitioned by the business day of each item's order."""
-    return ParquetTable(lake.spark, folders.join(lake.table_folder, NAME), StructType.fromDDL(_SCHEMA), ("id",), ("order_date",))
+    path = folders.join(lake.table_folder, NAME)
+    return ParquetTable(lake.spark, path, StructType.fromDDL(_SCHEMA), ("id",), ("order_date",))
 
 
 def build(lake: Lake) -> None:
@@ -32,7 +33,8 @@ def build(lake: Lake) -> None:
     sales.recover()
     if not sales.exists():
         parents = (lake.table(spec).read() for spec in (ORDERS, PRODUCTS))
-        sales.create(_widened(lake.table(ORDER_ITEMS).read(), *parents).withColumn("changed_batch", F.lit(None).cast("int")))
+        rows = _widened(lake.table(ORDER_ITEMS).read(), *parents)
+        sales.create(rows.withColumn("changed_batch", F.lit(None).cast("int")))
     lake.publish_as(NAME, sales)
 
 
@@ -48,7 +50,8 @@ def refresh(lake: Lake, feeds: Contents, number: int) -> None:
         items = lookup(items, named.withColumn(f"_in_{spec.name}", F.lit(True)), spec.keys)
     with scratch_scope(lake.spark):
         touched = materialized(items.where(F.coalesce(*(f"_in_{spec.name}" for spec in feeds))).select(*_ITEM_COLUMNS))
-        rows = _widened(touched, *(narrowed(lake.table(spec).read(), touched, spec.keys) for spec in (ORDERS, PRODUCTS)))
+        parents = (narrowed(lake.table(spec).read(), touched, spec.keys) for spec in (ORDERS, PRODUCTS))
+        rows = _widened(touched, *parents)
         changed = lacking_key(rows, narrowed(sales.read(), touched, sales.keys), rows.columns)
         sales.merge(changed.withColumn("changed_batch", F.lit(number)))
     lake.publish_as(NAME, sales)

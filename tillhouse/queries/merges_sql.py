@@ -59,7 +59,8 @@ _SENDERS_FORMATS = {
 def _rescued(feed: str) -> str:
     def rewritten(column: str, layout: str) -> str:
         bare = f"trim({column}, ' ')"
-        cases = (f"WHEN {bare} ~ '{shape}' THEN try_strptime({bare}, '{form}')" for shape, form in _SENDERS_FORMATS.items())
+        formats = _SENDERS_FORMATS.items()
+        cases = (f"WHEN {bare} ~ '{shape}' THEN try_strptime({bare}, '{form}')" for shape, form in formats)
         return f"coalesce(strftime(CASE {' '.join(cases)} END, '{layout}'), {column}) AS {column}"
 
     columns = rewritten("order_timestamp", "%Y-%m-%d %H:%M:%S"), rewritten("date", "%Y-%m-%d")

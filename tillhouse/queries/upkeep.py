@@ -36,7 +36,8 @@ def refresh_sales_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     lake, feeds = private_lake(data, *TABLES), {spec: data.feed(spec) for spec in TABLES}
     sales_table.build(lake)
-    backfill(lake, feeds, scratch_folder(spark, "progress"), LOAD_TIME, after_batch=partial(sales_table.refresh, lake, feeds))
+    refresh = partial(sales_table.refresh, lake, feeds)
+    backfill(lake, feeds, scratch_folder(spark, "progress"), LOAD_TIME, after_batch=refresh)
     return sales_table.table(lake).read()
 
 
@@ -77,7 +78,8 @@ def compact_tables(spark: SparkSession, sf_dir: str, file_bytes: int = 128 * 2**
         before = checkpointed(table.partitions().select(column, F.col("file_count").alias("files_before")))
         table.compact(file_bytes)
         lake.publish(spec)
-        after = table.partitions(F.max(INGESTED_AT).alias("latest_write"), F.count_distinct(run_day).alias("write_days"))
+        writes = F.max(INGESTED_AT).alias("latest_write"), F.count_distinct(run_day).alias("write_days")
+        after = table.partitions(*writes)
         return lookup(after, before, column).select(
             F.col(column).cast("string").alias("partition_value"),
             *("row_count", "min_key", "max_key", "latest_write", "write_days", "files_before"),

@@ -48,12 +48,14 @@ class LineFiles:
             return 0
         work = StagingArea.beside(self.spark, self.folder).begin()
         staged = folders.join(work.path, "files")
-        affected, outdated = in_files(self.read(), doomed.select("_file").distinct(), folders.join(work.path, "outdated"))
+        holders = doomed.select("_file").distinct()
+        affected, outdated = in_files(self.read(), holders, folders.join(work.path, "outdated"))
+        old_file = folders.path_below(self.spark, self.folder, "_file")
         kept = lacking_key(affected, doomed, ["_file", "json_text"]).select("json_text", F.md5("_file").alias("home"))
         kept.repartition("home").write.partitionBy("home").text(staged)
         moves = pair_files(
             files_below(self.spark, staged).withColumn("home", F.regexp_extract("file", r"=(\w+)/", 1)),
-            outdated.select(folders.path_below(self.spark, self.folder, "_file").alias("file"), F.md5("_file").alias("home")),
+            outdated.select(old_file.alias("file"), F.md5("_file").alias("home")),
         )
         replace_files(materialized(moves), staged, self.folder, blank=b"")
         work.remove()
@@ -102,7 +104,7 @@ class Quarantine:
         return self._read_json(self._existing(f"{_REFUSED_FILES}/{spec.name}"), _REFUSAL)
 
     def lines(self, specs: Sequence[TableSpec]) -> DataFrame:
-        """The unparsed lines of these tables, with an ``entry_id`` that rises with the time of rejection, then of writing."""
+        """The unparsed lines of these tables, with an ``entry_id`` that rises with the time of rejection."""
         order = ["rejected_at", "file_modification_time", "file_path", "file_block_start", "place"]
         texts = [
             self.spark.read.text(found, recursiveFileLookup=True).select(

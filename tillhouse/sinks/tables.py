@@ -203,7 +203,8 @@ class ParquetTable:
         sides = files_below(self.spark, folders.join(work, _FILES)), replaced
         pairs = pair_files(*(side.withColumn("home", self._home("file")) for side in sides))
         fresh_name = F.format_string("%spart-%s.parquet", "home", F.md5("source"))
-        pairs.select("source", F.coalesce("target", fresh_name).alias("target")).write.parquet(folders.join(work, _PLAN))
+        moves = pairs.select("source", F.coalesce("target", fresh_name).alias("target"))
+        moves.write.parquet(folders.join(work, _PLAN))
         return Scope.FILES
 
     def _publish(self, work: str, scope: Scope) -> None:

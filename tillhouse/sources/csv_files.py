@@ -48,13 +48,18 @@ def _lines(starts_file: Column) -> Column:
 
 
 def _records(blocks: DataFrame, spec: TableSpec) -> DataFrame:
-    """Unnest blocks of ``lines`` that know their file's ``first_line``, whether it is ``readable``, and the lines ``before``."""
+    """Unnest blocks of ``lines``.
+
+    Each knows its file's ``first_line``, whether the file is ``readable``, the number of lines
+    ``before`` it, and whether it ``leads``, as the one block that speaks for a refused file.
+    """
     judged = headers.judge(blocks, spec, F.col("readable"), _header(F.col("first_line")))
     record_no = (F.col("before") + F.coalesce("pos", F.lit(0))).cast("bigint")
+    fields = F.when(record_no > 0, _fields(F.col("col")))
     return (
         judged.select(*_RECORD_COLUMNS, "before", "leads", F.posexplode_outer(headers.if_accepted("lines")))
         .where(F.col("pos").isNotNull() | F.col("leads"))
-        .select(*_RECORD_COLUMNS, record_no.alias("record_no"), F.when(record_no > 0, _fields(F.col("col"))).alias("fields"))
+        .select(*_RECORD_COLUMNS, record_no.alias("record_no"), fields.alias("fields"))
     )
 
 
@@ -65,7 +70,8 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     is shuffled.
     """
     whole = files.select("file_path", "modified_at", _lines(F.lit(True)).alias("lines"))
-    own = {"first_line": F.get("lines", 0), "readable": F.col("lines").isNotNull(), "before": F.lit(0), "leads": F.lit(True)}
+    own = {"first_line": F.get("lines", 0), "readable": F.col("lines").isNotNull()}
+    own |= {"before": F.lit(0), "leads": F.lit(True)}
     return _records(whole.withColumns(own), spec)
 
 
@@ -79,7 +85,8 @@ def records_in_blocks(blocks: DataFrame, read: Callable[[DataFrame], DataFrame],
     def with_lines(some: DataFrame) -> DataFrame:
         return read(some).withColumn("lines", _lines(F.col("block") == 0)).drop("file_bytes")
 
-    counted = with_lines(blocks).select(*blocks.columns, F.array_size("lines").alias("size"), F.get("lines", 0).alias("first"))
+    figures = F.array_size("lines").alias("size"), F.get("lines", 0).alias("first")
+    counted = with_lines(blocks).select(*blocks.columns, *figures)
     in_order = Window.partitionBy("file_path").orderBy("block")
     in_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_filled = F.min(F.when(F.col("size") > 0, F.col("block"))).over(in_file)

@@ -190,7 +190,8 @@ def read_files(listing: DataFrame, root: str, tasks: int) -> DataFrame:
 def read_line_blocks(blocks: DataFrame, root: str, block_bytes: int, tasks: int) -> DataFrame:
     """Add ``file_bytes``: the whole lines that begin in each numbered ``block`` of a ``file_path``."""
     read = partial(_read_lines, block_bytes=block_bytes)
-    return _for_each(blocks.repartition(tasks, "file_path", "block"), root, read, f"{blocks.schema.toDDL()}, file_bytes binary")
+    dealt = blocks.repartition(tasks, "file_path", "block")
+    return _for_each(dealt, root, read, f"{blocks.schema.toDDL()}, file_bytes binary")
 
 
 def write_files(packed: DataFrame, root: str) -> DataFrame:

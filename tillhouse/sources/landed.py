@@ -68,8 +68,9 @@ class LandedFiles:
             return csv_files.records(self.contents(own), spec)
         files = self.listing.where(own)
         numbers = F.sequence(F.lit(0), F.floor(F.col("size_bytes") / self.block_bytes))
-        read = partial(file_tasks.read_line_blocks, root=self.root, block_bytes=self.block_bytes, tasks=_tasks_for(files))
-        return csv_files.records_in_blocks(files.select("file_path", "modified_at", F.explode(numbers).alias("block")), read, spec)
+        blocks = files.select("file_path", "modified_at", F.explode(numbers).alias("block"))
+        read = partial(file_tasks.read_line_blocks, root=self.root, block_bytes=self.block_bytes)
+        return csv_files.records_in_blocks(blocks, partial(read, tasks=_tasks_for(files)), spec)
 
     def scan(self, spec: TableSpec) -> DataFrame:
         """Read a table's files once, giving both the verdict on each file and its typed rows.

@@ -54,7 +54,9 @@ def match_items_to_orders(
     """
     window, landed = round(window_hours * MICROS_PER_HOUR), F.unix_micros("landed_at")
     span = 2 * window + 1
-    items = ORDER_ITEMS.valid(item_lines).select(F.col("line_id").alias("item_line_id"), "id", "order_id", landed.alias("item_at"))
+    items = ORDER_ITEMS.valid(item_lines).select(
+        F.col("line_id").alias("item_line_id"), "id", "order_id", landed.alias("item_at")
+    )
     orders = ORDERS.valid(order_lines).select(
         F.col("line_id").alias("order_line_id"), "order_id", "total_amount", landed.alias("order_at")
     )
@@ -76,8 +78,8 @@ def match_items_to_orders(
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """All matches so far, and a row without order columns for each item line that has none."""
     rows, is_match = _match_log(spark, folder).read(), F.col("order_line_id").isNotNull()
-    unmatched = rows.where(~is_match).dropDuplicates(["item_line_id"]).join(rows.where(is_match), "item_line_id", "left_anti")
-    return rows.where(is_match).unionByName(unmatched)
+    matches, items = rows.where(is_match), rows.where(~is_match).dropDuplicates(["item_line_id"])
+    return matches.unionByName(items.join(matches, "item_line_id", "left_anti"))
 
 
 def _demand_table(spark: SparkSession, folder: str) -> ParquetTable:

@@ -55,7 +55,8 @@ def keep_revenue_current(lines: DataFrame, folder: str) -> DataStreamWriter:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return each_batch(entries.withColumn("order_date", F.date_from_unix_date(F.nullif("day", F.lit(_NO_DAY)))), book, folder)
+    order_date = F.date_from_unix_date(F.nullif("day", F.lit(_NO_DAY)))
+    return each_batch(entries.withColumn("order_date", order_date), book, folder)
 
 
 def _entries(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
