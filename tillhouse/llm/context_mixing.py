@@ -29,6 +29,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.sampling import sample_texts
+from tillhouse.llm.steps import written
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,7 +38,7 @@ _ORDERS = (1, 2, 3, 4)
 _PREDICTORS = len(_ORDERS) + 1
 # A context owns the slots at its hash plus each partial byte, 1 to 255; those of contexts interleave.
 _NODES = 256
-_SHARD_BITS = 6
+_SHARD_BITS = 10
 # The counts at which a slot is trusted one level more.
 _TRUST_STEPS = np.array([1, 4, 32, 256], np.float32)
 _TRUST_LEVELS = len(_TRUST_STEPS) + 1
@@ -108,6 +109,14 @@ def with_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
         against = (mixed + corrections.take(knots)) * (1 - 2 * bits.astype(np.float32))
         return np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
 
+    def each_surprise(events: np.ndarray) -> np.ndarray:
+        # The latest bytes vary most, so they hash best in front; and equal contexts share cache lines.
+        codes, swapped = pd.factorize(events.byteswap(), size_hint=len(events) // 8)
+        distinct, nats = swapped.byteswap(), np.zeros(len(swapped))
+        for step in np.array_split((distinct << np.uint64(8)).argsort(), len(distinct) // _BYTES_PER_STEP + 1):
+            nats[step] = surprise(distinct[step])
+        return nats[codes]
+
     @F.arrow_udf("nats double, size long")
     def costs(texts: pa.Array) -> pa.Array:
         nats, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
@@ -115,9 +124,7 @@ def with_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
             plain = _normalized(texts[some])
             sizes[some] = byte_lengths(plain)
             for rows, windows in byte_windows(plain):
-                codes, distinct = pd.factorize(_events(windows))
-                steps = np.array_split(distinct, len(distinct) // _BYTES_PER_STEP + 1)
-                nats[some] += np.bincount(rows, np.concatenate([surprise(step) for step in steps])[codes], len(plain))
+                nats[some] += np.bincount(rows, each_surprise(_events(windows)), len(plain))
         return pa.StructArray.from_arrays([nats, sizes], ["nats", "size"])
 
     cost = costs(whole_text())
@@ -154,7 +161,7 @@ def _count_bits(texts: DataFrame, slot_bits: int) -> np.ndarray:
         yield from (packed(shard, counts) for shard, counts in sums.items())
 
     schema = "shard long, counts binary"
-    shards = texts.mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema).toArrow()
+    shards = written(texts.mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema)).toArrow()
     table = np.zeros((2**_SHARD_BITS, shard_bytes // 8), np.int64)
     for shard, counts in unpacked(shards.to_batches()):
         table[shard] = counts

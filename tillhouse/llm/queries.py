@@ -17,6 +17,7 @@ from tillhouse.llm import (
 )
 from tillhouse.llm.byte_bpe import default_tokenizer
 from tillhouse.llm.columns import fold
+from tillhouse.llm.steps import written
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import folders
 from tillhouse.runtime.tasks import spread
@@ -92,7 +93,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spread(read_table(spark, sf_dir, "documents")).withColumn("content", F.xxhash64("text"))
     training = docs.where(fold(10) != 0)
     mixed = context_mixing.with_scores(docs, context_mixing.train(training))
-    mixed = mixed.select("doc_id", "content", "score", "bits_per_byte").dropDuplicates(["doc_id", "content"])
+    mixed = written(mixed.select("doc_id", "content", "score", "bits_per_byte")).dropDuplicates(["doc_id", "content"])
     both = lookup(unigram.scores(docs, training, "content"), mixed, ["doc_id", "content"])
     held_out = (fold(10) == 0).alias("held_out")
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

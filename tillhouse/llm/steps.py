@@ -1,18 +1,25 @@
-"""Ending a step of a corpus job, so that the disk holds the shuffles of one step at a time."""
+"""Running one step of a corpus job within small bounds of memory and disk."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.runtime.scratch import materialized
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Without this, shuffle files stay on disk until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker needs several times the size of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and have Spark free their shuffle files now instead of eventually."""
+    """Write rows to the shared folder, under settings that change no result and end with the step."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialized(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
