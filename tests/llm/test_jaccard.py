@@ -12,9 +12,13 @@ from tillhouse.llm import jaccard, queries, queries_sql
 from tillhouse.llm.sieve import sieve
 
 
+def shingle_sets(texts, width: int) -> list[set]:
+    lists = map(words_of, texts)
+    return [{tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()} for words in lists]
+
+
 def all_pairs(texts, width: int, percent: int) -> list[tuple[int, int, int]]:
-    lists = [words_of(text) for text in texts]
-    sets = [{tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()} for words in lists]
+    sets = shingle_sets(texts, width)
     component = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -44,6 +48,17 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     assert tuples(found) == all_pairs(texts, similarity.width, similarity.percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = [None, *mutants(7)]
+    sets = shingle_sets(texts, 5)
+    pairs, membership = jaccard.links(documents(spark, numbered(texts)))
+    names = [sets.index(own) if own else None for own in sets]
+    shared = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(set(names[1:])), 2))
+    expected = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in shared]
+    assert tuples(pairs) == [pair for pair in expected if pair[3] >= 0.8]
+    assert tuples(membership) == list(enumerate(names))
+
+
 def test_the_threshold_is_exact_also_for_long_texts(spark):
     def counting(name: str, shingles: int) -> str:
         return " ".join(f"{name}{n}" for n in range(shingles + 3))

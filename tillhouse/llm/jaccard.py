@@ -59,6 +59,26 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id")
 
 
+def links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between two different sets, and the set of each row.
+
+    A set is named by its least ``doc_id``. The first result has ``set_id``, ``other_id``, ``overlap``
+    and ``jaccard``. The second has ``doc_id`` and ``set_id``, which is null for a text without words.
+    Near copies all link with one another, so ``components`` is far cheaper where it is enough.
+    """
+    members, nodes, sets = _candidate_sets(docs, similarity)
+    names = written(members.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+    unmerged = _postings(sets, similarity.percent).withColumn("component", F.col("node"))
+    found = _verified(written(_outsider_pairs(unmerged, similarity.percent)), sets, similarity)
+    pairs = _relabelled(found, nodes.join(names, "digest").select("node", "set_id")).select(
+        F.least("a", "b").alias("set_id"),
+        F.greatest("a", "b").alias("other_id"),
+        "overlap",
+        (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("jaccard"),
+    )
+    return pairs, lookup(members, names, "digest").select("doc_id", "set_id")
+
+
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, one row with the least id, unchanged. Rows without words all stay."""
     grouped = _grouped(docs, similarity).where(F.col("members") > 1)
@@ -75,17 +95,21 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidate_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``digest`` of each row's set, a ``node`` number for the digests that may link, and their shingles."""
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     openings = written(_shingled(texts, similarity.width, 100 - similarity.percent + _MARGIN_PERCENT))
-    members = openings.drop("shingles")
     suspects = written(_suspects(openings, similarity.percent))
     whole = _shingled(texts.where(sieve(suspects, "row_key")("row_key")), similarity.width, 100)
     sets = having_key(whole, suspects, ["row_key"]).drop("doc_id", "row_key").dropDuplicates(["digest"])
     # The numbers are fixed by being written before anything refers to them.
     sets = written(sets.withColumn("node", F.monotonically_increasing_id()))
-    linked = _linked_sets(written(_shared_shingles(sets, similarity.percent)), similarity)
-    labels = sets.select("node", "digest").join(linked, "node").select("digest", "component")
+    return openings.drop("shingles"), sets.select("node", "digest"), written(_shared_shingles(sets, similarity.percent))
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    members, nodes, sets = _candidate_sets(docs, similarity)
+    labels = nodes.join(_linked_sets(sets, similarity), "node").select("digest", "component")
 
     # A set that took no part in the join is still a group, of its exact copies.
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("digest")).alias("digest"))
@@ -164,27 +188,35 @@ def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.join(sets.select("node", "n_shingles"), "node").where(F.size("shingles") >= _least_overlap(percent))
 
 
-def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with its ``component``."""
-    prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(similarity.percent) + 1).cast("int"))
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set under those of its shingles that can be the rarest one it shares with a partner."""
+    prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(percent) + 1).cast("int"))
     placed = sets.select("node", "n_shingles", F.size("shingles").alias("shared"), prefix.alias("prefix")).select(
         "node", "n_shingles", "shared", F.posexplode("prefix").alias("place", "shingle")
     )
-    # If this is the rarest shingle that two sets share, they share at most ``rest``.
-    postings = placed.select("shingle", "node", "n_shingles", (F.col("shared") - F.col("place")).alias("rest"))
+    # If it is, the two share at most ``rest``.
+    return placed.select("shingle", "node", "n_shingles", (F.col("shared") - F.col("place")).alias("rest"))
+
 
+def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``component``."""
+    postings = _postings(sets, similarity.percent)
     tried = written(_leader_pairs(postings, similarity.percent))
-    stars = connected_components(sets.select("node"), _links(tried, sets, similarity))
+    stars = connected_components(sets.select("node"), written(_verified(tried, sets, similarity)))
     stars = written(stars.select("node", "component"))
     outsiders = _outsider_pairs(lookup(postings, stars, "node"), similarity.percent)
-    open_pairs = outsiders.join(tried, ["a", "b"], "left_anti")
-    bridges = _links(written(open_pairs), sets, similarity)
-    for end in "ab":
-        bridges = lookup(bridges, stars.toDF(end, "star"), end).drop(end).withColumnRenamed("star", end)
+    bridges = _relabelled(_verified(written(outsiders.join(tried, ["a", "b"], "left_anti")), sets, similarity), stars)
     merged = connected_components(stars.select(F.col("component").alias("node")).distinct(), bridges)
     return lookup(stars.toDF("node", "star"), merged.select(F.col("node").alias("star"), "component"), "star")
 
 
+def _relabelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace ``a`` and ``b``, found in the first column of ``labels``, by its second."""
+    for end in "ab":
+        pairs = lookup(pairs, labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+    return pairs
+
+
 def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (sizes - overlap)
 
@@ -227,7 +259,7 @@ def _outsider_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return _candidates(meetings.where(F.col("component") != F.col("other.component")), percent)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose partial overlaps, counted fragment by fragment, sum up to a link."""
 
     def segment(fragment: Column) -> Column:
@@ -242,4 +274,4 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     met = lookup(pairs.join(segments("a"), "a"), segments("b"), ["b", "fragment"], "inner")
     partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
     summed = met.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
-    return summed.where(_reaches(F.col("overlap"), F.col("sizes"), similarity.percent)).select("a", "b")
+    return summed.where(_reaches(F.col("overlap"), F.col("sizes"), similarity.percent))
