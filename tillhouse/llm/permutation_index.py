@@ -10,11 +10,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists
-from tillhouse.runtime.scratch import materialized
+from tillhouse.llm.steps import written
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +53,7 @@ def build(vectors: DataFrame, pivots: int = 2048, prefix: int = 128, seed: int =
     drawn = _directions(_matrix(sample["embedding"], dimension))
     drawn = drawn[~np.triu(drawn @ drawn.T > _SAME_DIRECTION, 1).any(axis=0)]
     prefix = min(prefix, ceil(len(drawn) / 2))
-    return PermutationIndex(drawn, prefix, materialized(usable.withColumn("pivots", _nearest_pivots(drawn, prefix))))
+    return PermutationIndex(drawn, prefix, _with_pivots(usable, drawn, prefix))
 
 
 def search(
@@ -112,7 +112,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)).distinct()
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda part: part != 0))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -123,7 +123,7 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.hypot.reduce(np.abs(vectors), axis=1, keepdims=True)).astype(np.float32)
 
 
-def _nearest_pivots(pivots: np.ndarray, prefix: int) -> Column:
+def _with_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def nearest(embeddings: pa.Array) -> pa.Array:
         directions, orders = _directions(_matrix(embeddings, pivots.shape[1])), []
@@ -133,7 +133,7 @@ def _nearest_pivots(pivots: np.ndarray, prefix: int) -> Column:
             orders.append(np.take_along_axis(closest, np.take_along_axis(far, closest, 1).argsort(axis=1), 1))
         return as_lists(np.concatenate(orders).ravel().astype(np.int32), np.full(len(directions), prefix))
 
-    return nearest("embedding")
+    return written(vectors.distinct().withColumn("pivots", nearest("embedding")))
 
 
 def _inverted_files(orders: np.ndarray, pivots: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -144,7 +144,7 @@ def _inverted_files(orders: np.ndarray, pivots: int) -> Callable[[np.ndarray], n
     place is ahead of the end. So only the files of the query's own pivots need to be read.
     """
     size, prefix = orders.shape
-    postings = np.argsort(orders.ravel(), kind="stable").astype(np.int32)
+    postings = np.argsort(orders.ravel().astype(np.min_scalar_type(pivots)), kind="stable").astype(np.int32)
     borders = np.cumsum(np.bincount(orders.ravel(), minlength=pivots))[:-1]
     rows, leads = np.split(postings // prefix, borders), np.split(prefix - postings % prefix, borders)
 
@@ -174,7 +174,7 @@ def _visit_shards(
     index: PermutationIndex, queries: DataFrame, find: Finder, k: int, shard_rows: int, block_rows: int
 ) -> DataFrame:
     asked = _usable(queries).where((F.size("embedding") == index.pivots.shape[1]) & F.lit(index.prefix > 0))
-    asked = materialized(asked.withColumn("pivots", _nearest_pivots(index.pivots, index.prefix)))
+    asked = _with_pivots(asked, index.pivots, index.prefix)
     shards, blocks = index.entries.count() // shard_rows + 1, asked.count() // block_rows + 1
 
     def dealt(rows: DataFrame, one_of: str, own: int, each_of: str, others: int):
