@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import jaccard, mixing, pseudonyms, quality, queries
-from tillhouse.runtime.scratch import materialized
+from tillhouse.runtime import folders
+from tillhouse.runtime.scratch import scratch_folder, scratch_scope
 from tillhouse.runtime.tasks import spread
+from tillhouse.sinks.writers import export_parquet
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, writing each result to the shared folder for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    results = scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = export_parquet(stage(spark, docs, sf_dir), folders.join(results, name))
     return docs
