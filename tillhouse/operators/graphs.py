@@ -89,36 +89,44 @@ def page_rank(
     ``links`` has ``source``, ``target`` and a positive ``weight``. A node without outgoing links
     always jumps. Iteration ends when a step moves less than ``tolerance`` of the total score.
     """
-    links = checkpointed(links)
+    links, found = checkpoint_and_measure(links, size=F.count("*"))
     ends = [
         nodes.select("node"),
         links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
         links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight")),
     ]
     weights = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("in_weight", "out_weight"))
+    salts = (F.floor(F.count("out_weight") / _LINKS_PER_TASK) + 1).alias("salts")
     nodes, seen = checkpoint_and_measure(
-        stack(ends).groupBy("node").agg(*weights),
+        stack(ends).groupBy("node").agg(*weights, salts),
         size=F.count("*"),
         dead_ends=F.count_if(F.col("out_weight") == 0),
     )
     if not seen["size"]:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # A node's own row carries no share; it keeps the node, and its last score, in every step.
-    outgoing = lookup(links, nodes.withColumnRenamed("node", "source"), "source")
-    moves = checkpointed(
-        stack(
-            [
-                outgoing.select("source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")),
-                nodes.select(
-                    F.col("node").alias("source"),
-                    F.col("node").alias("target"),
-                    (F.col("out_weight") == 0).alias("dead_end"),
-                ),
-            ]
-        )
-    )
-    scores = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("score"))
+        return nodes.drop("salts").withColumn("score", F.lit(0.0))
+
+    tasks = (found["size"] + seen["size"]) // _LINKS_PER_TASK + 1
+    # The moves never change, so they are dealt out once and each step shuffles only scores.
+    moves = _moves(nodes, links, damping).repartition(tasks, "source", "salt").persist()
+    try:
+        scores = _settled_scores(moves, nodes, seen, damping, tolerance)
+    finally:
+        moves.unpersist()
+    return nodes.drop("salts").join(scores, "node")
+
+
+def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Each link's ``share`` of its source's score. A node's own row has none; it keeps the node in every step."""
+    sources = nodes.withColumnRenamed("node", "source")
+    share = damping * F.col("weight") / F.col("out_weight")
+    outgoing = lookup(links, sources, "source").select("source", "target", "salts", share.alias("share"))
+    own = sources.withColumns({"target": F.col("source"), "dead_end": F.col("out_weight") == 0})
+    moves = stack([outgoing, own.drop("in_weight", "out_weight")])
+    return checkpointed(moves.withColumn("salt", F.pmod(F.xxhash64("target"), "salts")))
+
+
+def _settled_scores(moves: DataFrame, nodes: DataFrame, seen: dict, damping: float, tolerance: float) -> DataFrame:
+    scores = nodes.select(F.col("node").alias("source"), "salts", F.lit(1.0).alias("score"))
     mass = {"total": seen["size"], "stuck": seen["dead_ends"], "moved": seen["size"]}
     while mass["moved"] > tolerance * mass["total"]:
         jump = ((1 - damping) * mass["total"] + damping * mass["stuck"]) / seen["size"]
@@ -132,17 +140,18 @@ def page_rank(
             stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
             moved=F.sum(F.abs(F.col("score") - F.col("before"))),
         )
-    shares = scores.select(F.col("source").alias("node"), (F.col("score") / mass["total"]).alias("score"))
-    return nodes.join(shares, "node")
+    return scores.select(F.col("source").alias("node"), (F.col("score") / mass["total"]).alias("score"))
 
 
 def _walk(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    salted = scores.select("source", "score", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     return (
-        lookup(moves, scores.select("source", "score"), "source")
+        moves.join(salted, ["source", "salt"], "left")
         .groupBy(F.col("target").alias("source"))
         .agg(
             F.sum(F.coalesce(F.col("share") * F.col("score"), F.lit(1.0))).alias("score"),
             F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
+            F.max(F.when(F.col("share").isNull(), F.col("salts"))).alias("salts"),
             F.bool_or("dead_end").alias("dead_end"),
         )
     )
