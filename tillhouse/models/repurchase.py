@@ -1,6 +1,7 @@
 """What each customer will buy next: reorder probabilities and recommendations."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -36,21 +37,20 @@ def _purchases(items: DataFrame, cutoff: datetime) -> DataFrame:
     return checkpointed(earlier.groupBy(*_PAIR, "order_id").agg(F.min("order_ts").alias("order_ts")))
 
 
-def _habits(purchases: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Order counts, recency-weighted counts and idle days: per pair, and per customer."""
-    earlier = purchases.where(F.col("order_ts") < instant(cutoff))
-    age = _age_days(cutoff)
-    weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
+def _habits(purchases: DataFrame, cutoffs: Mapping[str, datetime]) -> tuple[DataFrame, DataFrame]:
+    """Per pair and per customer, a struct for each named cutoff: orders, their recency weight, and idle days."""
 
-    def summary(prefix: str) -> list[Column]:
-        return [
-            F.count("*").alias(f"{prefix}_orders"),
-            F.sum(weight).alias(f"{prefix}_weight"),
-            F.min(age).alias(f"{prefix}_idle"),
-        ]
+    def summary(prefix: str, cutoff: datetime) -> Column:
+        age = F.when(F.col("order_ts") < instant(cutoff), _age_days(cutoff))
+        weight = F.when(age.isNotNull(), F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT)))
+        figures = {"orders": F.count(age), "weight": F.sum(weight), "idle": F.min(age)}
+        return F.struct(*(figure.alias(f"{prefix}_{name}") for name, figure in figures.items()))
 
-    orders = earlier.groupBy("user_id", "order_id").agg(F.min("order_ts").alias("order_ts"))
-    return earlier.groupBy(*_PAIR).agg(*summary("prior")), orders.groupBy("user_id").agg(*summary("user"))
+    def summaries(prefix: str) -> list[Column]:
+        return [summary(prefix, cutoff).alias(f"{prefix}_{name}") for name, cutoff in cutoffs.items()]
+
+    orders = purchases.groupBy("user_id", "order_id").agg(F.min("order_ts").alias("order_ts"))
+    return purchases.groupBy(*_PAIR).agg(*summaries("prior")), orders.groupBy("user_id").agg(*summaries("user"))
 
 
 def _reorder_features() -> list[Column]:
@@ -64,21 +64,27 @@ def _reorder_features() -> list[Column]:
     ]
 
 
-def _describe_pairs(purchases: DataFrame, cutoff: datetime) -> DataFrame:
-    pairs, users = _habits(purchases, cutoff)
-    loyalty = (F.count_if(F.col("prior_orders") > 1) + 1) / (F.count("*") + 10)
-    products = pairs.groupBy("product_id").agg(loyalty.alias("product_loyalty"))
-    return lookup(lookup(pairs, users, "user_id"), products, "product_id")
+def _describe_pairs(purchases: DataFrame, cutoffs: Mapping[str, datetime]) -> DataFrame:
+    """Each pair with its customer's and its product's figures at all cutoffs, from one pass."""
+    pairs, users = _habits(purchases, cutoffs)
+
+    def loyalty(name: str) -> Column:
+        orders = F.col(f"prior_{name}.prior_orders")
+        return ((F.count_if(orders > 1) + 1) / (F.count_if(orders > 0) + 10)).alias(f"loyalty_{name}")
+
+    products = pairs.groupBy("product_id").agg(*map(loyalty, cutoffs))
+    return checkpointed(lookup(lookup(pairs, users, "user_id"), products, "product_id"))
+
+
+def _as_of(pairs: DataFrame, name: str, *carried: str) -> DataFrame:
+    figures = f"prior_{name}.*", f"user_{name}.*", F.col(f"loyalty_{name}").alias("product_loyalty")
+    return pairs.select(*carried, *figures).where(F.col("prior_orders") > 0)
 
 
-def _fit_reorder_chance(purchases: DataFrame, start: datetime) -> Column:
-    """Learn from how pairs looked at ``start`` which of them recurred afterwards."""
-    later = purchases.where(F.col("order_ts") >= instant(start))
-    recurred = later.groupBy(*_PAIR).agg(F.lit(1.0).alias("label"))
+def _fit_reorder_chance(labelled: DataFrame) -> Column:
+    """Learn from how pairs looked earlier which of them recurred afterwards."""
     examples, seen = checkpoint_and_measure(
-        lookup(_describe_pairs(purchases, start), recurred, _PAIR).select(
-            F.array(*_reorder_features()).alias("features"), F.coalesce("label", F.lit(0.0)).alias("label")
-        ),
+        labelled.select(F.array(*_reorder_features()).alias("features"), "label"),
         size=F.count("*"),
         hits=F.count_if(F.col("label") > 0),
     )
@@ -98,9 +104,10 @@ def reorder_chances(items: DataFrame, cutoff: datetime, days: int = 14) -> DataF
     A logistic regression is fitted to the last such period before the cutoff and then applied, as
     a plain expression, to the history up to the cutoff.
     """
-    purchases = _purchases(items, cutoff)
-    chance = _fit_reorder_chance(purchases, cutoff - timedelta(days=days))
-    return _describe_pairs(purchases, cutoff).select(*_PAIR, "prior_orders", chance.alias("probability"))
+    pairs = _describe_pairs(_purchases(items, cutoff), {"then": cutoff - timedelta(days=days), "now": cutoff})
+    recurred = (F.col("prior_now.prior_orders") > F.col("prior_then.prior_orders")).cast("double")
+    chance = _fit_reorder_chance(_as_of(pairs.withColumn("label", recurred), "then", "label"))
+    return _as_of(pairs, "now", *_PAIR).select(*_PAIR, "prior_orders", chance.alias("probability"))
 
 
 def recommendations(items: DataFrame, cutoff: datetime, limit: int = 10) -> DataFrame:
@@ -110,11 +117,11 @@ def recommendations(items: DataFrame, cutoff: datetime, limit: int = 10) -> Data
     whole shop. Among products that a customer never bought only the shop's favourites can come
     first, so ranking those and the customer's own is exact.
     """
-    pairs, users = _habits(_purchases(items, cutoff), cutoff)
+    pairs, users = _habits(_purchases(items, cutoff), {"now": cutoff})
     pairs, (users, shop) = concurrently(
         items.sparkSession,
-        lambda: checkpointed(pairs.select(*_PAIR, "prior_weight")),
-        lambda: checkpoint_and_measure(users, weight=F.sum("user_weight")),
+        lambda: checkpointed(pairs.select(*_PAIR, "prior_now.prior_weight")),
+        lambda: checkpoint_and_measure(users.select("user_id", "user_now.user_weight"), weight=F.sum("user_weight")),
     )
     rates = pairs.groupBy("product_id").agg((F.sum("prior_weight") / (shop["weight"] or 1)).alias("rate"))
     favourites = [row.product_id for row in rates.orderBy(F.desc("rate"), "product_id").take(limit)]
