@@ -243,10 +243,30 @@ def _listings() -> dict:
     }
 
 
+def _damaged_tables() -> dict[str, list[dict]]:
+    earlier = {"ingestion_timestamp": at("2025-03-01")}
+    tables = {
+        "products": [stored(product(1)), stored(product(1, "Old"), **earlier), *[stored(product(None))] * 2],
+        "orders": [
+            *(stored(order(1, amount=amount)) for amount in (5.0, 7.0, 7.0, float("nan"))),
+            stored(order(2), order_ts=None, order_date=at("1999-01-01").date()),
+            stored(order(3, user_id=None)),
+        ],
+        "order_items": [
+            stored(item(1, days_since_prior_order=float("nan")), **earlier),
+            stored(item(1, product_id=404)),
+            stored(item(2, order_id=3)),
+            stored(item(None)),
+        ],
+    }
+    return {f"damaged_{name}": [row | {"row_id": -n} for n, row in enumerate(rows)] for name, rows in tables.items()}
+
+
 def write_awkward_dataset(folder: Path) -> str:
     return write_dataset(
         folder,
         **_stored_tables(),
+        **_damaged_tables(),
         **_feeds(),
         **_listings(),
         landed_files=_landed_files(),

@@ -15,6 +15,8 @@ Result = DataFrame | pa.Table
 def sql_table(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql).arrow())

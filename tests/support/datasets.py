@@ -39,6 +39,9 @@ SCHEMAS = {
     "stored_products": _PRODUCT | {"ingestion_timestamp": _TIME},
     "stored_orders": _ORDER | _STORED,
     "stored_order_items": _ITEM | _STORED,
+    "damaged_products": {"row_id": _LONG} | _PRODUCT | {"ingestion_timestamp": _TIME},
+    "damaged_orders": {"row_id": _LONG} | _ORDER | _STORED,
+    "damaged_order_items": {"row_id": _LONG} | _ITEM | _STORED,
     "landed_files": {"file_path": _TEXT, "modified_at": _TIME, "file_bytes": pa.binary()},
     "sheet_rows": {
         "row_id": _LONG,

@@ -12,7 +12,7 @@ from tillhouse.operators.frames import stack, stack_tables
 from tillhouse.operators.integrity import RULE_CAUSE, ForeignKey, known_keys, parent_is_missing, tag_causes
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_previous
-from tillhouse.operators.rules import passes, tag_failures
+from tillhouse.operators.rules import not_null, passes, tag_failures
 from tillhouse.operators.upsert import with_stored_row
 from tillhouse.spec import TableSpec
 
@@ -87,7 +87,8 @@ def broken_promises(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
             .groupBy(*spec.keys)
             .agg(F.count("*").alias("rows"), *(F.count_if(found).alias(name) for name, found in faults.items()))
         )
-        totals = {"row_count": F.col("rows"), "repeated_keys": F.col("rows") - 1, **{n: F.col(n) for n in faults}}
+        repeats = F.when(passes(not_null(*spec.keys)), F.col("rows") - 1)
+        totals = {"row_count": F.col("rows"), "repeated_keys": repeats, **{n: F.col(n) for n in faults}}
         reports[spec.name] = per_key.agg(*(F.coalesce(F.sum(part), F.lit(0)).alias(n) for n, part in totals.items()))
     report = stack_tables(reports)
     return report.withColumn("is_sound", F.greatest(*report.columns[2:]) == 0)

@@ -34,6 +34,16 @@ def table_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.broken_promises({spec: data.stored(spec) for spec in TABLES})
 
 
+def damage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stopped merges and edits by hand have done to the damaged tables.
+
+    These are the figures of ``table_integrity``, one row per table. They size the work of
+    ``repair_tables`` without writing anything.
+    """
+    data = Dataset(spark, sf_dir)
+    return audits.broken_promises({spec: data.damaged(spec) for spec in TABLES})
+
+
 def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the distribution of each batch's order amounts lies from that of the stored ones.
 

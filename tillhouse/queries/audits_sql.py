@@ -29,21 +29,29 @@ COLUMN_PROFILE = " UNION ALL ".join(
 
 _MISDERIVED = f"""order_ts IS DISTINCT FROM {instant_of("order_timestamp")}
     OR order_date IS DISTINCT FROM {day_of("date")}"""
-_ORPHANED = """product_id NOT IN (SELECT product_id FROM stored_products)
-    OR order_id NOT IN (SELECT order_id FROM stored_orders)"""
-
-TABLE_INTEGRITY = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count(DISTINCT {key}) AS repeated_keys,
-        count(broken) AS rule_failures, count(*) FILTER (broken IS NULL AND orphaned) AS orphans,
-        count(*) FILTER ({misderived}) AS misderived_rows,
-        repeated_keys + rule_failures + orphans + misderived_rows = 0 AS is_sound
-    FROM (SELECT *, {names_where(RULES[table])} AS broken, {orphaned} AS orphaned FROM stored_{table})"""
-    for table, key, misderived, orphaned in (
-        ("products", "product_id", "false", "false"),
-        ("orders", "order_id", _MISDERIVED, "false"),
-        ("order_items", "id", _MISDERIVED, _ORPHANED),
+
+
+def _integrity(prefix: str) -> str:
+    lost_parent = f"""NOT EXISTS (FROM {prefix}_products p WHERE p.product_id = t.product_id)
+        OR NOT EXISTS (FROM {prefix}_orders o WHERE o.order_id = t.order_id)"""
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+            count({key}) - count(DISTINCT {key}) AS repeated_keys,
+            count(broken) AS rule_failures, count(*) FILTER (broken IS NULL AND orphaned) AS orphans,
+            count(*) FILTER ({misderived}) AS misderived_rows,
+            repeated_keys + rule_failures + orphans + misderived_rows = 0 AS is_sound
+        FROM (SELECT *, {names_where(RULES[table])} AS broken, {orphaned} AS orphaned FROM {prefix}_{table} t)"""
+        for table, key, misderived, orphaned in (
+            ("products", "product_id", "false", "false"),
+            ("orders", "order_id", _MISDERIVED, "false"),
+            ("order_items", "id", _MISDERIVED, lost_parent),
+        )
     )
-)
+
+
+TABLE_INTEGRITY = _integrity("stored")
+
+DAMAGE_REPORT = _integrity("damaged")
 
 BATCH_DRIFT = f"""
 WITH {_BATCH_ORDERS},

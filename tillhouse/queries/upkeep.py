@@ -1,4 +1,4 @@
-"""Looking after written tables: a derived sales table, erasure and compaction."""
+"""Looking after written tables: a derived sales table, erasure, compaction and repair."""
 
 import logging
 from datetime import UTC, datetime
@@ -12,7 +12,8 @@ from tillhouse.operators.frames import stack_tables
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import erasure, sales_table
 from tillhouse.plans.backfill import backfill
-from tillhouse.queries.workspace import LOAD_TIME, private_lake, written_lake
+from tillhouse.plans.repair import repair
+from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, private_lake, written_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, TABLES
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed, scratch_folder
@@ -88,3 +89,14 @@ def compact_tables(spark: SparkSession, sf_dir: str, file_bytes: int = 128 * 2**
 
     reports = concurrently(spark, *(partial(compacted, spec) for spec in TABLES))
     return stack_tables({spec.name: report for spec, report in zip(TABLES, reports)})
+
+
+def repair_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the damaged tables so that they are sound again, and tell what became of each row.
+
+    A row is kept, superseded by a later copy of its key, or quarantined for breaking a rule or
+    having lost a parent. ``mended_columns`` names what had to be corrected in a kept row, such as a
+    date that was out of step with its text. ``damage_report`` tells beforehand whether this is needed.
+    """
+    data = Dataset(spark, sf_dir)
+    return repair(private_lake(data), {spec: data.damaged(spec) for spec in TABLES}, ["row_id"], SNAPSHOT_TIME)

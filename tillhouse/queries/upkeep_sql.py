@@ -1,7 +1,9 @@
 """The results of ``upkeep`` in DuckDB SQL."""
 
 from tillhouse.queries.rejects_sql import PARSED_LINES
-from tillhouse.queries.shared_sql import JUDGED_ITEMS, last_line_per, utc_day
+from tillhouse.queries.shared_sql import FEEDS, JUDGED_ITEMS, last_line_per, names_where, utc_day
+from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.spec import TableSpec
 
 
 def _after_each_batch(stored: str, lines: str, key: str, columns: str) -> str:
@@ -56,3 +58,29 @@ FROM (
     UNION ALL SELECT 'order_items', order_date::VARCHAR, id, ingestion_timestamp FROM stored_order_items
 ) AS stored(table_name, partition_value, row_key, written)
 GROUP BY ALL"""
+
+
+def _repaired(spec: TableSpec, valid: str, orphaned: str = "NULL") -> str:
+    order = ", ".join(f"v.{name} DESC" for name in ("ingestion_timestamp", *spec.source_columns, "row_id"))
+    mended = names_where({name: f"v.{name} IS DISTINCT FROM d.{name}" for name in spec.row_schema.names})
+    return f"""
+    SELECT '{spec.name}' AS table_name, row_id, outcome, CASE WHEN outcome = 'kept' THEN mended END AS mended_columns
+    FROM (
+        SELECT d.row_id, {mended} AS mended, CASE WHEN v.row_id IS NULL THEN 'rule' WHEN cause IS NOT NULL THEN cause
+            WHEN row_number() OVER (PARTITION BY v.{spec.keys[0]}, cause ORDER BY {order}) = 1 THEN 'kept'
+            ELSE 'superseded' END AS outcome
+        FROM damaged_{spec.name} d LEFT JOIN (SELECT *, ({orphaned})::VARCHAR AS cause FROM {valid}) v USING (row_id)
+    )"""
+
+
+_LOST_PARENT = """CASE WHEN product_id NOT IN (SELECT product_id FROM valid_products) THEN 'no_product'
+    WHEN order_id NOT IN (SELECT order_id FROM valid_orders) THEN 'no_order' END"""
+
+REPAIR_TABLES = f"""
+WITH feed_products AS (FROM damaged_products),
+feed_orders AS (SELECT * EXCLUDE (order_ts, order_date) FROM damaged_orders),
+feed_order_items AS (SELECT * EXCLUDE (order_ts, order_date) FROM damaged_order_items),
+{FEEDS}
+{_repaired(PRODUCTS, "valid_products")}
+UNION ALL {_repaired(ORDERS, "valid_orders")}
+UNION ALL {_repaired(ORDER_ITEMS, "valid_items", _LOST_PARENT)}"""

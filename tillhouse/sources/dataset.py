@@ -62,6 +62,11 @@ class Dataset:
         """Where the ``stored`` table lies."""
         return self._path(f"stored_{spec.name}")
 
+    def damaged(self, spec: TableSpec) -> DataFrame:
+        """A curated table after stopped merges and edits by hand, with a ``row_id`` for each row."""
+        schema = StructType([StructField("row_id", LongType()), *spec.table_schema])
+        return folders.read_parquet(self.spark, self._path(f"damaged_{spec.name}"), schema)
+
     def feed(self, spec: TableSpec) -> DataFrame:
         """The lines waiting to be loaded, with the columns really sent, so these can be checked."""
         return self.spark.read.parquet(folders.literal_glob(self._path(f"feed_{spec.name}")))
