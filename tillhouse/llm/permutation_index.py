@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists
+from tillhouse.llm.sampling import lowest_lots
 from tillhouse.llm.steps import written
 from tillhouse.runtime.tasks import ship_with_tasks
 
@@ -49,8 +50,8 @@ def build(vectors: DataFrame, pivots: int = 2048, prefix: int = 128, seed: int =
     commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     dimension = commonest["size"] if commonest else 1
     usable = usable.where(F.size("embedding") == dimension)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(pivots).toArrow()
-    drawn = _directions(_matrix(sample["embedding"], dimension))
+    sample = lowest_lots(usable.select("embedding", F.xxhash64(F.lit(seed), "embedding").alias("_lot")), pivots)
+    drawn = _directions(_matrix(sample.toArrow()["embedding"], dimension))
     drawn = drawn[~np.triu(drawn @ drawn.T > _SAME_DIRECTION, 1).any(axis=0)]
     prefix = min(prefix, ceil(len(drawn) / 2))
     return PermutationIndex(drawn, prefix, _with_pivots(usable, drawn, prefix))

@@ -25,7 +25,8 @@ from tillhouse.llm.arrays import (
     word_hashes,
 )
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.sampling import sample_texts
+from tillhouse.llm.sampling import lowest_lots, sample_texts
+from tillhouse.llm.steps import written
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,9 +68,9 @@ def train(
         .where(F.col("quality").isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample_rows)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
-    sample = sample_texts(labelled, sample_rows, sample_bytes, seed)
+    drawn = lowest_lots(written(verdicts.withColumn("_lot", F.xxhash64(F.lit(seed), "doc_id"))), sample_rows)
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = sample_texts(written(labelled.select("text", "quality")), sample_rows, sample_bytes, seed)
     examples = list(zip(_bags(sample["text"].combine_chunks(), bucket_bits), map(int, sample["quality"].to_pylist())))
     return _descend(examples, bucket_bits, dimension, steps, np.random.default_rng(seed))
 

@@ -5,6 +5,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.steps import written
+
+
+def lowest_lots(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The distinct rows with the least values of ``_lot``, a 64-bit hash, in that order.
+
+    A threshold first leaves about twice as many, so the ranking does not grow with the number of tasks.
+    """
+    lots = max(rows.agg(F.approx_count_distinct("_lot")).first()[0], 1)
+    threshold = (2**64 - 1) * min(2 * most_rows + 64, lots) // lots - 2**63
+    return rows.where(F.col("_lot") <= threshold).distinct().orderBy("_lot").limit(most_rows)
+
 
 def sample_texts(rows: DataFrame, most_rows: int, most_bytes: int, seed: int) -> pa.Table:
     """Distinct rows with their whole ``text``, in a seeded order that depends only on their values.
@@ -13,7 +25,7 @@ def sample_texts(rows: DataFrame, most_rows: int, most_bytes: int, seed: int) ->
     hashes and sizes are ranked, so no more than ``most_bytes`` of text is ever fetched.
     """
     drawn = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns))
-    first = drawn.select("_lot", F.octet_length("text").alias("size")).distinct().orderBy("_lot").take(most_rows)
+    first = lowest_lots(written(drawn.select("_lot", F.octet_length("text").alias("size"))), most_rows).collect()
     lots, room = [], most_bytes
     for lot, size in first:
         if size <= room:
