@@ -90,7 +90,7 @@ def _shared_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[some] for batch in batches for some in slices(batch["data"])):
             wanted = set(rows["chunks"].flatten().to_pylist())
-            chunks = (chunk for data in set(rows["data"].to_pylist()) for chunk in cut_chunks(data, chunk_bytes))
+            chunks = (chunk for data in rows["data"].to_pylist() for chunk in cut_chunks(data, chunk_bytes))
             found = {name: chunk for chunk in chunks if (name := _name(chunk)) in wanted}
             if found:
                 yield pa.record_batch({"chunk": list(found), "data": list(found.values())})
@@ -106,7 +106,7 @@ def _shared_ids(texts: DataFrame, definition: Broadcast, chunk_bytes: int) -> Da
     uses = listed.select("key", F.explode("chunks").alias("chunk"))
     repeated = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("key").alias("key")).where(F.col("uses") > 1)
     owners = written(repeated.groupBy("key").agg(F.collect_list("chunk").alias("chunks")))
-    owned = lookup(texts.select("key", "data").where(sieve(owners, "key")("key")), owners, "key", "inner")
+    owned = texts.select("key", "data").where(sieve(owners, "key")("key")).dropDuplicates(["key"]).join(owners, "key")
     chunks = owned.mapInArrow(extract, "chunk long, data binary").distinct()
     encoded = chunks.select("chunk", packed_ids("data").alias("ids"))
     return lookup(uses.distinct(), encoded, "chunk", "inner").groupBy("key").agg(F.collect_list("ids").alias("shared"))
