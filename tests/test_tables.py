@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tests.support.compare import tuples
 from tests.support.faults import Stop, stop_in
 from tillhouse.operators.conform import MissingColumnsError
+from tillhouse.runtime import folders
 from tillhouse.sinks import tables
 from tillhouse.sinks.staging import StagingArea
 from tillhouse.sinks.tables import IncompleteTableError, ParquetTable
@@ -124,6 +125,19 @@ def test_a_table_reads_as_its_baseline_until_its_first_write_is_committed(spark,
     assert tuples(absent.read()) == AFTER
 
 
+def test_a_first_write_is_finished_if_only_some_of_its_folders_were_renamed(spark, absent):
+    def rename_one(_, staged, path):
+        Path(path).mkdir()
+        Path(staged, "shelf_folder=a").rename(Path(path, "shelf_folder=a"))
+        raise Stop
+
+    with patch.object(folders, "rename", rename_one), pytest.raises(Stop):
+        absent.create(rows(spark, BEFORE))
+    assert not absent.exists()
+    absent.recover()
+    assert tuples(absent.read()) == BEFORE
+
+
 def test_a_write_that_always_fails_leaves_the_old_rows_and_lets_the_next_batch_in(spark, table):
     for write in (table.merge, table.merge, table.create):
         with stop_in(ParquetTable, "_stage_table", after=True), pytest.raises(Stop):

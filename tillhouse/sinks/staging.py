@@ -17,6 +17,7 @@ _LOTS = 2**16
 class Scope(Enum):
     """What a write's staged files replace. The marker is set once they are complete."""
 
+    NOTHING = "_REPLACES_NOTHING"
     FILES = "_REPLACES_FILES"
     PARTITIONS = "_REPLACES_PARTITIONS"
     TABLE = "_REPLACES_TABLE"

@@ -21,7 +21,7 @@ from tillhouse.operators.conform import require_columns
 from tillhouse.operators.frames import no_rows, stack
 from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.runtime import folders
-from tillhouse.runtime.scratch import write_and_measure
+from tillhouse.runtime.scratch import checkpointed, write_and_measure
 from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.staging import Scope, StagingArea, files_below, in_files, pair_files
 from tillhouse.sources.file_tasks import replace_files
@@ -194,7 +194,7 @@ class ParquetTable:
         if apart is not None:
             rows, layout = rows.withColumn(_APART, apart), (*layout, _APART)
         self._writer(rows.hint("rebalance", *layout), layout).parquet(folders.join(work, _FILES))
-        return Scope.TABLE
+        return Scope.TABLE if folders.exists(self.spark, self.path) else Scope.NOTHING
 
     def _stage_files(self, rows: DataFrame, outdated: DataFrame, work: str, apart: Column | None = None) -> Scope:
         """Each new file is to take the place of an outdated one in its partition, or else a new name."""
@@ -218,10 +218,14 @@ class ParquetTable:
             rows = lookup(self._located(staged), parts, "_home")
             dealt = rows.repartition("_home", F.pmod(F.xxhash64(*self.keys), "_parts"))
             self._overwrite(dealt.select(self.stored_schema.names), "dynamic")
+        elif scope is Scope.TABLE:
+            self._overwrite(self._scan(staged), "static")
         elif not folders.exists(self.spark, self.path):
             folders.rename(self.spark, staged, self.path)
         elif folders.exists(self.spark, staged):
-            self._overwrite(self._scan(staged), "static")
+            # An object store renames a folder file by file, and may have been stopped in between.
+            rest = files_below(self.spark, staged).select(F.col("file").alias("source"), F.col("file").alias("target"))
+            replace_files(checkpointed(rest), staged, self.path, self._empty_file())
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows, self.folder_columns)
