@@ -31,10 +31,10 @@ class Words(NamedTuple):
 Splitter = Callable[[pa.Array], Words]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that are small enough to be worked on at once."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, of about ``size`` bytes, to be worked on at once."""
     ends = np.cumsum(byte_lengths(texts) + 1)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

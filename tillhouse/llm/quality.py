@@ -35,6 +35,7 @@ _WORD_GRAMS = (1, 2)
 # Character n-grams are taken over the UTF-8 bytes and run across the spaces between words.
 _CHARACTER_GRAMS = (3, 5)
 _LEARNING_RATE = 0.5
+_TRAINING_SLICE_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -124,14 +125,14 @@ def _features(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct buckets and their shares of its features."""
-    for some in slices(texts):
+    """For each text, its distinct buckets and how often it has each."""
+    for some in slices(texts, _TRAINING_SLICE_BYTES):
         features = _features(texts[some], bits)
         keys = np.concatenate([rows.astype(np.int64) << bits | buckets for rows, buckets in features])
         keys, counts = np.unique(keys, return_counts=True)
         borders = np.flatnonzero(np.diff(keys >> bits)) + 1
         for buckets, uses in zip(np.split((keys % 2**bits).astype(np.int32), borders), np.split(counts, borders)):
-            yield buckets, (uses / uses.sum()).astype(np.float32)
+            yield buckets, uses.astype(np.min_scalar_type(uses.max()))
 
 
 def _descend(examples: list, bits: int, dimension: int, steps: int, chance: np.random.Generator) -> QualityModel:
@@ -141,7 +142,8 @@ def _descend(examples: list, bits: int, dimension: int, steps: int, chance: np.r
     output = chance.normal(0, dimension**-0.5, (2, dimension)).astype(np.float32)
     order = chance.permutation(steps) % len(examples) if examples else ()
     for step, example in enumerate(order):
-        (buckets, shares), label = examples[example]
+        (buckets, uses), label = examples[example]
+        shares = np.divide(uses, uses.sum(), dtype=np.float32)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = output @ hidden
