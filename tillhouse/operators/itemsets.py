@@ -70,7 +70,7 @@ class Baskets:
         reduced = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
         reduced, found = checkpoint_and_measure(reduced.where(F.size("items") > 1), baskets=F.count("*"))
         if not found["baskets"]:
-            return reduced.select("items", F.lit(0).cast("long").alias("together"))
+            return reduced.groupBy("items").agg(F.count("*").alias("together"))
         tasks = int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         model = FPGrowth(minSupport=(min_count - 0.5) / found["baskets"], numPartitions=tasks).fit(reduced)
         sets = model.freqItemsets.where(F.size("items") > 1)
