@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, folded_words, gram_hashes, slices, word_hashes
 from tillhouse.llm.sieve import sieve
-from tillhouse.llm.steps import written
+from tillhouse.llm.steps import outcome_of, written
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.runtime.tasks import ship_with_tasks
@@ -81,8 +81,12 @@ def links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataF
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, one row with the least id, unchanged. Rows without words all stay."""
-    grouped = _grouped(docs, similarity).where(F.col("members") > 1)
-    verdicts = written(grouped.select("row_key", (F.col("row_key") == F.col("first_key")).alias("stays")).distinct())
+
+    def judge() -> DataFrame:
+        grouped = _grouped(docs, similarity).where(F.col("members") > 1)
+        return grouped.select("row_key", (F.col("row_key") == F.col("first_key")).alias("stays")).distinct()
+
+    verdicts = outcome_of(docs.sparkSession, judge)
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
     in_group = sieve(verdicts, "row_key")("row_key")
     firsts = having_key(rows.where(in_group), verdicts.where("stays"), ["row_key"]).dropDuplicates(["row_key"])

@@ -1,8 +1,12 @@
-"""Running one step of a corpus job within small bounds of memory and disk."""
+"""Running the steps of a corpus job within small bounds of memory and disk."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tillhouse.runtime.scratch import materialized
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.runtime import folders
+from tillhouse.runtime.scratch import scratch_folder, scratch_scope
+from tillhouse.sinks.writers import export_parquet
 
 _STEP_SETTINGS = {
     # Without this, shuffle files stay on disk until some later garbage collection.
@@ -12,14 +16,21 @@ _STEP_SETTINGS = {
 }
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, under settings that change no result and end with the step."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a scratch folder, under settings that change no result and end with the step."""
+    spark = rows.sparkSession
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
-        return materialized(rows)
+            spark.conf.set(name, value)
+        return export_parquet(rows, folders.join(folder or scratch_folder(spark, "step"), "rows"))
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+
+
+def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Write what some steps arrive at, and remove the tables that they wrote on the way."""
+    folder = scratch_folder(spark, "outcome")
+    with scratch_scope(spark):
+        return written(steps(), folder)
