@@ -132,7 +132,7 @@ def _bags(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
         keys, counts = np.unique(keys, return_counts=True)
         borders = np.flatnonzero(np.diff(keys >> bits)) + 1
         for buckets, uses in zip(np.split((keys % 2**bits).astype(np.int32), borders), np.split(counts, borders)):
-            yield buckets, uses.astype(np.min_scalar_type(uses.max()))
+            yield buckets, uses.astype(np.min_scalar_type(uses.max(initial=0)))
 
 
 def _descend(examples: list, bits: int, dimension: int, steps: int, chance: np.random.Generator) -> QualityModel:
