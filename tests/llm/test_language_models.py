@@ -53,6 +53,15 @@ def test_new_text_of_the_learned_kind_costs_little_more_than_its_entropy(spark,
     assert 0.98 * entropy < familiar < 1.05 * entropy and foreign > 4
 
 
+def test_every_text_moves_the_mixer_but_their_partitions_do_not(spark):
+    def weights(rows, partitions: int) -> list:
+        docs = documents(spark, rows).repartition(partitions)
+        return context_mixing.train(docs, slot_bits=16, learner_events=2**13).weights.tolist()
+
+    book = numbered([prose(2, 1000, "xy zq wh") * 400])
+    assert weights(CORPUS + book, 1) == weights(book + CORPUS, 5) != weights(CORPUS, 1)
+
+
 def test_the_probabilities_of_different_texts_sum_to_at_most_one(spark):
     coin = context_mixing.train(documents(spark, numbered(["a", "a", "a", "b"] * 200)), slot_bits=16)
     chances = [10**score for score in scores(spark, coin, ["a", "b", "", "c", "a a", "ab"])]

@@ -2,8 +2,11 @@
 
 Each bit of a text is predicted from the counts under five hashed contexts: the last one, two, three
 and four bytes, and the word so far. A gate picks the weights that mix these predictions, and an
-adaptive probability map refines the result. The counts come from all training texts, in parallel.
-The few thousand weights are learned online, and then frozen, so equal texts score alike.
+adaptive probability map refines the result.
+
+An *event* is a byte together with its contexts. The training texts are reduced to a Spark table of
+all their events, from which both the counts and the weights are learned, in parallel. The weights
+are learned online and then frozen, so equal texts score alike.
 """
 
 from collections.abc import Iterator
@@ -28,8 +31,8 @@ from tillhouse.llm.arrays import (
     table_slots,
 )
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.sampling import sample_texts
 from tillhouse.llm.steps import written
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,6 +51,11 @@ _KNOTS = 2 * _LOGIT_LIMIT + 1
 _PRIOR_COUNT = 0.3
 _BYTES_PER_STEP = 2048
 _LEARNING_RATE = 0.04
+# A task passes its counts on when it holds this many distinct events.
+_HELD_EVENTS = 2**21
+_EVENTS_PER_BATCH = 2**16
+# A learner visits every event, and shares out up to this many further visits among the common ones.
+_SHARED_VISITS = 2**19
 
 
 @dataclass(frozen=True)
@@ -60,36 +68,18 @@ class MixingModel:
     corrections: np.ndarray
 
 
-def train(
-    docs: DataFrame, slot_bits: int = 22, sample_rows: int = 2048, sample_bytes: int = 2**20, seed: int = 0
-) -> MixingModel:
-    """Count the bits of all texts in ``2**slot_bits`` slots, then learn how to mix and refine.
+def train(docs: DataFrame, slot_bits: int = 22, learner_events: int = 2**19, seed: int = 0) -> MixingModel:
+    """Count the bits of all texts in ``2**slot_bits`` slots, then learn from them all how to mix and refine.
 
-    The mixer learns online from the whole texts of a sample of at most ``sample_rows`` and
-    ``sample_bytes``. While it predicts a passage, that passage is taken out of the counts, so it
-    learns how far they can be trusted on new text. Null texts count as empty and repeated rows each
-    time. Without rows, every byte costs eight bits.
+    The distinct events are dealt out to online learners, about ``learner_events`` to each, whose
+    weights are averaged (Zinkevich et al., 2010). The model depends on neither the order nor the
+    partitions of the rows. Null texts count as empty and repeated rows each time. Without rows,
+    every byte costs eight bits.
     """
-    texts = docs.select(whole_text().alias("text"))
-    counts = _count_bits(texts, slot_bits)
-    weights = np.full((_PREDICTORS, _GATES), 1 / _PREDICTORS, np.float32)
-    corrections = np.zeros(_NODES * _KNOTS, np.float32)
-    weight_energy, map_energy = np.ones(weights.shape), np.ones(corrections.shape)
-    sample = sample_texts(texts, sample_rows, sample_bytes, seed)["text"].combine_chunks()
-    for _, windows in byte_windows(_normalized(sample)):
-        for events in np.array_split(_events(windows), len(windows) // _BYTES_PER_STEP + 1):
-            nodes, bits, slots = _decisions(events, slot_bits)
-            cells = (2 * slots + bits).ravel()
-            np.subtract.at(counts.ravel(), cells, 1)
-            inputs, trust = _evidence(counts[slots])
-            np.add.at(counts.ravel(), cells, 1)
-
-            gates, mixed, knots = _mix(weights, inputs, trust, nodes)
-            error = (bits - squash(mixed)).ravel()
-            pulls = np.stack([np.bincount(gates.ravel(), error * one.ravel(), _GATES) for one in inputs])
-            _adapt(weights, weight_energy, pulls)
-            left_over = bits - squash(mixed + corrections[knots])
-            _adapt(corrections, map_energy, np.bincount(knots.ravel(), left_over.ravel(), len(corrections)))
+    with scratch_scope(docs.sparkSession):
+        events = written(_count_events(docs.select(whole_text().alias("text"))))
+        counts = _count_bits(events, slot_bits)
+        weights, corrections = _averaged_mixer(events, counts, learner_events, seed)
     logits, trust = map(np.concatenate, zip(*map(_evidence, np.split(counts, 2**_SHARD_BITS))))
     return MixingModel(logits, trust, weights, corrections)
 
@@ -131,7 +121,34 @@ def with_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     return docs.withColumns({"score": -cost["nats"] / log(10), "bits_per_byte": cost["nats"] / log(2) / cost["size"]})
 
 
-def _count_bits(texts: DataFrame, slot_bits: int) -> np.ndarray:
+def _count_events(texts: DataFrame) -> DataFrame:
+    """Each distinct ``event`` with its ``uses``. Tasks sum their own first, so a common event is no hot key."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        events, uses = nothing
+        for plain in (_normalized(batch["text"][some]) for batch in batches for some in slices(batch["text"])):
+            for _, windows in byte_windows(plain):
+                events, uses = _tallied(events, uses, _events(windows).view(np.int64))
+                if len(events) >= _HELD_EVENTS:
+                    yield from pa.table({"event": events, "uses": uses}).to_batches(_EVENTS_PER_BATCH)
+                    events, uses = nothing
+        yield from pa.table({"event": events, "uses": uses}).to_batches(_EVENTS_PER_BATCH)
+
+    return texts.mapInArrow(count, "event long, uses long").groupBy("event").agg(F.sum("uses").alias("uses"))
+
+
+def _tallied(events: np.ndarray, uses: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ``events`` and their ``uses``, after counting those just ``seen``."""
+    distinct, times = np.unique(seen, return_counts=True)
+    places = events.searchsorted(distinct)
+    known = places < len(events)
+    known[known] = events[places[known]] == distinct[known]
+    uses[places[known]] += times[known]
+    return np.insert(events, places[~known], distinct[~known]), np.insert(uses, places[~known], times[~known])
+
+
+def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
     """The zeros and ones seen in each slot. Tasks fill tables of their own, which are summed in shards."""
     shard_bytes = 16 << (slot_bits - _SHARD_BITS)
 
@@ -145,13 +162,10 @@ def _count_bits(texts: DataFrame, slot_bits: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(2 << slot_bits, np.int64)
-        for plain in (_normalized(batch["text"][some]) for batch in batches for some in slices(batch["text"])):
-            for _, windows in byte_windows(plain):
-                distinct, uses = np.unique(_events(windows), return_counts=True)
-                for start in range(0, len(distinct), _BYTES_PER_STEP):
-                    step = slice(start, start + _BYTES_PER_STEP)
-                    _, bits, slots = _decisions(distinct[step], slot_bits)
-                    np.add.at(table, (2 * slots + bits).ravel(), np.broadcast_to(uses[step], slots.shape).ravel())
+        for step in (part for batch in batches for part in pa.table(batch).to_batches(_BYTES_PER_STEP)):
+            _, bits, slots = _decisions(step["event"].to_numpy().view(np.uint64), slot_bits)
+            uses = np.broadcast_to(step["uses"].to_numpy(), slots.shape)
+            np.add.at(table, (2 * slots + bits).ravel(), uses.ravel())
         yield from (packed(shard, part) for shard, part in enumerate(np.split(table, 2**_SHARD_BITS)) if part.any())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,13 +175,71 @@ def _count_bits(texts: DataFrame, slot_bits: int) -> np.ndarray:
         yield from (packed(shard, counts) for shard, counts in sums.items())
 
     schema = "shard long, counts binary"
-    shards = written(texts.mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema)).toArrow()
-    table = np.zeros((2**_SHARD_BITS, shard_bytes // 8), np.int64)
+    shards = written(events.mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema)).toArrow()
+    table = np.zeros((2**_SHARD_BITS, shard_bytes // 8), np.float32)
     for shard, counts in unpacked(shards.to_batches()):
         table[shard] = counts
     return table.reshape(-1, 2)
 
 
+def _averaged_mixer(events: DataFrame, counts: np.ndarray, learner_events: int, seed: int) -> tuple[np.ndarray, ...]:
+    """The mean weights and corrections of the learners, each counting as much as the text that it saw."""
+    learners = events.count() // learner_events + 1
+    table = events.sparkSession.sparkContext.broadcast(counts)
+
+    def learn(share: pa.Table) -> pa.Table:
+        share = share.sort_by("event")
+        uses = share["uses"].to_numpy()
+        values = _learn_online(share["event"].to_numpy().view(np.uint64), uses, table.value, seed)
+        return pa.table({"place": np.arange(len(values)), "value": values, "uses": np.full(len(values), uses.sum())})
+
+    shares = events.groupBy(F.pmod(F.xxhash64("event"), F.lit(learners)))
+    learned = shares.applyInArrow(learn, "place long, value float, uses long")
+    # Decimals give the same sum in any order.
+    mean = F.sum(F.col("value").cast("decimal(12,8)") * F.col("uses")).cast("double") / F.sum("uses")
+    means = written(learned.groupBy("place").agg(mean.alias("value"))).toArrow()
+    table.destroy()
+    values = _untrained()
+    values[means["place"].to_numpy()] = means["value"].to_numpy()
+    return _weights_and_corrections(values)
+
+
+def _learn_online(events: np.ndarray, uses: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
+    """One shuffled pass of gradient steps in which each event weighs as much as its ``uses``.
+
+    A common event is visited several times, so that it swamps no step. The use that is being
+    predicted is taken out of the counts, which shows how far they can be trusted on new text.
+    """
+    values = _untrained()
+    weights, corrections = _weights_and_corrections(values)
+    weight_energy, map_energy = _weights_and_corrections(np.ones(len(values)))
+    visits = np.ceil(uses / max(uses.sum() / _SHARED_VISITS, 1)).astype(np.int64)
+    shares = (uses / visits).astype(np.float32)
+    order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(events)), visits))
+    for step in np.array_split(order, len(order) // _BYTES_PER_STEP + 1):
+        nodes, bits, slots = _decisions(events[step], len(counts).bit_length() - 1)
+        outcomes = np.stack([1 - bits, bits], axis=-1).astype(np.float32)
+        inputs, trust = _evidence(counts.take(slots, axis=0) - outcomes)
+        gates, mixed, knots = _mix(weights, inputs, trust, nodes)
+        error = ((outcomes[..., 1] - squash(mixed)) * shares[step]).ravel()
+        pulls = np.stack([np.bincount(gates.ravel(), error * one.ravel(), _GATES) for one in inputs])
+        _adapt(weights, weight_energy, pulls)
+        left_over = (outcomes[..., 1] - squash(mixed + corrections[knots])) * shares[step]
+        _adapt(corrections, map_energy, np.bincount(knots.ravel(), left_over.ravel(), len(corrections)))
+    return values
+
+
+def _untrained() -> np.ndarray:
+    """Equal weights, followed by a map that corrects nothing."""
+    return np.repeat(np.float32([1 / _PREDICTORS, 0]), [_PREDICTORS * _GATES, _NODES * _KNOTS])
+
+
+def _weights_and_corrections(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the two parts of a learner's values."""
+    weights, corrections = np.split(values, [_PREDICTORS * _GATES])
+    return weights.reshape(_PREDICTORS, _GATES), corrections
+
+
 def _normalized(texts: pa.Array) -> pa.Array:
     space, end, nothing = (pa.scalar(text, texts.type) for text in (" ", "\n", ""))
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
