@@ -17,16 +17,16 @@ KEY = "made-up key"
 VALUES = {
     "email": ["Jo.Bloggs+42@mail.example.com", "zoë@example.org"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
-    "card": ["4111111111111111", "5555-5555-5555-4444", "3782 822463 10005"],
+    "card": ["4111111111111111", "5555-5555-5555-4444", "3782 822463 10005", "9999999999999995"],
     "phone": ["+1 (212) 555-0147", "212.555.0147", "+12125550147"],
     "international_phone": ["+44 20 7946 0958"],
     "social_security_number": ["219-09-9999", "899-99-0001"],
     "ip_address": ["192.0.2.17", "255.255.0.0"],
-    "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900/01/01", "2099-12-31"],
+    "date": ["2024-02-29", "02/29/2024", "29.02.2024", "29/02/2024", "29-02-2024", "1900/01/01", "2099-12-31"],
 }
 LOOK_ALIKES = """
     4111111111111112 DE88370400440532013000 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31
-    0000-00-00 0.4111111111111111 ab4111111111111111 version 4.0. user@localhost 123-456
+    0000-00-00 0.4111111111111111 ab4111111111111111 version 4.0. user@localhost 123-456 13/13/2020 30-02-2020
 """
 
 
@@ -47,6 +47,10 @@ def digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
 
+def passes_luhn(card: str) -> bool:
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
+
+
 def test_pseudonyms_are_valid_values_of_the_same_shape_and_stay_linked(change):
     listed = [(value, kind) for kind, values in VALUES.items() for value in values]
     other = {kind: [] for kind in VALUES}
@@ -56,13 +60,24 @@ def test_pseudonyms_are_valid_values_of_the_same_shape_and_stay_linked(change):
         assert pseudonym != value and shape(pseudonym) == shape(value)
         other[kind].append(pseudonym)
 
-    for card in map(digits, other["card"]):
-        assert sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
+    assert all(passes_luhn(digits(card)) for card in other["card"])
     for account in (iban.replace(" ", "") for iban in other["iban"]):
         assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
     assert all(IPv4Address(address) for address in other["ip_address"]) and other["email"][0].endswith(".com")
     assert len({digits(phone)[-10:] for phone in other["phone"]}) == 1
-    assert len(set(map(datetime.strptime, other["date"], ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y"]))) == 1
+    layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y", "%d-%m-%Y"]
+    assert len(set(map(datetime.strptime, other["date"], layouts))) == 1
+
+
+def test_sixteen_digits_are_replaced_exactly_if_they_pass_their_check(change):
+    numbers = [f"{first}23456789012345{last}" for first in range(10) for last in range(10)]
+    assert [text != number for number, (text, _) in zip(numbers, change(numbers))] == list(map(passes_luhn, numbers))
+
+
+def test_a_date_that_can_only_be_read_day_first_remains_so(change):
+    [(text, kinds)] = change([" ".join(f"{day:02}/{month:02}/1987" for day in range(1, 29) for month in range(1, 13))])
+    assert kinds == ["date"] * 28 * 12
+    assert [int(other[:2]) > 12 for other in text.split()] == [day > 12 for day in range(1, 29) for _ in range(12)]
 
 
 def test_the_key_restores_every_text_so_no_two_values_share_a_pseudonym(spark):
@@ -71,6 +86,7 @@ def test_the_key_restores_every_text_so_no_two_values_share_a_pseudonym(spark):
         *ODD_TEXTS,
         " and ".join(value for values in VALUES.values() for value in values),
         " ".join(str(date(1900, 1, 1) + timedelta(days)) for days in range(0, 73_049, 97)),
+        " ".join(f"{date(1900, 1, 1) + timedelta(days):%d/%m/%Y %m-%d-%Y}" for days in range(0, 73_049, 193)),
         " ".join(str(IPv4Address(draw.getrandbits(32))) for _ in range(500)),
         " ".join(f"{area:03}-{draw.randrange(100):02}-{draw.randrange(10_000):04}" for area in range(1000)),
         f"{prose(1, 100_000)} +1 (269) 555-3296 4111111111111111 at 2025-01-02T03:04 {'a' * 50_000}@{'9' * 50_000}",

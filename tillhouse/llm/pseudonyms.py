@@ -19,10 +19,12 @@ Permutation = Callable[[Column, Column], Column]
 """From an array of symbols and one of their radices to other symbols below the same radices."""
 
 _ROUNDS = 10
-_FIRST_DAY = date(1900, 1, 1)
+_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The 73,049 days of the years 1900 to 2099, as two symbols.
 _DAY_RADICES = (17, 4297)
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy")
+# Under fewer than one key in 10^20 does any day need more steps to its pseudonym.
+_LONGEST_WALK = 128
+_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy", "dd.MM.yyyy")
 # A number must not be part of a word, a decimal fraction or a longer dotted or dashed number.
 _NUMBER_START = r"(?<![A-Za-z0-9_])(?<![0-9][.-])"
 _NUMBER_END = r"(?![A-Za-z0-9_])(?![.-][0-9])"
@@ -138,29 +140,41 @@ def _template(layout: str) -> str:
     return layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
 
 
-def _date(value: Column, permute: Permutation) -> Column:
-    """A real day of the years 1900 to 2099 becomes the same other day in every layout."""
+def _other_day(day: Column, permute: Permutation) -> Column:
+    """Walk the day's cycle to the next that is on the same side of the twelfth (Black and Rogaway, 2002)."""
     blocks, days = _DAY_RADICES
-    shape = F.regexp_replace(value, "[0-9]", "0")
 
-    def in_own_layout(convert: Callable[[str], Column]) -> Column:
-        zeros = str.maketrans("yMd", "000")
-        return F.coalesce(*(F.when(shape == layout.translate(zeros), convert(layout)) for layout in _DATE_LAYOUTS))
+    def walk(current: Column, step: Column) -> Column:
+        number = F.datediff(current, F.lit(_FIRST_DAY))
+        symbols = permute(F.array(F.floor(number / days), number % days), F.lit([blocks, days]))
+        following = let(symbols, lambda other: F.date_add(F.lit(_FIRST_DAY), other[0] * days + other[1]))
+        arrived = (step > 0) & ((F.dayofmonth(current) > 12) == (F.dayofmonth(day) > 12))
+        return F.when(arrived, current).otherwise(following)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), day, walk)
+
+
+def _date(value: Column, permute: Permutation) -> Column:
+    """A real day of the years 1900 to 2099 becomes the same other day in every layout.
+
+    The first layout that gives a real day decides. A day that could be a month remains one, and no
+    other day becomes one, so a pseudonym is read in the same layout as its value.
+    """
+    shape, zeros = F.regexp_replace(value, "[0-9]", "0"), str.maketrans("yMd", "000")
 
     def read(layout: str) -> Column:
         parts = (F.substring(value, layout.index(letter) + 1, layout.count(letter)) for letter in "yMd")
-        return F.concat_ws("-", *parts).try_cast("date")
+        day = F.concat_ws("-", *parts).try_cast("date")
+        reading = F.struct(day.alias("day"), F.lit(_template(layout)).alias("template"))
+        return F.when((shape == layout.translate(zeros)) & day.between(_FIRST_DAY, _LAST_DAY), reading)
 
-    def write(symbols: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), symbols[0] * days + symbols[1])
-        parts = F.year(day), F.month(day), F.dayofmonth(day)
-        return in_own_layout(lambda layout: F.format_string(_template(layout), *parts))
+    def rewrite(reading: Column) -> Column:
+        def write(day: Column) -> Column:
+            return F.printf(reading["template"], F.year(day), F.month(day), F.dayofmonth(day))
 
-    def other(number: Column) -> Column:
-        symbols = F.array(F.floor(number / days), number % days)
-        return F.when(number.between(0, blocks * days - 1), let(permute(symbols, F.lit([blocks, days])), write))
+        return F.when(reading.isNotNull(), let(_other_day(reading["day"], permute), write))
 
-    return let(F.datediff(in_own_layout(read), F.lit(_FIRST_DAY)), other)
+    return let(F.coalesce(*map(read, _DATE_LAYOUTS)), rewrite)
 
 
 def _email(value: Column, permute: Permutation) -> Column:
@@ -198,7 +212,7 @@ KINDS = (
         end="(?![A-Za-z0-9])",
     ),
     Kind("iban", r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    Kind("card", r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    Kind("card", r"[2-9][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})|[0-9]{16}", _card),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[2-9](?:[ .-]?[0-9]){9}",
@@ -209,7 +223,7 @@ KINDS = (
     Kind("ip_address", r"(?:0|[1-9][0-9]{0,2})(?:\.(?:0|[1-9][0-9]{0,2})){3}", _ip_address),
     Kind(
         "date",
-        r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}",
+        r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[-./][0-9]{2}[-./][0-9]{4}",
         _date,
         end=f"(?:(?=T[0-9]{{2}}:)|{_NUMBER_END})",
     ),
