@@ -1,6 +1,7 @@
 """The mixing model is a probability distribution that learns, and the unigram baseline is exact."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -21,7 +22,7 @@ def is_held_out(row: dict) -> bool:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return context_mixing.train(documents(spark, CORPUS[:100:2]), slot_bits=18)
+    return context_mixing.train(documents(spark, CORPUS[:100:2]))
 
 
 def scores(spark, model, texts, column="score") -> list[float]:
@@ -29,6 +30,43 @@ def scores(spark, model, texts, column="score") -> list[float]:
     return [score for _, score in tuples(context_mixing.with_scores(docs, model), "doc_id", column)]
 
 
+def decisions(text: str | None):
+    """For each bit of a text: its place, the known part of its byte, its value and its five contexts."""
+    data = b" " * 7 + " ".join(words_of(text)).encode() + b"\n"
+    for at in range(7, len(data)):
+        contexts = [*(data[at - order : at] for order in (1, 2, 3, 4)), data[at - 7 : at].rpartition(b" ")[2]]
+        for place in range(8):
+            yield place, (256 | data[at]) >> 8 - place, data[at] >> 7 - place & 1, list(enumerate(contexts))
+
+
+def plain_score(model, counts: Counter, text: str | None) -> float:
+    score = 0.0
+    for place, node, bit, contexts in decisions(text):
+        seen = [(counts[context, node, 0], counts[context, node, 1]) for context in contexts]
+        logits = [min(max(math.log((ones + 0.3) / (zeros + 0.3)), -12), 12) for zeros, ones in seen]
+        longest, word = (sum(sum(pair) >= step for step in (1, 4, 32, 256)) for pair in seen[-2:])
+        weights = model.weights[:, (longest * 5 + word) * 8 + place].tolist()
+        mixed = min(max(math.sumprod(weights, logits), -12), 12)
+        refined = mixed + float(model.corrections[node * 25 + int(mixed + 12.5)])
+        score -= math.log10(1 + math.exp(-refined if bit else refined))
+    return score
+
+
+def test_every_context_has_its_own_counts_whatever_is_sharded_or_broadcast(spark, monkeypatch):
+    # Random characters, made up for the test, give many rare contexts.
+    noise = ["".join(random.Random(n).choices("abcdefgh01é\x00  ", k=300)) for n in range(44)]
+    training, texts = [*ODD_TEXTS, prose(1, 500), *noise[:40]], [*ODD_TEXTS, prose(2, 50), "unheard of", *noise[38:]]
+    counts = Counter((one, node, bit) for text in training for _, node, bit, five in decisions(text) for one in five)
+    model = context_mixing.train(documents(spark, numbered(training)), learner_events=2**12)
+    found = scores(spark, model, texts)
+    assert found == pytest.approx([plain_score(model, counts, text) for text in texts], rel=1e-5)
+
+    monkeypatch.setattr(context_mixing, "_SHARD_EVENTS", 2**8)
+    for size in (0, 2**12):
+        joined = context_mixing.with_scores(documents(spark, numbered(texts)), model, broadcast_bytes=size)
+        assert tuples(joined, "doc_id", "score") == list(enumerate(found))
+
+
 def test_the_baseline_is_exact_and_held_out_texts_teach_nothing(spark, tmp_path):
     rows = [*CORPUS, CORPUS[20]]
     counts = Counter(token for row in rows if not is_held_out(row) for token in [*words_of(row["text"]), None])
@@ -56,14 +94,14 @@ def test_new_text_of_the_learned_kind_costs_little_more_than_its_entropy(spark,
 def test_every_text_moves_the_mixer_but_their_partitions_do_not(spark):
     def weights(rows, partitions: int) -> list:
         docs = documents(spark, rows).repartition(partitions)
-        return context_mixing.train(docs, slot_bits=16, learner_events=2**13).weights.tolist()
+        return context_mixing.train(docs, learner_events=2**13).weights.tolist()
 
     book = numbered([prose(2, 1000, "xy zq wh") * 400])
     assert weights(CORPUS + book, 1) == weights(book + CORPUS, 5) != weights(CORPUS, 1)
 
 
 def test_the_probabilities_of_different_texts_sum_to_at_most_one(spark):
-    coin = context_mixing.train(documents(spark, numbered(["a", "a", "a", "b"] * 200)), slot_bits=16)
+    coin = context_mixing.train(documents(spark, numbered(["a", "a", "a", "b"] * 200)))
     chances = [10**score for score in scores(spark, coin, ["a", "b", "", "c", "a a", "ab"])]
     assert sum(chances) <= 1 and chances[:2] == pytest.approx([0.75, 0.25], abs=0.05)
 

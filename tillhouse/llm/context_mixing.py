@@ -1,12 +1,16 @@
 """A language model that mixes bit predictions logistically, as context-mixing compressors do (Mahoney, 2005).
 
-Each bit of a text is predicted from the counts under five hashed contexts: the last one, two, three
+Each bit of a text is predicted from the counts under five contexts: the last one, two, three
 and four bytes, and the word so far. A gate picks the weights that mix these predictions, and an
 adaptive probability map refines the result.
 
 An *event* is a byte together with its contexts. The training texts are reduced to a Spark table of
 all their events, from which both the counts and the weights are learned, in parallel. The weights
 are learned online and then frozen, so equal texts score alike.
+
+Counts are exact: a context is keyed by its own bytes. Events that follow the same three bytes go to
+the same shard, which thus holds all that is known of their longer contexts. The number of shards
+grows with the events. The counts of shorter contexts are bounded by the alphabet and go to every shard.
 """
 
 from collections.abc import Iterator
@@ -17,32 +21,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import (
-    WINDOW_BYTES,
-    byte_lengths,
-    byte_windows,
-    latest_bytes,
-    scrambled,
-    slices,
-    squash,
-    table_slots,
-)
+from tillhouse.llm.arrays import WINDOW_BYTES, as_lists, byte_lengths, byte_windows, latest_bytes, slices, squash
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.steps import written
-from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ORDERS = (1, 2, 3, 4)
 _PREDICTORS = len(_ORDERS) + 1
-# A context owns the slots at its hash plus each partial byte, 1 to 255; those of contexts interleave.
+# A node is the known part of a byte behind a leading one, 1 to 255.
 _NODES = 256
-_SHARD_BITS = 10
-# The counts at which a slot is trusted one level more.
+_SHARD_ORDER = 3
+_SHARD_EVENTS = 2**19
+# The counts at which a context is trusted one level more.
 _TRUST_STEPS = np.array([1, 4, 32, 256], np.float32)
 _TRUST_LEVELS = len(_TRUST_STEPS) + 1
 _GATES = _TRUST_LEVELS**2 * 8
@@ -56,69 +52,126 @@ _HELD_EVENTS = 2**21
 _EVENTS_PER_BATCH = 2**16
 # A learner visits every event, and shares out up to this many further visits among the common ones.
 _SHARED_VISITS = 2**19
+# Multiples of this give the same sum in any order.
+_NAT_UNIT = 2.0**-24
+_COMMON_EVENT_BYTES = 16
+
+Tally = tuple[np.ndarray, np.ndarray]
+"""Distinct events and their uses."""
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Per slot its ``logits`` and ``trust``, per predictor and gate the ``weights``, and the map's ``corrections``."""
+    """The counts, per predictor and gate the ``weights``, and the map's ``corrections``.
+
+    ``events`` is a scratch table of each ``event`` and its ``uses``, and ``short`` sums it up by short context.
+    """
 
-    logits: np.ndarray
-    trust: np.ndarray
+    events: DataFrame
+    short: Tally
     weights: np.ndarray
     corrections: np.ndarray
 
 
-def train(docs: DataFrame, slot_bits: int = 22, learner_events: int = 2**19, seed: int = 0) -> MixingModel:
-    """Count the bits of all texts in ``2**slot_bits`` slots, then learn from them all how to mix and refine.
+def train(docs: DataFrame, *, learner_events: int = 2**19, seed: int = 0) -> MixingModel:
+    """Count the bytes of all texts under their contexts, then learn from them all how to mix and refine.
 
     The distinct events are dealt out to online learners, about ``learner_events`` to each, whose
     weights are averaged (Zinkevich et al., 2010). The model depends on neither the order nor the
     partitions of the rows. Null texts count as empty and repeated rows each time. Without rows,
     every byte costs eight bits.
     """
-    with scratch_scope(docs.sparkSession):
-        events = written(_count_events(docs.select(whole_text().alias("text"))))
-        counts = _count_bits(events, slot_bits)
-        weights, corrections = _averaged_mixer(events, counts, learner_events, seed)
-    logits, trust = map(np.concatenate, zip(*map(_evidence, np.split(counts, 2**_SHARD_BITS))))
-    return MixingModel(logits, trust, weights, corrections)
+    events = written(_count_events(docs.select(whole_text().alias("text"))))
+    shortened = F.col("event").bitwiseAND(-1 << 8 * (WINDOW_BYTES - _SHARD_ORDER)).alias("event")
+    short = _tally(written(events.groupBy(shortened).agg(F.sum("uses").alias("uses"))).toArrow())
+    return MixingModel(events, short, *_averaged_mixer(events, short, learner_events, seed))
 
 
-def with_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
+def with_scores(docs: DataFrame, model: MixingModel, *kept: str, broadcast_bytes: int = 2**25) -> DataFrame:
     """Add or replace ``score``, the log10 probability of the text, and its ``bits_per_byte``.
 
     The model reads the words with A to Z in lower case, joined by single spaces, and then one byte
-    for the end. A null or empty text is just that end. Every row is kept, and nothing is shuffled.
+    for the end. A null or empty text is just that end. Every row is kept, with the ``kept`` columns
+    or else with all. The costs of the commonest events, up to ``broadcast_bytes``, are looked up in
+    each task. All others are joined, so the bound never changes a result.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((model.logits, model.trust, model.weights, model.corrections))
-
-    def surprise(events: np.ndarray) -> np.ndarray:
-        logits, trust, weights, corrections = tables.value
-        nodes, bits, slots = _decisions(events, len(logits).bit_length() - 1)
-        _, mixed, knots = _mix(weights, logits.take(slots), trust.take(slots[-2:]), nodes)
-        against = (mixed + corrections.take(knots)) * (1 - 2 * bits.astype(np.float32))
-        return np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
+    table = _costs(_commonest(model.events, broadcast_bytes // _COMMON_EVENT_BYTES), model).toArrow().sort_by("event")
+    common = docs.sparkSession.sparkContext.broadcast((table["event"].to_numpy(), table["nats"].to_numpy()))
 
-    def each_surprise(events: np.ndarray) -> np.ndarray:
-        # The latest bytes vary most, so they hash best in front; and equal contexts share cache lines.
+    def look_up(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        listed, listed_nats = common.value
+        # The latest bytes vary most, so they hash best in front.
         codes, swapped = pd.factorize(events.byteswap(), size_hint=len(events) // 8)
-        distinct, nats = swapped.byteswap(), np.zeros(len(swapped))
-        for step in np.array_split((distinct << np.uint64(8)).argsort(), len(distinct) // _BYTES_PER_STEP + 1):
-            nats[step] = surprise(distinct[step])
-        return nats[codes]
-
-    @F.arrow_udf("nats double, size long")
-    def costs(texts: pa.Array) -> pa.Array:
-        nats, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        distinct, order = np.unique(swapped.byteswap(), return_inverse=True)
+        places, known = _found(listed, distinct)
+        nats = np.zeros(len(distinct))
+        nats[known] = listed_nats[places[known]]
+        return nats[order][codes], ~known[order][codes]
+
+    @F.arrow_udf("nats double, size long, rare array<long>")
+    def common_costs(texts: pa.Array) -> pa.Array:
+        nats, (sizes, n_rare) = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int64)
+        rare = [np.zeros(0, np.int64)]
         for some in slices(texts):
             plain = _normalized(texts[some])
             sizes[some] = byte_lengths(plain)
             for rows, windows in byte_windows(plain):
-                nats[some] += np.bincount(rows, each_surprise(_events(windows)), len(plain))
-        return pa.StructArray.from_arrays([nats, sizes], ["nats", "size"])
-
-    cost = costs(whole_text())
-    return docs.withColumns({"score": -cost["nats"] / log(10), "bits_per_byte": cost["nats"] / log(2) / cost["size"]})
+                events = _events(windows).view(np.int64)
+                costs, missing = look_up(events)
+                nats[some] += np.bincount(rows, costs, len(plain))
+                n_rare[some] += np.bincount(rows[missing], minlength=len(plain))
+                rare.append(events[missing])
+        parts = [nats, sizes, as_lists(np.concatenate(rare), n_rare)]
+        return pa.StructArray.from_arrays(parts, ["nats", "size", "rare"])
+
+    # The numbers are fixed by being written before anything refers to them.
+    own, row = F.struct(*(kept or ["*"])).alias("own"), F.monotonically_increasing_id().alias("row")
+    begun = written(docs.select(own, common_costs(whole_text()).alias("cost")).select("own", "cost.*", row))
+    uses = begun.select("row", F.explode("rare").alias("event"))
+    priced = lookup(uses, _costs(uses.select("event").distinct(), model), "event", "inner")
+    rest = written(priced.groupBy("row").agg(F.sum("nats").alias("rest")))
+    total = F.col("nats") + F.coalesce("rest", F.lit(0.0))
+    scored = F.col("own").withField("score", -total / log(10))
+    scored = scored.withField("bits_per_byte", total / log(2) / F.col("size"))
+    return begun.join(rest, "row", "left").select(scored.alias("own")).select("own.*")
+
+
+def _commonest(events: DataFrame, room: int) -> DataFrame:
+    """As many of the commonest events as surely fit."""
+    graded, fitting = events.withColumn("grade", F.floor(4 * F.log2("uses"))), []
+    for grade, size in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        room -= size
+        if room >= 0:
+            fitting.append(grade)
+    return graded.where(F.col("grade").isin(fitting)).select("event")
+
+
+def _costs(events: DataFrame, model: MixingModel) -> DataFrame:
+    """Each of some distinct events, seen in training or not, with its cost in ``nats``."""
+    shared = events.sparkSession.sparkContext.broadcast((model.short, model.weights, model.corrections))
+
+    def price(shard: pa.Table, wanted: pa.Table) -> pa.Table:
+        short, weights, corrections = shared.value
+        asked, nats = wanted["event"].to_numpy().view(np.uint64), np.zeros(len(wanted))
+        counts, starts = _count_bits(asked, _tally(shard), short)
+        for step in np.array_split(np.arange(len(asked)), len(asked) // _BYTES_PER_STEP + 1):
+            nodes, bits, slots = _decisions(asked[step], starts[:, step])
+            _, mixed, knots = _mix(weights, *_evidence(counts.take(slots, axis=0)), nodes)
+            against = (mixed + corrections.take(knots)) * (1 - 2 * bits.astype(np.float32))
+            nats[step] = np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
+        return pa.table({"event": wanted["event"], "nats": np.rint(nats / _NAT_UNIT) * _NAT_UNIT})
+
+    events = written(events)
+    shards = (model.events.count() + events.count()) // _SHARD_EVENTS + 1
+    meetings = _sharded(model.events, shards).cogroup(_sharded(events, shards))
+    costs = written(meetings.applyInArrow(price, "event long, nats double"))
+    shared.destroy()
+    return costs
+
+
+def _sharded(events: DataFrame, shards: int) -> GroupedData:
+    context = F.shiftrightunsigned(F.shiftleft("event", 8), 8 * (WINDOW_BYTES - _SHARD_ORDER))
+    return events.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards))).groupBy("shard")
 
 
 def _count_events(texts: DataFrame) -> DataFrame:
@@ -141,60 +194,75 @@ def _count_events(texts: DataFrame) -> DataFrame:
 def _tallied(events: np.ndarray, uses: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct ``events`` and their ``uses``, after counting those just ``seen``."""
     distinct, times = np.unique(seen, return_counts=True)
-    places = events.searchsorted(distinct)
-    known = places < len(events)
-    known[known] = events[places[known]] == distinct[known]
+    places, known = _found(events, distinct)
     uses[places[known]] += times[known]
     return np.insert(events, places[~known], distinct[~known]), np.insert(uses, places[~known], times[~known])
 
 
-def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """The zeros and ones seen in each slot. Tasks fill tables of their own, which are summed in shards."""
-    shard_bytes = 16 << (slot_bits - _SHARD_BITS)
-
-    def packed(shard: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"shard": [shard], "counts": [pa.compress(counts, "zstd", asbytes=True)]})
-
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            for shard, data in zip(batch["shard"].to_pylist(), batch["counts"]):
-                yield shard, np.frombuffer(pa.decompress(data.as_buffer(), shard_bytes, "zstd"), np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 << slot_bits, np.int64)
-        for step in (part for batch in batches for part in pa.table(batch).to_batches(_BYTES_PER_STEP)):
-            _, bits, slots = _decisions(step["event"].to_numpy().view(np.uint64), slot_bits)
-            uses = np.broadcast_to(step["uses"].to_numpy(), slots.shape)
-            np.add.at(table, (2 * slots + bits).ravel(), uses.ravel())
-        yield from (packed(shard, part) for shard, part in enumerate(np.split(table, 2**_SHARD_BITS)) if part.any())
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for shard, counts in unpacked(batches):
-            sums[shard] = sums.get(shard, 0) + counts
-        yield from (packed(shard, counts) for shard, counts in sums.items())
-
-    schema = "shard long, counts binary"
-    shards = written(events.mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema)).toArrow()
-    table = np.zeros((2**_SHARD_BITS, shard_bytes // 8), np.float32)
-    for shard, counts in unpacked(shards.to_batches()):
-        table[shard] = counts
-    return table.reshape(-1, 2)
-
-
-def _averaged_mixer(events: DataFrame, counts: np.ndarray, learner_events: int, seed: int) -> tuple[np.ndarray, ...]:
+def _found(events: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the ``sought`` belongs among sorted ``events``, and whether it is there."""
+    places = events.searchsorted(sought)
+    known = places < len(events)
+    known[known] = events[places[known]] == sought[known]
+    return places, known
+
+
+def _tally(table: pa.Table) -> Tally:
+    return table["event"].to_numpy().view(np.uint64), table["uses"].to_numpy()
+
+
+def _count_bits(events: np.ndarray, shard: Tally, short: Tally) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the zeros and ones seen in training, and by predictor and event the first of its eight slots."""
+    counts, starts = [], []
+    for order in (*_ORDERS, None):
+        seen, uses = short if order and order < _SHARD_ORDER else shard
+        keys, places = np.unique(_keys(events, order), return_inverse=True)
+        starts.append(sum(map(len, counts)) + 8 * places)
+        counts.append(_zeros_and_ones(keys, _keys(seen, order), uses))
+    # A word that has barely begun is spread over the shards, but is the same as a short context.
+    for order in range(_SHARD_ORDER - 1, 0, -1):
+        begins = latest_bytes(events, order + 1).astype(np.uint8) == ord(" ")
+        starts[-1][begins] = starts[_ORDERS.index(order)][begins]
+    return np.concatenate(counts), np.stack(starts)
+
+
+def _keys(events: np.ndarray, order: int | None) -> np.ndarray:
+    """The ``order`` bytes before each event's own, or else its word padded with spaces, above that byte."""
+    context = latest_bytes(events << np.uint64(8), order or WINDOW_BYTES - 1)
+    if order is None:
+        in_word = np.ones(len(events), bool)
+        for earlier in context.view(np.uint8).reshape(-1, WINDOW_BYTES).T[-2::-1]:
+            in_word &= earlier != ord(" ")
+            earlier[~in_word] = ord(" ")
+    return context << np.uint64(8) | latest_bytes(events, 1)
+
+
+def _zeros_and_ones(keys: np.ndarray, seen: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """For each key and each bit of its byte, the uses of the ``seen`` keys that agree above it, by their bit."""
+    order = seen.argsort()
+    seen, totals = seen[order], np.concatenate([[0], uses[order].cumsum()])
+    counts = np.empty((len(keys), 8, 2), np.float32)
+    last = np.uint64(_NODES - 1)
+    low, high = totals[seen.searchsorted(keys & ~last)], totals[seen.searchsorted(keys | last, "right")]
+    for place in range(8):
+        bit = np.uint64(128 >> place)
+        middle = totals[seen.searchsorted(keys & ~(bit - np.uint64(1)) | bit)]
+        counts[:, place, 0], counts[:, place, 1] = middle - low, high - middle
+        low, high = np.where(keys & bit, middle, low), np.where(keys & bit, high, middle)
+    return counts.reshape(-1, 2)
+
+
+def _averaged_mixer(events: DataFrame, short: Tally, learner_events: int, seed: int) -> tuple[np.ndarray, ...]:
     """The mean weights and corrections of the learners, each counting as much as the text that it saw."""
     learners = events.count() // learner_events + 1
-    table = events.sparkSession.sparkContext.broadcast(counts)
+    table = events.sparkSession.sparkContext.broadcast(short)
 
     def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by("event")
-        uses = share["uses"].to_numpy()
-        values = _learn_online(share["event"].to_numpy().view(np.uint64), uses, table.value, seed)
+        own, uses = _tally(share.sort_by("event"))
+        values = _learn_online(own, uses, table.value, seed)
         return pa.table({"place": np.arange(len(values)), "value": values, "uses": np.full(len(values), uses.sum())})
 
-    shares = events.groupBy(F.pmod(F.xxhash64("event"), F.lit(learners)))
-    learned = shares.applyInArrow(learn, "place long, value float, uses long")
+    learned = _sharded(events, learners).applyInArrow(learn, "place long, value float, uses long")
     # Decimals give the same sum in any order.
     mean = F.sum(F.col("value").cast("decimal(12,8)") * F.col("uses")).cast("double") / F.sum("uses")
     means = written(learned.groupBy("place").agg(mean.alias("value"))).toArrow()
@@ -204,12 +272,13 @@ def _averaged_mixer(events: DataFrame, counts: np.ndarray, learner_events: int,
     return _weights_and_corrections(values)
 
 
-def _learn_online(events: np.ndarray, uses: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
+def _learn_online(events: np.ndarray, uses: np.ndarray, short: Tally, seed: int) -> np.ndarray:
     """One shuffled pass of gradient steps in which each event weighs as much as its ``uses``.
 
     A common event is visited several times, so that it swamps no step. The use that is being
     predicted is taken out of the counts, which shows how far they can be trusted on new text.
     """
+    counts, starts = _count_bits(events, (events, uses), short)
     values = _untrained()
     weights, corrections = _weights_and_corrections(values)
     weight_energy, map_energy = _weights_and_corrections(np.ones(len(values)))
@@ -217,7 +286,7 @@ def _learn_online(events: np.ndarray, uses: np.ndarray, counts: np.ndarray, seed
     shares = (uses / visits).astype(np.float32)
     order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(events)), visits))
     for step in np.array_split(order, len(order) // _BYTES_PER_STEP + 1):
-        nodes, bits, slots = _decisions(events[step], len(counts).bit_length() - 1)
+        nodes, bits, slots = _decisions(events[step], starts[:, step])
         outcomes = np.stack([1 - bits, bits], axis=-1).astype(np.float32)
         inputs, trust = _evidence(counts.take(slots, axis=0) - outcomes)
         gates, mixed, knots = _mix(weights, inputs, trust, nodes)
@@ -258,19 +327,12 @@ def _events(windows: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _decisions(events: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _decisions(events: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By bit and event: the part of the byte that is known, the next bit, and for each predictor its slot."""
     marked = (latest_bytes(events, 1) | np.uint64(_NODES)).astype(np.int32)
     unread = np.arange(7, -1, -1, dtype=np.int32)[:, None]
     nodes, bits = marked >> (unread + 1), (marked >> unread) & 1
-    history = events << np.uint64(8)
-    word = latest_bytes(history, WINDOW_BYTES - 1)
-    for back in range(WINDOW_BYTES - 2, 0, -1):
-        recent = latest_bytes(history, back)
-        word = np.where(recent.astype(np.uint8) == ord(" "), recent, word)
-    contexts = [*(latest_bytes(history, order) for order in _ORDERS), word]
-    bases = np.stack([table_slots(scrambled(context), family, slot_bits) for family, context in enumerate(contexts)])
-    return nodes, bits, np.minimum(bases, 2**slot_bits - _NODES)[:, None, :] + nodes
+    return nodes, bits, starts[:, None, :] + np.arange(8)[:, None]
 
 
 def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -92,8 +92,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by context mixing and by a unigram baseline, both learned from nine tenths."""
     docs = spread(read_table(spark, sf_dir, "documents")).withColumn("content", F.xxhash64("text"))
     training = docs.where(fold(10) != 0)
-    mixed = context_mixing.with_scores(docs, context_mixing.train(training))
-    mixed = written(mixed.select("doc_id", "content", "score", "bits_per_byte")).dropDuplicates(["doc_id", "content"])
+    mixed = context_mixing.with_scores(docs, context_mixing.train(training), "doc_id", "content")
+    mixed = written(mixed).dropDuplicates(["doc_id", "content"])
     both = lookup(unigram.scores(docs, training, "content"), mixed, ["doc_id", "content"])
     held_out = (fold(10) == 0).alias("held_out")
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
