@@ -13,12 +13,16 @@ from tillhouse.llm.columns import WORD, let
 from tillhouse.operators.joins import lookup
 
 BITS = 64
+# Most lightly edited copies of a text are this close to it, and hardly any unrelated texts.
+NEAR_COPY_RADIUS = 6
 
 # A term is the hash of a word whose lowest four bits are replaced by the word's length.
 _LENGTH_MASK = 15
 # One sum counts the votes for two bits, in its lower and its upper half.
 _HALF = BITS // 2
 _BOTH_HALVES = 1 | 1 << _HALF
+# Beyond this many fingerprints to an average key, more tables with longer keys are used.
+_KEY_LOAD = 256
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -125,6 +129,14 @@ def with_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6, tile: i
     return lookup(prints.drop("n_near", "first_near_id"), totals, "fingerprint")
 
 
+def with_near_copies(prints: DataFrame) -> DataFrame:
+    """``with_neighbours`` at ``NEAR_COPY_RADIUS``. The rows are counted first, to give them keys long enough."""
+    rows, blocks = prints.count(), NEAR_COPY_RADIUS + 2
+    while rows > _KEY_LOAD * 2 ** (BITS * (blocks - NEAR_COPY_RADIUS) // blocks):
+        blocks += 1
+    return with_neighbours(prints, NEAR_COPY_RADIUS, blocks)
+
+
 def _classes(prints: DataFrame) -> DataFrame:
     """Copies are searched once, however many there are."""
     known = prints.where(F.col("fingerprint").isNotNull())
