@@ -1,5 +1,7 @@
 """The permutation index finds nearly all true neighbours, and scores them exactly."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +46,21 @@ def test_recall_holds_over_many_shards_and_uneven_lengths(spark):
     assert permutation_index.recall(found, exact) >= 0.95
 
 
+@pytest.mark.parametrize("noise", [0, 0.05])
+def test_a_crowd_of_copies_hides_no_neighbours_behind_it(spark, noise):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(16000, 64))
+    vectors[1::3] = vectors[1] + noise * vectors[1::3]
+    vectors[::60] += 0.35 * vectors[1]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, list(enumerate(vectors)))
+    index, asked = permutation_index.build(rows), rows.where("vec_id % 60 = 0")
+    exact, found = permutation_index.exact_search(index, asked), permutation_index.search(index, asked)
+    missed = set(tuples(exact, "query_id", "vec_id")) - set(tuples(found, "query_id", "vec_id"))
+    worst_recall = 1 - max(Counter(query for query, _ in missed).values(), default=0) / 20
+    assert worst_recall >= 0.8
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0, 0], [1, None], [np.nan, 1], [-np.inf, 1], [1, 1, 1]]
     usable = [(0, [1, 0]), (9, [2, 1]), (7, [2, 5]), (7, [2, 5]), (8, [-1, 0]), (6, [1e200, 0])]

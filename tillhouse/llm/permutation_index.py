@@ -4,7 +4,7 @@ A vector is represented by its nearest pivots in order. The index is cut into sh
 size, each with an inverted file per pivot, and queries visit the shards in bounded blocks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -23,6 +23,10 @@ ship_with_tasks(__name__)
 _ROWS_AT_ONCE = 1024
 # Of sampled vectors whose cosine is above this, only the first becomes a pivot.
 _SAME_DIRECTION = 0.98
+# Of a shard's vectors whose cosine is above this, only the first counts towards filling a batch.
+_NEAR_COPY = 0.9
+# Footrule distances within this share of their standard deviation are as good as tied.
+_NEAR_TIE = 0.02
 
 Found = tuple[np.ndarray, np.ndarray]
 """The best rows of a shard for one query, and their scores."""
@@ -69,23 +73,29 @@ def search(
 
     In each shard, entries are ranked by the footrule distance between their pivot order and the
     query's, allowing for their length. They are then scored exactly, ``rerank`` at a time, until a
-    whole round improves nothing, so no number of candidates is fixed in advance. ``score`` is the
+    whole batch improves nothing, so no number of candidates is fixed in advance. Near copies and tied
+    distances lengthen a batch, so a crowd of them cannot hide what ranks behind it. ``score`` is the
     inner product in double precision, and ties go to the smaller id. A query never finds its own id.
     Queries are screened like indexed rows; an empty index or query set gives no rows.
     """
     pivots, prefix, dimension = len(index.pivots), index.prefix, index.pivots.shape[1]
 
     def find(shard: pa.Table, block: pa.Table) -> Iterator[Found]:
+        # Ties go to the smaller id, and only one copy can have the query's own.
+        kept = _first_copies(_matrix(shard["embedding"], dimension), k + 1)
+        shard = shard.take(kept)
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimension)
-        lengths = np.hypot.reduce(np.abs(vectors), axis=1)
+        lengths, novel = np.hypot.reduce(np.abs(vectors), axis=1), _novel(vectors)
         footrule = _inverted_files(_matrix(shard["pivots"], prefix), pivots)
         orders = _matrix(block["pivots"], prefix)
         asked = zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimension), orders)
         for query_id, query, order in asked:
             distances = footrule(order)
             # The typical distance means no likeness, so length helps only those that are nearer.
-            ranking = np.argsort((distances - distances.mean()) * lengths, kind="stable")
-            yield _rerank(vectors, query, ranking[ids[ranking] != query_id], k, rerank)
+            ranking = np.argsort((distances - distances[novel].mean()) * lengths, kind="stable")
+            batches = _batches(ranking[ids[ranking] != query_id], distances, novel, rerank)
+            best, scores = _rerank(vectors, query, batches, k)
+            yield kept[best], scores
 
     return _visit_shards(index, queries, find, k, shard_rows, block_rows)
 
@@ -99,7 +109,7 @@ def exact_search(
     def find(shard: pa.Table, block: pa.Table) -> Iterator[Found]:
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dimension)
         for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimension)):
-            yield _rerank(vectors, query, np.flatnonzero(ids != query_id), k, len(ids))
+            yield _rerank(vectors, query, [np.flatnonzero(ids != query_id)], k)
 
     return _visit_shards(index, queries, find, k, shard_rows, block_rows)
 
@@ -158,15 +168,41 @@ def _inverted_files(orders: np.ndarray, pivots: int) -> Callable[[np.ndarray], n
     return footrule
 
 
-def _rerank(vectors: np.ndarray, query: np.ndarray, ranking: np.ndarray, k: int, step: int) -> Found:
-    best, scores = ranking[:0], np.zeros(0)
-    for start in range(0, len(ranking), step):
-        fresh, held = ranking[start : start + step], len(best)
+def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
+    """The rows that are among the first ``most`` with their vector, in order."""
+    kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    rows = kinds.argsort(kind="stable")
+    return np.sort(rows[np.arange(len(rows)) - kinds[rows].searchsorted(kinds[rows]) < most])
+
+
+def _novel(vectors: np.ndarray) -> np.ndarray:
+    """Whether each vector is a near copy of none before it."""
+    directions, novel = _directions(vectors), []
+    for start in range(0, len(directions), _ROWS_AT_ONCE):
+        stop = start + _ROWS_AT_ONCE
+        novel.append(~np.tril(directions[start:stop] @ directions[:stop].T > _NEAR_COPY, start - 1).any(axis=1))
+    return np.concatenate(novel)
+
+
+def _batches(ranking: np.ndarray, distances: np.ndarray, novel: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Cut a ranking after every ``size`` novel rows, unless all distances since the last cut are tied."""
+    start, tie = 0, _NEAR_TIE * distances[novel].std()
+    for stop in np.flatnonzero(novel[ranking])[size::size]:
+        if np.ptp(distances[ranking[start:stop]]) > tie:
+            yield ranking[start:stop]
+            start = stop
+    yield ranking[start:]
+
+
+def _rerank(vectors: np.ndarray, query: np.ndarray, batches: Iterable[np.ndarray], k: int) -> Found:
+    best, scores = np.zeros(0, np.int64), np.zeros(0)
+    for fresh in batches:
+        held = len(best)
         # Unlike a matrix product, a row-wise sum gives equal vectors exactly equal scores.
         best, scores = np.append(best, fresh), np.append(scores, (vectors[fresh] * query).sum(axis=1))
         top = np.lexsort((best, -scores))[:k]
         best, scores = best[top], scores[top]
-        if top.max() < held:
+        if (top < held).all():
             break
     return best, scores
 
