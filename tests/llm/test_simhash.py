@@ -74,3 +74,11 @@ def test_an_empty_table_gives_no_rows_and_no_plan_runs_python(spark, capsys):
     assert tuples(simhash.with_neighbours(simhash.fingerprints(documents(spark, [])))) == []
     simhash.with_neighbours(simhash.fingerprints(documents(spark, numbered("ab")))).explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_block_tables_are_not_broadcast_however_small_the_fingerprints_look(spark, clustered, tmp_path, capsys):
+    longs(spark, "doc_id fingerprint", enumerate(clustered)).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints")), simhash.NEAR_COPY_RADIUS, 8)
+    assert pairs.collect()
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -163,7 +163,8 @@ def _matches(classes: DataFrame, radius: int, blocks: int, tile: int) -> DataFra
         .where(F.col("count") > 1)
         .select("table", "key", F.ceil(F.col("count") / tile).alias("tiles"))
     )
-    entries = lookup(entries, crowds, ["table", "key"], "inner")
+    # Spark's size estimates ignore that every table repeats the rows, so it would broadcast all tables.
+    entries = lookup(entries, crowds.hint("merge"), ["table", "key"], "inner")
     tiles = entries.groupBy("table", "key", F.pmod(F.xxhash64(own), "tiles").alias("tile")).agg(
         F.collect_list(F.struct(*classes.columns)).alias("members")
     )
@@ -174,5 +175,5 @@ def _matches(classes: DataFrame, radius: int, blocks: int, tile: int) -> DataFra
         near = distance(own, member["fingerprint"]).between(1, radius)
         return near & (F.array_position(differences, 0) == F.col("table") + 1)
 
-    met = lookup(probes, tiles, ["table", "key", "tile"], "inner")
+    met = lookup(probes, tiles.hint("merge"), ["table", "key", "tile"], "inner")
     return met.select(own, F.filter("members", first_met_here).alias("near"))
