@@ -113,6 +113,18 @@ def test_matches_between_items_and_orders(spark, awkward_dir, arriving, folder,
     assert_matches_sql(items.current_matches(spark, folder), awkward_dir, streams_sql.STREAM_MATCH_ITEMS_TO_ORDERS)
 
 
+def test_matching_keeps_one_entry_of_state_per_line(spark, arriving, folder, tmp_path):
+    sent = {"feed_orders": [order(n) for n in range(5)], "feed_order_items": [item(n, n % 6) for n in range(12)]}
+    for table, rows in sent.items():
+        write_rows(tmp_path / "arriving" / f"{table}.parquet" / "0.parquet", table, feed({1: rows}) * 2)
+    job = items.match_items_to_orders(arriving.feed_stream(ORDER_ITEMS), arriving.feed_stream(ORDERS), folder)
+    query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators) == 17
+    matches = tuples(items.current_matches(spark, folder), "id", "item_came_first")
+    assert matches == [(n, None if n % 6 == 5 else False) for n in range(12)]
+
+
 def test_hourly_demand(spark, awkward_dir, arriving, folder, trickle):
     products = Dataset(spark, awkward_dir).stored(PRODUCTS)
     trickle(lambda: items.count_hourly_demand(arriving.feed_stream(ORDER_ITEMS), products, folder), "feed_order_items")

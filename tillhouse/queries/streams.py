@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.queries.workspace import LOAD_TIME, SNAPSHOT_TIME, landing_folder, private_lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import LARGE_STATE_SETTINGS, default_settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming import items, merge, monitors, revenue
 from tillhouse.streaming.ingest import ingest_new_files
@@ -69,7 +70,8 @@ def stream_match_items_to_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     One row per match, and one with null order columns for each item line that has none.
     """
     data, folder = _setup(spark, sf_dir)
-    drain(items.match_items_to_orders(data.feed_stream(ORDER_ITEMS), data.feed_stream(ORDERS), folder))
+    with default_settings(spark, LARGE_STATE_SETTINGS):
+        drain(items.match_items_to_orders(data.feed_stream(ORDER_ITEMS), data.feed_stream(ORDERS), folder))
     return items.current_matches(spark, folder)
 
 

@@ -1,5 +1,7 @@
 """Jobs over the stream of order items: each line once, matched to orders, and counted by hour."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,8 +10,9 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import MICROS_PER_HOUR, utc_hour
 from tillhouse.operators.conform import nans_to_nulls
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.retail import ORDER_ITEMS, ORDERS
+from tillhouse.runtime import folders
 from tillhouse.sinks.tables import ParquetTable
 from tillhouse.sources.dataset import feed_schema
 from tillhouse.spec import TableSpec
@@ -21,6 +24,8 @@ _MATCHES = (
     "item_line_id bigint, order_line_id bigint, id bigint, order_id bigint, total_amount double, "
     "item_came_first boolean"
 )
+_LINES = "item_line_id bigint, order_line_id bigint, id bigint, order_id bigint, total_amount double, landed bigint"
+_EXTENT = "number bigint, low bigint, high bigint, earliest bigint, latest bigint"
 _DEMAND = "hour_start timestamp, department string, item_count bigint"
 
 
@@ -44,35 +49,71 @@ def match_items_to_orders(
     order_lines: DataFrame,
     folder: str,
     window_hours: float = MATCH_WINDOW_HOURS,
-    salts: int = 4,
 ) -> DataStreamWriter:
     """Pair valid item and order lines that landed within ``window_hours`` of each other.
 
     A pair is written by the micro-batch that brings its later half; read them with ``current_matches``.
-    Lines meet only within a span of two windows, so an order that is resent for years is not compared
-    with all its items. The items of one order are spread over ``salts`` tasks.
+    Spark's state holds only the line ids, to drop resent lines. New lines are kept as Parquet and joined
+    in bulk, with one another and with the earlier micro-batches whose order ids and times they can reach.
     """
-    window, landed = round(window_hours * MICROS_PER_HOUR), F.unix_micros("landed_at")
-    span = 2 * window + 1
-    items = ORDER_ITEMS.valid(item_lines).select(
-        F.col("line_id").alias("item_line_id"), "id", "order_id", landed.alias("item_at")
-    )
+    spark, window = item_lines.sparkSession, round(window_hours * MICROS_PER_HOUR)
+    landed = F.unix_micros("landed_at").alias("landed")
+    items = ORDER_ITEMS.valid(item_lines).select(F.col("line_id").alias("item_line_id"), "id", "order_id", landed)
     orders = ORDERS.valid(order_lines).select(
-        F.col("line_id").alias("order_line_id"), "order_id", "total_amount", landed.alias("order_at")
+        F.col("line_id").alias("order_line_id"), "order_id", "total_amount", landed
     )
-    placed_items = items.dropDuplicates(["item_line_id"]).withColumns(
-        {"span": F.floor(F.col("item_at") / span), "salt": F.pmod(F.hash("item_line_id"), F.lit(salts))}
+    lines, extents = BatchLog(spark, f"{folder}/lines", StructType.fromDDL(_LINES)), f"{folder}/extents"
+
+    def match(batch: DataFrame, number: int) -> None:
+        new = lines.append(batch, number)
+        if reached := _within_reach(new, number, extents, window):
+            old = narrowed(lines.among(reached), new, ["order_id"])
+            found = stack([_pairs(new, stack([new, old]), window, "left"), _pairs(old, new, window, "inner")])
+        else:
+            found = _pairs(new, new, window, "left")
+        _match_log(spark, folder).append(found, number)
+
+    return each_batch(stack([items, orders]).dropDuplicates(["item_line_id", "order_line_id"]), match, folder)
+
+
+def _within_reach(lines: DataFrame, number: int, extents: str, window: int) -> list[int]:
+    """Note the range of a micro-batch's order ids and times, and name the earlier ones that may hold a match."""
+    spark, schema = lines.sparkSession, StructType.fromDDL(_EXTENT)
+    low, high, earliest, latest = lines.agg(
+        F.min("order_id"), F.max("order_id"), F.min("landed"), F.max("landed")
+    ).first()
+    if earliest is None:
+        return []
+    extent = dict(zip(schema.names, (number, low, high, earliest, latest)))
+    folders.write_note(spark, folders.join(extents, f"{number}.json"), json.dumps(extent))
+    earlier = spark.read.schema(schema).json(folders.literal_glob(extents)).where(F.col("number") < number)
+    same_orders = (F.col("low") <= high) & (F.col("high") >= low)
+    in_time = (F.col("earliest") <= latest + window) & (F.col("latest") >= earliest - window)
+    return [row.number for row in earlier.where(same_orders & in_time).collect()]
+
+
+def _pairs(item_lines: DataFrame, order_lines: DataFrame, window: int, how: str) -> DataFrame:
+    """Join the items among some lines to the orders among others.
+
+    Lines meet only within a span of two windows, so an order that is resent for years is not compared
+    with all its items.
+    """
+    span, landed = 2 * window + 1, F.col("landed")
+    items = item_lines.where(F.col("item_line_id").isNotNull()).select(
+        "item_line_id", "id", "order_id", landed.alias("item_at"), F.floor(landed / span).alias("span")
     )
-    reach = F.sequence(*(F.floor((F.col("order_at") + shift) / span) for shift in (-window, window)))
-    placed_orders = (
-        orders.dropDuplicates(["order_line_id"])
-        .withColumn("span", F.explode(reach))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    reach = F.sequence(*(F.floor((landed + shift) / span) for shift in (-window, window)))
+    orders = order_lines.where(F.col("order_line_id").isNotNull()).select(
+        "order_line_id",
+        F.col("order_id").alias("order"),
+        "total_amount",
+        landed.alias("order_at"),
+        F.explode(reach).alias("reached"),
     )
     wait = F.col("order_at") - F.col("item_at")
-    pairs = placed_items.join(placed_orders, ["order_id", "span", "salt"]).where(F.abs(wait) <= window)
-    found = stack([pairs.withColumn("item_came_first", wait > 0), items])
-    return each_batch(found, _match_log(item_lines.sparkSession, folder).append, folder)
+    meet = [F.col("order_id") == F.col("order"), F.col("span") == F.col("reached"), F.abs(wait) <= window]
+    paired = items.join(orders, meet, how).withColumn("item_came_first", wait > 0)
+    return paired.select(StructType.fromDDL(_MATCHES).names)
 
 
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:

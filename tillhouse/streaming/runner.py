@@ -1,6 +1,6 @@
 """Running micro-batch jobs so that a restart neither loses nor doubles anything."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,11 @@ class BatchLog:
             return no_rows(self.spark, self.schema)
         return folders.read_parquet(self.spark, self._partition(number), self.schema)
 
+    def among(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some written micro-batches. The others are not even listed."""
+        paths = (folders.literal_glob(self._partition(number)) for number in numbers)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def before(self, number: int) -> DataFrame:
         """The rows of the micro-batches before ``number``: a replay sees what the first try saw."""
         return self._numbered().where(F.col(_MICRO_BATCH) < number).drop(_MICRO_BATCH)
