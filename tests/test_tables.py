@@ -14,6 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tests.support.compare import tuples
 from tests.support.faults import Stop, stop_in
+from tests.support.shuffles import shuffled_bytes
+from tillhouse.operators import joins
 from tillhouse.operators.conform import MissingColumnsError
 from tillhouse.runtime import folders
 from tillhouse.sinks import tables
@@ -72,6 +74,26 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys_and_only_once(spark, t
     assert staged == [path.stat().st_ino for path, (_, keys) in files_of(table).items() if 2 in keys]
 
 
+@pytest.mark.parametrize("few_keys", [0, 1000])
+def test_merge_does_not_shuffle_what_stays_in_large_files(spark, absent, configure, monkeypatch, few_keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tables, "_FEW_KEYS", few_keys)
+    monkeypatch.setattr(tables, "_COPY_BYTES", 4_000_000 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 2)
+    absent.create(spark.range(40_000).selectExpr("id AS key", "string(id % 2) AS shelf", "sha2(string(id), 512) note"))
+    expected = {row[0]: row for row in [*tuples(absent.read()), *BATCH]}
+    assert shuffled_bytes(spark, lambda: absent.merge(rows(spark, BATCH))) < 1_000_000
+    assert tuples(absent.read()) == list(expected.values())
+    assert absent.delete(lambda stored: stored.where("key < 10")) == 10
+    assert tuples(absent.read()) == list(expected.values())[10:]
+
+
+def test_a_large_first_batch_replaces_exactly_its_keys_of_the_baseline(spark, absent, monkeypatch):
+    monkeypatch.setattr(tables, "_FEW_KEYS", 0)
+    dataclasses.replace(absent, baseline=rows(spark, BEFORE)).merge(rows(spark, BATCH))
+    assert tuples(absent.read()) == AFTER
+
+
 def test_an_empty_first_batch_leaves_a_readable_table(spark, absent):
     assert not absent.exists()
     assert absent.merge(rows(spark, [])) == 0

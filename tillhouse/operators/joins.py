@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``sift`` has at most this many words of 64 bits.
+_BITMAP_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -42,3 +45,19 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     below its size limit, and then only scans the table. Null keys match nothing.
     """
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key certainly does not. Neither is shuffled.
+
+    Only a bitmap of the hashed keys is broadcast, whose size is bounded however large ``other`` is.
+    The fuller it gets, the more rows the first part holds, for an exact join to decide.
+    """
+    typed = other.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = typed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    hit = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(hit).drop("_word", "_bits"), marked.where(~hit).drop("_word", "_bits")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows, stack
-from tillhouse.plans.curate import merged_parents, referred_to, screen
+from tillhouse.plans.curate import merged_parents, screen_sparingly
 from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
 from tillhouse.runtime import folders
@@ -93,7 +93,7 @@ def _apply(
         before, batch = concurrently(
             lake.spark,
             lambda: write_once(size, _progress(progress_folder, number, spec.name)).first()[0],
-            lambda: screen(spec, lines, referred_to(merged_parents(lake, spec), lines)),
+            lambda: screen_sparingly(spec, lines, merged_parents(lake, spec)),
         )
         merged, rejected = concurrently(
             lake.spark,

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import instant
 from tillhouse.operators import integrity
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.frames import stack
 from tillhouse.operators.integrity import ForeignKey
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.joins import lacking_key, narrowed, sift
 from tillhouse.operators.rules import tag_failures
 from tillhouse.plans.lake import Contents, Lake
 from tillhouse.plans.stages import stage
-from tillhouse.runtime.scratch import checkpoint_and_measure
+from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
 from tillhouse.runtime.tasks import concurrently
 from tillhouse.sources.dataset import FEED_ORDER
 from tillhouse.spec import INGESTED_AT, TableSpec, parents_first
@@ -80,6 +81,24 @@ def screen(
     return _fixed(spec, tag(spec, rows, parents, batch), batch)
 
 
+def screen_sparingly(spec: TableSpec, rows: DataFrame, parents: Parents) -> ScreenedBatch:
+    """As ``screen``, for one batch that is cheap to read again.
+
+    The missing parents are found from the keys alone, and only rows that may refer to one are shuffled.
+    """
+
+    def missing(key: ForeignKey) -> DataFrame:
+        return checkpointed(lacking_key(rows.select(key.column).distinct(), parents[key], [key.column]))
+
+    if not parents:
+        return screen(spec, rows, parents)
+    doubtful, sound = [], rows
+    for key, absent in zip(parents, concurrently(rows.sparkSession, *(partial(missing, key) for key in parents))):
+        some, sound = sift(sound, absent, [key.column])
+        doubtful.append(some)
+    return _fixed(spec, stack([tag(spec, sound, {}), tag(spec, stack(doubtful), parents)]), None)
+
+
 def _fixed(spec: TableSpec, tagged: DataFrame, batch: str | None) -> ScreenedBatch:
     tagged, counts = checkpoint_and_measure(tagged, rows_read=F.count("*"), rows_faulty=F.count("cause"))
     return ScreenedBatch(spec, tagged, batch=batch, **counts)

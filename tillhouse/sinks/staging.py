@@ -71,13 +71,14 @@ def in_files(rows: DataFrame, chosen: DataFrame, new_folder: str) -> tuple[DataF
     """Write ``chosen``, whose first column describes a row's file; return the rows it picks, and it as written.
 
     Only 16-bit hashes of that column are collected. They let Spark pass over nearly all other files
-    without opening them, and a join does the rest.
+    without opening them, and a join does the rest. That join broadcasts the names, which are part of the
+    file listing that Spark holds in memory anyway, so the rows are not shuffled.
     """
     column = chosen.columns[0]
     lot = f"pmod(xxhash64({column}), {_LOTS})"
     written, found = write_and_measure(chosen, new_folder, lots=F.collect_set(F.expr(lot)))
     likely = rows.where(f"{lot} IN ({', '.join(map(str, found['lots']))})" if found["lots"] else "false")
-    return having_key(likely, written, [column]), written
+    return having_key(likely, F.broadcast(written), [column]), written
 
 
 def pair_files(staged: DataFrame, outdated: DataFrame) -> DataFrame:

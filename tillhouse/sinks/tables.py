@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tillhouse.functions.text import empty_to_null, folder_name
 from tillhouse.operators.conform import require_columns
 from tillhouse.operators.frames import no_rows, stack
-from tillhouse.operators.joins import having_key, lacking_key, lookup
+from tillhouse.operators.joins import having_key, lacking_key, lookup, narrowed, sift
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed, write_and_measure
 from tillhouse.runtime.tasks import concurrently
@@ -29,6 +29,13 @@ from tillhouse.sources.file_tasks import replace_files
 # Inside a write's staging folder: the new data files, and the table that says where they go.
 _FILES, _PLAN = "files", "plan"
 _APART = "written_apart"
+# Up to this many replaced keys are broadcast as they are.
+_FEW_KEYS = 2**15
+# What remains of a file of this size is copied without a shuffle. Smaller files are combined with the batch.
+_LARGE_FILE_BYTES = 2**20
+# A task sorts what it copies, so it is given about this much Parquet, which takes ten times that in memory.
+_COPY_BYTES = 16 * 2**20
+_MOST_COPY_SCANS = 32
 
 _Preparation = Callable[[str], tuple[Scope | None, int]]
 """Fills a staging folder. Returns what its files replace, if there are any, and a count for the caller."""
@@ -109,12 +116,12 @@ class ParquetTable:
             set_aside = partial(self._set_aside, self._conform(rows), work)
             if not self.exists():
                 incoming, size, _ = set_aside()
-                return self._stage_table(lacking_key(self.read(), incoming, self.keys).union(incoming), work), size
+                return self._stage_table(self._baseline_without(incoming, size, work).union(incoming), work), size
             (incoming, size, near), stored = concurrently(self.spark, set_aside, partial(self._located, self.path))
             if not size:
                 return None, 0
-            survivors, outdated = self._survivors(stored, incoming, near, work)
-            return self._stage_files(survivors.union(incoming), outdated, work), size
+            loose, placed, outdated = self._survivors(stored, incoming, near, work)
+            return self._stage_files(loose.union(incoming), outdated, work, placed=placed), size
 
         return self._write(prepare, before_write)
 
@@ -127,7 +134,8 @@ class ParquetTable:
                 return self._stage_table(lacking_key(self.read(), doomed, self.keys), work), size
             if not size:
                 return None, 0
-            return self._stage_files(*self._survivors(self._located(self.path), doomed, near, work), work), size
+            loose, placed, outdated = self._survivors(self._located(self.path), doomed, near, work)
+            return self._stage_files(loose, outdated, work, placed=placed), size
 
         return self._write(prepare)
 
@@ -182,23 +190,78 @@ class ParquetTable:
         near = key.isNull() | key.between(found["low"], found["high"]) if is_number else F.lit(True)
         return written, found["size"], near
 
-    def _survivors(self, stored: DataFrame, batch: DataFrame, near: Column, work: str) -> tuple[DataFrame, DataFrame]:
-        """The other rows of the files that hold a key of the batch, and those files. Only keys are scanned for them."""
-        matched = having_key(stored.where(near), batch, self.keys).select("_file").distinct()
-        affected, outdated = in_files(stored, matched, folders.join(work, "outdated"))
-        return lacking_key(affected, batch, self.keys).select(self.schema.names), outdated
-
-    def _stage_table(self, rows: DataFrame, work: str, apart: Column | None = None) -> Scope:
-        """Rebalancing gives a small partition one file and splits a large one."""
+    def _baseline_without(self, batch: DataFrame, size: int, work: str) -> DataFrame:
+        """The rows of the baseline that a first batch of this size leaves as they are."""
+        rows = self.read()
+        if self.baseline is None:
+            return rows
+        if size > _FEW_KEYS:
+            matched = having_key(rows.select(*self.keys), batch, self.keys)
+            batch, found = write_and_measure(matched, folders.join(work, "matched"), size=F.count("*"))
+            size = found["size"]
+        return stack(self._without(rows, batch, size))
+
+    def _survivors(
+        self, stored: DataFrame, batch: DataFrame, near: Column, work: str
+    ) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+        """The other rows of the files that hold a key of the batch, and those files. Only keys are scanned for them.
+
+        The rows come in two parts: those to be dealt out to their partitions anew, and those of large
+        files, if any, which are in place.
+        """
+        names, file_no, is_large = self.schema.names, F.xxhash64("_file"), F.col("_file_bytes") >= _LARGE_FILE_BYTES
+        candidates = stored.where(near).select(*self.keys, "_file_bytes", file_no.alias("_file_no"))
+        matched, found = write_and_measure(
+            having_key(candidates, batch, self.keys),
+            folders.join(work, "matched"),
+            size=F.count("*"),
+            large=F.bool_or(is_large),
+        )
+        # Two files with one number would both be rewritten, which does no harm.
+        files = stored.where(near).select("_file", "_file_bytes").distinct().withColumn("_file_no", file_no)
+        holders = narrowed(files, matched, ["_file_no"]).select("_file", "_file_bytes")
+        affected, outdated = in_files(stored, holders, folders.join(work, "outdated"))
+        without = partial(self._without, replaced=matched, size=found["size"])
+        small = stack(without(affected.where(~is_large).select(names)))
+        if not found["large"]:
+            return small, None, outdated
+        large_bytes = outdated.where(is_large).agg(F.sum("_file_bytes")).first()[0]
+        # Spark shares each scan among all cores, so several scans make for smaller tasks.
+        scans = min(large_bytes // (_COPY_BYTES * self.spark.sparkContext.defaultParallelism) + 1, _MOST_COPY_SCANS)
+        large = affected.where(is_large)
+        shares = (large.where(F.pmod(file_no, F.lit(scans)) == scan).select(names) for scan in range(scans))
+        return small.union(without(large.select(names))[0]), stack(without(share)[1] for share in shares), outdated
+
+    def _without(self, rows: DataFrame, replaced: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+        """The rows with none of the ``size`` replaced keys: the few for which it takes a shuffle, and the others."""
+        if size <= _FEW_KEYS:
+            return no_rows(self.spark, rows.schema), lacking_key(rows, F.broadcast(replaced), self.keys)
+        doubtful, others = sift(rows, replaced, self.keys)
+        return lacking_key(doubtful, replaced, self.keys), others
+
+    def _stage_table(
+        self, rows: DataFrame, work: str, apart: Column | None = None, placed: DataFrame | None = None
+    ) -> Scope:
+        """Rebalancing gives a small partition one file and splits a large one. ``placed`` rows do not need it."""
         rows, layout = self._with_folders(rows), self.folder_columns
         if apart is not None:
             rows, layout = rows.withColumn(_APART, apart), (*layout, _APART)
-        self._writer(rows.hint("rebalance", *layout), layout).parquet(folders.join(work, _FILES))
+        rows = rows.hint("rebalance", *layout)
+        if placed is not None:
+            rows = rows.union(self._with_folders(placed))
+        self._writer(rows, layout).parquet(folders.join(work, _FILES))
         return Scope.TABLE if folders.exists(self.spark, self.path) else Scope.NOTHING
 
-    def _stage_files(self, rows: DataFrame, outdated: DataFrame, work: str, apart: Column | None = None) -> Scope:
+    def _stage_files(
+        self,
+        rows: DataFrame,
+        outdated: DataFrame,
+        work: str,
+        apart: Column | None = None,
+        placed: DataFrame | None = None,
+    ) -> Scope:
         """Each new file is to take the place of an outdated one in its partition, or else a new name."""
-        self._stage_table(rows, work, apart)
+        self._stage_table(rows, work, apart, placed)
         replaced = outdated.select(folders.path_below(self.spark, self.path, "_file").alias("file"))
         sides = files_below(self.spark, folders.join(work, _FILES)), replaced
         pairs = pair_files(*(side.withColumn("home", self._home("file")) for side in sides))
@@ -245,7 +308,8 @@ class ParquetTable:
         return folders.read_parquet(self.spark, folder, self.stored_schema)
 
     def _located(self, folder: str) -> DataFrame:
-        addressed = self._scan(folder).withColumn("_file", F.col("_metadata.file_path"))
+        origin = {"_file": F.col("_metadata.file_path"), "_file_bytes": F.col("_metadata.file_size")}
+        addressed = self._scan(folder).withColumns(origin)
         return addressed.withColumn("_home", self._home(folders.path_below(self.spark, folder, "_file")))
 
     def _home(self, file: Column | str) -> Column:
