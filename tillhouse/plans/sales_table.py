@@ -1,15 +1,20 @@
 """One wide table of items with their order and product, kept current batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lacking_key, lookup, narrowed
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import having_key, lacking_key, lookup, narrowed, sift
 from tillhouse.plans.lake import Contents, Lake
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import materialized, scratch_scope
+from tillhouse.runtime.tasks import concurrently
 from tillhouse.sinks.tables import ParquetTable
+from tillhouse.spec import TableSpec
 
 NAME = "sales"
 
@@ -41,23 +46,59 @@ def build(lake: Lake) -> None:
 def refresh(lake: Lake, feeds: Contents, number: int) -> None:
     """Bring the sales table up to date with a batch that has just been merged into the three tables.
 
-    Only items that the batch names, or whose order or product it names, are joined again. Of these,
+    Only items that the batch names, or whose order or product it has changed, are joined again. Of these,
     only rows that differ are merged and get the batch as ``changed_batch``, so a repeat changes nothing.
+    Each table is compared in its own columns, so the wide rows are never shuffled to find the changes.
     """
-    sales, items = table(lake), lake.table(ORDER_ITEMS).read().select(*_ITEM_COLUMNS)
-    for spec, feed in feeds.items():
-        named = feed.where(F.col("batch_no") == number).select(*spec.keys).distinct()
-        items = lookup(items, named.withColumn(f"_in_{spec.name}", F.lit(True)), spec.keys)
+    sales = table(lake)
+    stored, items, orders, products = sales.read(), *(lake.table(s).read() for s in (ORDER_ITEMS, ORDERS, PRODUCTS))
+    finders = {
+        ORDER_ITEMS.name: partial(_changed_items, stored, items),
+        ORDERS.name: partial(_with_outdated_parent, stored, _totals(orders)),
+        PRODUCTS.name: partial(_with_outdated_parent, stored, _names(products)),
+    }
+
+    def changes(spec: TableSpec) -> tuple[str, DataFrame]:
+        named = feeds[spec].where(F.col("batch_no") == number).select(*spec.keys)
+        return spec.name, materialized(finders[spec.name](named))
+
     with scratch_scope(lake.spark):
-        touched = materialized(items.where(F.coalesce(*(f"_in_{spec.name}" for spec in feeds))).select(*_ITEM_COLUMNS))
-        parents = (narrowed(lake.table(spec).read(), touched, spec.keys) for spec in (ORDERS, PRODUCTS))
-        rows = _widened(touched, *parents)
-        changed = lacking_key(rows, narrowed(sales.read(), touched, sales.keys), rows.columns)
-        sales.merge(changed.withColumn("changed_batch", F.lit(number)))
+        found = dict(concurrently(lake.spark, *(partial(changes, spec) for spec in feeds)))
+        nothing = stored.select(*_ITEM_COLUMNS).limit(0)
+        sent = found.pop(ORDER_ITEMS.name, nothing)
+        others = stack([nothing, *found.values()]).distinct()
+        changed = stack([sent, materialized(others.join(sent, "id", "left_anti"))])
+        rows = _widened(changed, narrowed(orders, changed, ORDERS.keys), narrowed(products, changed, PRODUCTS.keys))
+        sales.merge(rows.withColumn("changed_batch", F.lit(number)))
     lake.publish_as(NAME, sales)
 
 
+def _changed_items(sales: DataFrame, items: DataFrame, named: DataFrame) -> DataFrame:
+    """The named items that the sales table lacks, or holds with other values in the items' own columns."""
+    sent, held = (sift(rows.select(*_ITEM_COLUMNS), named, ["id"])[0] for rows in (items, sales))
+    own = F.struct(*_ITEM_COLUMNS[1:])
+    compared = sent.join(named, "id", "left_semi").join(held.select("id", own.alias("_held")), "id", "left")
+    return compared.where(~own.eqNullSafe(F.col("_held"))).drop("_held")
+
+
+def _with_outdated_parent(sales: DataFrame, parents: DataFrame, named: DataFrame) -> DataFrame:
+    """The items of the sales table that show a named parent otherwise than it now stands."""
+    keys = named.columns
+    held = sift(sales.select(parents.columns), named, keys)[0].distinct()
+    values = F.struct(*parents.columns)
+    compared = lookup(held.select(*keys, values.alias("_held")), parents, keys)
+    differing = compared.where(~values.eqNullSafe(F.col("_held"))).select(*keys)
+    outdated = materialized(having_key(differing, named, keys))
+    return having_key(sift(sales.select(*_ITEM_COLUMNS), outdated, keys)[0], outdated, keys)
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "user_id", "order_ts", "order_date", F.col("total_amount").alias("order_total"))
+
+
+def _names(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "department", "product_name")
+
+
 def _widened(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    totals = orders.select("order_id", "user_id", "order_ts", "order_date", F.col("total_amount").alias("order_total"))
-    names = products.select("product_id", "department", "product_name")
-    return lookup(lookup(items.select(*_ITEM_COLUMNS), totals, "order_id"), names, "product_id")
+    return lookup(lookup(items.select(*_ITEM_COLUMNS), _totals(orders), "order_id"), _names(products), "product_id")
