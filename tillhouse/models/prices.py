@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite
 from tillhouse.functions.times import instant
 from tillhouse.operators.joins import having_key, lookup
-from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
+from tillhouse.runtime.scratch import checkpoint_and_measure, materialize_and_measure, materialized
+from tillhouse.runtime.session import default_settings
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,10 @@ _SLIP_FACTOR = 10.0
 _PRIOR_SALES = 0.1
 # Only a guard against a fit that never settles.
 _MOST_PASSES = 200
+# Each core works on one block of orders, as long as that holds between these numbers of items.
+_LEAST_BLOCK_ITEMS, _MOST_BLOCK_ITEMS = 2**16, 2**23
+# Lets rows that are dealt out by block be joined on block and product where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -36,32 +41,35 @@ class PriceModel:
         Each pass scales a product's price by the mean ratio of actual to estimated amount over its
         orders. The fit ends when a pass moves less than ``tolerance`` of the value of all items
         sold. Prices stay positive, and the table of prices is never collected.
+
+        The items are dealt out once, in blocks of whole orders. A pass shuffles only a price to, and
+        a sum from, each block in which a product was sold.
         """
         sizes = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
         per_item = F.col("total_amount") / F.col("item_count")
         paid = orders.where(finite(F.col("total_amount")) > 0).select("order_id", "total_amount")
-        paid, seen = checkpoint_and_measure(paid.join(sizes, "order_id"), usual=F.percentile_approx(per_item, 0.5))
-        usual = seen["usual"] or 0.0
+        paid, seen = checkpoint_and_measure(
+            paid.join(sizes, "order_id"), usual=F.percentile_approx(per_item, 0.5), size=F.sum("item_count")
+        )
+        spark, usual, size = items.sparkSession, seen["usual"] or 0.0, seen["size"] or 0
         plausible = paid.where(per_item <= _SLIP_FACTOR * usual).drop("item_count")
-        lines = checkpointed(lookup(items.select("order_id", "product_id"), plausible, "order_id", "inner"))
-
-        priced = lines.withColumn("price", F.lit(usual))
-        for _ in range(_MOST_PASSES):
-            ratios = priced.groupBy("order_id").agg(F.try_divide(F.max("total_amount"), F.sum("price")).alias("ratio"))
-            price = (F.sum(F.col("price") * F.col("ratio")) + _PRIOR_SALES * usual) / (F.count("*") + _PRIOR_SALES)
-            moved = F.abs(price * F.count("*") - F.sum("price"))
-            updated = lookup(priced, ratios, "order_id").groupBy("product_id")
-            prices, change = checkpoint_and_measure(
-                updated.agg(price.alias("price"), moved.alias("moved"), F.sum("price").alias("value")),
-                share=F.try_divide(F.sum("moved"), F.sum("value")),
-            )
-            prices = prices.select("product_id", "price")
-            if (change["share"] or 0.0) < tolerance:
-                break
-            priced = lookup(lines, prices, "product_id")
-        else:
-            log.warning("The prices had not settled after %d passes", _MOST_PASSES)
-        return cls(prices, usual)
+        lines = lookup(items.select("order_id", "product_id"), plausible, "order_id", "inner")
+        cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_BLOCK_ITEMS)
+        blocks = max(cores, size // _MOST_BLOCK_ITEMS + 1, 2)
+        # With more partitions than blocks, few blocks have to share a task.
+        dealt = (
+            lines.groupBy("order_id", "product_id")
+            .agg(F.count("*").alias("sales"), F.max("total_amount").alias("total_amount"))
+            .withColumn("block", F.pmod(F.hash("order_id"), F.lit(blocks)))
+            .repartition(4 * blocks, "block")
+            .sortWithinPartitions("block", "order_id")
+            .persist()
+        )
+        try:
+            with default_settings(spark, _JOIN_IN_PLACE):
+                return cls(_settled_prices(dealt, usual, tolerance), usual)
+        finally:
+            dealt.unpersist()
 
     def value(self, items: DataFrame) -> DataFrame:
         """Per ``order_id``: its ``item_count`` and ``estimated_amount``."""
@@ -75,6 +83,37 @@ class PriceModel:
         )
 
 
+def _settled_prices(lines: DataFrame, usual: float, tolerance: float) -> DataFrame:
+    sales = F.sum("sales").alias("sales")
+    by_block = lines.groupBy("block", "product_id").agg(sales)
+    sold = by_block.groupBy("product_id").agg(sales, F.collect_list("block").alias("blocks"))
+    prices = materialized(sold.withColumn("price", F.lit(usual)))
+    price = (F.col("price") * F.col("ratios") + _PRIOR_SALES * usual) / (F.col("sales") + _PRIOR_SALES)
+    moved, value = F.abs(F.col("price") - F.col("before")) * F.col("sales"), F.col("before") * F.col("sales")
+    for _ in range(_MOST_PASSES):
+        updated = lookup(prices, _summed_ratios(lines, prices), "product_id")
+        prices, change = materialize_and_measure(
+            updated.withColumns({"before": F.col("price"), "price": price}).drop("ratios"),
+            share=F.try_divide(F.sum(moved), F.sum(value)),
+        )
+        if (change["share"] or 0.0) < tolerance:
+            break
+    else:
+        log.warning("The prices had not settled after %d passes", _MOST_PASSES)
+    return prices.select("product_id", "price")
+
+
+def _summed_ratios(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per product: the ratio of the order's actual to its estimated amount, summed over the product's sales."""
+    sent = prices.select(F.col("product_id").alias("priced"), "price", F.explode("blocks").alias("sent_to"))
+    arrived = sent.repartition(lines.rdd.getNumPartitions(), "sent_to").hint("shuffle_hash")
+    priced = lines.join(arrived, [F.col("block") == F.col("sent_to"), F.col("product_id").eqNullSafe(F.col("priced"))])
+    order = Window.partitionBy("block", "order_id")
+    ratio = F.try_divide(F.max("total_amount").over(order), F.sum(F.col("sales") * F.col("price")).over(order))
+    weighted = priced.select("product_id", (F.col("sales") * ratio).alias("ratios"))
+    return weighted.groupBy("product_id").agg(F.sum("ratios").alias("ratios"))
+
+
 def estimate_totals(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
     """What each order with items from the cutoff on should cost, going by the orders before it."""
     is_earlier = F.col("order_ts") < instant(cutoff)
