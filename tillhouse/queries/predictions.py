@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import demand, departments, prices, repurchase, segments, suspects
-from tillhouse.operators.joins import lacking_key
+from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.curate import latest_valid
 from tillhouse.retail import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.runtime.scratch import checkpointed
+from tillhouse.runtime.scratch import materialized
 from tillhouse.sources.dataset import Dataset
 
 CUTOFF = datetime(2025, 3, 18, tzinfo=UTC)
@@ -90,5 +90,6 @@ def flag_suspect_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     orders, sent_items = (latest_valid(spec, data.feed(spec)) for spec in (ORDERS, ORDER_ITEMS))
     sides = (side.select("id", "order_id", "user_id", "product_id") for side in (data.stored(ORDER_ITEMS), sent_items))
-    items = checkpointed(upsert(*sides, ORDER_ITEMS.keys))
+    merged = upsert(*sides, ORDER_ITEMS.keys).select("order_id", "user_id", "product_id")
+    items = materialized(having_key(merged, ORDERS.prepare(data.feed(ORDERS)), ORDERS.keys))
     return suspects.review_queue(orders, items, data.stored(ORDERS), data.stored(ORDER_ITEMS))
