@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import stack
 from tillhouse.runtime import folders
 from tillhouse.runtime.scratch import checkpointed, scratch_folder, write_and_measure
+from tillhouse.runtime.session import default_settings
 from tillhouse.runtime.tasks import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -30,6 +31,7 @@ ship_with_tasks(__name__)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 * 2**20
+_INPUT_BATCH_BYTES = 2**20
 _LOOKAHEAD_BYTES = 2**16
 # On a local disk, Hadoop keeps a CRC-32 of every so many bytes of a file beside it.
 _CHECKED_BYTES = 512
@@ -37,6 +39,13 @@ _CHECKED_BYTES = 512
 _Action = Callable[[FileSystem, dict], Iterable[dict]]
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that the contents of only one file at a time are copied into Python."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
+
+
 def _for_each(rows: DataFrame, root: str, action: _Action, ddl: str) -> DataFrame:
     """Run ``action`` on every row, with a file system that is rooted at ``root``."""
     scheme, authority, path = folders.qualify(rows.sparkSession, root)
@@ -48,7 +57,7 @@ def _for_each(rows: DataFrame, root: str, action: _Action, ddl: str) -> DataFram
         system, base = FileSystem.from_uri(uri)
         store = SubTreeFileSystem(base, system)
         results, held = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in each_row(batches):
             for result in action(store, row):
                 results.append(result)
                 held += len(result.get("file_bytes", b""))
@@ -200,7 +209,9 @@ def write_files(packed: DataFrame, root: str) -> DataFrame:
     The listing keeps each row's ``modified_at``, which most stores cannot set on a file.
     """
     contents = spread(packed.select("file_path", "file_bytes"))
-    _for_each(contents, root, _write, "file_path string").write.format("noop").mode("append").save()
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_INPUT_BATCH_BYTES)}
+    with default_settings(packed.sparkSession, small_batches):
+        _for_each(contents, root, _write, "file_path string").write.format("noop").mode("append").save()
     size = F.length("file_bytes").cast("bigint")
     return packed.select("file_path", "modified_at", size.alias("size_bytes"))
 
