@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed
+from tillhouse.runtime.scratch import checkpoint_and_measure, checkpointed, materialized
 from tillhouse.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,6 +19,8 @@ _STEPS_PER_CHECKPOINT = 5
 _ARROW_BATCHES_PER_CHUNK = 100
 # The more links a task sees together, the fewer passes are needed.
 _LINKS_PER_TASK = 1_000_000
+# A step shuffles one sum per task and target. Moves are only streamed, so a task can take many.
+_MOVES_PER_TASK = 4_000_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -105,10 +107,13 @@ def page_rank(
     if not seen["size"]:
         return nodes.drop("salts").withColumn("score", F.lit(0.0))
 
-    tasks = (found["size"] + seen["size"]) // _LINKS_PER_TASK + 1
-    # The moves never change, so they are dealt out once and each step shuffles only scores.
-    moves = _moves(nodes, links, damping).repartition(tasks, "source", "salt").persist()
+    tasks = (found["size"] + seen["size"]) // _MOVES_PER_TASK + 1
+    # The moves never change, so they are dealt out and sorted once and each step shuffles only scores.
+    dealt = _moves(nodes, links, damping).repartition(max(tasks, 2), "source", "salt")
+    moves = dealt.sortWithinPartitions("source", "salt").persist()
     try:
+        # Spark knows how cached rows are laid out only once they are computed.
+        moves.count()
         scores = _settled_scores(moves, nodes, seen, damping, tolerance)
     finally:
         moves.unpersist()
@@ -122,7 +127,7 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     outgoing = lookup(links, sources, "source").select("source", "target", "salts", share.alias("share"))
     own = sources.withColumns({"target": F.col("source"), "dead_end": F.col("out_weight") == 0})
     moves = stack([outgoing, own.drop("in_weight", "out_weight")])
-    return checkpointed(moves.withColumn("salt", F.pmod(F.xxhash64("target"), "salts")))
+    return materialized(moves.withColumn("salt", F.pmod(F.xxhash64("target"), "salts")))
 
 
 def _settled_scores(moves: DataFrame, nodes: DataFrame, seen: dict, damping: float, tolerance: float) -> DataFrame:
