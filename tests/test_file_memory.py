@@ -1,10 +1,11 @@
 """Tasks hold few files at a time. The contents, which are no real workbooks, are made up for the tests."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import pyarrow as pa
 
-from tillhouse.sources import file_tasks
+from tillhouse.sources import file_tasks, workbooks
 
 FILE_BYTES = 100_000
 
@@ -25,3 +26,14 @@ def test_files_reach_the_task_that_writes_them_in_small_batches(spark, tmp_path)
         file_tasks.write_files(packed, str(tmp_path))
     assert max(sizes) < 20 * FILE_BYTES
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [FILE_BYTES] * 60 * cores
+
+
+def test_a_batch_of_workbooks_is_copied_one_file_at_a_time():
+    batch = pa.record_batch({"file_path": list(map(str, range(200))), "file_bytes": [b"x" * FILE_BYTES] * 200})
+    schema = pa.schema({"file_path": pa.string(), "part_no": pa.int32()})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in workbooks._unpack([batch], schema, workbooks.FIRST_SHEET)) == 200
+        assert tracemalloc.get_traced_memory()[1] < 20 * FILE_BYTES
+    finally:
+        tracemalloc.stop()

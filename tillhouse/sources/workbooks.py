@@ -18,6 +18,7 @@ from tillhouse.functions import numbers, times
 from tillhouse.operators import conform
 from tillhouse.runtime.tasks import ship_with_tasks
 from tillhouse.sources import headers
+from tillhouse.sources.file_tasks import each_row
 from tillhouse.sources.xlsx import DAMAGE, Workbook
 from tillhouse.spec import TableSpec
 
@@ -63,7 +64,7 @@ def _workbook_parts(content: bytes, sheet: str | None) -> Iterator[dict]:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, sheet: str | None) -> Iterator[pa.RecordBatch]:
-    for file in (file for batch in batches for file in batch.to_pylist()):
+    for file in each_row(batches):
         parts = enumerate(_workbook_parts(file.pop("file_bytes"), sheet))
         # Damage may show only at the end, and a damaged workbook must give no rows at all.
         try:
