@@ -37,3 +37,12 @@ def test_a_batch_of_workbooks_is_copied_one_file_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 20 * FILE_BYTES
     finally:
         tracemalloc.stop()
+
+
+def test_files_leave_the_task_that_reads_them_in_small_batches(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / str(number)).write_bytes(b"x" * FILE_BYTES)
+    listing = spark.range(60).selectExpr("string(id) AS file_path", "timestamp_seconds(id) AS modified_at")
+    with patch.object(type(listing), "mapInArrow", lambda rows, task, _: list(task(rows.toArrow().to_batches()))):
+        batches = file_tasks.read_files(listing, str(tmp_path), 1)
+    assert sum(batch.num_rows for batch in batches) == 60 and max(batch.nbytes for batch in batches) < 20 * FILE_BYTES

@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_ROWS = 4096
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 2**20
 _INPUT_BATCH_BYTES = 2**20
 _LOOKAHEAD_BYTES = 2**16
 # On a local disk, Hadoop keeps a CRC-32 of every so many bytes of a file beside it.
